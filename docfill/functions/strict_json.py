@@ -1,0 +1,89 @@
+"""Strict, type-aware reading of JSON objects inside the JVM.
+
+``from_json`` alone falls short in two ways: it reads ``"5"`` and ``5`` alike, and it ignores
+whatever follows the first value. Putting a tag at the start of every JSON string before parsing
+cures both. A value's first character then tells its type, and an untagged end marker, which the
+text cannot imitate, proves that the parser consumed the whole text.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, StringType
+
+_TAG = "s"
+_STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_WRAPPER = "items ARRAY<MAP<STRING, STRING>>, broken STRING"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
+_TYPE_BY_FIRST_CHARACTER = {
+    _TAG: "string",
+    "t": "boolean",
+    "f": "boolean",
+    "{": "object",
+    "[": "array",
+}
+
+
+def json_members(text: Column) -> Column:
+    """The top-level members of one complete, strictly valid JSON object; null for other text.
+
+    The result is an array of raw (key, value) pairs, last member first, to be read with the
+    other functions of this module. Compute it once per row.
+    """
+    tagged = F.regexp_replace(text, _STRING_TOKEN, f'"{_TAG}$1')
+    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":"end"}]}'))
+
+    def members(parsed: Column) -> Column:
+        items = parsed["items"]
+        complete = parsed["broken"].isNull() & F.get(items, 1)["end"].isNotNull()
+        return F.when(complete, F.reverse(F.map_entries(F.get(items, 0))))
+
+    # Passing the parse through a one-element array names it, so that it runs only once.
+    return F.transform(F.array(F.from_json(wrapped, _WRAPPER, _STRICT)), members)[0]
+
+
+def member(members: Column, key: str) -> Column:
+    """The raw value of the last member called ``key``; null if absent or JSON null."""
+    return F.get(members["value"], F.array_position(members["key"], _TAG + key).cast("int") - 1)
+
+
+def decoded(raw: Column, kind: DataType) -> Column:
+    """A raw value as a string or integer type; null if it is of another type or out of range."""
+    if isinstance(kind, StringType):
+        return F.when(raw.startswith(_TAG), _untagged(raw))
+    if isinstance(kind, IntegralType):
+        return F.when(raw.rlike(r"\A-?[0-9]+\z"), raw.try_cast(kind))
+    raise TypeError(f"cannot decode a JSON value as {kind.simpleString()}")
+
+
+def member_types(members: Column) -> Column:
+    """An array of (field_name, json_type), with the last value of each key deciding its type."""
+    keys = members["key"]
+
+    def describe(key: Column, raw: Column) -> Column:
+        return F.struct(_untagged(key).alias("field_name"), _json_type(raw).alias("json_type"))
+
+    def last_value(key: Column) -> Column:
+        return F.element_at(members, F.array_position(keys, key).cast("int"))["value"]
+
+    different = F.array_distinct(keys)
+    return F.when(
+        F.size(different) == F.size(members),
+        F.transform(members, lambda pair: describe(pair["key"], pair["value"])),
+    ).otherwise(F.transform(different, lambda key: describe(key, last_value(key))))
+
+
+def _untagged(raw: Column) -> Column:
+    return F.substr(raw, F.lit(len(_TAG) + 1))
+
+
+def _json_type(raw: Column) -> Column:
+    kind = F.when(raw.isNull(), "null")
+    for first, name in _TYPE_BY_FIRST_CHARACTER.items():
+        kind = kind.when(raw.startswith(first), name)
+    return kind.otherwise("number")
