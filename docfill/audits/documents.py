@@ -13,6 +13,9 @@ from docfill.operators.ranks import stratified_draw
 from docfill.schemas import PAYMENTS
 from docfill.sources.tables import TableFolder
 
+# All that identifies a stored fee that has no trade number.
+SAME_FEE = ("user_id", "cost_count", "cost_type", "pay_time")
+
 
 def find_broken_rules(invoices: DataFrame) -> DataFrame:
     """One row per cost document and rule that it breaks."""
@@ -44,7 +47,8 @@ def bucket_checksums(documents: DataFrame, digits: int = 2) -> DataFrame:
 
     def framed(name: str) -> Column:
         text = F.col(name).cast("string")
-        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+        length = F.octet_length(text).cast("string")
+        return F.coalesce(F.concat(length, F.lit(":"), text), F.lit("-"))
 
     digest = F.md5(F.concat_ws("|", *map(framed, documents.columns)))
     fingerprint = F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
@@ -55,25 +59,29 @@ def bucket_checksums(documents: DataFrame, digits: int = 2) -> DataFrame:
     )
 
 
+def keyless_fees(costs: DataFrame) -> DataFrame:
+    """The fee documents that have no trade number, and so an id that was made up for them."""
+    return costs.filter((F.col("form") == PAYMENTS) & ~has_text("trade_no"))
+
+
 def find_keyless_copies(invoices: DataFrame) -> DataFrame:
     """Fees without a trade number that are stored several times, and the copy to keep.
 
     The copy that invoicing has taken furthest is kept; the lowest id breaks a tie.
     """
-    same_fee = ["user_id", "cost_count", "cost_type", "pay_time"]
-    keyless = invoices.filter((F.col("form") == PAYMENTS) & ~has_text("trade_no"))
+    keyless = keyless_fees(invoices)
     status = F.col("status")
-    preference = F.when(status == rules.INVOICED, 0).when(status == rules.IN_PROGRESS, 1).otherwise(2)
+    rank = F.when(status == rules.INVOICED, 0).when(status == rules.IN_PROGRESS, 1).otherwise(2)
     copied = (
-        keyless.groupBy(*same_fee)
+        keyless.groupBy(*SAME_FEE)
         .agg(
-            F.min(F.struct(preference, "doc_id"))["doc_id"].alias("keep_doc_id"),
+            F.min(F.struct(rank, "doc_id"))["doc_id"].alias("keep_doc_id"),
             F.count("*").alias("copies"),
         )
         .filter(F.col("copies") > 1)
     )
     surplus = F.col("doc_id") != F.col("keep_doc_id")
-    return lookup_join(keyless, copied, same_fee, row_id="doc_id", null_safe=True).select(
+    return lookup_join(keyless, copied, SAME_FEE, row_id="doc_id", null_safe=True).select(
         "doc_id", "keep_doc_id", "copies", "status", surplus.alias("surplus")
     )
 

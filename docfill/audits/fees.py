@@ -93,7 +93,7 @@ def total_unclaimable_fees(payments: DataFrame, accounts: DataFrame) -> DataFram
 
 
 def find_amount_outliers(payments: DataFrame, factor: int = 20) -> DataFrame:
-    """Paid rows whose amount is over ``factor`` times the exact median of their line of business."""
+    """Paid rows with over ``factor`` times the exact median amount of their line of business."""
     paid = payments.filter((F.col("status") == rules.PAID) & F.col("pay_biz").isNotNull())
     amounts = to_strict_long(paid, "fee_amount", into="amount").filter(F.col("amount") > 0)
     medians = lower_medians(amounts, ["pay_biz"], "amount", "median_amount")

@@ -68,7 +68,7 @@ def roll_up_months(invoices: DataFrame, zone: str = rules.SOURCE_ZONE) -> DataFr
 
 
 def total_applications(invoices: DataFrame) -> DataFrame:
-    """Totals per invoice application; it is ``consistent`` with a single user and a single state."""
+    """Totals per invoice application; it is ``consistent`` if it has one user and one state."""
 
     def different(name: str) -> Column:
         return F.count_distinct(name) + F.max(F.isnull(name).cast("bigint"))

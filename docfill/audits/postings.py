@@ -10,7 +10,6 @@ from docfill.functions.amounts import strict_long, wide
 from docfill.functions.predicates import first_label, has_text, holds
 from docfill.functions.times import SECONDS_PER_HOUR, clock_seconds
 from docfill.operators.convert import with_valid_time
-from docfill.operators.documents import union_all
 from docfill.operators.groups import representative_row
 from docfill.operators.joins import lookup_join
 from docfill.operators.ordering import Ordering, max_before, rows_before, whole_group
@@ -25,24 +24,19 @@ def explain_postings(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     Each posting is first judged on its own. Only that verdict, not the posting, then goes through
     the shuffle that brings it together with the facts about its payment.
     """
-    numbered = require_key(ledger, "pay_no")
-    topups = lookup_join(
-        numbered.filter(rules.is_first_topup()), wallet_owners(accounts), ["wallet_no"], how="left"
-    )
+    is_candidate = has_text("pay_no") & rules.is_first_topup()
+    owners = wallet_owners(accounts)
+    topups = lookup_join(ledger.filter(is_candidate), owners, ["wallet_no"], how="left")
     faults = {check.reason: check.fails for check in cost_checks("amount", "booked_time")}
     verdict = first_label({"no_account": F.col("user_id").isNull(), **faults}, otherwise="written")
-    judged = union_all(
-        [
-            with_cost_values(topups, "amount", "booked_time", rules.SOURCE_ZONE).select(
-                "id", "pay_no", verdict.alias("outcome")
-            ),
-            numbered.filter(~holds(rules.is_first_topup())).select(
-                "id", "pay_no", F.lit("not_first_topup").alias("outcome")
-            ),
-        ]
+    converted = with_cost_values(topups, "amount", "booked_time", rules.SOURCE_ZONE)
+    passed_over = first_label({"no_pay_no": ~has_text("pay_no")}, otherwise="not_first_topup")
+    judged = converted.select("id", "pay_no", verdict.alias("outcome")).unionByName(
+        ledger.filter(~holds(is_candidate)).select("id", "pay_no", passed_over.alias("outcome"))
     )
     contested = (
-        numbered.groupBy("pay_no")
+        require_key(ledger, "pay_no")
+        .groupBy("pay_no")
         .agg(
             F.min("id").alias("first_id"),
             F.count("*").alias("postings"),
@@ -53,11 +47,9 @@ def explain_postings(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     overruled = first_label(
         {"refunded": F.col("refunds") > 0, "not_representative": F.col("id") > F.col("first_id")}
     )
-    outcomes = lookup_join(judged, contested, ["pay_no"], how="left", skew_like=numbered).select(
+    return lookup_join(judged, contested, ["pay_no"], how="left", skew_like=ledger).select(
         "id", "pay_no", F.coalesce(overruled, "outcome").alias("outcome")
     )
-    unnumbered = ledger.filter(~has_text("pay_no"))
-    return outcomes.union(unnumbered.select("id", "pay_no", F.lit("no_pay_no")))
 
 
 def find_ambiguous_payments(ledger: DataFrame) -> DataFrame:

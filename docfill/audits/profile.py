@@ -30,7 +30,7 @@ def size_jobs(source: Source, page_size: int = rules.PAGE_SIZE) -> DataFrame:
         LEDGER: count_rows(payments, F.col("starts_with_topup") & (F.col("refunds") == 0)),
         PAYMENTS: count_rows(source.payments, matches(rules.PAID_SERVICE_FEE)),
     }
-    jobs = [count.select(F.lit(job).alias("job_name"), "row_count") for job, count in counts.items()]
+    jobs = [rows.select(F.lit(job).alias("job_name"), "row_count") for job, rows in counts.items()]
     return union_all(jobs).withColumn("page_count", floor_div(F.col("row_count"), page_size) + 1)
 
 
@@ -68,8 +68,7 @@ def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the three source tables."""
-    tables = TableFolder(spark, data_dir)
-    return profile_columns({name: tables.table(name) for name in SOURCE_TABLES})
+    return profile_columns(TableFolder(spark, data_dir).tables(SOURCE_TABLES))
 
 
 def _value_counts(table: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfill import rules
+from docfill.audits.documents import SAME_FEE, keyless_fees
 from docfill.functions.amounts import exact_sum
-from docfill.functions.predicates import all_labels, first_label, holds
+from docfill.functions.predicates import all_labels, first_label, has_text, holds
 from docfill.functions.times import SECONDS_PER_HOUR, UNKNOWN_TIME, floor_div, local_date
 from docfill.operators.documents import pair_documents
-from docfill.plans.feeds import feed_of, fresh_invoices
+from docfill.operators.joins import lookup_join
+from docfill.plans.feeds import fee_invoices, feed_of, fresh_invoices
 from docfill.schemas import INVOICES, LEDGER, PAYMENTS, document_fields
 from docfill.sources.tables import TableFolder
 
@@ -111,6 +113,26 @@ def find_time_shifts(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def find_stored_keyless_fees(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Fresh fees without a trade number that are already stored under some other id.
+
+    No id ties the two together, so a backfill would add the fee once more. ``handled_copies``
+    counts the stored ones that invoicing has touched, whose user could then be invoiced twice.
+    """
+    fees = keyless_fees(fresh)
+    copies = (
+        keyless_fees(stored)
+        .join(fees, "doc_id", "anti")
+        .groupBy(*SAME_FEE)
+        .agg(
+            F.count("*").alias("stored_copies"),
+            F.count_if(F.col("status").isin(*rules.HANDLED_STATES)).alias("handled_copies"),
+        )
+    )
+    described = fees.select("doc_id", *SAME_FEE)
+    return lookup_join(described, copies, SAME_FEE, row_id="doc_id", null_safe=True)
+
+
 def backfill_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What running both invoice jobs would do to each document. Nothing is written."""
     tables = TableFolder(spark, data_dir)
@@ -130,6 +152,13 @@ def feed_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_id_collisions(topups.documents, fees.documents)
 
 
+def keyless_fees_already_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fees that a backfill would double, because earlier loads gave them random ids."""
+    tables = TableFolder(spark, data_dir)
+    fresh = fee_invoices(tables.payments.filter(~has_text("trade_no"))).documents
+    return find_stored_keyless_fees(fresh, tables.invoices)
+
+
 def stored_time_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored costs that look as if they were loaded in the wrong time zone."""
     tables = TableFolder(spark, data_dir)

@@ -13,6 +13,7 @@ from docfill.operators.documents import pair_documents
 from docfill.operators.groups import conditional_count
 from docfill.operators.joins import lookup_join
 from docfill.operators.rows import require_key
+from docfill.plans.feeds import first_topup_invoices
 from docfill.rules import is_first_topup
 from docfill.sources.tables import TableFolder
 from docfill.workspace import materialize
@@ -61,6 +62,37 @@ def find_unmatched_wallets(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def compare_loose_matching(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The top-up postings whose cost depends on whether ASCII case and trailing spaces count.
+
+    The jobs compare text exactly, but many databases do not, so a load that was computed by the
+    database can differ. ``effect`` is ``only_exact``, ``only_loose`` or ``other_user``.
+    """
+
+    def credited(postings: DataFrame, holders: DataFrame, name: str) -> DataFrame:
+        costs = first_topup_invoices(postings, holders).documents
+        return costs.select(F.col("source_id").alias("id"), F.col("user_id").alias(name))
+
+    texts = {
+        # A payment number of spaces alone must not turn into a missing one.
+        "pay_no": F.concat(_loose_form("pay_no"), F.lit("|")),
+        "wallet_no": _loose_form("wallet_no"),
+        "operate_des": F.rtrim("operate_des"),
+    }
+    loose_ledger = require_key(ledger, "pay_no").withColumns(texts)
+    loose_accounts = accounts.withColumn("wallet_no", _loose_form("wallet_no"))
+    exact, loose = F.col("exact_user_id"), F.col("loose_user_id")
+    effect = first_label(
+        {"only_exact": loose.isNull(), "only_loose": exact.isNull(), "other_user": exact != loose}
+    )
+    return (
+        credited(ledger, accounts, "exact_user_id")
+        .join(credited(loose_ledger, loose_accounts, "loose_user_id"), "id", "full")
+        .withColumn("effect", effect)
+        .filter(F.col("effect").isNotNull())
+    )
+
+
 def find_lookup_drift(accounts: DataFrame, lookup: DataFrame) -> DataFrame:
     """The lookup documents that are missing, left over or differ from their account."""
     current = accounts.select(F.col("id").cast("string").alias("doc_id"), "wallet_no")
@@ -135,6 +167,12 @@ def unmatched_ledger_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_unmatched_wallets(tables.ledger, tables.accounts)
 
 
+def loose_matching_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-up costs that would appear, vanish or change user under a lenient collation."""
+    tables = TableFolder(spark, data_dir)
+    return compare_loose_matching(tables.ledger, tables.accounts)
+
+
 def wallet_lookup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stored user-to-wallet lookup differs from the accounts."""
     tables = TableFolder(spark, data_dir)
@@ -152,5 +190,8 @@ def _wallet_activity(ledger: DataFrame) -> DataFrame:
     return counts.withColumnRenamed("row_count", "postings")
 
 
-def _loose_form(wallet: str) -> Column:
-    return F.translate(F.rtrim(wallet), ascii_uppercase, ascii_lowercase)
+def _loose_form(column: str) -> Column:
+    """Without trailing spaces, and with A to Z lower-cased."""
+    text = F.rtrim(column)
+    in_any_script = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(in_any_script)

@@ -27,7 +27,11 @@ _COMMON_STEPS = (
 
 def load_sql(name: str, package: str = "docfill") -> str:
     """The statement in a package's file ``<name>.sql``, complete with the steps that it uses."""
-    statement = _read(package, name)
+    return with_common_steps(_read(package, name))
+
+
+def with_common_steps(statement: str) -> str:
+    """``statement`` preceded by the definitions of the common steps that it uses."""
     steps: dict[str, str] = {}
     for step in reversed(_COMMON_STEPS):
         if any(step in text for text in (statement, *steps.values())):

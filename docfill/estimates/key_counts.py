@@ -12,7 +12,7 @@ from docfill.schemas import LONG, TEXT, schema_of
 from docfill.sinks.store import Store
 from docfill.sources.tables import TableFolder
 
-# 2**15 registers: 16 KB per sketch, and a standard error of about 0.6%.
+# 2**15 registers: 32 KB per sketch, and a standard error of about 0.6%.
 _LOG2_REGISTERS = 15
 _COUNTED = {"wallets": "wallet_no", "payments": "pay_no"}
 _SUMMARY_SCHEMA = schema_of(

@@ -79,8 +79,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_scan_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id bounds that split each source table into 32 nearly equal ranges for parallel reading."""
-    tables = TableFolder(spark, data_dir)
-    return scan_boundaries({name: tables.table(name) for name in SOURCE_TABLES})
+    return scan_boundaries(TableFolder(spark, data_dir).tables(SOURCE_TABLES))
 
 
 def approx_hot_wallets(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:

@@ -76,6 +76,10 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self.reload()
+
+    def reload(self) -> None:
+        """Catch up with the entries of other writers."""
         last = self._folder.last_name("[0-9]*.json")
         self.length: int = int(last.removesuffix(".json")) if last else 0
         self.current: dict | None = self.entry(self.length) if last else None

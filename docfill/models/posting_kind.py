@@ -46,8 +46,9 @@ def operate_type_imputation(
     is_example = F.col("operate_type").isNotNull() & in_year
     examples, others = ledger.filter(is_example), ledger.filter(~holds(is_example))
     if examples.isEmpty():
-        unknown = {"predicted_type": F.lit(None).cast("int"), "confidence": F.lit(None).cast("double")}
-        predicted = others.withColumns(unknown)
+        predicted = others.withColumns(
+            {"predicted_type": F.lit(None).cast("int"), "confidence": F.lit(None).cast("double")}
+        )
     else:
         path = new_run_folder(spark, "posting-kind-model")
         train_kind_model(examples, path)
@@ -72,4 +73,5 @@ def _with_features(postings: DataFrame) -> DataFrame:
     terms = to_strict_long(postings, "amount", into="amount_value").withColumn(
         "terms", F.concat(F.array_distinct(words), F.array(*named))
     )
-    return HashingTF(numFeatures=_HASHED_TERMS, inputCol="terms", outputCol="features").transform(terms)
+    hasher = HashingTF(numFeatures=_HASHED_TERMS, inputCol="terms", outputCol="features")
+    return hasher.transform(terms)

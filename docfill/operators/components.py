@@ -10,53 +10,49 @@ from docfill.workspace import materialize
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """One row per ``node`` that has an edge to another, with a ``component`` common to all it reaches.
+    """Each ``node`` that has an edge to another, with a ``component`` shared by all it reaches.
 
-    Each pass merges every node into a neighbour of low pseudo-random rank and keeps only the
-    edges between different merged nodes. That removes a constant share of the nodes whatever the
-    graph's shape, so the passes are logarithmic in number and shrink geometrically. Their results
-    are written to the shared folder. Hubs are reduced by partial aggregation and salted joins.
+    A pass merges every node into a nearby one of low pseudo-random rank, and keeps only the edges
+    between different merged nodes. That removes a constant share of the nodes whatever the graph's
+    shape, so the passes are logarithmic in number and shrink geometrically. Their results are
+    written to the shared folder. Hubs are handled by partial aggregation and salted joins.
     """
-    graph = _simple_graph(edges, left, right)
-    merges = []
-    while not merges or not graph.isEmpty():
-        merged = materialize(_merge_into_neighbours(graph, seed=len(merges)), "merged-nodes")
-        merges.append(merged)
-        graph = _follow(_follow(graph, "a", merged, row_id="b"), "b", merged, row_id="a")
-        graph = _simple_graph(graph, "a_component", "b_component")
-
-    labels = merges.pop()
-    while merges:
-        followed = _follow(merges.pop(), "component", labels, row_id="node")
-        labels = followed.select("node", F.col("component_component").alias("component"))
+    graph = _simple_graph(edges.select(F.col(left).alias("a"), F.col(right).alias("b")))
+    passes = []
+    while not passes or not graph.isEmpty():
+        merged = materialize(_merge_into_neighbours(graph, seed=len(passes)), "merged-nodes")
+        passes.append(merged)
+        graph = _relabel(_relabel(graph, "a", merged, row_id="b"), "b", merged, row_id="a")
+        graph = _simple_graph(graph)
+
+    labels = passes.pop()
+    while passes:
+        labels = _relabel(passes.pop(), "component", labels, row_id="node")
     return labels
 
 
-def _simple_graph(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """The edges as columns ``a`` and ``b``, without loops and repeats."""
-    ends = F.least(left, right).alias("a"), F.greatest(left, right).alias("b")
-    return materialize(edges.filter(F.col(left) != F.col(right)).select(*ends).distinct(), "edges")
+def _simple_graph(edges: DataFrame) -> DataFrame:
+    """The edges from ``a`` to ``b`` without loops and repeats."""
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return materialize(edges.filter(F.col("a") != F.col("b")).select(*ends).distinct(), "edges")
 
 
 def _merge_into_neighbours(graph: DataFrame, seed: int) -> DataFrame:
-    """Point each node at the lowest-ranked of itself and its neighbours, and one such step on."""
+    """Point each node at the lowest-ranked of itself and its neighbours, and then one step on."""
 
-    def seen_from(node: str, neighbour: str) -> Column:
-        lower = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in (node, neighbour)))
-        return F.struct(F.col(node).alias("node"), lower.alias("choice"))
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
 
+    lower_end = F.least(ranked("a"), ranked("b")).alias("choice")
     steps = (
-        graph.select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))))
+        graph.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
         .groupBy("node")
         .agg(F.min("choice")["name"].alias("component"))
     )
-    followed = _follow(steps, "component", steps, row_id="node")
-    return followed.select("node", F.col("component_component").alias("component"))
+    return _relabel(steps, "component", steps, row_id="node")
 
 
-def _follow(rows: DataFrame, column: str, labels: DataFrame, row_id: str) -> DataFrame:
-    """Add ``<column>_component``: the label of the node in ``column``, or that node if it has none."""
-    label = f"{column}_component"
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias(label))
-    joined = lookup_join(rows, lookup, [column], how="left", row_id=row_id)
-    return joined.withColumn(label, F.coalesce(label, column))
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, row_id: str) -> DataFrame:
+    """Replace each node in ``column`` by its ``component`` in ``labels``, where it has one."""
+    joined = lookup_join(rows, labels.toDF(column, "_label"), [column], how="left", row_id=row_id)
+    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,8 +74,11 @@ def upsert_by_id(
     """
     if order_by:
         updates = latest_per_key(updates, key, order_by)
-    untouched = target.join(updates, list(key), "anti")
-    return untouched.select(*target.columns).unionByName(updates.select(*target.columns))
+    return (
+        pair_documents("full", key, new=updates.select(*target.columns), old=target)
+        .select(*key, F.coalesce("new", "old").alias("document"))
+        .select(*(name if name in key else f"document.{name}" for name in target.columns))
+    )
 
 
 def merge_feeds(feeds: Sequence[DataFrame], key: Sequence[str] = DOC_ID) -> DataFrame:
@@ -89,19 +92,18 @@ def merge_feeds(feeds: Sequence[DataFrame], key: Sequence[str] = DOC_ID) -> Data
     return latest_per_key(union_all(numbered), key, ["_feed_no"]).drop("_feed_no")
 
 
-def pair_documents(how: str, **sides: DataFrame) -> DataFrame:
-    """Join two sets of documents by ``doc_id``, each side's fields as one struct column.
+def pair_documents(how: str, key: Sequence[str] = DOC_ID, **sides: DataFrame) -> DataFrame:
+    """Join two sets of documents by id, with each side's fields as one struct column.
 
     The struct has the name of its keyword, and is null where that side has no document.
     """
-    left, right = (side.select("doc_id", _fields(side).alias(name)) for name, side in sides.items())
-    return left.join(right, "doc_id", how)
+    left, right = (
+        side.select(*key, F.struct(*(c for c in side.columns if c not in key)).alias(name))
+        for name, side in sides.items()
+    )
+    return left.join(right, list(key), how)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matching their columns by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)
-
-
-def _fields(documents: DataFrame) -> Column:
-    return F.struct(*(name for name in documents.columns if name != "doc_id"))

@@ -150,9 +150,8 @@ class Ordering:
         )
         group = F.col("_slice").withField("_number", F.col("_slice._number").isNotNull())
         window = Window.partitionBy(group).orderBy("_slice._number")
-        return summaries.select(
-            "_slice", *(m.over(F.col(n), window).alias(f"_carried_{n}") for n, m in measures.items())
-        )
+        carried = [m.over(F.col(n), window).alias(f"_carried_{n}") for n, m in measures.items()]
+        return summaries.select("_slice", *carried)
 
 
 def table_slices(df: DataFrame) -> int:

@@ -21,6 +21,7 @@ _DEFAULT_MIN_ROWS = 5_000
 _SAMPLED_ROWS_OF_SMALLEST_HOT_KEY = 50
 _PIECES_PER_PARTITION = 8
 _MOST_HOT_KEYS = 2_000
+_EXACT = "UTF8_BINARY"
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,9 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     Keys with fewer rows than ``spark.docfill.hotKey.minRows`` are never hot. This reads the key
     columns once, shuffles the hashes of a sample, and collects a bounded number of counts.
     """
+    if any(getattr(df.schema[key].dataType, "collation", _EXACT) != _EXACT for key in keys):
+        # Texts that are equal under a collation can hash differently, so they must stay together.
+        return HotKeys(keys)
     spark = df.sparkSession
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_OF_SMALLEST_HOT_KEY / min_rows)

@@ -1,9 +1,8 @@
 """Backfilling from a database that keeps taking new rows, while a live feed already writes.
 
 A fence, the highest id of each table at one moment, divides the work: the backfill takes the rows
-up to it and the live feed those after it. Every write to a cost carries a rank that follows from
-its source rows alone, and the highest rank stands. So the two sides can run in any order, overlap
-or repeat themselves, and still leave what one full load of the final tables would.
+up to it and the live feed those after it. Both write ranked changes, so they can run in any order,
+overlap or repeat themselves, and still leave what one full load of the final tables would.
 """
 
 from __future__ import annotations
@@ -17,30 +16,21 @@ from docfill.files import Journal
 from docfill.operators.documents import merge_feeds
 from docfill.operators.joins import lookup_join
 from docfill.operators.quantiles import KeyRange
-from docfill.plans.backfill import quarantine_rejects
-from docfill.plans.feeds import fee_invoices, first_topup_invoices, wallet_user_documents
-from docfill.plans.incremental import highest_ids, ids_between, postings_of, refunded_ids
-from docfill.rules import SOURCE_ZONE, is_first_topup
-from docfill.schemas import (
-    ACCOUNTS,
-    INT,
-    INVOICES,
-    LEDGER,
-    LONG,
-    PAYMENTS,
-    SCHEMAS,
-    SOURCE_TABLES,
-    WALLET_LOOKUP,
-    schema_of,
+from docfill.plans.backfill import quarantining
+from docfill.plans.feeds import (
+    fee_invoices,
+    first_topup_invoices,
+    refunded_ids,
+    wallet_user_documents,
 )
-from docfill.sinks.collection import Collection, as_changes
+from docfill.plans.incremental import highest_ids, ids_between
+from docfill.plans.ranked import Tier, ranked_fees, ranked_invoices, with_rank
+from docfill.rules import SOURCE_ZONE, is_first_topup
+from docfill.schemas import ACCOUNTS, LEDGER, PAYMENTS, SOURCE_TABLES, WALLET_LOOKUP
+from docfill.sinks.collection import as_changes
 from docfill.sinks.store import Store
 from docfill.sources.tables import Source
-
-_RANKED_COST_SCHEMA = schema_of(*SCHEMAS[INVOICES], tier=INT, rank=LONG)
-
-# A refund beats its top-up, and a fee beats both.
-_TOPUP_TIER, _REFUND_TIER, _FEE_TIER = range(3)
+from docfill.workspace import materialize
 
 
 class Cutover:
@@ -53,18 +43,14 @@ class Cutover:
         self._source, self._store, self._zone = source, store, zone
         self._progress = Journal(store.spark, store.path("progress/cutover"))
         if self._progress.current is None:
-            fence = highest_ids(source, SOURCE_TABLES)
+            fence = highest_ids(source.tables(SOURCE_TABLES))
             self._progress.append({"fence": fence, "followed": fence})
 
-    @property
-    def invoices(self) -> Collection:
-        """The costs, each with the ``tier`` and ``rank`` of the write that stands."""
-        return self._store.collection(INVOICES, _RANKED_COST_SCHEMA, newest_by=["tier", "rank"])
-
     def backfill(self) -> None:
         """Load the rows up to the fence, without overwriting what the live feed has written."""
         fence = self._progress.current["fence"]
-        self._load({name: ids_between(None, fence[name]) for name in SOURCE_TABLES})
+        ids = {name: ids_between(None, upto) for name, upto in fence.items()}
+        self._load(self._source.tables(SOURCE_TABLES), ids)
 
     def follow(self, look_back: int = 0) -> None:
         """Load the rows added since the last call, or since the fence.
@@ -72,43 +58,39 @@ class Cutover:
         A transaction can commit after one with a higher id. ``look_back`` reads that many ids
         before the last mark again, to pick up such rows.
         """
-        progress = self._progress.current
-        now = highest_ids(self._source, SOURCE_TABLES)
-        self._load(
-            {
-                name: ids_between(None if mark is None else mark - look_back, now[name])
-                for name, mark in progress["followed"].items()
-            }
-        )
+        progress, tables = self._progress.current, self._source.tables(SOURCE_TABLES)
+        now = highest_ids(tables)
+        ids = {
+            name: ids_between(None if mark is None else mark - look_back, now[name])
+            for name, mark in progress["followed"].items()
+        }
+        self._load(tables, ids)
         self._progress.append({**progress, "followed": now})
 
-    def _load(self, ids: Mapping[str, KeyRange]) -> None:
-        known = {name: self._source.table(name).filter(F.col("id") <= ids[name].upto) for name in ids}
-        new = {name: rows.filter(ids[name].contains("id")) for name, rows in known.items()}
+    def _load(self, tables: Mapping[str, DataFrame], ids: Mapping[str, KeyRange]) -> None:
+        known = {name: rows.filter(F.col("id") <= ids[name].upto) for name, rows in tables.items()}
+        new = {name: rows.filter(ids[name].contains("id")) for name, rows in tables.items()}
         postings = known[LEDGER]
         if ids[LEDGER].after is not None:
-            postings = postings_of(postings, _affected_topups(postings, new[LEDGER], new[ACCOUNTS]))
+            affected = _affected_payments(postings, new[LEDGER], new[ACCOUNTS])
+            postings = lookup_join(postings, affected, ["pay_no"], how="semi")
         topups = first_topup_invoices(postings, known[ACCOUNTS], self._zone)
         fees = fee_invoices(new[PAYMENTS], self._zone)
 
-        credited = _ranked(topups.documents, _TOPUP_TIER, rank="user_id")
-        withdrawn = refunded_ids(new[LEDGER]).withColumn("tier", F.lit(_REFUND_TIER))
-        changes = [
-            as_changes(credited, removed=withdrawn),
-            as_changes(_ranked(fees.documents, _FEE_TIER, rank="source_id")),
-        ]
-        with topups.computed_once(), fees.computed_once():
-            quarantine_rejects([topups, fees], self._store)
-            self.invoices.apply(merge_feeds(changes))
+        credited = with_rank(topups.documents, Tier.TOPUP, F.col("user_id"))
+        withdrawn = with_rank(refunded_ids(new[LEDGER]), Tier.REFUND, F.lit(0))
+        changes = [as_changes(credited, withdrawn), as_changes(ranked_fees(fees.documents))]
+        with quarantining([topups, fees], self._store):
+            ranked_invoices(self._store).apply(merge_feeds(changes))
         self._store.collection(WALLET_LOOKUP).upsert(wallet_user_documents(new[ACCOUNTS]))
 
 
-def _affected_topups(ledger: DataFrame, new_postings: DataFrame, new_accounts: DataFrame) -> DataFrame:
-    """The new top-ups, and the old ones whose wallet has gained a holder."""
-    wallets = new_accounts.select("wallet_no").distinct()
-    handed_on = lookup_join(ledger.filter(is_first_topup()), wallets, ["wallet_no"], how="semi")
-    return new_postings.filter(is_first_topup()).unionByName(handed_on)
-
+def _affected_payments(ledger: DataFrame, postings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The payments with a top-up among new ``postings``, or on a wallet of new ``accounts``.
 
-def _ranked(documents: DataFrame, tier: int, rank: str) -> DataFrame:
-    return documents.withColumns({"tier": F.lit(tier), "rank": F.col(rank).cast("bigint")})
+    They are materialized, so that Spark knows when they are few enough to broadcast.
+    """
+    wallets = accounts.select("wallet_no").distinct()
+    handed_on = lookup_join(ledger.filter(is_first_topup()), wallets, ["wallet_no"], how="semi")
+    topups = postings.filter(is_first_topup()).unionByName(handed_on)
+    return materialize(topups.select("pay_no").distinct(), "affected-payments")

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docfill import rules
-from docfill.functions.predicates import matches
+from docfill.functions.predicates import holds, matches
 from docfill.operators.convert import columns_to_text, to_epoch_millis, to_strict_long
 from docfill.operators.documents import (
     fill_missing_ids,
@@ -25,35 +24,29 @@ from docfill.schemas import (
     ACCOUNTS,
     INVOICES,
     LEDGER,
+    LONG,
     PAYMENTS,
     SCHEMAS,
-    SOURCED_COST_SCHEMA,
     WALLET_LOOKUP,
+    schema_of,
 )
 from docfill.sources.tables import Source
-from docfill.workspace import cached
 
-TOPUP_COLUMNS = ("id", "wallet_no", "amount", "booked_time")
+_TOPUP_COLUMNS = ("id", "wallet_no", "amount", "booked_time")
+_SOURCED_COST_SCHEMA = schema_of(*SCHEMAS[INVOICES], source_id=LONG)
 
 
-@dataclass(frozen=True)
-class Feed:
+class Feed(NamedTuple):
     """A job's output: documents for one collection, and the rows it could not convert.
 
     Cost documents carry the ``source_id`` of their row besides the collection's columns.
-    ``shared`` is the step that both outputs come from, where that is too costly to compute twice.
+    Both outputs come from ``converted``, which is worth caching if both are used.
     """
 
     collection: str
     documents: DataFrame
     rejects: DataFrame | None = None
-    shared: DataFrame | None = None
-
-    @contextmanager
-    def computed_once(self) -> Iterator[Feed]:
-        """Enter this to write both the documents and the rejects."""
-        with nullcontext() if self.shared is None else cached(self.shared):
-            yield self
+    converted: DataFrame | None = None
 
 
 def wallet_user_documents(accounts: DataFrame) -> DataFrame:
@@ -80,23 +73,47 @@ def first_topup_invoices(
         "id",
         veto=rules.is_blocking_refund(),
         where=matches(selection),
-        columns=TOPUP_COLUMNS,
+        columns=_TOPUP_COLUMNS,
     )
     return topup_costs(topups, accounts, zone, skew_like=filter_equals(ledger, selection))
 
 
+def payment_states(postings: DataFrame) -> DataFrame:
+    """What loads that see the ledger bit by bit must know per ``pay_no``. Works on streams too.
+
+    ``topup`` is the first posting if that is a paid first top-up, ``has_topup`` says whether any
+    posting is one, and ``refunded`` whether any is a blocking refund.
+    """
+    topup = F.when(rules.is_first_topup(), F.struct(*_TOPUP_COLUMNS))
+    return (
+        require_key(postings, "pay_no")
+        .groupBy("pay_no")
+        .agg(
+            F.min_by(topup, "id").alias("topup"),
+            F.bool_or(holds(rules.is_first_topup())).alias("has_topup"),
+            F.bool_or(holds(rules.is_blocking_refund())).alias("refunded"),
+        )
+    )
+
+
+def refunded_ids(postings: DataFrame) -> DataFrame:
+    """The ``doc_id`` of every top-up cost that a refund among ``postings`` rules out."""
+    refunds = require_key(postings, "pay_no").filter(rules.is_blocking_refund())
+    return refunds.select(F.col("pay_no").alias("doc_id")).distinct()
+
+
 def topup_costs(
     topups: DataFrame,
     accounts: DataFrame,
     zone: str = rules.SOURCE_ZONE,
     skew_like: DataFrame | None = None,
 ) -> Feed:
-    """Cost documents for chosen top-ups, one per ``pay_no``. Those without an account yield none."""
+    """Cost documents for those of the chosen top-ups, one per ``pay_no``, that have an account."""
     owned = lookup_join(topups, wallet_owners(accounts), ["wallet_no"], skew_like=skew_like)
-    typed = with_cost_values(owned, "amount", "booked_time", zone)
+    typed = with_cost_values(owned.drop("wallet_no"), "amount", "booked_time", zone)
     sound, rejected = split_rejects(typed, cost_checks("amount", "booked_time"))
     documents = _cost_documents(sound, LEDGER, doc_id="pay_no", trade_no="pay_no")
-    return Feed(INVOICES, documents, _reject_records(rejected, LEDGER), shared=typed)
+    return Feed(INVOICES, documents, _reject_records(rejected, LEDGER), typed)
 
 
 def paid_fee_rows(
@@ -123,7 +140,7 @@ def fee_invoices(
     needed = keyed.select("doc_id", "id", "user_id", "trade_no", "cost_amount", "cost_millis")
     latest = latest_per_key(needed, ["doc_id"], ["id"])
     documents = _cost_documents(latest, PAYMENTS, doc_id="doc_id", trade_no="trade_no")
-    return Feed(INVOICES, documents, _reject_records(rejected, PAYMENTS))
+    return Feed(INVOICES, documents, _reject_records(rejected, PAYMENTS), typed)
 
 
 def feed_of(job: str, source: Source, zone: str = rules.SOURCE_ZONE) -> Feed | None:
@@ -171,7 +188,7 @@ def _cost_documents(rows: DataFrame, form: str, doc_id: str, trade_no: str) -> D
         "trade_no": trade_no,
         "source_id": "id",
     }
-    documents = project_fields(rows, fields, SOURCED_COST_SCHEMA)
+    documents = project_fields(rows, fields, _SOURCED_COST_SCHEMA)
     return with_constants(documents, {**rules.NEW_COST, "form": form})
 
 

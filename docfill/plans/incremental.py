@@ -2,31 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfill.operators.documents import merge_feeds, union_all
-from docfill.operators.joins import lookup_join
 from docfill.operators.quantiles import KeyRange, even_cuts
-from docfill.operators.rows import require_key
-from docfill.plans.backfill import quarantine_rejects
-from docfill.plans.feeds import fee_invoices, first_topup_invoices
-from docfill.rules import SOURCE_ZONE, is_blocking_refund, is_first_topup
+from docfill.plans.backfill import quarantining
+from docfill.plans.feeds import fee_invoices, payment_states, topup_costs
+from docfill.rules import SOURCE_ZONE
 from docfill.schemas import INVOICES, LEDGER, PAYMENTS
 from docfill.sinks.collection import as_changes
 from docfill.sinks.store import Store
 from docfill.sources.tables import Source, TableFolder
+from docfill.workspace import materialize
 
 COST_TABLES = (LEDGER, PAYMENTS)
 
 Marks = Mapping[str, int | None]
 
 
-def highest_ids(source: Source, tables: Sequence[str]) -> dict[str, int | None]:
+def highest_ids(tables: Mapping[str, DataFrame]) -> dict[str, int | None]:
     """The highest id that each table holds now; None for an empty one."""
-    tops = [source.table(name).agg(F.lit(name).alias("name"), F.max("id")) for name in tables]
+    tops = [rows.agg(F.lit(name).alias("name"), F.max("id")) for name, rows in tables.items()]
     return dict(union_all(tops).collect())
 
 
@@ -35,50 +34,46 @@ def ids_between(after: int | None, upto: int | None) -> KeyRange:
     return KeyRange(0, 0) if upto is None else KeyRange(after, upto)
 
 
-def postings_of(ledger: DataFrame, postings: DataFrame) -> DataFrame:
-    """Every row of ``ledger`` that belongs to the same payment as one of ``postings``."""
-    payments = require_key(postings, "pay_no").select("pay_no").distinct()
-    return lookup_join(ledger, payments, ["pay_no"], how="semi")
-
-
-def refunded_ids(postings: DataFrame) -> DataFrame:
-    """The ``doc_id`` of every top-up cost that a refund among ``postings`` rules out."""
-    refunds = require_key(postings, "pay_no").filter(is_blocking_refund())
-    return refunds.select(F.col("pay_no").alias("doc_id")).distinct()
-
-
 def load_new_rows(
     source: Source, store: Store, upto: Marks | None = None, zone: str = SOURCE_ZONE
 ) -> bool:
     """Bring the invoice collection to the state of a full load, converting only new payments.
 
+    A new top-up counts only if its payment has no earlier posting, and a new refund removes its
+    top-up's cost. Neither touches a fee that has the same id.
+
     Rows must arrive in the order of their ids. The highest loaded ids are stored in the same
     commit as the documents. ``upto`` holds rows above the given ids back for a later run.
     Returns whether there was anything to load.
     """
-    invoices = store.collection(INVOICES)
+    invoices, tables = store.collection(INVOICES), source.tables(COST_TABLES)
     loaded = invoices.progress.get("loaded_ids", dict.fromkeys(COST_TABLES))
-    available = upto or highest_ids(source, COST_TABLES)
+    available = upto or highest_ids(tables)
     marks = {name: _higher(loaded[name], available[name]) for name in COST_TABLES}
     if marks == loaded:
         return False
 
-    new_postings, new_payments = (
-        source.table(name).filter(ids_between(loaded[name], marks[name]).contains("id"))
-        for name in COST_TABLES
-    )
-    relevant = new_postings
-    if loaded[LEDGER] is not None:
-        history = source.ledger.filter(F.col("id") <= marks[LEDGER])
-        relevant = postings_of(history, new_postings.filter(is_first_topup()))
-    topups = first_topup_invoices(relevant, source.accounts, zone)
-    fees = fee_invoices(new_payments, zone)
-
+    new = {
+        name: rows.filter(ids_between(loaded[name], marks[name]).contains("id"))
+        for name, rows in tables.items()
+    }
+    # Once materialized, a few payments are known to be few and get broadcast. The old postings
+    # and the collection are then only scanned for them, not shuffled.
+    touched = materialize(_topups_and_refunds(new[LEDGER]), "touched-payments")
+    old_postings = tables[LEDGER].filter(F.col("id") <= loaded[LEDGER])
+    begun_earlier = old_postings.select("pay_no").distinct().join(touched, "pay_no", "semi")
     stored_fees = invoices.read().filter(F.col("form") == PAYMENTS)
-    topup_changes = as_changes(topups.documents, removed=refunded_ids(new_postings))
-    changes = [topup_changes.join(stored_fees, "doc_id", "anti"), as_changes(fees.documents)]
-    with topups.computed_once():
-        quarantine_rejects([topups, fees], store)
+    held_by_fees = stored_fees.join(touched, F.col("doc_id") == F.col("pay_no"), "semi")
+
+    standing = touched.filter(~F.col("refunded")).join(begun_earlier, "pay_no", "anti")
+    topups = topup_costs(standing, source.accounts, zone, skew_like=touched)
+    fees = fee_invoices(new[PAYMENTS], zone)
+    withdrawn = touched.filter("refunded").select(F.col("pay_no").alias("doc_id"))
+    changes = [
+        as_changes(topups.documents, withdrawn).join(held_by_fees, "doc_id", "anti"),
+        as_changes(fees.documents),
+    ]
+    with quarantining([topups, fees], store):
         invoices.apply(merge_feeds(changes), progress={"loaded_ids": marks})
     return True
 
@@ -94,5 +89,14 @@ def incremental_invoice_backfill(spark: SparkSession, data_dir: str) -> DataFram
     return store.collection(INVOICES).read()
 
 
+def _topups_and_refunds(postings: DataFrame) -> DataFrame:
+    """The payments that these postings show as ``refunded``, or as starting with a first top-up."""
+    return (
+        payment_states(postings)
+        .filter(F.col("refunded") | F.col("topup").isNotNull())
+        .select("pay_no", "refunded", "topup.*")
+    )
+
+
 def _higher(*marks: int | None) -> int | None:
     return max((mark for mark in marks if mark is not None), default=None)

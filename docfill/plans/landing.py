@@ -36,5 +36,5 @@ def land_ledger_dump(dump: str, store: Store) -> Collection:
 
 
 def dump_misfits(store: Store) -> Collection:
-    """The dump records that could not be landed: their file, their text and how often they occur."""
+    """The dump records that could not be landed, each with its file and how often it occurs."""
     return store.collection("rejected_dump_records", _MISFIT_SCHEMA, key=["file", "record"])

@@ -31,7 +31,7 @@ def convert_postings(ledger: DataFrame, zone: str = SOURCE_ZONE) -> DataFrame:
 
 
 def first_postings(ledger: DataFrame) -> DataFrame:
-    """The first posting of each payment number, with counts of its postings and blocking refunds."""
+    """The first posting of each payment, with counts of its postings and blocking refunds."""
     measures = {"row_count": F.count("*"), "blocking_refunds": F.count_if(is_blocking_refund())}
     payments = representative_row(ledger, ["pay_no"], "id", measures=measures)
     return payments.select(*ledger.columns, *measures)

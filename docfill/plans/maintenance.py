@@ -1,4 +1,4 @@
-"""Changes to a live invoice collection that respect what the invoicing service has done."""
+"""Careful changes to live collections, which a plain backfill would overdo or never make."""
 
 from __future__ import annotations
 
@@ -10,10 +10,9 @@ from docfill.functions.predicates import first_label, holds
 from docfill.operators.documents import pair_documents, union_all
 from docfill.operators.joins import lookup_join
 from docfill.operators.rows import require_key
-from docfill.plans.feeds import fresh_invoices
-from docfill.plans.incremental import refunded_ids
-from docfill.schemas import INVOICES, LEDGER, PAYMENTS, SCHEMAS
-from docfill.sinks.collection import Collection
+from docfill.plans.feeds import fresh_invoices, refunded_ids, wallet_user_documents
+from docfill.schemas import INVOICES, LEDGER, PAYMENTS, SCHEMAS, WALLET_LOOKUP
+from docfill.sinks.collection import DELETED, Collection
 from docfill.sinks.store import Store
 from docfill.sources.tables import Source, TableFolder
 from docfill.workspace import materialize
@@ -71,11 +70,11 @@ def find_orphans(invoices: DataFrame, source: Source) -> DataFrame:
             source.table(form).select(F.lit(form).alias("form"), F.col(column).alias("trade_no"))
             for form, column in _PAYMENT_NUMBER_COLUMNS.items()
         ]
-    )
+    ).distinct()
     traceable = require_key(invoices, "trade_no").filter(
         F.col("form").isin(*_PAYMENT_NUMBER_COLUMNS)
     )
-    return lookup_join(traceable, known.distinct(), ["trade_no", "form"], how="anti", row_id="doc_id")
+    return lookup_join(traceable, known, ["trade_no", "form"], how="anti", row_id="doc_id")
 
 
 def purge_orphans(source: Source, store: Store) -> DataFrame:
@@ -94,6 +93,13 @@ def purge_orphans(source: Source, store: Store) -> DataFrame:
     )
 
 
+def mirror(wanted: DataFrame, collection: Collection) -> None:
+    """Make ``collection`` hold exactly the ``wanted`` documents, writing only what differs."""
+    pairs = pair_documents("full", wanted=wanted, stored=collection.read())
+    differing = pairs.filter(~F.col("wanted").eqNullSafe(F.col("stored")))
+    collection.apply(differing.select("doc_id", "wanted.*", F.isnull("wanted").alias(DELETED)))
+
+
 def status_preserving_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerun both invoice jobs into the stored collection without resetting any handled cost."""
     tables = TableFolder(spark, data_dir)
@@ -112,3 +118,11 @@ def orphan_document_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove or flag the stored costs whose source payment no longer exists."""
     tables = TableFolder(spark, data_dir)
     return purge_orphans(tables, Store.for_run(spark, "purge", start_from=tables))
+
+
+def wallet_lookup_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lookup after mending its drift; unlike a backfill, this removes left-overs."""
+    tables = TableFolder(spark, data_dir)
+    lookup = Store.for_run(spark, "lookup-repair", start_from=tables).collection(WALLET_LOOKUP)
+    mirror(wallet_user_documents(tables.accounts), lookup)
+    return lookup.read()

@@ -1,0 +1,46 @@
+"""An invoice collection for writers that run side by side and in no fixed order.
+
+Every change carries a ``tier`` and a ``rank`` that follow from its source rows alone, and the
+highest stands. So a late, repeated or concurrent write cannot overwrite a newer one.
+"""
+
+from __future__ import annotations
+
+from enum import IntEnum
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from docfill.schemas import INT, INVOICES, LONG, SCHEMAS, schema_of
+from docfill.sinks.collection import Collection
+from docfill.sinks.store import Store
+
+_RANKED_COST_SCHEMA = schema_of(*SCHEMAS[INVOICES], tier=INT, rank=LONG)
+
+
+class Tier(IntEnum):
+    """A refund beats its top-up, and a fee with the same id beats both."""
+
+    TOPUP = 0
+    REFUND = 1
+    FEE = 2
+
+
+def ranked_invoices(store: Store) -> Collection:
+    """The store's invoice collection in its ranked form, created if absent."""
+    return store.collection(INVOICES, _RANKED_COST_SCHEMA, newest_by=["tier", "rank"])
+
+
+def read_ranked_invoices(store: Store) -> DataFrame:
+    """The costs that stand, without their ranks."""
+    return ranked_invoices(store).read().drop("tier", "rank")
+
+
+def with_rank(changes: DataFrame, tier: Tier, rank: Column) -> DataFrame:
+    """Place ``changes`` in ``tier``, where the highest ``rank`` wins."""
+    return changes.withColumns({"tier": F.lit(tier.value), "rank": rank.cast("bigint")})
+
+
+def ranked_fees(documents: DataFrame) -> DataFrame:
+    """Fee documents, ranked so that the payment row with the highest id wins."""
+    return with_rank(documents, Tier.FEE, F.col("source_id"))

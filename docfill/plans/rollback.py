@@ -63,7 +63,7 @@ def verify_restored(restored: DataFrame, original: DataFrame) -> None:
 
 
 def backfill_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the fees into the stored collection, undo that, verify it, and return the undo record."""
+    """The undo record of a fee backfill, after running it, rolling it back and verifying that."""
     tables = TableFolder(spark, data_dir)
     invoices = Store.for_run(spark, "rollback", start_from=tables).collection(INVOICES)
     undo = merge_with_undo(fee_invoices(tables.payments).documents, invoices)

@@ -71,7 +71,6 @@ SCHEMAS = {
     ),
 }
 
-SOURCED_COST_SCHEMA = schema_of(*SCHEMAS[INVOICES], source_id=LONG)
 REJECT_SCHEMA = schema_of(form=TEXT, source_id=LONG, reason=TEXT, raw_value=TEXT)
 
 

@@ -9,26 +9,30 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from docfill.files import Folder, Journal
+from docfill.files import ConcurrentWriteError, Folder, Journal
 from docfill.functions.predicates import holds
-from docfill.operators.documents import DOC_ID, project_fields, union_all, upsert_by_id
+from docfill.operators.documents import DOC_ID, upsert_by_id
 from docfill.operators.groups import latest_per_key
-from docfill.schemas import schema_of
+from docfill.schemas import TEXT, schema_of
 
 DELETED = "_deleted"
 
+# Each folder is named like a partition, so one scan of many tells which write a row is from.
+_WRITE = "_write"
+
 
 class Collection:
     """Documents of ``schema`` under ``path``, unique by the non-null ``key`` columns.
 
-    An instance stands at the version it found or last wrote. If another run has written since,
-    its next write raises ``ConcurrentWriteError`` rather than undo that run's work.
+    An instance stands at the version it found or last wrote. If another run has written since, a
+    write that could undo that run's work raises ``ConcurrentWriteError``.
 
     Args:
         newest_by: columns that rank the changes to an id, so that the order in which they are
@@ -50,10 +54,11 @@ class Collection:
     ) -> None:
         self.spark, self.path, self.schema = spark, str(path).rstrip("/"), schema
         self.key, self.newest_by, self.partition_by = [*key], [*newest_by], [*partition_by]
+        self._file_schema = schema_of(*schema, **{DELETED: BooleanType()})
         self._max_change_sets = max_change_sets
         self._versions = Journal(spark, f"{self.path}/versions")
         if self.exists and self._head["layout"] != self._layout:
-            raise ValueError(f"{self.path} holds another kind of collection: {self._head['layout']}")
+            raise ValueError(f"{self.path} is laid out differently: {self._head['layout']}")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Collection:
@@ -85,15 +90,18 @@ class Collection:
         """
         if not self.exists:
             adopted = start_from and Folder(self.spark, start_from).path
-            self._versions.append(
-                {"layout": self._layout, "base": adopted, "changes": [], "progress": {}}
-            )
+            try:
+                self._versions.append(
+                    {"layout": self._layout, "base": adopted, "changes": [], "progress": {}}
+                )
+            except ConcurrentWriteError:
+                self._versions.reload()
         return self
 
     def read(self, version: int | None = None) -> DataFrame:
         """The documents, one row per id, now or as of an earlier ``version``."""
         state = self._head if version is None else self._versions.entry(version)
-        return self._resolve(state).filter(~holds(F.col(DELETED))).drop(DELETED)
+        return self._resolve(state).filter(~holds(F.col(DELETED))).select(*self.schema.names)
 
     def merge(self, documents: DataFrame) -> None:
         """Store many documents, one per id, by rewriting the collection once."""
@@ -103,9 +111,12 @@ class Collection:
         else:
             self.rewrite(upsert_by_id(self.read(), documents, key=self.key))
 
-    def upsert(self, documents: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
-        """Store a few documents, one per id, without reading the stored ones."""
-        self.apply(as_changes(documents.select(*self.schema.names)), progress)
+    def upsert(self, documents: DataFrame) -> None:
+        """Store a few documents, one per id, without reading the stored ones.
+
+        Several runs may do this at once.
+        """
+        self._add_changes(as_changes(documents.select(*self.schema.names)), {}, exclusive=False)
 
     def delete(self, ids: DataFrame) -> None:
         """Remove the documents with these ids, if they exist."""
@@ -115,13 +126,10 @@ class Collection:
         """Store one change per id: a document, or a removal where ``_deleted`` is true.
 
         The cost follows the size of the changes, not of the collection. ``progress`` becomes
-        visible together with them, never before.
+        visible together with them, never before. Several runs may apply ranked changes at once.
         """
         known = changes.select(*(c for c in self._file_schema.names if c in changes.columns))
-        folders = [*self._head["changes"], self._write(known, required=[*self.key, DELETED])]
-        self._publish(self._head["base"], folders, progress)
-        if len(folders) > self._max_change_sets:
-            self.compact()
+        self._add_changes(known, progress or {}, exclusive=not self.newest_by)
 
     def rewrite(self, documents: DataFrame, progress: Mapping[str, Any] | None = None) -> DataFrame:
         """Make ``documents`` the whole content; they may be computed from the present one.
@@ -130,7 +138,7 @@ class Collection:
         document, are written along and returned here, but are no part of the collection.
         """
         folder = self._write(documents, required=self.schema.names)
-        self._publish(folder, [], progress)
+        self._publish(folder, [], progress or {})
         written = self.spark.read.schema(documents.schema).parquet(self._locate(folder))
         return written.select(*documents.columns)
 
@@ -161,33 +169,46 @@ class Collection:
             "partition_by": self.partition_by,
         }
 
-    @property
-    def _file_schema(self) -> StructType:
-        return schema_of(*self.schema, **{DELETED: BooleanType()})
-
     def _resolve(self, state: dict) -> DataFrame:
-        """The winning row of every id, removals included."""
-        base = self._scan(state["base"])
+        """The winning row of every id, removals included. Few changes shuffle only themselves."""
+        base = self._scan_base(state["base"])
         if not state["changes"]:
             return base
-        writes = [
-            self._scan(folder).withColumn("_write_no", F.lit(number))
-            for number, folder in enumerate(state["changes"], start=1)
-        ]
-        changed_ids = union_all(writes).select(*self.key)
-        if self.newest_by and state["base"]:
-            writes.append(base.join(changed_ids, self.key, "semi").withColumn("_write_no", F.lit(0)))
-        winners = union_all(writes)
-        if len(writes) > 1:
-            winners = latest_per_key(winners, self.key, [*self.newest_by, "_write_no"])
-        untouched = base.join(changed_ids, self.key, "anti")
-        return union_all([untouched.select(*base.columns), winners.select(*base.columns)])
-
-    def _scan(self, folder: str | None) -> DataFrame:
-        schema = self._file_schema
+        changes = (
+            self.spark.read.schema(schema_of(*self._file_schema, **{_WRITE: TEXT}))
+            .option("basePath", f"{self.path}/data")
+            .parquet(*map(self._locate, state["changes"]))
+        )
+        winners = changes
+        if self.newest_by:
+            challenged = base.join(changes, self.key, "semi")
+            winners = changes.unionByName(challenged, allowMissingColumns=True)
+        if len(state["changes"]) > 1 or (self.newest_by and state["base"]):
+            winners = latest_per_key(winners, self.key, [*self.newest_by, _WRITE])
+        return base.join(changes, self.key, "anti").unionByName(winners.drop(_WRITE))
+
+    def _scan_base(self, folder: str | None) -> DataFrame:
         if folder is None:
-            return project_fields(self.spark.range(0).limit(0), {}, schema)
-        return self.spark.read.schema(schema).parquet(self._locate(folder)).select(*schema.names)
+            nulls = (f"NULL::{f.dataType.simpleString()} AS `{f.name}`" for f in self._file_schema)
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        return self.spark.read.schema(self._file_schema).parquet(self._locate(folder))
+
+    def _add_changes(
+        self, changes: DataFrame, progress: Mapping[str, Any], *, exclusive: bool
+    ) -> None:
+        if not exclusive:
+            self._versions.reload()
+        folder = self._write(changes, required=[*self.key, DELETED])
+        while folder not in self._head["changes"]:
+            try:
+                self._publish(self._head["base"], [*self._head["changes"], folder], progress)
+            except ConcurrentWriteError:
+                if exclusive:
+                    raise
+                self._versions.reload()
+        if len(self._head["changes"]) > self._max_change_sets:
+            with suppress(ConcurrentWriteError):
+                self.compact()
 
     def _write(self, rows: DataFrame, required: Sequence[str]) -> str:
         given = dict(rows.dtypes)
@@ -195,7 +216,7 @@ class Collection:
             kind = field.dataType.simpleString()
             if (field.name in given or field.name in required) and given.get(field.name) != kind:
                 raise TypeError(f"{self.path} needs a column {field.name} of type {kind}")
-        folder = f"data/{self.version + 1:06d}-{uuid.uuid4().hex}"
+        folder = f"data/{_WRITE}={self.version + 1:012d}-{uuid.uuid4().hex}"
         rows.write.partitionBy(self.partition_by).parquet(self._locate(folder))
         return folder
 
@@ -203,11 +224,9 @@ class Collection:
         """Own folders are listed by relative path, so that a collection can be moved or copied."""
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
-    def _publish(
-        self, base: str | None, changes: list[str], progress: Mapping[str, Any] | None
-    ) -> None:
-        progress = {**self.progress, **(progress or {})}
-        self._versions.append({**self._head, "base": base, "changes": changes, "progress": progress})
+    def _publish(self, base: str | None, changes: list[str], progress: Mapping[str, Any]) -> None:
+        state = {"base": base, "changes": changes, "progress": {**self.progress, **progress}}
+        self._versions.append({**self._head, **state})
 
 
 def ensure_collection(

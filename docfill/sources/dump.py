@@ -1,9 +1,9 @@
 r"""CSV dumps of a table, in a dialect that keeps every value and can be read in parallel.
 
 Files are UTF-8 with a header line, commas between fields and doubled quotes within them. Null is
-``\N`` and empty text is ``""``. A backslash, line feed, carriage return or NUL in a value is
-written as ``\\``, ``\n``, ``\r`` or ``\0``. So no record spans lines, and many tasks can share
-one large file, which multi-line CSV does not allow.
+``\N`` and empty text is ``""``. A backslash, line feed, carriage return, NUL or byte order mark in
+a value is written as ``\\``, ``\n``, ``\r``, ``\0`` or ``\B``. So no record spans lines, and many
+tasks can share one large file, which multi-line CSV does not allow.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _BACKSLASH = "\\"
-_ESCAPES = {"\n": r"\n", "\r": r"\r", "\0": r"\0"}
+_ESCAPES = {"\n": r"\n", "\r": r"\r", "\0": r"\0", "\ufeff": r"\B"}
 
 
 def write_dump(table: DataFrame, path: str) -> None:
@@ -43,8 +43,8 @@ def read_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     records = (
         spark.read.schema(schema_of(*schema, **{MISFIT: TEXT}))
-        .options(**_DIALECT, enforceSchema=False, mode="PERMISSIVE", columnNameOfCorruptRecord=MISFIT)
-        .csv(path)
+        .options(**_DIALECT)
+        .csv(path, enforceSchema=False, mode="PERMISSIVE", columnNameOfCorruptRecord=MISFIT)
     )
     file = F.col("_metadata.file_path").alias("file")
     return records.select(*_map_text(schema, _unescape), MISFIT, file)
@@ -52,8 +52,8 @@ def read_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def _map_text(schema: StructType, convert: Callable[[Column], Column]) -> list[Column]:
     return [
-        convert(F.col(field.name)).alias(field.name) if field.dataType == TEXT else F.col(field.name)
-        for field in schema
+        convert(F.col(name)).alias(name) if schema[name].dataType == TEXT else F.col(name)
+        for name in schema.names
     ]
 
 
@@ -67,6 +67,7 @@ def _unescape(text: Column) -> Column:
     """Escaped backslashes are set aside first, in a form that no line can hold."""
     set_aside = _BACKSLASH + "\n"
     steps = {_BACKSLASH * 2: set_aside, **{e: plain for plain, e in _ESCAPES.items()}}
+    restored = text
     for old, new in {**steps, set_aside: _BACKSLASH}.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+        restored = F.replace(restored, F.lit(old), F.lit(new))
+    return F.when(text.contains(_BACKSLASH), restored).otherwise(text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ class Source(ABC):
     def table(self, name: str) -> DataFrame:
         """The named table, with the columns and types that ``docfill.schemas`` declares."""
 
+    def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in names}
+
     @property
     def accounts(self) -> DataFrame:
         return self.table(schemas.ACCOUNTS)

@@ -9,16 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from docfill import rules
 from docfill.functions.predicates import has_text
 from docfill.operators.groups import latest_per_key
-from docfill.operators.rows import Check, filter_equals, require_key, split_rejects
-from docfill.plans.feeds import TOPUP_COLUMNS, fee_invoices, topup_costs
+from docfill.operators.rows import Check, filter_equals, split_rejects
+from docfill.plans.backfill import quarantining
+from docfill.plans.feeds import fee_invoices, payment_states, topup_costs
+from docfill.plans.ranked import Tier, ranked_fees, ranked_invoices, read_ranked_invoices, with_rank
 from docfill.schemas import (
-    INVOICES,
     LEDGER,
     LONG,
     PAYMENTS,
     REQUESTS,
     SCHEMAS,
-    SOURCED_COST_SCHEMA,
     TEXT,
     WALLET_LOOKUP,
     schema_of,
@@ -35,7 +35,9 @@ _SYNCED_LOOKUP_SCHEMA = schema_of(*SCHEMAS[WALLET_LOOKUP], request_id=LONG)
 _UNUSABLE_REQUEST_SCHEMA = schema_of(request_id=LONG, doc_id=TEXT, reason=TEXT, body=TEXT)
 
 
-def sync_wallet_lookup(requests: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def sync_wallet_lookup(
+    requests: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Apply a stream of write requests to the user-to-wallet lookup.
 
     Documents keep the id of their request and the highest wins, so a request that comes twice or
@@ -65,16 +67,14 @@ def sync_wallet_lookup(requests: DataFrame, store: Store, every: str | None = No
 def load_fees(payments: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Store the paid service fees of a stream of payment rows as cost documents.
 
-    Documents keep the ``source_id`` of their row and the highest wins, so the stream needs no
-    state and a batch never reads the collection.
+    The documents are ranked, so the stream needs no state and a batch never reads the collection.
     """
-    invoices = store.collection(INVOICES, SOURCED_COST_SCHEMA, newest_by=["source_id"])
-    quarantine = store.quarantine()
+    invoices = ranked_invoices(store)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         feed = fee_invoices(batch)
-        quarantine.upsert(feed.rejects)
-        invoices.upsert(feed.documents)
+        with quarantining([feed], store):
+            invoices.upsert(ranked_fees(feed.documents))
 
     paid_fees = filter_equals(payments, rules.PAID_SERVICE_FEE)
     return start_merging(paid_fees, merge, store, "fees", every)
@@ -86,29 +86,21 @@ def load_first_topups(
     """Keep the first top-up costs of a stream of ledger postings current.
 
     Per payment, the state holds its first posting so far and whether it was refunded. A cost is
-    withdrawn when a blocking refund arrives, or an earlier posting that makes no document.
+    withdrawn when a blocking refund arrives, or an earlier posting that makes no document. This
+    can run beside :func:`load_fees` on the same store, and never touches a fee.
     """
-    invoices, quarantine = store.collection(INVOICES), store.quarantine()
-    payments = (
-        require_key(ledger, "pay_no")
-        .groupBy("pay_no")
-        .agg(
-            F.min_by(F.when(rules.is_first_topup(), F.struct(*TOPUP_COLUMNS)), "id").alias("topup"),
-            F.count_if(rules.is_first_topup()).alias("topups"),
-            F.count_if(rules.is_blocking_refund()).alias("refunds"),
-        )
-    )
+    invoices = ranked_invoices(store)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch.filter(F.col("topups") > 0)) as touched:
-            standing = touched.filter(F.col("topup").isNotNull() & (F.col("refunds") == 0))
-            with topup_costs(standing.select("pay_no", "topup.*"), accounts).computed_once() as feed:
-                ids = touched.select(F.col("pay_no").alias("doc_id"))
-                withdrawn = ids.join(feed.documents, "doc_id", "anti")
-                quarantine.upsert(feed.rejects)
-                invoices.apply(as_changes(feed.documents, removed=withdrawn))
+        with cached(batch.filter("has_topup")) as touched:
+            standing = touched.filter(F.col("topup").isNotNull() & ~F.col("refunded"))
+            feed = topup_costs(standing.select("pay_no", "topup.*"), accounts)
+            ids = touched.select(F.col("pay_no").alias("doc_id"))
+            changes = as_changes(feed.documents, removed=ids.join(feed.documents, "doc_id", "anti"))
+            with quarantining([feed], store):
+                invoices.apply(with_rank(changes, Tier.TOPUP, F.lit(batch_no)))
 
-    return start_merging(payments, merge, store, "first-topups", every)
+    return start_merging(payment_states(ledger), merge, store, "first-topups", every)
 
 
 def stream_wallet_user_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +115,7 @@ def stream_fee_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new invoice collection after streaming all payment rows into it."""
     store = Store.for_run(spark, "fee-stream")
     replay(TableFolder(spark, data_dir), [PAYMENTS], lambda payments: load_fees(payments, store))
-    return Collection.open(spark, store.path(INVOICES)).read().drop("source_id")
+    return read_ranked_invoices(store)
 
 
 def stream_first_topup_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,4 +123,4 @@ def stream_first_topup_invoices(spark: SparkSession, data_dir: str) -> DataFrame
     tables = TableFolder(spark, data_dir)
     store = Store.for_run(spark, "topup-stream")
     replay(tables, [LEDGER], lambda ledger: load_first_topups(ledger, tables.accounts, store))
-    return store.collection(INVOICES).read().select("doc_id", "user_id", "cost_count", "pay_time")
+    return read_ranked_invoices(store).select("doc_id", "user_id", "cost_count", "pay_time")

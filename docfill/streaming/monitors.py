@@ -90,7 +90,11 @@ def alert_on_refunds(
     seconds = clock_seconds(F.col("booked"))
     slot = floor_div(seconds, limit)
     topups = timed.filter(rules.is_first_topup()).select(
-        "pay_no", slot.alias("slot"), F.col("id").alias("topup_id"), "wallet_no", seconds.alias("paid")
+        "pay_no",
+        slot.alias("slot"),
+        F.col("id").alias("topup_id"),
+        seconds.alias("paid"),
+        "wallet_no",
     )
     refunds = timed.filter(rules.is_blocking_refund()).select(
         "pay_no",

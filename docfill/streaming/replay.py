@@ -32,8 +32,8 @@ def replay(
         dealt = table.withColumn("instalment", instalment)
         dealt.write.partitionBy("instalment").parquet(f"{folder.path}/waiting/{name}")
         folder.make(f"arrived/{name}")
-        batch_files = max(folder.count_files(f"waiting/{name}/*/*.parquet") // instalments, 1)
-        streams.append(table_stream(tables.spark, name, f"{folder.path}/arrived/{name}", batch_files))
+        files = max(folder.count_files(f"waiting/{name}/*/*.parquet") // instalments, 1)
+        streams.append(table_stream(tables.spark, name, f"{folder.path}/arrived/{name}", files))
     folder.remove_at_exit()
 
     for arriving in (range(1), range(1, instalments)):

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from docfill import rules
 from docfill.functions.predicates import first_label, holds
-from docfill.functions.strict_json import decoded, json_members, member, member_types
 from docfill.operators.ordering import Ordering, previous
-from docfill.operators.rows import compute_once, require_key
-from docfill.schemas import INT, INVOICES, LONG, SCHEMAS, TEXT, document_fields, json_key, schema_of
+from docfill.operators.rows import require_key
+from docfill.operators.strict_json import explode_json_keys, read_json_fields
+from docfill.schemas import INVOICES, LONG, SCHEMAS, TEXT, document_fields, json_key, schema_of
 from docfill.sinks.store import Store
 from docfill.sources.tables import TableFolder
 from docfill.workspace import cached
@@ -25,9 +25,8 @@ def with_body_field(requests: DataFrame, collection: str, field: str) -> DataFra
     The field is null unless the body is a valid JSON object that holds it with the right type.
     """
     addressed = requests.filter(F.col("index_name") == collection)
-    raw = _with_raw_values(addressed, [field])
-    kind = SCHEMAS[collection][field].dataType
-    return raw.select(*requests.columns, decoded(F.col(field), kind).alias(field))
+    read = _read_bodies(addressed, collection, [field])
+    return read.select(*requests.columns, _body_value(field).alias(field))
 
 
 def parse_invoice_writes(requests: DataFrame) -> DataFrame:
@@ -38,20 +37,18 @@ def parse_invoice_writes(requests: DataFrame) -> DataFrame:
     """
     fields = document_fields(INVOICES)
     writes = requests.filter(F.col("index_name") == INVOICES).select("request_id", "doc_id", "body")
-    typed = [decoded(F.col(name), SCHEMAS[INVOICES][name].dataType).alias(name) for name in fields]
-    mistyped = [F.isnotnull(name) & F.isnull(f"typed.{name}") for name in fields]
     verdict = first_label(
-        {"bad_json": F.isnull("members"), "bad_type": F.greatest(*mistyped)}, otherwise="ok"
+        {"bad_json": ~F.col("is_object"), "bad_type": F.col("is_mistyped")}, otherwise="ok"
     )
     fits = F.col("verdict") == "ok"
     return (
-        compute_once(_with_raw_values(writes.distinct(), fields), typed=F.struct(*typed))
+        _read_bodies(writes.distinct(), INVOICES, fields)
         .withColumn("verdict", verdict)
         .select(
             "request_id",
             "verdict",
             "doc_id",
-            *(F.when(fits, F.col(f"typed.{name}")).alias(name) for name in fields),
+            *(F.when(fits, _body_value(name)).alias(name) for name in fields),
             F.when(~fits, F.col("body")).alias("body"),
         )
     )
@@ -68,17 +65,17 @@ def land_invoice_writes(requests: DataFrame, store: Store) -> DataFrame:
 
 
 def inventory_fields(requests: DataFrame) -> DataFrame:
-    """Requests per collection, top-level key and JSON type; ``conflicting`` keys have several types."""
+    """Requests per collection, top-level key and JSON type. A key of several types conflicts."""
     once = requests.select("request_id", "index_name", "body").distinct()
     counts = (
-        compute_once(once, members=json_members(F.col("body")))
-        .select("request_id", "index_name", F.inline(member_types(F.col("members"))))
+        explode_json_keys(once, "body")
         .groupBy("index_name", "field_name", "json_type")
         .agg(F.count("*").alias("requests"), F.min("request_id").alias("first_request_id"))
     )
     # A field has at most one row for each of the six JSON types.
     field = Window.partitionBy("index_name", "field_name")
-    return counts.withColumn("conflicting", F.count_if(F.col("json_type") != "null").over(field) > 1)
+    types = F.count_if(F.col("json_type") != "null").over(field)
+    return counts.withColumn("conflicting", types > 1)
 
 
 def count_status_changes(requests: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -114,6 +111,28 @@ def count_status_changes(requests: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
+def find_reopened_costs(requests: DataFrame) -> DataFrame:
+    """Costs that the log leaves open although it had them in progress, invoiced or refunded.
+
+    Each comes with the last write that had it so. Sending that ``body`` again undoes the reset.
+    """
+    writes = with_body_field(require_key(requests, "doc_id"), INVOICES, "status")
+    handled_id = F.when(F.col("status").isin(*rules.HANDLED_STATES), F.col("request_id"))
+    return (
+        writes.filter(F.col("status").isNotNull())
+        .groupBy("doc_id")
+        .agg(
+            F.max("request_id").alias("last_request_id"),
+            F.max_by("status", "request_id").alias("last_status"),
+            F.max(handled_id).alias("handled_request_id"),
+            F.max_by("status", handled_id).alias("handled_status"),
+            F.max_by("body", handled_id).alias("body"),
+        )
+        .filter((F.col("last_status") == rules.OPEN) & F.isnotnull("handled_request_id"))
+        .drop("last_status")
+    )
+
+
 def invoice_request_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice write read against the document schema, with those that do not fit marked."""
     requests = TableFolder(spark, data_dir).requests
@@ -131,7 +150,15 @@ def invoice_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_status_changes(tables.requests, tables.invoices)
 
 
-def _with_raw_values(requests: DataFrame, fields: list[str]) -> DataFrame:
-    """Add the body's ``members``, and the raw JSON value of each field under the field's name."""
-    parsed = compute_once(requests, members=json_members(F.col("body")))
-    return compute_once(parsed, **{name: member(F.col("members"), json_key(name)) for name in fields})
+def reopened_cost_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The costs that a write made invoiceable again, with the body that would restore each."""
+    return find_reopened_costs(TableFolder(spark, data_dir).requests)
+
+
+def _read_bodies(requests: DataFrame, collection: str, fields: list[str]) -> DataFrame:
+    types = {json_key(name): SCHEMAS[collection][name].dataType for name in fields}
+    return read_json_fields(requests, "body", types)
+
+
+def _body_value(field: str) -> Column:
+    return F.col("fields")[json_key(field)]

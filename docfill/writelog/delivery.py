@@ -61,7 +61,10 @@ def decide_failed_writes(requests: DataFrame, responses: DataFrame) -> DataFrame
     status = F.col("last_status")
     passing = (status == rules.HTTP_TOO_MANY_REQUESTS) | (status >= rules.HTTP_SERVER_ERROR)
     decision = first_label(
-        {"superseded": has_text("doc_id") & F.isnull("is_last"), "retry": status.isNull() | passing},
+        {
+            "superseded": has_text("doc_id") & F.isnull("is_last"),
+            "retry": status.isNull() | passing,
+        },
         otherwise="dead_letter",
     )
     return (
@@ -78,7 +81,9 @@ def route_failed_writes(requests: DataFrame, responses: DataFrame, store: Store)
     for decision, folder in _FOLDER_BY_DECISION.items():
         chosen = failed.filter(F.col("decision") == decision).select(*_UNDELIVERED_SCHEMA.names)
         store.collection(folder, _UNDELIVERED_SCHEMA, key=["request_id"]).rewrite(chosen)
-    return failed.select("request_id", "index_name", "doc_id", "attempts", "last_status", "decision")
+    return failed.select(
+        "request_id", "index_name", "doc_id", "attempts", "last_status", "decision"
+    )
 
 
 def count_outcomes_by_hour(requests: DataFrame, responses: DataFrame) -> DataFrame:

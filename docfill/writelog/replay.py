@@ -92,6 +92,6 @@ def document_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _folder_name(name: str) -> Column:
-    """A collection's name if every file system keeps that apart from all others, else its digest."""
+    """A collection's name if it is a safe folder name on every file system, else its digest."""
     portable = F.col(name).rlike(r"\A[a-z][a-z0-9_]{0,63}\z")
     return F.when(portable, F.col(name)).otherwise(F.concat(F.lit("md5-"), F.md5(name)))
