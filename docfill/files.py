@@ -12,11 +12,15 @@ class Folder:
     """A folder on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         location = self._hadoop_path(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(location).toString()
 
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last file name that matches the glob ``pattern``."""
         found = self._files.globStatus(self._child(pattern))
@@ -37,7 +41,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.holds(name) or not self._files.rename(draft, target):
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
@@ -54,9 +58,12 @@ class Folder:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
-    def remove_at_exit(self) -> None:
-        """Remove the folder when Spark exits. Only for scratch folders that this run made."""
-        self._files.deleteOnExit(self._hadoop_path(self.path))
+    def new_scratch(self, label: str) -> Folder:
+        """Make a subfolder of a new name, which is removed when Spark exits."""
+        made = self._child(f"{label}-{uuid.uuid4().hex}")
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+        return Folder(self._spark, made.toString())
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -76,13 +83,15 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self.reload()
+        last = self._folder.last_name("[0-9]*.json")
+        self.length = int(last.removesuffix(".json")) if last else 0
+        self.current = self.entry(self.length) if last else None
 
     def reload(self) -> None:
         """Catch up with the entries of other writers."""
-        last = self._folder.last_name("[0-9]*.json")
-        self.length: int = int(last.removesuffix(".json")) if last else 0
-        self.current: dict | None = self.entry(self.length) if last else None
+        while self._folder.holds(self._name(self.length + 1)):
+            self.length += 1
+            self.current = self.entry(self.length)
 
     def entry(self, number: int) -> dict:
         """An earlier state; entries count from 1."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -37,7 +38,7 @@ def stratified_draw(df: DataFrame, keys: Sequence[str], row_id: str, one_in: int
     so their leading digits cut every group into even buckets. Counting those tells which few
     buckets reach into the draw, and only their rows are sorted.
     """
-    digits = len(f"{table_slices(df) * one_in:x}")
+    digits = math.ceil(math.log(max(table_slices(df), 2 * one_in), 16))
     bucket = [*keys, "_bucket"]
     hashed = df.withColumn("_digest", F.sha2(row_id, 256)).withColumn(
         "_bucket", F.substring("_digest", 1, digits)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import configparser
+import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -45,7 +46,7 @@ class Settings:
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Settings:
         """Read ``key=value`` lines from a file that Spark can reach."""
-        folder, _, name = str(path).rpartition("/")
+        folder, name = posixpath.split(str(path))
         parser = configparser.RawConfigParser(delimiters="=")
         parser.optionxform = str
         parser.read_string("[settings]\n" + Folder(spark, folder or ".").read_text(name))

@@ -7,10 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docfill.files import Folder
 from docfill.sources.tables import TableFolder
 from docfill.streaming.runner import table_stream
-from docfill.workspace import new_run_folder
+from docfill.workspace import new_scratch_folder
 
 
 def replay(
@@ -24,7 +23,7 @@ def replay(
     The rows are dealt into ``instalments`` in no particular order, and each is about one batch.
     The job stops after the first, and resumes from its checkpoint for the others.
     """
-    folder = Folder(tables.spark, new_run_folder(tables.spark, "replay"))
+    folder = new_scratch_folder(tables.spark, "replay")
     streams = []
     for name in names:
         table = tables.table(name)
@@ -34,10 +33,9 @@ def replay(
         folder.make(f"arrived/{name}")
         files = max(folder.count_files(f"waiting/{name}/*/*.parquet") // instalments, 1)
         streams.append(table_stream(tables.spark, name, f"{folder.path}/arrived/{name}", files))
-    folder.remove_at_exit()
 
     for arriving in (range(1), range(1, instalments)):
         for part in (f"{name}/instalment={number}" for name in names for number in arriving):
-            if folder.count_files(f"waiting/{part}/*.parquet"):
+            if folder.holds(f"waiting/{part}"):
                 folder.move(f"waiting/{part}", f"arrived/{part}")
         start_job(*streams).awaitTermination()

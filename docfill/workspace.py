@@ -33,16 +33,20 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/docfill/{label}-{uuid.uuid4().hex}"
 
 
+def new_scratch_folder(spark: SparkSession, label: str) -> Folder:
+    """A new folder on the shared storage, which is removed when Spark exits."""
+    return Folder(spark, f"{shared_folder(spark)}/docfill-scratch").new_scratch(label)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back; it is removed when Spark exits.
+    """Write ``df`` to a scratch folder on the shared storage, and read it back.
 
     The copy outlives lost executors, has no lineage, and tells the optimizer its true size.
     """
     spark = df.sparkSession
-    folder = Folder(spark, new_run_folder(spark, label))
-    df.write.parquet(folder.path)
-    folder.remove_at_exit()
-    return spark.read.schema(df.schema).parquet(folder.path)
+    path = f"{new_scratch_folder(spark, label).path}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
