@@ -81,15 +81,13 @@ def upsert_by_id(
     )
 
 
-def merge_feeds(feeds: Sequence[DataFrame], key: Sequence[str] = DOC_ID) -> DataFrame:
-    """The documents left by writing ``feeds`` in turn; the later feed wins a shared id.
+def merge_feeds(feeds: Sequence[DataFrame], order_by: Sequence[str] = ()) -> DataFrame:
+    """The documents left by writing ``feeds`` in turn, in one shuffle. The later feed wins an id.
 
-    Every feed holds one row per id, and is computed and shuffled once.
+    Each feed must hold one row per id, unless ``order_by`` says which of its writes is the last.
     """
-    if len(feeds) == 1:
-        return feeds[0]
     numbered = [feed.withColumn("_feed_no", F.lit(number)) for number, feed in enumerate(feeds)]
-    return latest_per_key(union_all(numbered), key, ["_feed_no"]).drop("_feed_no")
+    return latest_per_key(union_all(numbered), DOC_ID, ["_feed_no", *order_by]).drop("_feed_no")
 
 
 def pair_documents(how: str, key: Sequence[str] = DOC_ID, **sides: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from docfill.session import shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
 _MOST_SLICES = 32_768
+_LEFT_WHOLE = -1
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,7 @@ def whole_group(aggregate: Callable[[Column], Column], value: Column) -> Measure
 class Ordering:
     """Rows grouped by ``keys`` and ordered by a non-null integer that is unique in its group.
 
-    ``slice_no`` gives a row's slice, or null if its group is left whole. It is None when no
+    ``slice_no`` gives a row's slice, or -1 if its group is left whole. It is None when no
     group needs cutting.
     """
 
@@ -108,7 +109,8 @@ class Ordering:
         if not hot:
             return cls(keys, order, None)
         cuts = even_cuts(like.filter(hot.is_hot()), order, min(hot.total_pieces(), _MOST_SLICES))
-        return cls(keys, order, F.when(hot.is_hot(), range_number(F.col(order), cuts)))
+        slice_no = F.when(hot.is_hot(), range_number(F.col(order), cuts)).otherwise(_LEFT_WHOLE)
+        return cls(keys, order, slice_no)
 
     @classmethod
     def whole_table(cls, like: DataFrame, order: str) -> Ordering:
@@ -127,9 +129,9 @@ class Ordering:
                 }
             )
 
-        # A struct treats null keys as equal, and lets the join reuse the window's shuffle.
-        sliced = df.withColumn("_slice", F.struct(*self.keys, self.slice_no.alias("_number")))
-        window = Window.partitionBy("_slice").orderBy(self.order)
+        sliced = df.withColumns({**self._group, "_slice_no": self.slice_no})
+        slice_key = [*self._group, "_slice_no"]
+        window = Window.partitionBy(*slice_key).orderBy(self.order)
         within = {f"_within_{name}": m.over(m.value, window) for name, m in measures.items()}
         results = [
             measure.combine(F.col(f"_within_{name}"), F.col(f"_carried_{name}")).alias(name)
@@ -137,21 +139,32 @@ class Ordering:
         ]
         return (
             sliced.withColumns(within)
-            .join(self._carried(sliced, measures), "_slice", "left")
-            .select(*(f"_slice.{c}" if c in self.keys else c for c in df.columns), *results)
+            .join(self._carried(sliced, measures), slice_key, "left")
+            .select(*(f"_keys.{c}" if c in self.keys else c for c in df.columns), *results)
         )
 
+    @property
+    def _group(self) -> dict[str, Column]:
+        """The keys in a form that lets the join reuse the window's shuffle and sort.
+
+        Nulls are equal within a struct, and the hash spares the sort most comparisons of structs.
+        """
+        if not self.keys:
+            return {}
+        return {"_key_hash": F.xxhash64(*self.keys), "_keys": F.struct(*self.keys)}
+
     def _carried(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """What each slice of a cut group needs to know about the group's other slices."""
+        is_cut = F.col("_slice_no") != _LEFT_WHOLE
         summaries = (
-            sliced.filter(F.col("_slice._number").isNotNull())
-            .groupBy("_slice")
+            sliced.filter(is_cut)
+            .groupBy(*self._group, "_slice_no")
             .agg(*(m.summary(m.value, F.col(self.order)).alias(n) for n, m in measures.items()))
         )
-        group = F.col("_slice").withField("_number", F.col("_slice._number").isNotNull())
-        window = Window.partitionBy(group).orderBy("_slice._number")
+        # This window sees one row per slice, so at most _MOST_SLICES for any group.
+        window = Window.partitionBy(*self._group, is_cut).orderBy("_slice_no")
         carried = [m.over(F.col(n), window).alias(f"_carried_{n}") for n, m in measures.items()]
-        return summaries.select("_slice", *carried)
+        return summaries.select(*self._group, "_slice_no", *carried)
 
 
 def table_slices(df: DataFrame) -> int:

@@ -7,30 +7,22 @@ overlap or repeat themselves, and still leave what one full load of the final ta
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docfill.files import Journal
 from docfill.operators.documents import merge_feeds
 from docfill.operators.joins import lookup_join
-from docfill.operators.quantiles import KeyRange
 from docfill.plans.backfill import quarantining
-from docfill.plans.feeds import (
-    fee_invoices,
-    first_topup_invoices,
-    refunded_ids,
-    wallet_user_documents,
-)
-from docfill.plans.incremental import highest_ids, ids_between
+from docfill.plans.feeds import fee_invoices, payment_states, topup_costs, wallet_user_documents
+from docfill.plans.incremental import Marks, Tables, highest_ids, rows_between
 from docfill.plans.ranked import Tier, ranked_fees, ranked_invoices, with_rank
-from docfill.rules import SOURCE_ZONE, is_first_topup
+from docfill.rules import SOURCE_ZONE, is_blocking_refund, is_first_topup
 from docfill.schemas import ACCOUNTS, LEDGER, PAYMENTS, SOURCE_TABLES, WALLET_LOOKUP
 from docfill.sinks.collection import as_changes
 from docfill.sinks.store import Store
 from docfill.sources.tables import Source
-from docfill.workspace import materialize
+from docfill.workspace import cached, materialize
 
 
 class Cutover:
@@ -43,14 +35,12 @@ class Cutover:
         self._source, self._store, self._zone = source, store, zone
         self._progress = Journal(store.spark, store.path("progress/cutover"))
         if self._progress.current is None:
-            fence = highest_ids(source.tables(SOURCE_TABLES))
+            fence = highest_ids(source.tables(SOURCE_TABLES), after={})
             self._progress.append({"fence": fence, "followed": fence})
 
     def backfill(self) -> None:
         """Load the rows up to the fence, without overwriting what the live feed has written."""
-        fence = self._progress.current["fence"]
-        ids = {name: ids_between(None, upto) for name, upto in fence.items()}
-        self._load(self._source.tables(SOURCE_TABLES), ids)
+        self._load(self._source.tables(SOURCE_TABLES), {}, self._progress.current["fence"])
 
     def follow(self, look_back: int = 0) -> None:
         """Load the rows added since the last call, or since the fence.
@@ -59,38 +49,40 @@ class Cutover:
         before the last mark again, to pick up such rows.
         """
         progress, tables = self._progress.current, self._source.tables(SOURCE_TABLES)
-        now = highest_ids(tables)
-        ids = {
-            name: ids_between(None if mark is None else mark - look_back, now[name])
-            for name, mark in progress["followed"].items()
-        }
-        self._load(tables, ids)
+        followed = progress["followed"]
+        now = highest_ids(tables, after=followed)
+        self._load(tables, {name: mark - look_back for name, mark in followed.items()}, now)
         self._progress.append({**progress, "followed": now})
 
-    def _load(self, tables: Mapping[str, DataFrame], ids: Mapping[str, KeyRange]) -> None:
-        known = {name: rows.filter(F.col("id") <= ids[name].upto) for name, rows in tables.items()}
-        new = {name: rows.filter(ids[name].contains("id")) for name, rows in tables.items()}
+    def _load(self, tables: Tables, after: Marks, upto: Marks) -> None:
+        known, new = rows_between(tables, {}, upto), rows_between(tables, after, upto)
         postings = known[LEDGER]
-        if ids[LEDGER].after is not None:
+        if LEDGER in after:
             affected = _affected_payments(postings, new[LEDGER], new[ACCOUNTS])
             postings = lookup_join(postings, affected, ["pay_no"], how="semi")
-        topups = first_topup_invoices(postings, known[ACCOUNTS], self._zone)
-        fees = fee_invoices(new[PAYMENTS], self._zone)
-
-        credited = with_rank(topups.documents, Tier.TOPUP, F.col("user_id"))
-        withdrawn = with_rank(refunded_ids(new[LEDGER]), Tier.REFUND, F.lit(0))
-        changes = [as_changes(credited, withdrawn), as_changes(ranked_fees(fees.documents))]
-        with quarantining([topups, fees], self._store):
-            ranked_invoices(self._store).apply(merge_feeds(changes))
+
+        with cached(payment_states(postings).filter("has_topup")) as payments:
+            topups = topup_costs(payments.filter("stands"), known[ACCOUNTS], self._zone)
+            fees = fee_invoices(new[PAYMENTS], self._zone)
+            ruled_out = payments.filter(~F.col("stands")).select(F.col("pay_no").alias("doc_id"))
+            changes = [
+                as_changes(
+                    with_rank(topups.writes, Tier.TOPUP, F.col("user_id")),
+                    removed=with_rank(ruled_out, Tier.WITHDRAWAL, F.lit(0)),
+                ),
+                as_changes(ranked_fees(fees.writes)),
+            ]
+            with quarantining([topups, fees], self._store):
+                ranked_invoices(self._store).apply(merge_feeds(changes, ["rank"]))
         self._store.collection(WALLET_LOOKUP).upsert(wallet_user_documents(new[ACCOUNTS]))
 
 
 def _affected_payments(ledger: DataFrame, postings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The payments with a top-up among new ``postings``, or on a wallet of new ``accounts``.
+    """The payments that new ``postings`` top up or refund, or whose wallet new ``accounts`` hold.
 
     They are materialized, so that Spark knows when they are few enough to broadcast.
     """
     wallets = accounts.select("wallet_no").distinct()
     handed_on = lookup_join(ledger.filter(is_first_topup()), wallets, ["wallet_no"], how="semi")
-    topups = postings.filter(is_first_topup()).unionByName(handed_on)
-    return materialize(topups.select("pay_no").distinct(), "affected-payments")
+    affected = postings.filter(is_first_topup() | is_blocking_refund()).unionByName(handed_on)
+    return materialize(affected.select("pay_no").distinct(), "affected-payments")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -37,16 +37,35 @@ _SOURCED_COST_SCHEMA = schema_of(*SCHEMAS[INVOICES], source_id=LONG)
 
 
 class Feed(NamedTuple):
-    """A job's output: documents for one collection, and the rows it could not convert.
-
-    Cost documents carry the ``source_id`` of their row besides the collection's columns.
-    Both outputs come from ``converted``, which is worth caching if both are used.
+    """What a job makes of its source.
+
+    Attributes:
+        collection: where the documents belong.
+        writes: one document per convertible row. Costs also carry that row's ``source_id``.
+        rejects: the selected rows that could not be converted.
+        converted: the step that both come from, which is worth caching if both are used.
+        repeats_ids: whether several writes can have the same id.
     """
 
     collection: str
-    documents: DataFrame
+    writes: DataFrame
     rejects: DataFrame | None = None
     converted: DataFrame | None = None
+    repeats_ids: bool = False
+
+    @property
+    def documents(self) -> DataFrame:
+        """One document per id, from its row with the highest id."""
+        if self.repeats_ids:
+            return latest_per_key(self.writes, ["doc_id"], ["source_id"])
+        return self.writes
+
+
+def combined_documents(feeds: Sequence[Feed]) -> DataFrame:
+    """The documents that stand after running ``feeds`` in turn."""
+    if len(feeds) == 1:
+        return feeds[0].documents.drop("source_id")
+    return merge_feeds([feed.writes for feed in feeds], ["source_id"]).drop("source_id")
 
 
 def wallet_user_documents(accounts: DataFrame) -> DataFrame:
@@ -81,10 +100,12 @@ def first_topup_invoices(
 def payment_states(postings: DataFrame) -> DataFrame:
     """What loads that see the ledger bit by bit must know per ``pay_no``. Works on streams too.
 
-    ``topup`` is the first posting if that is a paid first top-up, ``has_topup`` says whether any
-    posting is one, and ``refunded`` whether any is a blocking refund.
+    ``has_topup``: some posting is a paid first top-up. ``refunded``: some posting is a blocking
+    refund. ``stands``: the first posting is such a top-up and there is no such refund; that
+    posting's columns are then filled in.
     """
     topup = F.when(rules.is_first_topup(), F.struct(*_TOPUP_COLUMNS))
+    stands = F.col("topup").isNotNull() & ~F.col("refunded")
     return (
         require_key(postings, "pay_no")
         .groupBy("pay_no")
@@ -93,15 +114,10 @@ def payment_states(postings: DataFrame) -> DataFrame:
             F.bool_or(holds(rules.is_first_topup())).alias("has_topup"),
             F.bool_or(holds(rules.is_blocking_refund())).alias("refunded"),
         )
+        .select("pay_no", "has_topup", "refunded", stands.alias("stands"), "topup.*")
     )
 
 
-def refunded_ids(postings: DataFrame) -> DataFrame:
-    """The ``doc_id`` of every top-up cost that a refund among ``postings`` rules out."""
-    refunds = require_key(postings, "pay_no").filter(rules.is_blocking_refund())
-    return refunds.select(F.col("pay_no").alias("doc_id")).distinct()
-
-
 def topup_costs(
     topups: DataFrame,
     accounts: DataFrame,
@@ -112,8 +128,8 @@ def topup_costs(
     owned = lookup_join(topups, wallet_owners(accounts), ["wallet_no"], skew_like=skew_like)
     typed = with_cost_values(owned.drop("wallet_no"), "amount", "booked_time", zone)
     sound, rejected = split_rejects(typed, cost_checks("amount", "booked_time"))
-    documents = _cost_documents(sound, LEDGER, doc_id="pay_no", trade_no="pay_no")
-    return Feed(INVOICES, documents, _reject_records(rejected, LEDGER), typed)
+    writes = _cost_documents(sound, LEDGER, doc_id="pay_no", trade_no="pay_no")
+    return Feed(INVOICES, writes, _reject_records(rejected, LEDGER), typed)
 
 
 def paid_fee_rows(
@@ -137,10 +153,8 @@ def fee_invoices(
     typed = with_cost_values(paid_fee_rows(payments, selection), "fee_amount", "pay_time", zone)
     sound, rejected = split_rejects(typed, cost_checks("fee_amount", "pay_time"))
     keyed = fill_missing_ids(sound, "trade_no", PAYMENTS, "id")
-    needed = keyed.select("doc_id", "id", "user_id", "trade_no", "cost_amount", "cost_millis")
-    latest = latest_per_key(needed, ["doc_id"], ["id"])
-    documents = _cost_documents(latest, PAYMENTS, doc_id="doc_id", trade_no="trade_no")
-    return Feed(INVOICES, documents, _reject_records(rejected, PAYMENTS), typed)
+    writes = _cost_documents(keyed, PAYMENTS, doc_id="doc_id", trade_no="trade_no")
+    return Feed(INVOICES, writes, _reject_records(rejected, PAYMENTS), typed, repeats_ids=True)
 
 
 def feed_of(job: str, source: Source, zone: str = rules.SOURCE_ZONE) -> Feed | None:
@@ -156,8 +170,7 @@ def feed_of(job: str, source: Source, zone: str = rules.SOURCE_ZONE) -> Feed | N
 
 def fresh_invoices(source: Source, zone: str = rules.SOURCE_ZONE) -> DataFrame:
     """The costs of both invoice jobs together. The fee wins an id that both have."""
-    feeds = [feed_of(job, source, zone).documents for job in (LEDGER, PAYMENTS)]
-    return merge_feeds([documents.drop("source_id") for documents in feeds])
+    return combined_documents([feed_of(job, source, zone) for job in (LEDGER, PAYMENTS)])
 
 
 def wallet_owners(accounts: DataFrame) -> DataFrame:

@@ -20,18 +20,31 @@ from docfill.workspace import materialize
 
 COST_TABLES = (LEDGER, PAYMENTS)
 
-Marks = Mapping[str, int | None]
+Tables = Mapping[str, DataFrame]
 
+# The highest id of each table at some moment. A table that was still empty has no entry.
+Marks = Mapping[str, int]
 
-def highest_ids(tables: Mapping[str, DataFrame]) -> dict[str, int | None]:
-    """The highest id that each table holds now; None for an empty one."""
-    tops = [rows.agg(F.lit(name).alias("name"), F.max("id")) for name, rows in tables.items()]
-    return dict(union_all(tops).collect())
+
+def highest_ids(tables: Tables, after: Marks, limit: Marks | None = None) -> dict[str, int]:
+    """The marks of ``tables`` now, or within ``limit``. Only the rows past ``after`` are read."""
+    tops = [
+        rows.filter(KeyRange(after.get(name), (limit or {}).get(name)).contains("id"))
+        .groupBy(F.lit(name).alias("name"))
+        .agg(F.max("id"))
+        for name, rows in tables.items()
+    ]
+    return {**after, **dict(union_all(tops).collect())}
 
 
-def ids_between(after: int | None, upto: int | None) -> KeyRange:
-    """The ids that were added between two marks. None marks a table that was still empty."""
-    return KeyRange(0, 0) if upto is None else KeyRange(after, upto)
+def rows_between(tables: Tables, after: Marks, upto: Marks) -> dict[str, DataFrame]:
+    """The rows that each table gained between two moments."""
+    return {
+        name: rows.filter(
+            KeyRange(after.get(name), upto[name]).contains("id") if name in upto else F.lit(False)
+        )
+        for name, rows in tables.items()
+    }
 
 
 def load_new_rows(
@@ -47,34 +60,29 @@ def load_new_rows(
     Returns whether there was anything to load.
     """
     invoices, tables = store.collection(INVOICES), source.tables(COST_TABLES)
-    loaded = invoices.progress.get("loaded_ids", dict.fromkeys(COST_TABLES))
-    available = upto or highest_ids(tables)
-    marks = {name: _higher(loaded[name], available[name]) for name in COST_TABLES}
+    loaded = invoices.progress.get("loaded_ids", {})
+    marks = highest_ids(tables, after=loaded, limit=upto)
     if marks == loaded:
         return False
+    old, new = rows_between(tables, {}, loaded), rows_between(tables, loaded, marks)
 
-    new = {
-        name: rows.filter(ids_between(loaded[name], marks[name]).contains("id"))
-        for name, rows in tables.items()
-    }
     # Once materialized, a few payments are known to be few and get broadcast. The old postings
     # and the collection are then only scanned for them, not shuffled.
-    touched = materialize(_topups_and_refunds(new[LEDGER]), "touched-payments")
-    old_postings = tables[LEDGER].filter(F.col("id") <= loaded[LEDGER])
-    begun_earlier = old_postings.select("pay_no").distinct().join(touched, "pay_no", "semi")
+    touched = materialize(payment_states(new[LEDGER]).filter("stands OR refunded"), "payments")
+    begun_earlier = old[LEDGER].select("pay_no").distinct().join(touched, "pay_no", "semi")
     stored_fees = invoices.read().filter(F.col("form") == PAYMENTS)
     held_by_fees = stored_fees.join(touched, F.col("doc_id") == F.col("pay_no"), "semi")
 
-    standing = touched.filter(~F.col("refunded")).join(begun_earlier, "pay_no", "anti")
+    standing = touched.filter("stands").join(begun_earlier, "pay_no", "anti")
     topups = topup_costs(standing, source.accounts, zone, skew_like=touched)
     fees = fee_invoices(new[PAYMENTS], zone)
     withdrawn = touched.filter("refunded").select(F.col("pay_no").alias("doc_id"))
     changes = [
-        as_changes(topups.documents, withdrawn).join(held_by_fees, "doc_id", "anti"),
-        as_changes(fees.documents),
+        as_changes(topups.writes, withdrawn).join(held_by_fees, "doc_id", "anti"),
+        as_changes(fees.writes),
     ]
     with quarantining([topups, fees], store):
-        invoices.apply(merge_feeds(changes), progress={"loaded_ids": marks})
+        invoices.apply(merge_feeds(changes, ["source_id"]), progress={"loaded_ids": marks})
     return True
 
 
@@ -87,16 +95,3 @@ def incremental_invoice_backfill(spark: SparkSession, data_dir: str) -> DataFram
         load_new_rows(tables, store, upto=dict(zip(COST_TABLES, marks, strict=True)))
     load_new_rows(tables, store)
     return store.collection(INVOICES).read()
-
-
-def _topups_and_refunds(postings: DataFrame) -> DataFrame:
-    """The payments that these postings show as ``refunded``, or as starting with a first top-up."""
-    return (
-        payment_states(postings)
-        .filter(F.col("refunded") | F.col("topup").isNotNull())
-        .select("pay_no", "refunded", "topup.*")
-    )
-
-
-def _higher(*marks: int | None) -> int | None:
-    return max((mark for mark in marks if mark is not None), default=None)

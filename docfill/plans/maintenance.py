@@ -10,7 +10,7 @@ from docfill.functions.predicates import first_label, holds
 from docfill.operators.documents import pair_documents, union_all
 from docfill.operators.joins import lookup_join
 from docfill.operators.rows import require_key
-from docfill.plans.feeds import fresh_invoices, refunded_ids, wallet_user_documents
+from docfill.plans.feeds import fresh_invoices, wallet_user_documents
 from docfill.schemas import INVOICES, LEDGER, PAYMENTS, SCHEMAS, WALLET_LOOKUP
 from docfill.sinks.collection import DELETED, Collection
 from docfill.sinks.store import Store
@@ -51,11 +51,12 @@ def mark_refunded(ledger: DataFrame, invoices: Collection) -> DataFrame:
     Returns the collection with ``needs_reversal``, which is true for the marked costs that were
     already invoiced or in progress.
     """
-    refunded = refunded_ids(ledger).withColumn("refunded", F.lit(True))
+    refunds = require_key(ledger, "pay_no").filter(rules.is_blocking_refund())
+    refunded = refunds.select(F.col("pay_no").alias("doc_id"), F.lit(True).alias("refunded"))
     hit = holds(F.col("refunded") & (F.col("form") == LEDGER))
     updated = (
         invoices.read()
-        .join(refunded, "doc_id", "left")
+        .join(refunded.distinct(), "doc_id", "left")
         .withColumn("needs_reversal", hit & holds(F.col("status").isin(*rules.CLAIMED_STATES)))
         .withColumn("status", F.when(hit, rules.REFUNDED).otherwise(F.col("status")))
         .drop("refunded")

@@ -19,10 +19,10 @@ _RANKED_COST_SCHEMA = schema_of(*SCHEMAS[INVOICES], tier=INT, rank=LONG)
 
 
 class Tier(IntEnum):
-    """A refund beats its top-up, and a fee with the same id beats both."""
+    """The final withdrawal of a top-up beats the top-up, and a fee with the same id beats both."""
 
     TOPUP = 0
-    REFUND = 1
+    WITHDRAWAL = 1
     FEE = 2
 
 

@@ -93,8 +93,7 @@ def load_first_topups(
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         with cached(batch.filter("has_topup")) as touched:
-            standing = touched.filter(F.col("topup").isNotNull() & ~F.col("refunded"))
-            feed = topup_costs(standing.select("pay_no", "topup.*"), accounts)
+            feed = topup_costs(touched.filter("stands"), accounts)
             ids = touched.select(F.col("pay_no").alias("doc_id"))
             changes = as_changes(feed.documents, removed=ids.join(feed.documents, "doc_id", "anti"))
             with quarantining([feed], store):

@@ -43,7 +43,7 @@ LATER = {name: rows + ADDED[name] for name, rows in EARLIER.items()}
 
 def test_two_runs_equal_a_full_load_and_a_third_does_nothing(make_tables, store):
     later = make_tables(**LATER)
-    assert load_new_rows(make_tables(**EARLIER), store)
+    assert load_new_rows(make_tables(**EARLIER), store, upto={LEDGER: 99})
     assert load_new_rows(later, store)
     assert not load_new_rows(later, store)
     invoices = store.collection(INVOICES)
@@ -55,7 +55,7 @@ def test_two_runs_equal_a_full_load_and_a_third_does_nothing(make_tables, store)
 def test_a_loaded_cost_is_not_reset_by_a_repeated_posting(spark, make_tables, store):
     accounts, ledger = [(1, "W1")], [posting(1, "P"), posting(2, "P")]
     tables = make_tables(user_account=accounts, wallet_account_record=ledger)
-    load_new_rows(tables, store, upto={LEDGER: 1, PAYMENTS: None})
+    load_new_rows(tables, store, upto={LEDGER: 1})
     invoiced = cost("P", form=LEDGER, status=2, application="A1")
     store.collection(INVOICES).upsert(frame(spark, INVOICES, [invoiced]))
     load_new_rows(tables, store)
@@ -82,8 +82,13 @@ def test_a_late_backfill_does_not_overwrite_the_live_feed(make_tables, store):
     assert wallets == {"1": "W1", "2": "W2", "3": "W2"}
 
 
-def test_looking_back_finds_a_row_that_was_committed_late(make_tables, store):
-    Cutover(make_tables(pay_record=[fee(10, "seen")]), store)
-    later = make_tables(pay_record=[fee(1, "too old"), fee(9, "late"), fee(10, "seen")])
-    Cutover(later, store).follow(look_back=5)
+def test_looking_back_finds_the_rows_that_were_committed_late(make_tables, store):
+    def tables(postings, fees):
+        return make_tables(**{"user_account": [(1, "W1")], LEDGER: postings, PAYMENTS: fees})
+
+    postings, fees = [posting(10, "preceded")], [fee(10, "seen")]
+    Cutover(tables(postings, fees), store).backfill()
+    postings.append(posting(9, "preceded", status=1))
+    fees += [fee(9, "late"), fee(1, "beyond the look-back")]
+    Cutover(tables(postings, fees), store).follow(look_back=5)
     assert set(by_key(read_ranked_invoices(store), "doc_id", "form")) == {"late", "seen"}
