@@ -45,19 +45,10 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
-    def make(self, name: str) -> None:
-        """Make a subfolder unless it exists."""
-        self._files.mkdirs(self._child(name))
-
     def count_files(self, pattern: str) -> int:
         """The number of files that match the glob ``pattern``."""
         return len(self._files.globStatus(self._child(pattern)) or ())
 
-    def move(self, name: str, new_name: str) -> None:
-        """Give a file or subfolder another name within this folder."""
-        if not self._files.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"could not move {name} to {new_name} in {self.path}")
-
     def new_scratch(self, label: str) -> Folder:
         """Make a subfolder of a new name, which is removed when Spark exits."""
         made = self._child(f"{label}-{uuid.uuid4().hex}")

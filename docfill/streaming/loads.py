@@ -106,14 +106,14 @@ def stream_wallet_user_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lookup after streaming the whole write log into it."""
     tables = TableFolder(spark, data_dir)
     store = Store.for_run(spark, "lookup-stream", start_from=tables)
-    replay(tables, [REQUESTS], lambda requests: sync_wallet_lookup(requests, store))
+    replay(tables, [REQUESTS], sync_wallet_lookup, store)
     return Collection.open(spark, store.path(WALLET_LOOKUP)).read()
 
 
 def stream_fee_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new invoice collection after streaming all payment rows into it."""
     store = Store.for_run(spark, "fee-stream")
-    replay(TableFolder(spark, data_dir), [PAYMENTS], lambda payments: load_fees(payments, store))
+    replay(TableFolder(spark, data_dir), [PAYMENTS], load_fees, store)
     return read_ranked_invoices(store)
 
 
@@ -121,5 +121,5 @@ def stream_first_topup_invoices(spark: SparkSession, data_dir: str) -> DataFrame
     """The user, amount and time of the costs that stand after streaming the whole ledger."""
     tables = TableFolder(spark, data_dir)
     store = Store.for_run(spark, "topup-stream")
-    replay(tables, [LEDGER], lambda ledger: load_first_topups(ledger, tables.accounts, store))
+    replay(tables, [LEDGER], load_first_topups, tables.accounts, store)
     return read_ranked_invoices(store).select("doc_id", "user_id", "cost_count", "pay_time")

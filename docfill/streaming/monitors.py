@@ -167,21 +167,21 @@ def read_unconfirmed_requests(store: Store) -> DataFrame:
 def stream_daily_fee_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily totals per line of business after streaming all payment rows."""
     store = Store.for_run(spark, "fee-totals")
-    replay(TableFolder(spark, data_dir), [PAYMENTS], lambda rows: total_daily_fees(rows, store))
+    replay(TableFolder(spark, data_dir), [PAYMENTS], total_daily_fees, store)
     return read_daily_fee_totals(store)
 
 
 def stream_topup_refund_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on quickly refunded first top-ups after streaming the whole ledger."""
     store = Store.for_run(spark, "refund-alerts")
-    replay(TableFolder(spark, data_dir), [LEDGER], lambda ledger: alert_on_refunds(ledger, store))
+    replay(TableFolder(spark, data_dir), [LEDGER], alert_on_refunds, store)
     return read_refund_alerts(store)
 
 
 def stream_unconfirmed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The writes not confirmed within ten minutes, after streaming both logs to their end."""
     tables, store = TableFolder(spark, data_dir), Store.for_run(spark, "confirmations")
-    replay(tables, [REQUESTS, RESPONSES], lambda *logs: watch_confirmations(*logs, store))
+    replay(tables, [REQUESTS, RESPONSES], watch_confirmations, store)
     return read_unconfirmed_requests(store)
 
 

@@ -4,38 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from docfill.files import Folder
 from docfill.sources.tables import TableFolder
-from docfill.streaming.runner import table_stream
+from docfill.streaming.runner import FILES_PER_BATCH, table_stream
 from docfill.workspace import new_scratch_folder
 
+_POLL_SECONDS = 0.05
+
 
 def replay(
     tables: TableFolder,
     names: Sequence[str],
-    start_job: Callable[..., StreamingQuery],
-    instalments: int = 3,
+    job: Callable[..., StreamingQuery],
+    *arguments: object,
+    min_batches: int = 3,
 ) -> None:
-    """Pass every row of the named tables to ``start_job``, which gets one stream per table.
+    """Run ``job`` on one stream per named table, followed by ``arguments``, until all rows are in.
+
+    The job is stopped after its first batch, and resumes from its checkpoint for the rest.
+    """
+    streams = [_stream_of(tables, name, min_batches) for name in names]
+
+    # With so long an interval, the job runs one batch and then waits.
+    first_run = job(*streams, *arguments, every="365 days")
+    while first_run.lastProgress is None and not first_run.awaitTermination(_POLL_SECONDS):
+        continue
+    first_run.stop()
+
+    job(*streams, *arguments).awaitTermination()
+
+
+def _stream_of(tables: TableFolder, name: str, min_batches: int) -> DataFrame:
+    """A table is read in place, unless it has too few files to make that many batches.
 
-    The rows are dealt into ``instalments`` in no particular order, and each is about one batch.
-    The job stops after the first, and resumes from its checkpoint for the others.
+    Its rows are then dealt into more files, in no particular order.
     """
-    folder = new_scratch_folder(tables.spark, "replay")
-    streams = []
-    for name in names:
-        table = tables.table(name)
-        instalment = F.pmod(F.xxhash64(F.lit(name), table.columns[0]), F.lit(instalments))
-        dealt = table.withColumn("instalment", instalment)
-        dealt.write.partitionBy("instalment").parquet(f"{folder.path}/waiting/{name}")
-        folder.make(f"arrived/{name}")
-        files = max(folder.count_files(f"waiting/{name}/*/*.parquet") // instalments, 1)
-        streams.append(table_stream(tables.spark, name, f"{folder.path}/arrived/{name}", files))
-
-    for arriving in (range(1), range(1, instalments)):
-        for part in (f"{name}/instalment={number}" for name in names for number in arriving):
-            if folder.holds(f"waiting/{part}"):
-                folder.move(f"waiting/{part}", f"arrived/{part}")
-        start_job(*streams).awaitTermination()
+    folder = Folder(tables.spark, tables.path(name))
+    files = folder.count_files("*.parquet")
+    if files < min_batches:
+        table, folder = tables.table(name), new_scratch_folder(tables.spark, "replay")
+        part = F.pmod(F.xxhash64(F.lit(name), table.columns[0]), F.lit(min_batches))
+        table.withColumn("part", part).write.partitionBy("part").parquet(f"{folder.path}/rows")
+        files = folder.count_files("rows/*/*.parquet")
+    batch_files = min(max(files // min_batches, 1), FILES_PER_BATCH)
+    return table_stream(tables.spark, name, folder.path, batch_files)

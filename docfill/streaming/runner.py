@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docfill.schemas import SCHEMAS
+from docfill.session import STATE_ON_DISK, session_defaults
 from docfill.sinks.store import Store
 
+FILES_PER_BATCH = 10_000
+
 
 def table_stream(
-    spark: SparkSession, name: str, folder: str, files_per_batch: int = 1_000
+    spark: SparkSession, name: str, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the named table, as Parquet files with them appear anywhere under ``folder``."""
     return (
@@ -26,11 +29,12 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     """Start a stream from the checkpoint that ``store`` keeps under ``name``.
 
     It runs a batch ``every`` interval, such as ``"1 minute"``. With None it works through the
-    files that have arrived, and stops.
+    files that have arrived, and stops. State is kept on disk unless the session says otherwise.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = store.path(f"checkpoints/{name}")
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with session_defaults(store.spark, STATE_ON_DISK):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def start_merging(

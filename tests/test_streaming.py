@@ -10,7 +10,9 @@ from pyspark.errors import StreamingQueryException
 from docfill.plans.ranked import read_ranked_invoices
 from docfill.schemas import LEDGER, PAYMENTS, REQUESTS, RESPONSES, SCHEMAS, WALLET_LOOKUP
 from docfill.sinks.collection import Collection
+from docfill.sources.tables import TableFolder
 from docfill.streaming import loads, monitors
+from docfill.streaming.replay import replay
 from docfill.streaming.runner import start_merging, table_stream
 from tests.support import arrow_table, bag, by_key, fee, frame, posting, refund
 
@@ -52,6 +54,27 @@ def run_with_crash(monkeypatch):
     return run
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_each_row_once_over_three_batches_and_two_runs(
+    spark, tmp_path, store, files
+):
+    tables, batches_by_run = TableFolder(spark, str(tmp_path)), []
+    rows = frame(spark, PAYMENTS, [fee(n, "T") for n in range(60)])
+    rows.repartition(files).write.parquet(tables.path(PAYMENTS))
+
+    def note_ids(stream, every=None):
+        batches_by_run.append([])
+
+        def merge(batch, batch_no):
+            batches_by_run[-1].append([row.id for row in batch.collect()])
+
+        return start_merging(stream, merge, store, "ids", every)
+
+    replay(tables, [PAYMENTS], note_ids)
+    assert [len(batches) for batches in batches_by_run] == [1, 2]
+    assert sorted(n for batches in batches_by_run for ids in batches for n in ids) == [*range(60)]
+
+
 def test_an_older_lookup_request_loses_and_unusable_ones_stand_once(
     spark, arrive, run_with_crash, store
 ):

@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from docfill.session import session_defaults
 from docfill.workspace import materialize, shared_folder
 
 
@@ -32,3 +33,10 @@ def test_materialized_rows_come_from_the_shared_folder(spark):
     copy = materialize(spark.range(3), "numbers")
     assert copy.count() == 3
     assert all(shared_folder(spark).removeprefix("file:") in file for file in copy.inputFiles())
+
+
+def test_session_defaults_neither_override_nor_linger(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.docfill.example"
+    with session_defaults(spark, {chosen: "1", unset: "1"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "1")
+    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
