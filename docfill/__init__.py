@@ -1 +1,10 @@
-"""Backfill document collections from relational tables with Spark, and check the result."""
+"""Backfill document collections from relational tables with Spark, and check the result.
+
+From the bottom up:
+
+- ``functions`` and ``operators``: column expressions and DataFrame operators for any table.
+- ``sources`` and ``sinks``: where rows come from and where documents go.
+- ``schemas`` and ``rules``: the wallet's tables and business codes.
+- ``plans`` and ``streaming``: the three jobs, and the ways to run them. Start at ``plans.feeds``.
+- ``audits``, ``writelog``, ``estimates`` and ``models``: what to look at before and after a load.
+"""

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. Local disks and some object stores do not, so there
+# only the writers within one process, such as its streams, are certain to notice each other.
+_PUBLISHING = threading.Lock()
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk."""
@@ -41,7 +46,9 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._files.rename(draft, target):
+        with _PUBLISHING:
+            published = not self.holds(name) and self._files.rename(draft, target)
+        if not published:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 

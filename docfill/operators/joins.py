@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docfill.operators.skew import HotKeys, find_hot_keys
@@ -52,18 +52,28 @@ def lookup_join(
         hot_facts = find_hot_keys(facts if skew_like is None else skew_like, on)
         hot_lookup = find_hot_keys(lookup, on) if fans_out else HotKeys(on)
         if hot_lookup:
-            lookup = lookup.withColumn("_lookup_salt", _one_piece(hot_lookup, lookup.columns))
-            facts = facts.withColumn("_lookup_salt", _every_piece(hot_lookup))
+            lookup = lookup.withColumn("_lookup_salt", hot_lookup.one_piece(*lookup.columns))
+            facts = facts.withColumn("_lookup_salt", hot_lookup.every_piece())
             salts.append("_lookup_salt")
         if hot_facts:
-            facts = facts.withColumn("_fact_salt", _one_piece(hot_facts, [row_id]))
-            lookup = lookup.withColumn("_fact_salt", _every_piece(hot_facts))
+            facts = facts.withColumn("_fact_salt", hot_facts.one_piece(row_id))
+            lookup = lookup.withColumn("_fact_salt", hot_facts.every_piece())
             salts.append("_fact_salt")
 
-    return equi_join(facts, lookup, [*on, *salts], how, null_safe=null_safe).select(*result)
+    return _equi_join(facts, lookup, [*on, *salts], how, null_safe=null_safe).select(*result)
 
 
-def equi_join(
+def prefilter(large: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop the rows of ``large`` that cannot join ``other``, if that needs no shuffle.
+
+    Use it before aggregating a large table of which a small load needs only a few keys.
+    """
+    if _within_broadcast_limit(large) or not _within_broadcast_limit(other):
+        return large
+    return large.join(other.select(*on), list(on), "semi")
+
+
+def _equi_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *, null_safe: bool
 ) -> DataFrame:
     """An inner, left, semi or anti join on equally named columns, which appear once."""
@@ -78,11 +88,3 @@ def _within_broadcast_limit(df: DataFrame) -> bool:
     """The size check by which Spark itself decides to broadcast a join side."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def _one_piece(hot: HotKeys, spread_by: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*spread_by), hot.pieces())
-
-
-def _every_piece(hot: HotKeys) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), hot.pieces() - 1))

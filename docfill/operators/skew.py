@@ -40,8 +40,15 @@ class HotKeys:
     def is_hot(self) -> Column:
         return F.xxhash64(*self.keys).isin(*self.pieces_by_hash)
 
-    def pieces(self) -> Column:
-        """The number of pieces for the row's key: 1 unless it is hot."""
+    def one_piece(self, *spread_by: str) -> Column:
+        """The salt for the side of a join that is split: one of the key's pieces, by hash."""
+        return F.pmod(F.xxhash64(*spread_by), self._pieces())
+
+    def every_piece(self) -> Column:
+        """The salt for the other side, which repeats the row for each of the key's pieces."""
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), self._pieces() - 1))
+
+    def _pieces(self) -> Column:
         if not self:
             return F.lit(1).cast("bigint")
         table = F.map_from_arrays(

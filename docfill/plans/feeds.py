@@ -18,7 +18,7 @@ from docfill.operators.documents import (
     with_constants,
 )
 from docfill.operators.groups import latest_per_key, representative_row
-from docfill.operators.joins import lookup_join
+from docfill.operators.joins import lookup_join, prefilter
 from docfill.operators.rows import Check, filter_equals, require_key, split_rejects
 from docfill.schemas import (
     ACCOUNTS,
@@ -125,7 +125,8 @@ def topup_costs(
     skew_like: DataFrame | None = None,
 ) -> Feed:
     """Cost documents for those of the chosen top-ups, one per ``pay_no``, that have an account."""
-    owned = lookup_join(topups, wallet_owners(accounts), ["wallet_no"], skew_like=skew_like)
+    owners = wallet_owners(prefilter(accounts, topups, ["wallet_no"]))
+    owned = lookup_join(topups, owners, ["wallet_no"], skew_like=skew_like)
     typed = with_cost_values(owned.drop("wallet_no"), "amount", "booked_time", zone)
     sound, rejected = split_rejects(typed, cost_checks("amount", "booked_time"))
     writes = _cost_documents(sound, LEDGER, doc_id="pay_no", trade_no="pay_no")

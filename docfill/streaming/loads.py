@@ -93,6 +93,9 @@ def load_first_topups(
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         with cached(batch.filter("has_topup")) as touched:
+            # Counting fills the cache, after which the joins know how small the batch is.
+            if not touched.count():
+                return
             feed = topup_costs(touched.filter("stands"), accounts)
             ids = touched.select(F.col("pay_no").alias("doc_id"))
             changes = as_changes(feed.documents, removed=ids.join(feed.documents, "doc_id", "anti"))

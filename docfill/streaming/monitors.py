@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DecimalType
 
 from docfill import rules
+from docfill.files import Journal
 from docfill.functions.amounts import as_total, wide
 from docfill.functions.predicates import has_text, holds
 from docfill.functions.times import SECONDS_PER_DAY, clock_micros, clock_seconds, floor_div
 from docfill.operators.convert import to_strict_long, with_valid_time
 from docfill.operators.rows import require_key
+from docfill.operators.skew import HotKeys, find_hot_keys
 from docfill.schemas import INT, LEDGER, LONG, PAYMENTS, REQUESTS, RESPONSES, TEXT, TIME, schema_of
 from docfill.sinks.collection import DELETED, Collection
 from docfill.sinks.store import Store
@@ -75,23 +77,26 @@ def read_daily_fee_totals(store: Store) -> DataFrame:
 
 
 def alert_on_refunds(
-    ledger: DataFrame, store: Store, every: str | None = None, within_days: int = 30
+    ledger: DataFrame,
+    store: Store,
+    history: DataFrame | None = None,
+    every: str | None = None,
+    within_days: int = 30,
 ) -> StreamingQuery:
     """Append an alert for each blocking refund booked up to ``within_days`` after a first top-up.
 
-    The two are joined on the payment and on a time slot of that length. This splits a busy
-    payment over tasks, and spares comparing postings that are far apart.
+    The two are joined on the payment and on a time slot of that length, which spares comparing
+    postings that are far apart. Payments that are hot in the stored ledger ``history`` are salted.
     """
     limit = within_days * SECONDS_PER_DAY
-    relevant = require_key(ledger, "pay_no").filter(
-        rules.is_first_topup() | rules.is_blocking_refund()
-    )
-    timed = with_valid_time(relevant, "booked_time", into="booked")
+    hot = _hot_payments(store, history)
     seconds = clock_seconds(F.col("booked"))
     slot = floor_div(seconds, limit)
+    timed = with_valid_time(_topups_and_refunds(ledger), "booked_time", into="booked")
     topups = timed.filter(rules.is_first_topup()).select(
         "pay_no",
         slot.alias("slot"),
+        hot.one_piece("id").alias("salt"),
         F.col("id").alias("topup_id"),
         seconds.alias("paid"),
         "wallet_no",
@@ -99,11 +104,12 @@ def alert_on_refunds(
     refunds = timed.filter(rules.is_blocking_refund()).select(
         "pay_no",
         F.explode(F.array(slot - 1, slot)).alias("slot"),
+        hot.every_piece().alias("salt"),
         F.col("id").alias("refund_id"),
         seconds.alias("refunded"),
     )
     alerts = (
-        topups.join(refunds, ["pay_no", "slot"])
+        topups.join(refunds, ["pay_no", "slot", "salt"])
         .withColumn("gap_seconds", F.col("refunded") - F.col("paid"))
         .filter(F.col("gap_seconds").between(0, limit))
         .select(*_ALERT_SCHEMA.names)
@@ -173,8 +179,8 @@ def stream_daily_fee_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_topup_refund_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on quickly refunded first top-ups after streaming the whole ledger."""
-    store = Store.for_run(spark, "refund-alerts")
-    replay(TableFolder(spark, data_dir), [LEDGER], alert_on_refunds, store)
+    tables, store = TableFolder(spark, data_dir), Store.for_run(spark, "refund-alerts")
+    replay(tables, [LEDGER], alert_on_refunds, store, tables.ledger)
     return read_refund_alerts(store)
 
 
@@ -189,5 +195,20 @@ def _daily_totals(store: Store) -> Collection:
     return store.collection("daily_fee_totals", _TOTALS_SCHEMA, key=_DAY_AND_BUSINESS)
 
 
+def _topups_and_refunds(ledger: DataFrame) -> DataFrame:
+    return require_key(ledger, "pay_no").filter(rules.is_first_topup() | rules.is_blocking_refund())
+
+
+def _hot_payments(store: Store, history: DataFrame | None) -> HotKeys:
+    """The salts are part of the join's state, so those of the first start are kept for good."""
+    chosen = Journal(store.spark, store.path("progress/refund-alerts"))
+    if chosen.current is None:
+        hot = HotKeys(["pay_no"])
+        if history is not None:
+            hot = find_hot_keys(_topups_and_refunds(history), ["pay_no"])
+        chosen.append({"pieces_by_hash": list(hot.pieces_by_hash.items())})
+    return HotKeys(["pay_no"], dict(chosen.current["pieces_by_hash"]))
+
+
 def _unconfirmed(store: Store) -> Collection:
     return store.collection("unconfirmed_requests", _UNCONFIRMED_SCHEMA, key=["request_id"])

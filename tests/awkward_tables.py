@@ -27,6 +27,7 @@ ODD_TEXTS = [
     "\uffff",
     "É",
     "é",
+    "nul\0\x1f",
     "x" * 400,
 ]
 AMOUNTS = [
@@ -111,12 +112,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         )
         for row_id in ids(500)
     ]
+    payments += [(2000 + n, user, None, "100", None, 4, 2) for n, user in enumerate([1, 1, None])]
 
     def stored_cost(doc_id):
-        if doc_id.startswith("random"):
+        millis = (pick(_CLOCKS) - _SOURCE_ZONE_EPOCH) // timedelta(milliseconds=1)
+        if doc_id.startswith(("random", "auto")):
             shared = pick([None, "7"], hot="1"), pick([100, None]), 1, 0
             return doc_id, None, *shared, pick([None, ""]), pick([0, 1, 2, None]), "pay_record", "1"
-        millis = (pick(_CLOCKS) - _SOURCE_ZONE_EPOCH) // timedelta(milliseconds=1)
         shifted = [millis + shift for shift in (0, 999, -1, 26 * 3_600_000, -27 * 3_600_000)]
         return (
             doc_id,
@@ -132,6 +134,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         )
 
     stored_ids = [*numbers[60:], *ODD_TEXTS[1:], *(f"random{n}" for n in range(60))]
+    stored_ids.append("auto:pay_record:2000")
 
     def request(request_id):
         member = {"status": pick([0, 0, 1, 2, 9]), "walletNo": pick(wallets[:2])}

@@ -103,6 +103,13 @@ def test_zone_and_selection_can_be_chosen(tables):
     assert by_key(feed.documents, "doc_id", "pay_time") == {"other business": MILLIS + 28_800_000}
 
 
+def test_a_few_topups_find_their_users_without_shuffling_all_accounts(spark, tables):
+    accounts = spark.range(2_000_000).selectExpr("id", "concat('W', id % 1000000) AS wallet_no")
+    documents = first_topup_invoices(tables.ledger, accounts).documents
+    assert "LeftSemi" in plan_of(documents)
+    assert by_key(documents, "doc_id", "user_id")["shared wallet"] == "1000009"
+
+
 def test_the_lookup_job_does_not_shuffle(tables):
     assert "Exchange" not in plan_of(wallet_user_documents(tables.accounts))
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from docfill.operators.joins import lookup_join
+from docfill.operators.joins import lookup_join, prefilter
 from docfill.operators.skew import find_hot_keys
 from tests.support import bag, frame, largest_task_share, plan_of
 
@@ -52,6 +52,13 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_huge):
     assert largest_task_share(lookup_join(facts, lookup, ["key"])) < 0.25
 
 
+def test_a_large_table_is_prefiltered_only_by_a_small_one(spark):
+    large, small = spark.range(10**9), spark.range(10)
+    assert "BroadcastHashJoin" in plan_of(prefilter(large, small, ["id"]))
+    assert prefilter(large, large, ["id"]) is large
+    assert prefilter(small, small, ["id"]) is small
+
+
 def test_evenly_spread_keys_are_not_hot(spark, as_if_huge):
     assert not find_hot_keys(spark.range(5_000).withColumn("key", F.col("id") % 100), ["key"])
 

@@ -142,6 +142,18 @@ def test_a_refund_that_arrives_first_raises_its_alert_once(arrive, store):
     assert by_key(alerts, "refund_id", "gap_seconds") == {2: 2_592_000, 5: 0}
 
 
+def test_a_salted_payment_still_pairs_after_a_restart_without_history(
+    spark, as_if_huge, arrive, store
+):
+    topups = [posting(n, "P") for n in range(40)]
+    history = frame(spark, LEDGER, topups)
+    monitors.alert_on_refunds(arrive(LEDGER, *topups), store, history).awaitTermination()
+    monitors.alert_on_refunds(arrive(LEDGER, refund(99, "P")), store).awaitTermination()
+    alerts = monitors.read_refund_alerts(store)
+    assert by_key(alerts, "topup_id", "refund_id") == dict.fromkeys(range(40), 99)
+    assert alerts.select("_metadata.file_name").distinct().count() > 4
+
+
 def test_an_answer_confirms_whether_it_is_read_first_or_last(arrive, run_with_crash, store):
     def request(request_id):
         return request_id, "invoice", "D", "{}", NOON
