@@ -78,8 +78,9 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
         .orderBy(F.desc("count"))
         .take(_MOST_HOT_KEYS + 1)
     )
+    # All counts are those of the sample. The rollup gives its size under the key None.
     counts = dict(largest)
-    partition_rows = counts.pop(None, 0) / shuffle_partitions(spark)
+    partition_rows = max(counts.pop(None, 0) / shuffle_partitions(spark), min_rows * fraction)
     pieces = {
         key_hash: math.ceil(_PIECES_PER_PARTITION * count / partition_rows)
         for key_hash, count in counts.items()

@@ -56,6 +56,7 @@ def test_a_query_is_written_to_a_folder(spark, make_tables, tmp_path):
 
 def test_settings_describe_a_database_and_a_cluster_without_showing_passwords(spark, settings_file):
     url = "jdbc:mysql://db.invalid/wallet?zeroDateTimeBehavior=convertToNull&x=%2B"
+    # The passwords are made up for the test.
     secrets = {"jdbc.password": "made=up#1", "search.user": "me", "search.password": "made=up#2"}
     hosts = {"search.hosts": "one.invalid:9200, https://two.invalid"}
     path = settings_file(table="pay_record", source=url, **secrets, **hosts)
