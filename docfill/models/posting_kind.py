@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,28 +12,34 @@ from pyspark.sql import functions as F
 from docfill.functions.predicates import holds
 from docfill.operators.convert import to_strict_long
 from docfill.sources.tables import TableFolder
-from docfill.workspace import new_run_folder
+from docfill.workspace import cached, new_run_folder
 
 _HASHED_TERMS = 2**13
+_TRAITS = ("amount_size", "amount_zeros", "pay_status", "refund_status")
 
 
 def train_kind_model(postings: DataFrame, path: str) -> None:
     """Fit naive Bayes on postings that have a code, and store it under ``path``.
 
-    It only counts terms per code, so it needs no iterations over the ledger.
+    Postings that look alike to the model are counted first, so it is fitted on far fewer rows.
     """
+    alike = _with_traits(postings).groupBy("operate_type", "operate_des", *_TRAITS).count()
     codes = StringIndexer(inputCol="operate_type", outputCol="label", stringOrderType="alphabetAsc")
-    Pipeline(stages=[codes, NaiveBayes(smoothing=0.01)]).fit(_with_features(postings)).save(path)
+    classifier = NaiveBayes(smoothing=0.01, weightCol="count")
+    with cached(alike):
+        Pipeline(stages=[codes, classifier]).fit(_with_features(alike)).save(path)
 
 
 def predict_kinds(postings: DataFrame, path: str) -> DataFrame:
     """Add the ``predicted_type`` and ``confidence`` of the model under ``path``."""
     codes, classifier = PipelineModel.load(path).stages
-    decode = IndexToString(inputCol="prediction", outputCol="code", labels=codes.labels)
-    return decode.transform(classifier.transform(_with_features(postings))).select(
+    scored = classifier.transform(_with_features(_with_traits(postings)))
+    confidence = F.array_max("chances")
+    likeliest = F.array_position("chances", confidence).cast("int")
+    return scored.withColumn("chances", vector_to_array("probability")).select(
         *postings.columns,
-        F.col("code").cast("int").alias("predicted_type"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        F.element_at(F.lit(codes.labels), likeliest).cast("int").alias("predicted_type"),
+        confidence.alias("confidence"),
     )
 
 
@@ -56,22 +62,19 @@ def operate_type_imputation(
     return predicted.select("id", "operate_type", "predicted_type", "confidence")
 
 
-def _with_features(postings: DataFrame) -> DataFrame:
-    """Hash the description's different words, the amount's size and shape, and the two states."""
+def _with_traits(postings: DataFrame) -> DataFrame:
+    """Add the amount's signed order of magnitude, and whether it ends in two or three zeros."""
     value = F.col("amount_value")
+    size = F.signum(value) * 2 * F.log1p(F.abs(value.cast("double")))
+    zeros = F.when(value % 1000 == 0, 3).when(value % 100 == 0, 2).otherwise(0)
+    typed = to_strict_long(postings, "amount", into="amount_value")
+    return typed.withColumns({"amount_size": size.cast("int"), "amount_zeros": zeros})
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Hash the different words of the description, and one term per trait."""
     words = F.regexp_extract_all(F.coalesce("operate_des", F.lit("")), F.lit(r"\p{L}+"), 0)
-    facts = {
-        "size": [F.signum(value), F.floor(F.log1p(F.abs(value.cast("double"))) * 2)],
-        "shape": [value % 100 == 0, value % 1000 == 0],
-        "pay_status": [F.col("pay_status")],
-        "refund_status": [F.col("refund_status")],
-    }
-    named = [
-        F.concat_ws("=", F.lit(f"#{name}"), *(part.cast("string") for part in parts))
-        for name, parts in facts.items()
-    ]
-    terms = to_strict_long(postings, "amount", into="amount_value").withColumn(
-        "terms", F.concat(F.array_distinct(words), F.array(*named))
-    )
+    traits = [F.concat_ws("=", F.lit(f"#{name}"), F.col(name).cast("string")) for name in _TRAITS]
+    terms = rows.withColumn("terms", F.concat(F.array_distinct(words), F.array(*traits)))
     hasher = HashingTF(numFeatures=_HASHED_TERMS, inputCol="terms", outputCol="features")
     return hasher.transform(terms)

@@ -53,7 +53,7 @@ def load_new_rows(
     """Bring the invoice collection to the state of a full load, converting only new payments.
 
     A new top-up counts only if its payment has no earlier posting, and a new refund removes its
-    top-up's cost. Neither touches a fee that has the same id.
+    top-up's cost. A fee with the same id, stored or new, wins over both.
 
     Rows must arrive in the order of their ids. The highest loaded ids are stored in the same
     commit as the documents. ``upto`` holds rows above the given ids back for a later run.
@@ -70,15 +70,15 @@ def load_new_rows(
     # and the collection are then only scanned for them, not shuffled.
     touched = materialize(payment_states(new[LEDGER]).filter("stands OR refunded"), "payments")
     begun_earlier = old[LEDGER].select("pay_no").distinct().join(touched, "pay_no", "semi")
-    stored_fees = invoices.read().filter(F.col("form") == PAYMENTS)
-    held_by_fees = stored_fees.join(touched, F.col("doc_id") == F.col("pay_no"), "semi")
+    stored = invoices.read(ids=touched.select(F.col("pay_no").alias("doc_id")))
 
     standing = touched.filter("stands").join(begun_earlier, "pay_no", "anti")
     topups = topup_costs(standing, source.accounts, zone, skew_like=touched)
     fees = fee_invoices(new[PAYMENTS], zone)
     withdrawn = touched.filter("refunded").select(F.col("pay_no").alias("doc_id"))
     changes = [
-        as_changes(topups.writes, withdrawn).join(held_by_fees, "doc_id", "anti"),
+        as_changes(topups.writes, removed=withdrawn),
+        as_changes(stored.filter(F.col("form") == PAYMENTS).withColumn("source_id", F.lit(None))),
         as_changes(fees.writes),
     ]
     with quarantining([topups, fees], store):

@@ -98,10 +98,13 @@ class Collection:
                 self._versions.reload()
         return self
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The documents, one row per id, now or as of an earlier ``version``."""
+    def read(self, version: int | None = None, ids: DataFrame | None = None) -> DataFrame:
+        """The documents, one row per id, now or as of an earlier ``version``.
+
+        ``ids`` picks some of them. If those are few, the others are scanned but never shuffled.
+        """
         state = self._head if version is None else self._versions.entry(version)
-        return self._resolve(state).filter(~holds(F.col(DELETED))).select(*self.schema.names)
+        return self._resolve(state, ids).filter(~holds(F.col(DELETED))).select(*self.schema.names)
 
     def merge(self, documents: DataFrame) -> None:
         """Store many documents, one per id, by rewriting the collection once."""
@@ -169,16 +172,16 @@ class Collection:
             "partition_by": self.partition_by,
         }
 
-    def _resolve(self, state: dict) -> DataFrame:
-        """The winning row of every id, removals included. Few changes shuffle only themselves."""
-        base = self._scan_base(state["base"])
+    def _resolve(self, state: dict, ids: DataFrame | None = None) -> DataFrame:
+        """The winning row of every id, removals included."""
+
+        def picked(rows: DataFrame) -> DataFrame:
+            return rows if ids is None else rows.join(ids, self.key, "semi")
+
+        base = picked(self._scan_base(state["base"]))
         if not state["changes"]:
             return base
-        changes = (
-            self.spark.read.schema(schema_of(*self._file_schema, **{_WRITE: TEXT}))
-            .option("basePath", f"{self.path}/data")
-            .parquet(*map(self._locate, state["changes"]))
-        )
+        changes = picked(self._scan_changes(state["changes"]))
         winners = changes
         if self.newest_by:
             challenged = base.join(changes, self.key, "semi")
@@ -193,6 +196,13 @@ class Collection:
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(self._file_schema).parquet(self._locate(folder))
 
+    def _scan_changes(self, folders: Sequence[str]) -> DataFrame:
+        return (
+            self.spark.read.schema(schema_of(*self._file_schema, **{_WRITE: TEXT}))
+            .option("basePath", f"{self.path}/data")
+            .parquet(*map(self._locate, folders))
+        )
+
     def _add_changes(
         self, changes: DataFrame, progress: Mapping[str, Any], *, exclusive: bool
     ) -> None:

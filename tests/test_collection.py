@@ -40,6 +40,8 @@ def test_writes_apply_in_order_and_earlier_versions_stay_readable(spark, path, d
     collection.upsert(documents(b=None))
     assert content(collection) == {"a": 2, "b": None, "c": 1}
     assert content(collection, version=3) == {"a": 2, "b": 1, "c": 1, "d": 2}
+    picked = collection.read(ids=documents(a=0, c=0, d=0).select("doc_id"))
+    assert by_key(picked, "doc_id", "n") == {"a": 2, "c": 1}
 
 
 @pytest.mark.parametrize("write", ["merge", "upsert"])
