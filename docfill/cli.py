@@ -20,6 +20,8 @@ log = logging.getLogger("docfill")
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status: 0 only if everything was written."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
     try:
         return options.command(SparkSession.getActiveSession() or build_session(), options)
     except Exception:

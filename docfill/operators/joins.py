@@ -47,20 +47,18 @@ def lookup_join(
     carried = [name for name in lookup.columns if name not in on]
     result = facts.columns + (carried if how in ("inner", "left") else [])
 
-    salts = []
+    keys = list(on)
     if not _within_broadcast_limit(lookup):
         hot_facts = find_hot_keys(facts if skew_like is None else skew_like, on)
         hot_lookup = find_hot_keys(lookup, on) if fans_out else HotKeys(on)
         if hot_lookup:
-            lookup = lookup.withColumn("_lookup_salt", hot_lookup.one_piece(*lookup.columns))
-            facts = facts.withColumn("_lookup_salt", hot_lookup.every_piece())
-            salts.append("_lookup_salt")
+            lookup, facts = hot_lookup.salt(lookup, facts, "_lookup_salt", lookup.columns)
+            keys.append("_lookup_salt")
         if hot_facts:
-            facts = facts.withColumn("_fact_salt", hot_facts.one_piece(row_id))
-            lookup = lookup.withColumn("_fact_salt", hot_facts.every_piece())
-            salts.append("_fact_salt")
+            facts, lookup = hot_facts.salt(facts, lookup, "_fact_salt", [row_id])
+            keys.append("_fact_salt")
 
-    return _equi_join(facts, lookup, [*on, *salts], how, null_safe=null_safe).select(*result)
+    return _equi_join(facts, lookup, keys, how, null_safe=null_safe).select(*result)
 
 
 def prefilter(large: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ estimate is good enough.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from docfill.session import shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 MIN_ROWS_SETTING = "spark.docfill.hotKey.minRows"
 
 _DEFAULT_MIN_ROWS = 5_000
@@ -40,21 +43,20 @@ class HotKeys:
     def is_hot(self) -> Column:
         return F.xxhash64(*self.keys).isin(*self.pieces_by_hash)
 
-    def one_piece(self, *spread_by: str) -> Column:
-        """The salt for the side of a join that is split: one of the key's pieces, by hash."""
-        return F.pmod(F.xxhash64(*spread_by), self._pieces())
-
-    def every_piece(self) -> Column:
-        """The salt for the other side, which repeats the row for each of the key's pieces."""
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), self._pieces() - 1))
+    def salt(
+        self, split: DataFrame, repeated: DataFrame, name: str, spread_by: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Give both sides of a join the further join column ``name``.
 
-    def _pieces(self) -> Column:
-        if not self:
-            return F.lit(1).cast("bigint")
-        table = F.map_from_arrays(
-            bigint_array(self.pieces_by_hash), bigint_array(self.pieces_by_hash.values())
-        )
-        return F.when(self.is_hot(), table[F.xxhash64(*self.keys)]).otherwise(1)
+        A row of ``split`` goes to one of its key's pieces, by the hash of ``spread_by``. A row of
+        ``repeated`` goes to all of them. A key that is not hot has a single piece.
+        """
+        counts = self.pieces_by_hash
+        table = F.map_from_arrays(bigint_array(counts), bigint_array(counts.values()))
+        pieces = F.when(self.is_hot(), table[F.xxhash64(*self.keys)]).otherwise(1)
+        every_piece = F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1))
+        one_piece = F.pmod(F.xxhash64(*spread_by), pieces)
+        return split.withColumn(name, one_piece), repeated.withColumn(name, every_piece)
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -86,6 +88,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
         for key_hash, count in counts.items()
         if count > partition_rows / 2
     }
+    if pieces:
+        log.info("splitting %d hot values of %s", len(pieces), ", ".join(keys))
     return HotKeys(keys, pieces)
 
 

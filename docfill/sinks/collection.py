@@ -7,6 +7,7 @@ readers see it whole or not at all. Nothing is overwritten or deleted.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
@@ -22,6 +23,8 @@ from docfill.operators.documents import DOC_ID, upsert_by_id
 from docfill.operators.groups import latest_per_key
 from docfill.schemas import TEXT, schema_of
 
+log = logging.getLogger(__name__)
+
 DELETED = "_deleted"
 
 # Each folder is named like a partition, so one scan of many tells which write a row is from.
@@ -237,6 +240,7 @@ class Collection:
     def _publish(self, base: str | None, changes: list[str], progress: Mapping[str, Any]) -> None:
         state = {"base": base, "changes": changes, "progress": {**self.progress, **progress}}
         self._versions.append({**self._head, **state})
+        log.info("published version %d of %s", self.version, self.path)
 
 
 def ensure_collection(

@@ -89,14 +89,12 @@ def alert_on_refunds(
     postings that are far apart. Payments that are hot in the stored ledger ``history`` are salted.
     """
     limit = within_days * SECONDS_PER_DAY
-    hot = _hot_payments(store, history)
     seconds = clock_seconds(F.col("booked"))
     slot = floor_div(seconds, limit)
-    timed = with_valid_time(_topups_and_refunds(ledger), "booked_time", into="booked")
+    timed = with_valid_time(require_key(ledger, "pay_no"), "booked_time", into="booked")
     topups = timed.filter(rules.is_first_topup()).select(
         "pay_no",
         slot.alias("slot"),
-        hot.one_piece("id").alias("salt"),
         F.col("id").alias("topup_id"),
         seconds.alias("paid"),
         "wallet_no",
@@ -104,12 +102,14 @@ def alert_on_refunds(
     refunds = timed.filter(rules.is_blocking_refund()).select(
         "pay_no",
         F.explode(F.array(slot - 1, slot)).alias("slot"),
-        hot.every_piece().alias("salt"),
         F.col("id").alias("refund_id"),
         seconds.alias("refunded"),
     )
+    hot = _hot_payments(store, history)
+    topups, refunds = hot["topups"].salt(topups, refunds, "topup_salt", ["topup_id"])
+    refunds, topups = hot["refunds"].salt(refunds, topups, "refund_salt", ["refund_id"])
     alerts = (
-        topups.join(refunds, ["pay_no", "slot", "salt"])
+        topups.join(refunds, ["pay_no", "slot", "topup_salt", "refund_salt"])
         .withColumn("gap_seconds", F.col("refunded") - F.col("paid"))
         .filter(F.col("gap_seconds").between(0, limit))
         .select(*_ALERT_SCHEMA.names)
@@ -195,19 +195,18 @@ def _daily_totals(store: Store) -> Collection:
     return store.collection("daily_fee_totals", _TOTALS_SCHEMA, key=_DAY_AND_BUSINESS)
 
 
-def _topups_and_refunds(ledger: DataFrame) -> DataFrame:
-    return require_key(ledger, "pay_no").filter(rules.is_first_topup() | rules.is_blocking_refund())
-
-
-def _hot_payments(store: Store, history: DataFrame | None) -> HotKeys:
+def _hot_payments(store: Store, history: DataFrame | None) -> dict[str, HotKeys]:
     """The salts are part of the join's state, so those of the first start are kept for good."""
     chosen = Journal(store.spark, store.path("progress/refund-alerts"))
+    sides = {"topups": rules.is_first_topup(), "refunds": rules.is_blocking_refund()}
     if chosen.current is None:
-        hot = HotKeys(["pay_no"])
+        pieces = dict.fromkeys(sides, ())
         if history is not None:
-            hot = find_hot_keys(_topups_and_refunds(history), ["pay_no"])
-        chosen.append({"pieces_by_hash": list(hot.pieces_by_hash.items())})
-    return HotKeys(["pay_no"], dict(chosen.current["pieces_by_hash"]))
+            for side, belongs in sides.items():
+                hot = find_hot_keys(require_key(history, "pay_no").filter(belongs), ["pay_no"])
+                pieces[side] = list(hot.pieces_by_hash.items())
+        chosen.append(pieces)
+    return {side: HotKeys(["pay_no"], dict(chosen.current[side])) for side in sides}
 
 
 def _unconfirmed(store: Store) -> Collection:

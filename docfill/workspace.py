@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docfill.files import Folder
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -30,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/docfill/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/docfill/{label}-{uuid.uuid4().hex}"
+    log.info("this run writes to %s", path)
+    return path
 
 
 def new_scratch_folder(spark: SparkSession, label: str) -> Folder:

@@ -142,15 +142,17 @@ def test_a_refund_that_arrives_first_raises_its_alert_once(arrive, store):
     assert by_key(alerts, "refund_id", "gap_seconds") == {2: 2_592_000, 5: 0}
 
 
+@pytest.mark.parametrize(("many", "one"), [(posting, refund), (refund, posting)])
 def test_a_salted_payment_still_pairs_after_a_restart_without_history(
-    spark, as_if_huge, arrive, store
+    spark, as_if_huge, arrive, store, many, one
 ):
-    topups = [posting(n, "P") for n in range(40)]
-    history = frame(spark, LEDGER, topups)
-    monitors.alert_on_refunds(arrive(LEDGER, *topups), store, history).awaitTermination()
-    monitors.alert_on_refunds(arrive(LEDGER, refund(99, "P")), store).awaitTermination()
+    rows = [many(n, "P") for n in range(40)]
+    history = frame(spark, LEDGER, rows)
+    monitors.alert_on_refunds(arrive(LEDGER, *rows), store, history).awaitTermination()
+    monitors.alert_on_refunds(arrive(LEDGER, one(99, "P")), store).awaitTermination()
     alerts = monitors.read_refund_alerts(store)
-    assert by_key(alerts, "topup_id", "refund_id") == dict.fromkeys(range(40), 99)
+    pairs = sorted(sorted(row) for row in alerts.select("topup_id", "refund_id").collect())
+    assert pairs == [[n, 99] for n in range(40)]
     assert alerts.select("_metadata.file_name").distinct().count() > 4
 
 
