@@ -1,4 +1,4 @@
-"""The command line: run a configured backfill, or write the result of any query to a folder."""
+"""The command line: run a configured backfill or any query, or compact a collection."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from docfill.plans.runs import log_run, run_configured
 from docfill.session import build_session
+from docfill.sinks.collection import Collection
 
 log = logging.getLogger("docfill")
 
@@ -49,6 +50,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    Collection.open(spark, options.collection).compact()
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="docfill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -63,4 +69,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="the folder that holds each table as NAME.parquet")
     query.add_argument("--output", help="a new folder for the result; by default show its start")
     query.set_defaults(command=_query)
+
+    compact = commands.add_parser("compact", help="fold a collection's small writes into one table")
+    compact.add_argument("collection", help="the collection's folder")
+    compact.set_defaults(command=_compact)
     return parser

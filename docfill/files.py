@@ -56,6 +56,10 @@ class Folder:
         """The number of files that match the glob ``pattern``."""
         return len(self._files.globStatus(self._child(pattern)) or ())
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def new_scratch(self, label: str) -> Folder:
         """Make a subfolder of a new name, which is removed when Spark exits."""
         made = self._child(f"{label}-{uuid.uuid4().hex}")

@@ -69,7 +69,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
         # Texts that are equal under a collation can hash differently, so they must stay together.
         return HotKeys(keys)
     spark = df.sparkSession
-    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+    min_rows = max(int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS))), 1)
     fraction = min(1.0, _SAMPLED_ROWS_OF_SMALLEST_HOT_KEY / min_rows)
     largest = (
         df.sample(fraction=fraction, seed=0)

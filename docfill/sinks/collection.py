@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from typing import Any
 
@@ -30,6 +30,8 @@ DELETED = "_deleted"
 # Each folder is named like a partition, so one scan of many tells which write a row is from.
 _WRITE = "_write"
 
+Progress = Mapping[str, Any] | None
+
 
 class Collection:
     """Documents of ``schema`` under ``path``, unique by the non-null ``key`` columns.
@@ -41,7 +43,8 @@ class Collection:
         newest_by: columns that rank the changes to an id, so that the order in which they are
             applied does not matter. Without them the last change wins.
         partition_by: columns that get one folder per value.
-        max_change_sets: how many small writes may pile up before they are compacted.
+        check_every: after this many small writes, compact if together they have outgrown the rest.
+            So compaction never writes more than twice what the loads do.
     """
 
     def __init__(
@@ -53,12 +56,12 @@ class Collection:
         *,
         newest_by: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        max_change_sets: int = 32,
+        check_every: int = 32,
     ) -> None:
         self.spark, self.path, self.schema = spark, str(path).rstrip("/"), schema
         self.key, self.newest_by, self.partition_by = [*key], [*newest_by], [*partition_by]
         self._file_schema = schema_of(*schema, **{DELETED: BooleanType()})
-        self._max_change_sets = max_change_sets
+        self._check_every = check_every
         self._versions = Journal(spark, f"{self.path}/versions")
         if self.exists and self._head["layout"] != self._layout:
             raise ValueError(f"{self.path} is laid out differently: {self._head['layout']}")
@@ -122,38 +125,48 @@ class Collection:
 
         Several runs may do this at once.
         """
-        self._add_changes(as_changes(documents.select(*self.schema.names)), {}, exclusive=False)
+        self._add_changes(as_changes(documents.select(*self.schema.names)), None, exclusive=False)
 
     def delete(self, ids: DataFrame) -> None:
         """Remove the documents with these ids, if they exist."""
         self.apply(ids.select(*self.key, *self.newest_by, F.lit(True).alias(DELETED)))
 
-    def apply(self, changes: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
+    def apply(self, changes: DataFrame, progress: Progress = None) -> None:
         """Store one change per id: a document, or a removal where ``_deleted`` is true.
 
         The cost follows the size of the changes, not of the collection. ``progress`` becomes
         visible together with them, never before. Several runs may apply ranked changes at once.
         """
         known = changes.select(*(c for c in self._file_schema.names if c in changes.columns))
-        self._add_changes(known, progress or {}, exclusive=not self.newest_by)
+        self._add_changes(known, progress, exclusive=not self.newest_by)
 
-    def rewrite(self, documents: DataFrame, progress: Mapping[str, Any] | None = None) -> DataFrame:
+    def rewrite(self, documents: DataFrame, progress: Progress = None) -> DataFrame:
         """Make ``documents`` the whole content; they may be computed from the present one.
 
         Returns them read back. Columns beyond the schema, such as a job's verdict on each
         document, are written along and returned here, but are no part of the collection.
         """
         folder = self._write(documents, required=self.schema.names)
-        self._publish(folder, [], progress or {})
+        self._publish(lambda head: {"base": folder, "changes": []}, progress, exclusive=True)
         written = self.spark.read.schema(documents.schema).parquet(self._locate(folder))
         return written.select(*documents.columns)
 
     def compact(self) -> None:
         """Fold the small writes into one table, so that reading is a plain scan again.
 
-        Ranked removals are kept, as they must still beat older changes that arrive later.
+        Loads may go on adding changes meanwhile. Ranked removals are kept, as they must still
+        beat older changes that arrive later.
         """
-        self.rewrite(self._resolve(self._head) if self.newest_by else self.read())
+        folded = self._head
+        rows = self._resolve(folded) if self.newest_by else self.read()
+        folder = self._write(rows, required=self.schema.names)
+
+        def replace_folded(head: dict) -> dict:
+            if head["base"] != folded["base"]:
+                raise ConcurrentWriteError(f"{self.path} was rewritten by another run")
+            return {"base": folder, "changes": head["changes"][len(folded["changes"]) :]}
+
+        self._publish(replace_folded, None, exclusive=False)
 
     def folders(self) -> list[str]:
         """The folders that this version reads. The others under ``data/`` serve only older ones."""
@@ -206,20 +219,15 @@ class Collection:
             .parquet(*map(self._locate, folders))
         )
 
-    def _add_changes(
-        self, changes: DataFrame, progress: Mapping[str, Any], *, exclusive: bool
-    ) -> None:
+    def _add_changes(self, changes: DataFrame, progress: Progress, *, exclusive: bool) -> None:
         if not exclusive:
             self._versions.reload()
         folder = self._write(changes, required=[*self.key, DELETED])
-        while folder not in self._head["changes"]:
-            try:
-                self._publish(self._head["base"], [*self._head["changes"], folder], progress)
-            except ConcurrentWriteError:
-                if exclusive:
-                    raise
-                self._versions.reload()
-        if len(self._head["changes"]) > self._max_change_sets:
+        self._publish(
+            lambda head: {"changes": [*head["changes"], folder]}, progress, exclusive=exclusive
+        )
+        base, piled_up = self._head["base"], self._head["changes"]
+        if len(piled_up) % self._check_every == 0 and self._size(*piled_up) > self._size(base):
             with suppress(ConcurrentWriteError):
                 self.compact()
 
@@ -237,10 +245,25 @@ class Collection:
         """Own folders are listed by relative path, so that a collection can be moved or copied."""
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
-    def _publish(self, base: str | None, changes: list[str], progress: Mapping[str, Any]) -> None:
-        state = {"base": base, "changes": changes, "progress": {**self.progress, **progress}}
-        self._versions.append({**self._head, **state})
-        log.info("published version %d of %s", self.version, self.path)
+    def _size(self, *folders: str | None) -> int:
+        return sum(Folder(self.spark, self._locate(folder)).size() for folder in folders if folder)
+
+    def _publish(
+        self, edit: Callable[[dict], dict], progress: Progress, *, exclusive: bool
+    ) -> None:
+        """Add a version. Unless ``exclusive``, redo the ``edit`` on top of other runs' versions."""
+        while True:
+            state = {**self._head, **edit(self._head)}
+            state["progress"] = {**self.progress, **(progress or {})}
+            try:
+                self._versions.append(state)
+            except ConcurrentWriteError:
+                if exclusive:
+                    raise
+                self._versions.reload()
+            else:
+                log.info("published version %d of %s", self.version, self.path)
+                return
 
 
 def ensure_collection(

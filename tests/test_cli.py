@@ -6,8 +6,9 @@ import pytest
 
 from docfill import cli
 from docfill.plans.runs import RunReport, read_run_log
+from docfill.schemas import WALLET_LOOKUP
 from docfill.settings import Settings, SettingsError
-from tests.support import bag, by_key
+from tests.support import bag, by_key, frame
 
 
 @pytest.fixture
@@ -54,6 +55,14 @@ def test_a_query_is_written_to_a_folder(spark, make_tables, tmp_path):
     assert bag(spark.read.parquet(output)) == bag([("1", "missing", "W1", None)])
 
 
+def test_a_collection_is_compacted(spark, store):
+    for wallet in ("old", "new"):
+        store.collection(WALLET_LOOKUP).upsert(frame(spark, WALLET_LOOKUP, [("1", "1", wallet)]))
+    assert cli.main(["compact", store.path(WALLET_LOOKUP)]) == 0
+    (folder,) = store.collection(WALLET_LOOKUP).folders()
+    assert bag(spark.read.parquet(folder)) == bag([("1", "1", "new")])
+
+
 def test_settings_describe_a_database_and_a_cluster_without_showing_passwords(spark, settings_file):
     url = "jdbc:mysql://db.invalid/wallet?zeroDateTimeBehavior=convertToNull&x=%2B"
     # The passwords are made up for the test.

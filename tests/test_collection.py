@@ -66,7 +66,7 @@ def test_a_stale_writer_can_add_but_not_rewrite(spark, path, documents):
 
 
 def test_ranked_changes_win_in_any_order_and_across_compaction(spark, path, documents):
-    collection = Collection(spark, path, SCHEMA, newest_by=["n"], max_change_sets=1)
+    collection = Collection(spark, path, SCHEMA, newest_by=["n"], check_every=2)
     collection.create_if_absent().upsert(documents(a=5, b=1, c=1))
     collection.apply(as_changes(documents(a=3), removed=documents(b=4)), progress={"mark": 7})
     assert len(collection.folders()) == 1
@@ -75,6 +75,24 @@ def test_ranked_changes_win_in_any_order_and_across_compaction(spark, path, docu
     assert Collection.open(spark, path).progress == {"mark": 7}
 
 
+def test_small_changes_do_not_set_off_rewriting_a_large_collection(spark, path, documents):
+    collection = Collection(spark, path, SCHEMA, check_every=1).create_if_absent()
+    collection.merge(documents(**{f"d{n}": n for n in range(2_000)}))
+    collection.upsert(documents(a=1))
+    assert len(collection.folders()) == 2
+
+
+def test_compaction_keeps_the_changes_added_meanwhile_but_not_a_rewrite(spark, path, documents):
+    writer = ensure_collection(spark, path, SCHEMA)
+    writer.upsert(documents(a=1, b=1))
+    compactor, too_late = Collection.open(spark, path), Collection.open(spark, path)
+    writer.upsert(documents(a=2))
+    compactor.compact()
+    assert content(compactor) == {"a": 2, "b": 1}
+    with pytest.raises(ConcurrentWriteError):
+        too_late.compact()
+
+
 def test_a_starting_table_is_never_changed(spark, path, tmp_path, documents):
     table = str(tmp_path / "table")
     documents(a=1, b=1).write.parquet(table)
