@@ -9,6 +9,7 @@ from pyspark.sql.types import BinaryType
 from docfill.functions.predicates import has_text
 from docfill.functions.times import month_label, wall_clock
 from docfill.schemas import LONG, TEXT, schema_of
+from docfill.sinks.collection import Collection
 from docfill.sinks.store import Store
 from docfill.sources.tables import TableFolder
 
@@ -20,16 +21,20 @@ _SUMMARY_SCHEMA = schema_of(
 )
 
 
-def store_monthly_summaries(ledger: DataFrame, store: Store) -> DataFrame:
-    """Store and return each month's row count and HyperLogLog sketches of its keys."""
+def store_monthly_summaries(ledger: DataFrame, store: Store) -> None:
+    """Store each month's row count and HyperLogLog sketches of its keys."""
     sketches = [
         F.hll_sketch_agg(F.when(has_text(column), F.col(column)), _LOG2_REGISTERS).alias(name)
         for name, column in _COUNTED.items()
     ]
     month = month_label(wall_clock(F.col("booked_time"))).alias("booked_month")
     summaries = ledger.groupBy(month).agg(F.count("*").alias("row_count"), *sketches)
-    stored = store.collection("monthly_key_sketches", _SUMMARY_SCHEMA, key=["booked_month"])
-    return stored.rewrite(summaries)
+    monthly_summaries(store).rewrite(summaries)
+
+
+def monthly_summaries(store: Store) -> Collection:
+    """The stored summaries, one per month."""
+    return store.collection("monthly_key_sketches", _SUMMARY_SCHEMA, key=["booked_month"])
 
 
 def estimate_each(summaries: DataFrame) -> DataFrame:
@@ -52,6 +57,7 @@ def estimate_together(summaries: DataFrame, label: str) -> DataFrame:
 
 def approx_monthly_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated wallets and payments per booking month, and under ``all`` for the whole ledger."""
-    ledger = TableFolder(spark, data_dir).ledger
-    summaries = store_monthly_summaries(ledger, Store.for_run(spark, "key-counts"))
+    store = Store.for_run(spark, "key-counts")
+    store_monthly_summaries(TableFolder(spark, data_dir).ledger, store)
+    summaries = monthly_summaries(store).read()
     return estimate_each(summaries).unionByName(estimate_together(summaries, "all"))

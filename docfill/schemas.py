@@ -31,7 +31,10 @@ RESPONSES = "bulk_response"
 SOURCE_TABLES = (ACCOUNTS, LEDGER, PAYMENTS)
 
 SCHEMAS = {
+    # One row per user. Several users can hold the same wallet.
     ACCOUNTS: schema_of(id=LONG, wallet_no=TEXT),
+    # One row per posting; ids rise in arrival order. A payment's attempts, corrections and
+    # refunds share its pay_no. Amounts and times are text, as they can be malformed.
     LEDGER: schema_of(
         id=LONG,
         pay_no=TEXT,
@@ -43,6 +46,7 @@ SCHEMAS = {
         operate_des=TEXT,
         refund_status=INT,
     ),
+    # One row per payment attempt or notification; pay_biz is the line of business.
     PAYMENTS: schema_of(
         id=LONG,
         user_id=LONG,
@@ -52,6 +56,8 @@ SCHEMAS = {
         pay_biz=INT,
         status=INT,
     ),
+    # One document per invoiceable cost. cost_count is its amount of money, pay_time is in epoch
+    # milliseconds with 0 for unknown, and form names the table that it came from.
     INVOICES: schema_of(
         doc_id=TEXT,
         application_id=TEXT,
@@ -64,8 +70,11 @@ SCHEMAS = {
         form=TEXT,
         version=TEXT,
     ),
+    # One document per user who has a wallet, under the user's id.
     WALLET_LOOKUP: schema_of(doc_id=TEXT, user_id=TEXT, wallet_no=TEXT),
+    # The log of whole-document writes; the highest request_id is the last.
     REQUESTS: schema_of(request_id=LONG, index_name=TEXT, doc_id=TEXT, body=TEXT, sent_at=TIME),
+    # The store's answer to each attempt at a request; a broken connection has no status.
     RESPONSES: schema_of(
         request_id=LONG, attempt=INT, http_status=INT, error_text=TEXT, answered_at=TIME
     ),

@@ -2,5 +2,5 @@
 
 Every job gives the same result whatever the arrival order and the batch bounds, and can be
 stopped and started again at any time. Rows can be weeks late and must still count, so no job
-has a watermark; those with state keep a small, fixed-size record per key.
+has a watermark. Those that need state keep it on disk, and as small as the result allows.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docfill.schemas import SCHEMAS
-from docfill.session import STATE_ON_DISK, session_defaults
+from docfill.session import session_defaults, stream_settings
 from docfill.sinks.store import Store
 
 FILES_PER_BATCH = 10_000
@@ -33,7 +33,7 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = store.path(f"checkpoints/{name}")
-    with session_defaults(store.spark, STATE_ON_DISK):
+    with session_defaults(store.spark, stream_settings(store.spark)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -11,9 +11,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from docfill.files import Folder
+from docfill.session import session_defaults
 
 log = logging.getLogger(__name__)
 
+# Without this, a cached result keeps every shuffle partition, and each becomes a file.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -57,7 +61,8 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while several actions use it. Lost blocks are recomputed."""
-    df.persist()
+    with session_defaults(df.sparkSession, _ADAPTIVE_CACHE):
+        df.persist()
     try:
         yield df
     finally:

@@ -12,6 +12,7 @@ from docfill.estimates.id_screen import approx_stored_id_screen, store_id_summar
 from docfill.estimates.key_counts import (
     approx_monthly_key_counts,
     estimate_together,
+    monthly_summaries,
     store_monthly_summaries,
 )
 from docfill.estimates.spread import approx_amount_quantiles, approx_scan_boundaries
@@ -50,7 +51,8 @@ def test_key_counts_are_within_five_percent(spark, data_dir):
 
 def test_stored_summaries_answer_for_a_range_of_months(spark, store):
     rows = [posting(n, f"P{n}", f"W{n // 3}", time=f"2023-{n}-1 0:0:0") for n in range(1, 7)]
-    summaries = store_monthly_summaries(frame(spark, LEDGER, rows), store)
+    store_monthly_summaries(frame(spark, LEDGER, rows), store)
+    summaries = monthly_summaries(store).read()
     spring = summaries.filter(F.col("booked_month").between("2023-03", "2023-05"))
     assert bag(estimate_together(spring, "spring")) == bag([("spring", 3, 1, 3)])
 
