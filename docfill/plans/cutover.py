@@ -1,8 +1,9 @@
-"""Backfilling from a database that keeps taking new rows, while a live feed already writes.
+"""Backfilling from a database that keeps taking new rows, and handing over to live writers.
 
-A fence, the highest id of each table at one moment, divides the work: the backfill takes the rows
-up to it and the live feed those after it. Both write ranked changes, so they can run in any order,
-overlap or repeat themselves, and still leave what one full load of the final tables would.
+A fence, the highest id of each table at one moment, divides the work: ``backfill`` takes the rows
+up to it and ``follow`` those after it. Both write ranked changes, so they can run in any order,
+overlap or repeat themselves, and still leave what one full load of the final tables would. Live
+services can start writing at any point, through ``store_live_writes``, and are never overwritten.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from docfill.operators.joins import lookup_join
 from docfill.plans.backfill import quarantining
 from docfill.plans.feeds import fee_invoices, payment_states, topup_costs, wallet_user_documents
 from docfill.plans.incremental import Marks, Tables, highest_ids, rows_between
+from docfill.plans.maintenance import mirror
 from docfill.plans.ranked import Tier, ranked_fees, ranked_invoices, with_rank
 from docfill.rules import SOURCE_ZONE, is_blocking_refund, is_first_topup
 from docfill.schemas import ACCOUNTS, LEDGER, PAYMENTS, SOURCE_TABLES, WALLET_LOOKUP
@@ -28,7 +30,7 @@ from docfill.workspace import cached, materialize
 class Cutover:
     """Loads ``source`` into ``store``. The first instance sets the fence; later ones find it there.
 
-    Source rows may be added at any time, but are not changed or removed.
+    Rows may be added at any time. Postings and payment rows are never changed or removed.
     """
 
     def __init__(self, source: Source, store: Store, zone: str = SOURCE_ZONE) -> None:
@@ -39,7 +41,7 @@ class Cutover:
             self._progress.append({"fence": fence, "followed": fence})
 
     def backfill(self) -> None:
-        """Load the rows up to the fence, without overwriting what the live feed has written."""
+        """Load the rows up to the fence, without overwriting anything newer."""
         self._load(self._source.tables(SOURCE_TABLES), {}, self._progress.current["fence"])
 
     def follow(self, look_back: int = 0) -> None:
@@ -54,6 +56,15 @@ class Cutover:
         self._load(tables, {name: mark - look_back for name, mark in followed.items()}, now)
         self._progress.append({**progress, "followed": now})
 
+    def finish(self, look_back: int = 0) -> None:
+        """Catch up one last time, once the live services write every new cost themselves.
+
+        An account whose wallet was changed or that was removed has no new id to be found by, so
+        the whole lookup is compared with the accounts here.
+        """
+        self.follow(look_back)
+        mirror(wallet_user_documents(self._source.accounts), self._store.collection(WALLET_LOOKUP))
+
     def _load(self, tables: Tables, after: Marks, upto: Marks) -> None:
         known, new = rows_between(tables, {}, upto), rows_between(tables, after, upto)
         postings = known[LEDGER]

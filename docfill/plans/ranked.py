@@ -1,7 +1,7 @@
 """An invoice collection for writers that run side by side and in no fixed order.
 
-Every change carries a ``tier`` and a ``rank`` that follow from its source rows alone, and the
-highest stands. So a late, repeated or concurrent write cannot overwrite a newer one.
+Every change carries a ``tier`` and a ``rank`` that follow from its origin, and the highest stands.
+So a late, repeated or concurrent write cannot overwrite a newer one.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docfill.operators.groups import latest_per_key
 from docfill.schemas import INT, INVOICES, LONG, SCHEMAS, schema_of
 from docfill.sinks.collection import Collection
 from docfill.sinks.store import Store
@@ -19,11 +20,15 @@ _RANKED_COST_SCHEMA = schema_of(*SCHEMAS[INVOICES], tier=INT, rank=LONG)
 
 
 class Tier(IntEnum):
-    """The final withdrawal of a top-up beats the top-up, and a fee with the same id beats both."""
+    """Who beats whom for the same id, weakest first.
+
+    ``WITHDRAWAL`` is a top-up's final removal. ``LIVE`` is what a live service has written.
+    """
 
     TOPUP = 0
     WITHDRAWAL = 1
     FEE = 2
+    LIVE = 3
 
 
 def ranked_invoices(store: Store) -> Collection:
@@ -44,3 +49,12 @@ def with_rank(changes: DataFrame, tier: Tier, rank: Column) -> DataFrame:
 def ranked_fees(documents: DataFrame) -> DataFrame:
     """Fee documents, ranked so that the payment row with the highest id wins."""
     return with_rank(documents, Tier.FEE, F.col("source_id"))
+
+
+def store_live_writes(documents: DataFrame, store: Store, sequence: str) -> None:
+    """Store costs as a live service wrote them, where no load will reset or remove them.
+
+    ``sequence`` is the column that puts the service's own writes in order.
+    """
+    latest = latest_per_key(documents, ["doc_id"], [sequence])
+    ranked_invoices(store).upsert(with_rank(latest, Tier.LIVE, F.col(sequence)))

@@ -1,11 +1,12 @@
 """Loads that follow growing source tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from docfill.plans.cutover import Cutover
 from docfill.plans.feeds import fresh_invoices
 from docfill.plans.incremental import load_new_rows
-from docfill.plans.ranked import read_ranked_invoices
+from docfill.plans.ranked import read_ranked_invoices, store_live_writes
 from docfill.schemas import INVOICES, LEDGER, PAYMENTS, WALLET_LOOKUP
 from docfill.sinks.collection import Collection
 from tests.support import bag, by_key, cost, fee, frame, posting, refund
@@ -72,7 +73,7 @@ def test_the_marks_stay_if_the_documents_are_not_stored(make_tables, store, monk
     assert store.collection(INVOICES).progress == {}
 
 
-def test_a_late_backfill_does_not_overwrite_the_live_feed(make_tables, store):
+def test_a_late_backfill_does_not_overwrite_newer_rows(make_tables, store):
     Cutover(make_tables(**EARLIER), store)
     later = make_tables(**{**LATER, "user_account": [*LATER["user_account"], (3, "W2")]})
     Cutover(later, store).follow()
@@ -82,6 +83,17 @@ def test_a_late_backfill_does_not_overwrite_the_live_feed(make_tables, store):
     assert wallets == {"1": "W1", "2": "W2", "3": "W2"}
 
 
+def test_a_finished_cutover_keeps_live_writes_and_mends_the_lookup(spark, make_tables, store):
+    fees = [fee(1, "T")]
+    before = Cutover(make_tables(user_account=[(1, "old"), (2, "W2")], pay_record=fees), store)
+    invoiced = cost("T", status=2, application="A1")
+    store_live_writes(frame(spark, INVOICES, [invoiced]).withColumn("n", F.lit(1)), store, "n")
+    before.backfill()
+    Cutover(make_tables(user_account=[(1, "new")], pay_record=[*fees, fee(2, "T")]), store).finish()
+    assert bag(read_ranked_invoices(store)) == bag([invoiced])
+    assert bag(store.collection(WALLET_LOOKUP).read()) == bag([("1", "1", "new")])
+
+
 def test_looking_back_finds_the_rows_that_were_committed_late(make_tables, store):
     def tables(postings, fees):
         return make_tables(**{"user_account": [(1, "W1")], LEDGER: postings, PAYMENTS: fees})
