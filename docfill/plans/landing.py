@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from docfill.functions.times import month_label, wall_clock
@@ -9,7 +10,6 @@ from docfill.schemas import LEDGER, LONG, SCHEMAS, TEXT, schema_of
 from docfill.sinks.collection import Collection
 from docfill.sinks.store import Store
 from docfill.sources.dump import MISFIT, read_dump
-from docfill.workspace import cached
 
 _LANDED_SCHEMA = schema_of(*SCHEMAS[LEDGER], booked_month=TEXT)
 _MISFIT_SCHEMA = schema_of(file=TEXT, record=TEXT, count=LONG)
@@ -19,19 +19,22 @@ def land_ledger_dump(dump: str, store: Store) -> Collection:
     """Store the postings of a dump by id, in one folder per ``booked_month``.
 
     Loading a dump again, or one that overlaps an earlier one, adds no rows twice. Records that do
-    not fit the ledger's schema, or have no id, are listed by :func:`dump_misfits`.
+    not fit the ledger's schema, or have no id, are listed by :func:`dump_misfits`; only then is
+    the dump read a second time.
     """
     landed = store.collection(
         "landed_ledger", _LANDED_SCHEMA, key=["id"], partition_by=["booked_month"]
     )
+    records = read_dump(store.spark, dump, SCHEMAS[LEDGER])
     fits = F.col(MISFIT).isNull() & F.col("id").isNotNull()
-    record = F.coalesce(MISFIT, F.to_json(F.struct(*SCHEMAS[LEDGER].names))).alias("record")
+    counted = Observation()
+    postings = records.observe(counted, F.count_if(~fits).alias("misfits")).filter(fits)
     month = month_label(wall_clock(F.col("booked_time")))
+    landed.upsert(postings.withColumn("booked_month", month))
 
-    # The reader checks only the fields that a query uses; caching makes it check them all, once.
-    with cached(read_dump(store.spark, dump, SCHEMAS[LEDGER])) as records:
+    if counted.get["misfits"]:
+        record = F.coalesce(MISFIT, F.to_json(F.struct(*SCHEMAS[LEDGER].names))).alias("record")
         dump_misfits(store).upsert(records.filter(~fits).groupBy("file", record).count())
-        landed.upsert(records.filter(fits).withColumn("booked_month", month))
     return landed
 
 

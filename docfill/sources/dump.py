@@ -39,7 +39,8 @@ def read_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """One row per record of a dump, with the ``file`` that it stands in.
 
     A record with too few or too many fields, or a value of the wrong type, has its raw text in
-    ``misfit_record``; that is null for all others. A header that differs from ``schema`` raises.
+    ``misfit_record``; that is null for all others. Spark checks only the columns that a query
+    uses, so use them all. A header that differs from ``schema`` raises.
     """
     records = (
         spark.read.schema(schema_of(*schema, **{MISFIT: TEXT}))

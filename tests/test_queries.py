@@ -14,7 +14,12 @@ from docfill.crosscheck import load_sql
 from tests.awkward_tables import awkward_tables
 from tests.support import AS_IF_HUGE, assert_same_table, plan_of, run_sql, sample_data, write_tables
 
-UNSCALABLE_STEPS = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|collect_(list|set)")
+UNSCALABLE_STEPS = {
+    "pairs up all rows": r"CartesianProduct|NestedLoopJoin",
+    "calls Python per row": r"EvalPython",
+    "gathers a whole group": r"collect_list|collect_set",
+    "sends unreduced rows to one task": r"Exchange SinglePartition.*\n(?!.*partial_)",
+}
 
 
 def queries_with_sql():
@@ -71,7 +76,7 @@ def test_query_matches_its_sql(runs, data_dirs, name, tables):
     plan, result = runs[name, tables].result()
     assert_same_table(result, run_sql(data_dirs[tables], load_sql(name)))
     assert result.num_rows or tables != "awkward", "the awkward tables must exercise every query"
-    assert not UNSCALABLE_STEPS.search(plan)
+    assert not [step for step, sign in UNSCALABLE_STEPS.items() if re.search(sign, plan)]
 
 
 def test_every_sql_file_belongs_to_a_query():
