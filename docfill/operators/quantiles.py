@@ -87,7 +87,7 @@ def range_number(value: Column, cuts: Sequence[int]) -> Column:
     strides = bigint_array(2**power for power in reversed(range(len(cuts).bit_length())))
 
     def advance(passed: Column, stride: Column) -> Column:
-        ahead = (passed + stride).cast("int")
-        return F.when(value > F.get(bounds, ahead - 1), ahead).otherwise(passed)
+        ahead = passed + stride
+        return F.when(value > F.try_element_at(bounds, ahead), ahead).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    return F.aggregate(strides.cast("array<int>"), F.lit(0), advance)
