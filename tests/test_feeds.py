@@ -6,6 +6,7 @@ import pytest
 
 from docfill.operators.documents import merge_feeds
 from docfill.plans.feeds import (
+    combined_documents,
     fee_invoices,
     feed_of,
     first_topup_invoices,
@@ -13,6 +14,7 @@ from docfill.plans.feeds import (
     wallet_user_documents,
 )
 from docfill.schemas import LEDGER, PAYMENTS
+from tests.awkward_tables import awkward_tables
 from tests.support import MILLIS, TIME, bag, by_key, fee, plan_of, posting, refund
 
 
@@ -62,6 +64,23 @@ def test_every_user_with_a_wallet_gets_a_lookup_document(tables):
     assert bag(wallet_user_documents(tables.accounts)) == bag(expected)
 
 
+def test_a_whole_page_without_wallets_does_not_end_the_job(spark):
+    accounts = spark.range(30_000, numPartitions=3).selectExpr(
+        "id", "CASE WHEN id NOT BETWEEN 10000 AND 19999 THEN 'W' END AS wallet_no"
+    )
+    assert wallet_user_documents(accounts).count() == 20_000
+
+
+def test_row_order_and_partitioning_do_not_change_the_costs(make_tables):
+    tables = make_tables(**awkward_tables())
+    ledger, accounts, payments = (
+        rows.repartition(7).sortWithinPartitions("id", ascending=False)
+        for rows in (tables.ledger, tables.accounts, tables.payments)
+    )
+    scrambled = combined_documents([first_topup_invoices(ledger, accounts), fee_invoices(payments)])
+    assert bag(scrambled) == bag(fresh_invoices(tables))
+
+
 def test_the_costs_of_both_jobs(tables):
     expected = [
         ("refund refused", "2", 300, MILLIS, "refund refused", LEDGER),
