@@ -39,11 +39,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a new file that appears whole or not at all; an existing one is an error."""
         draft, target = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         with _PUBLISHING:
