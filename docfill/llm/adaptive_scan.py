@@ -204,7 +204,7 @@ def _scan_list(members: pa.Table, visitors: pa.Table, rotation: np.ndarray, k: i
     return best.table()
 
 
-def approximate_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings by cosine that the index finds for every fiftieth one."""
-    embeddings = read_table(spark, sf_dir, "embeddings")
+    embeddings = read_table(spark, data_dir, "embeddings")
     return AdaptiveScanIndex(embeddings).search(cells.standing_queries(embeddings))

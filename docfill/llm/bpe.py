@@ -165,8 +165,8 @@ def round_trip_digests() -> list[Column]:
     ]
 
 
-def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     codec = BytePairCodec(tokenizer_path(WORD_VOCABULARY))
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     return round_trip(docs, codec).select("doc_id", *round_trip_digests())

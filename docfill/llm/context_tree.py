@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from docfill.llm.corpus import in_fold, read_table, text_or_empty, unboxed
+from docfill.llm.corpus import in_fold, read_table, text_hash, unboxed
 from docfill.llm.key_tables import count_keys, most_frequent, sum_values
 from docfill.llm.ragged import Ragged
 from docfill.llm.tasks import share
@@ -145,7 +145,7 @@ class ContextTreeModel:
 
 
 def _grams(texts: pa.Array, depth: int) -> Words:
-    """Each byte with its context as one integer: the nearest context byte highest, itself lowest."""
+    """Each byte with its context as one integer: the byte before it highest, itself lowest."""
     spaced = pc.binary_join(lower_words(texts).per_text(), " ")
     content = Ragged.from_bytes(pc.binary_join_element_wise(_END * depth, spaced, _END, ""))
     count = len(content.values) - depth
@@ -198,10 +198,10 @@ def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return of_zeros + of_ones - of_both - math.log(math.pi)
 
 
-def context_tree_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a model of six sevenths of them, beside a unigram baseline."""
-    identity = F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"))
-    docs = read_table(spark, sf_dir, "documents").select(
+    identity = F.struct("doc_id", text_hash())
+    docs = read_table(spark, data_dir, "documents").select(
         identity.alias("document"), in_fold(HELD_OUT_FOLD, FOLDS).alias("held_out"), "text"
     )
     training = docs.filter(~F.col("held_out"))

@@ -31,6 +31,10 @@ def text_bytes() -> Column:
     return F.octet_length(text_or_empty()).cast("bigint")
 
 
+def text_hash() -> Column:
+    return F.xxhash64(text_or_empty()).alias("text_hash")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false without id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

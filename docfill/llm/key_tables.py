@@ -28,7 +28,7 @@ _CLASSES_PER_DOUBLING = 8
 
 
 def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
-    """Each ``key`` in the texts with its ``count``. Tasks add up what they can before the shuffle."""
+    """Each ``key`` in the texts with its ``count``. Tasks add up counts before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []

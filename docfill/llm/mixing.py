@@ -121,9 +121,9 @@ def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     return sources.select("source", "source_size", target.alias("target"))
 
 
-def weighted_source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def weighted_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document when the sources weigh 1, 2 and 3 in turn."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     sized = materialize(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan_mix(sized, Mixture(), F.col("size")).select(

@@ -66,8 +66,8 @@ class PivotIndex:
         keyed = vectors.withColumn("key", from_vectors(key, "cell int, distance double"))
         self._members = materialize(keyed.select("vec_id", "vector", "key.*"), "pivot-index")
         self._sizes, self._inner, self._outer = np.zeros((3, len(found)))
-        extents = self._members.groupBy("cell").agg(F.count("*"), F.min("distance"), F.max("distance"))
-        for cell, *extent in extents.collect():
+        measures = F.count("*"), F.min("distance"), F.max("distance")
+        for cell, *extent in self._members.groupBy("cell").agg(*measures).collect():
             self._sizes[cell], self._inner[cell], self._outer[cell] = extent
 
     def search(self, queries: DataFrame, k: int = 5, tile_rows: int = cells.TILE_ROWS) -> DataFrame:
@@ -101,8 +101,9 @@ class PivotIndex:
         return cells.search_cells(self._members, asked, scan, further, k, tile_rows)
 
     def _quantized(self, table: DataFrame) -> DataFrame:
+        vectors = cells.one_per_id(cells.finite_vectors(table), self.length)
         steps = F.transform("vector", lambda x: F.floor(x * self._levels))
-        return cells.one_per_id(cells.finite_vectors(table), self.length).withColumn("vector", steps)
+        return vectors.withColumn("vector", steps)
 
 
 def expand_annuli(
@@ -174,7 +175,7 @@ def _reach(bars: np.ndarray, best_possible: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0)) + _MARGIN
 
 
-def exact_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+def exact_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding, in steps of 1/256."""
-    embeddings = read_table(spark, sf_dir, "embeddings")
+    embeddings = read_table(spark, data_dir, "embeddings")
     return PivotIndex(embeddings).search(cells.standing_queries(embeddings))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docfill.llm.corpus import boxed, read_table, text_bytes, text_or_empty, unboxed
+from docfill.llm.corpus import boxed, read_table, text_bytes, text_hash, unboxed
 from docfill.operators.joins import lookup_join
 from docfill.workspace import materialize, new_scratch_folder
 
@@ -41,7 +41,7 @@ class DirectoryLevel(NamedTuple):
 def address() -> Column:
     """The bits of the text only come into play where one id holds too much for a shard."""
     of_id = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _ID_BITS)
-    of_text = F.shiftrightunsigned(F.xxhash64(text_or_empty()), 64 - _TEXT_BITS)
+    of_text = F.shiftrightunsigned(text_hash(), 64 - _TEXT_BITS)
     return F.shiftleft(of_id, _TEXT_BITS) + of_text
 
 
@@ -140,8 +140,8 @@ def _two_to_the(power: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), power)
 
 
-def hash_prefix_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+def hash_prefix_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards, and tell from the files which shard holds each."""
     path = f"{new_scratch_folder(spark, 'shards').path}/documents"
-    written = write_shards(read_table(spark, sf_dir, "documents"), path)
+    written = write_shards(read_table(spark, data_dir, "documents"), path)
     return written.select("doc_id", "shard", "depth", text_bytes().alias("n_bytes"), "shard_bytes")

@@ -1,8 +1,8 @@
 """Finding near-duplicate documents by their SimHash fingerprints.
 
 A text's shingles are its runs of ``shingle_words`` words with A to Z in lower case, repeats
-included; a shorter text is one shingle. A bit of the fingerprint is set if it is set in the XXH64 of
-more than half of them. Documents are linked if their fingerprints differ in at most
+included; a shorter text is one shingle. A bit of the fingerprint is set if it is set in the XXH64
+of more than half of them. Documents are linked if their fingerprints differ in at most
 ``max_distance`` bits, and a group is all that such links reach.
 
 Texts of any length count whole. Null and blank texts have the fingerprint 0 and link like any
@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfill.llm.corpus import boxed, read_table, text_or_empty, unboxed
+from docfill.llm.corpus import boxed, read_table, text_hash, unboxed
 from docfill.llm.hamming_join import hamming_links
 from docfill.llm.ragged import Ragged, counting_up, offsets_of
 from docfill.llm.tasks import from_text
@@ -59,9 +59,8 @@ def drop_near_duplicates(
     """
     leaders = _leaders(_fingerprinted(docs, shingle_words), max_distance)
     kept = leaders.filter(F.col("first") == F.col("leader")).select("leader.*")
-    identity = ["doc_id", "text_hash"]
-    rows = boxed(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64(text_or_empty()))
-    key = F.struct(*identity).alias("key")
+    rows = boxed(docs, doc_id=F.col("doc_id"), text_hash=text_hash())
+    key = F.struct("doc_id", "text_hash").alias("key")
     different = rows.select("*", key).dropDuplicates(["key"])
     return unboxed(different.join(kept.select(key), "key", "semi"))
 
@@ -98,9 +97,7 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Each row's ``fingerprint``, and a struct ``document`` that sorts the one to keep first."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    document = F.struct(
-        F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64(text_or_empty()).alias("text_hash")
-    )
+    document = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", text_hash())
     fingerprint = from_text(docs.sparkSession, shingle_words, fingerprints, "bigint")
     rows = docs.select(document.alias("document"), fingerprint.alias("fingerprint"))
     return materialize(rows, "fingerprints")
@@ -123,7 +120,7 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the group of near duplicates it is in."""
-    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

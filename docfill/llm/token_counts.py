@@ -118,8 +118,8 @@ def count_tokens(docs: DataFrame, counter: PieceCounter) -> DataFrame:
     )
 
 
-def unigram_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of each document, for budgeting a training run."""
     counter = PieceCounter.from_sentencepiece(tokenizer_path(PIECE_VOCABULARY))
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     return count_tokens(docs, counter).select("doc_id", "n_tokens")

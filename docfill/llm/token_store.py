@@ -20,7 +20,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -59,7 +59,8 @@ class DocumentEncoder:
         self._tokenizer.no_padding()
         self._split = word_splitter(json.loads(self._tokenizer.to_str()))
         self._end_id = end_id
-        self.id_type = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "<u4"
+        highest_id = max(end_id, *self._tokenizer.get_vocab().values())
+        self.id_type = "<u2" if highest_id < 2**16 else "<u4"
 
     def encode(self, texts: pa.Array) -> Ragged:
         ids = self._cache.per_text(self._split(texts))
@@ -115,12 +116,12 @@ class TokenStore:
         array or, if ``packed``, one byte string of little-endian 32-bit integers.
         """
         store = share(keys.sparkSession, self)
-        fingerprint = F.xxhash64("doc_id")
         return (
             keys.select(F.col("doc_id").cast("bigint"))
             .dropna()
             .distinct()
-            .withColumns({"fingerprint": fingerprint, "part": F.pmod(fingerprint, len(self.indexes))})
+            .withColumn("fingerprint", F.xxhash64("doc_id"))
+            .withColumn("part", F.pmod("fingerprint", len(self.indexes)))
             .repartition("part")
             .sortWithinPartitions("part")
             .mapInArrow(lambda batches: store.value._locate(batches), _PLACES)
@@ -133,18 +134,14 @@ class TokenStore:
         )
 
     def _locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = None
+        load = lru_cache(maxsize=1)(self._whole_index)
         for batch in batches:
             parts, fingerprints = batch["part"].to_numpy(), batch["fingerprint"].to_numpy()
             for run in runs(parts):
                 name, key_count = self.indexes[parts[run.start]]
                 if not key_count:
                     continue
-                if name != loaded:
-                    with _reader(self.path, name) as index:
-                        pilots = np.frombuffer(index.read(_pilot_bytes(key_count)), perfect_hash.PILOT)
-                        slots = np.frombuffer(index.read(), _SLOT)
-                    loaded = name
+                pilots, slots = load(name, key_count)
                 keys = fingerprints[run].view(np.uint64)
                 own_pilots = pilots[perfect_hash.buckets_of(keys, key_count)]
                 found = slots[perfect_hash.slots_of(keys, own_pilots, key_count)]
@@ -152,6 +149,11 @@ class TokenStore:
                 located = pa.record_batch({"doc_id": batch["doc_id"][run], **places})
                 yield located.filter(found["fingerprint"] == fingerprints[run])
 
+    def _whole_index(self, name: str, key_count: int) -> tuple[np.ndarray, np.ndarray]:
+        with _reader(self.path, name) as index:
+            pilots = np.frombuffer(index.read(_pilot_bytes(key_count)), perfect_hash.PILOT)
+            return pilots, np.frombuffer(index.read(), _SLOT)
+
     def _fetch(self, batches: Iterator[pa.RecordBatch], packed: bool) -> Iterator[pa.RecordBatch]:
         """Documents that lie side by side are read together."""
         shard_starts = offsets_of([id_count for _, id_count in self.shards])
@@ -160,7 +162,8 @@ class TokenStore:
             wanted_before = offsets_of(lengths)[:-1]
             for run in runs(shards, offsets - wanted_before, wanted_before // SLICE_BYTES):
                 shard, bounds = shards[run.start], offsets_of(lengths[run])
-                ids = Ragged(self._payload(shard, offsets[run.start], bounds[-1]).astype("<i4"), bounds)
+                stored = self._payload(shard, offsets[run.start], bounds[-1])
+                ids = Ragged(stored.astype("<i4"), bounds)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][run],
@@ -294,9 +297,9 @@ def _writer(path: str, name: str) -> pa.NativeFile:
     return files.open_output_stream(f"{folder}/{name}")
 
 
-def keyed_token_store(spark: SparkSession, sf_dir: str) -> DataFrame:
+def keyed_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents' ids as a store, and fetch each through the index to sum it up."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     encoder = DocumentEncoder(tokenizer_path(BYTE_VOCABULARY), END_OF_DOCUMENT)
     path = write_token_store(docs, new_scratch_folder(spark, "token-store").path, encoder).path
     return (

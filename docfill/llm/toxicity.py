@@ -76,17 +76,21 @@ class ToxicityModel:
         network, table = recurrent.Adam(weights), recurrent.Adam({"embeddings": embeddings})
         for step in range(training.steps):
             batch = np.concatenate([rng.choice(rows, _TEXTS_PER_STEP // 2) for rows in by_label])
-            d_weights, d_embeddings = model.gradients(inputs, word_numbers.take(batch), labels[batch])
+            d_weights, d_table = model.gradients(inputs, word_numbers.take(batch), labels[batch])
             pace = min(1.0, 2 * (1 - step / training.steps))
             network.step(d_weights, pace * _LEARNING_RATE)
-            table.step({"embeddings": d_embeddings}, pace * _EMBEDDING_RATE)
+            table.step({"embeddings": d_table}, pace * _EMBEDDING_RATE)
         return model
 
     def scores(self, texts: pa.Array) -> pa.Array:
         words, word_numbers = _read(texts)
-        windows = _Windows(word_numbers)
-        deciding, logits = self._deciding(self._embed(self.vocabulary.inputs(words)), windows)
-        return pa.array(self._text_scores(windows.owners[deciding], logits, len(texts)))
+        return pa.array(self.scores_of_words(self.vocabulary.inputs(words), word_numbers))
+
+    def scores_of_words(self, inputs: np.ndarray, texts: Ragged) -> np.ndarray:
+        """The scores of ``texts`` whose words are given as row numbers of ``inputs``."""
+        windows = _Windows(texts)
+        deciding, logits = self._deciding(self._embed(inputs), windows)
+        return self._text_scores(windows.owners[deciding], logits, len(texts))
 
     def gradients(
         self, inputs: np.ndarray, texts: Ragged, labels: np.ndarray
@@ -137,7 +141,7 @@ class ToxicityModel:
 
 
 class _Windows:
-    """All windows over some texts, each with its text in ``owners`` and its number in ``places``."""
+    """All windows over some texts. ``owners`` has each one's text, ``places`` its number there."""
 
     def __init__(self, texts: Ragged) -> None:
         self._texts = texts
@@ -220,10 +224,10 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").filter(~in_fold(HELD_OUT_FOLD, FOLDS))
 
 
-def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score and verdict, and whether its label was held out from training."""
-    docs = read_table(spark, sf_dir, "documents")
-    return score_toxicity(docs, train_toxicity(docs, training_labels(spark, sf_dir))).select(
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir))).select(
         "doc_id",
         in_fold(HELD_OUT_FOLD, FOLDS).alias("held_out"),
         "score",

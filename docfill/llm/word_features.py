@@ -1,7 +1,7 @@
 """The character and word inputs of a text classifier, and the choice of their vocabulary.
 
 A word is known by itself, and by one n-gram of its bytes for each length from 3 to 8, the marks for
-its start and end included. Of the n-grams of a length, the most telling one in the vocabulary counts.
+its start and end included. Of the n-grams of a length, the most telling known one counts.
 """
 
 from __future__ import annotations

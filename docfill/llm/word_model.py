@@ -1,4 +1,4 @@
-"""An add-one unigram model of words: the baseline that a language model's scores are held against."""
+"""An add-one unigram model of words: the baseline for a language model's scores."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ class WordModel:
         self._head = most_frequent(counts, head_size).select("key", value).toArrow()
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``n_tokens``, ``n_known`` and the log10 probability ``base_score``."""
+        """Replace ``text`` by ``n_tokens``, ``n_known`` and the log10 chance ``base_score``."""
         sums = sum_values(docs, _tokens, self._head, lambda _: self._values)
         log_denominator = math.log10(self.token_count + self.vocabulary_size + 1)
         results = {
