@@ -17,7 +17,6 @@ from docfill.operators.skew import find_hot_keys
 from docfill.session import shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
-_MOST_SLICES = 32_768
 _LEFT_WHOLE = -1
 
 
@@ -108,7 +107,7 @@ class Ordering:
         hot = find_hot_keys(like, keys)
         if not hot:
             return cls(keys, order, None)
-        cuts = even_cuts(like.filter(hot.is_hot()), order, min(hot.total_pieces(), _MOST_SLICES))
+        cuts = even_cuts(like.filter(hot.is_hot()), order, hot.total_pieces())
         slice_no = F.when(hot.is_hot(), range_number(F.col(order), cuts)).otherwise(_LEFT_WHOLE)
         return cls(keys, order, slice_no)
 
@@ -161,7 +160,7 @@ class Ordering:
             .groupBy(*self._group, "_slice_no")
             .agg(*(m.summary(m.value, F.col(self.order)).alias(n) for n, m in measures.items()))
         )
-        # This window sees one row per slice, so at most _MOST_SLICES for any group.
+        # This window sees one row per slice, which makes a few per shuffle partition.
         window = Window.partitionBy(*self._group, is_cut).orderBy("_slice_no")
         carried = [m.over(F.col(n), window).alias(f"_carried_{n}") for n, m in measures.items()]
         return summaries.select(*self._group, "_slice_no", *carried)
@@ -169,7 +168,7 @@ class Ordering:
 
 def table_slices(df: DataFrame) -> int:
     """Into how many slices to cut a whole table to keep the session's tasks evenly busy."""
-    return min(_SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), _MOST_SLICES)
+    return _SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

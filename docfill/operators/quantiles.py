@@ -16,6 +16,9 @@ _MERGE_GROUPS = 512
 
 # A KLL sketch of size k misses a rank by about 1 / k; this leaves ten times that as a margin.
 _SKETCH_SIZE_TIMES_ERROR = 10
+LEAST_RANK_ERROR = _SKETCH_SIZE_TIMES_ERROR / _LARGEST_SKETCH
+
+_SAMPLED_ROWS_PER_RANGE = 20
 
 
 def approx_quantiles(
@@ -30,7 +33,9 @@ def approx_quantiles(
     Every quantile is a value that occurs, also beyond 2**53, where ``percentile_approx`` loses
     digits. The tasks' sketches are merged in two steps, so that no reducer receives them all.
     """
-    size = min(max(int(_SKETCH_SIZE_TIMES_ERROR / rank_error), _SMALLEST_SKETCH), _LARGEST_SKETCH)
+    if rank_error < LEAST_RANK_ERROR:
+        raise ValueError(f"no sketch can promise a rank error below {LEAST_RANK_ERROR:.2g}")
+    size = max(int(_SKETCH_SIZE_TIMES_ERROR / rank_error), _SMALLEST_SKETCH)
     ranks = F.expr(f"array({', '.join(f'{float(fraction)!r}D' for fraction in fractions)})")
     return (
         df.filter(F.col(column).isNotNull())
@@ -52,12 +57,19 @@ def approx_quantiles(
 def even_cuts(df: DataFrame, column: str, parts: int) -> list[int]:
     """``parts - 1`` ascending values that cut ``column`` into ranges of similar row counts.
 
-    Few different values give repeated cuts, and so some empty ranges.
+    Few different values give repeated cuts, and so some empty ranges. More ranges than a sketch can
+    tell apart are cut from a sample of a few rows per range.
     """
     if parts < 2:
         return []
     fractions = [number / parts for number in range(1, parts)]
-    found = approx_quantiles(df, [], column, fractions, rank_error=0.5 / parts).first()
+    rank_error = 0.5 / parts
+    if rank_error < LEAST_RANK_ERROR:
+        values = df.select(column).dropna()
+        share = min(_SAMPLED_ROWS_PER_RANGE * parts / max(values.count(), 1), 1.0)
+        sample = sorted(values.sample(share, seed=0).toArrow()[column].to_pylist()) or [0]
+        return [sample[int(fraction * len(sample))] for fraction in fractions]
+    found = approx_quantiles(df, [], column, fractions, rank_error).first()
     return list(found["quantiles"]) if found else [0] * len(fractions)
 
 

@@ -23,7 +23,6 @@ MIN_ROWS_SETTING = "spark.docfill.hotKey.minRows"
 _DEFAULT_MIN_ROWS = 5_000
 _SAMPLED_ROWS_OF_SMALLEST_HOT_KEY = 50
 _PIECES_PER_PARTITION = 8
-_MOST_HOT_KEYS = 2_000
 _EXACT = "UTF8_BINARY"
 
 
@@ -63,7 +62,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The values of ``keys`` that would fill more than half of an average shuffle partition.
 
     Keys with fewer rows than ``spark.docfill.hotKey.minRows`` are never hot. This reads the key
-    columns once, shuffles the hashes of a sample, and collects a bounded number of counts.
+    columns once, shuffles the hashes of a sample, and collects two counts per partition, as
+    no more keys than that can be hot.
     """
     if any(getattr(df.schema[key].dataType, "collation", _EXACT) != _EXACT for key in keys):
         # Texts that are equal under a collation can hash differently, so they must stay together.
@@ -71,6 +71,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     spark = df.sparkSession
     min_rows = max(int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS))), 1)
     fraction = min(1.0, _SAMPLED_ROWS_OF_SMALLEST_HOT_KEY / min_rows)
+    partitions = shuffle_partitions(spark)
     largest = (
         df.sample(fraction=fraction, seed=0)
         .select(F.xxhash64(*keys).alias("key_hash"))
@@ -78,11 +79,11 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
         .count()
         .filter(F.col("count") >= min_rows * fraction)
         .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS + 1)
+        .take(2 * partitions + 1)
     )
     # All counts are those of the sample. The rollup gives its size under the key None.
     counts = dict(largest)
-    partition_rows = max(counts.pop(None, 0) / shuffle_partitions(spark), min_rows * fraction)
+    partition_rows = max(counts.pop(None, 0) / partitions, min_rows * fraction)
     pieces = {
         key_hash: math.ceil(_PIECES_PER_PARTITION * count / partition_rows)
         for key_hash, count in counts.items()

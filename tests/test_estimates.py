@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from docfill.estimates.key_counts import (
     store_monthly_summaries,
 )
 from docfill.estimates.spread import approx_amount_quantiles, approx_scan_boundaries
-from docfill.operators.quantiles import approx_quantiles
+from docfill.operators.quantiles import approx_quantiles, even_cuts
 from docfill.schemas import LEDGER, SOURCE_TABLES
 from docfill.sources.tables import TableFolder
 from tests.awkward_tables import awkward_tables
@@ -109,3 +110,14 @@ def test_the_id_summary_is_far_smaller_than_the_ids(spark, store):
     store_id_summary(TableFolder(spark, data_dir).invoices, store)
     ((id_bytes,),) = exact(data_dir, "SELECT sum(strlen(doc_id))::BIGINT FROM invoice")
     assert sum(file.stat().st_size for file in Path(store.root).rglob("*.parquet")) < id_bytes / 5
+
+
+def test_an_error_that_no_sketch_can_keep_is_refused(spark):
+    with pytest.raises(ValueError, match="rank error"):
+        approx_quantiles(spark.range(9), [], "id", [0.5], rank_error=1e-6)
+
+
+def test_more_cuts_than_a_sketch_can_tell_apart_are_still_even(spark):
+    cuts = even_cuts(spark.range(4_000_000), "id", 40_000)
+    widths = [high - low for low, high in pairwise(cuts)]
+    assert len(cuts) == 39_999 and 0 < min(widths) and max(widths) < 300

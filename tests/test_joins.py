@@ -72,3 +72,9 @@ def test_keys_under_a_collation_still_match(as_if_huge, facts, lookup):
 def test_keys_of_different_types_are_refused(facts, lookup):
     with pytest.raises(TypeError, match="different types"):
         lookup_join(facts, lookup.withColumnRenamed("value", "id"), ["id"])
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark, as_if_huge, monkeypatch):
+    rows = spark.range(2_500 * 10).select((F.col("id") % 2_500).alias("key"))
+    monkeypatch.setattr("docfill.operators.skew.shuffle_partitions", lambda _: 5_000)
+    assert len(find_hot_keys(rows, ["key"]).pieces_by_hash) == 2_500
