@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,10 +57,6 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
-    def count_files(self, pattern: str) -> int:
-        """The number of files that match the glob ``pattern``."""
-        return len(self._files.globStatus(self._child(pattern)) or ())
-
     def size(self) -> int:
         """The bytes of all files in the folder."""
         return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
@@ -70,6 +68,16 @@ class Folder:
         self._files.deleteOnExit(made)
         return Folder(self._spark, made.toString())
 
+    @contextmanager
+    def short_lived(self, label: str) -> Iterator[Folder]:
+        """A new scratch folder that is removed already when the block ends."""
+        made = self.new_scratch(label)
+        try:
+            yield made
+        finally:
+            self._files.delete(self._hadoop_path(made.path), True)
+            self._files.cancelDeleteOnExit(self._hadoop_path(made.path))
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docfill.files import Folder
+from docfill.schemas import SCHEMAS
 from docfill.sources.tables import TableFolder
-from docfill.streaming.runner import FILES_PER_BATCH, table_stream
+from docfill.streaming.runner import FILES_PER_BATCH
 from docfill.workspace import new_scratch_folder
 
 _POLL_SECONDS = 0.05
@@ -39,16 +39,17 @@ def replay(
 
 
 def _stream_of(tables: TableFolder, name: str, min_batches: int) -> DataFrame:
-    """A table is read in place, unless it has too few files to make that many batches.
+    """A table is read in place, partition folders and all.
 
-    Its rows are then dealt into more files, in no particular order.
+    A batch is made of whole files, so only a table with too few of them is first dealt into more.
     """
-    folder = Folder(tables.spark, tables.path(name))
-    files = folder.count_files("*.parquet")
+    spark, table = tables.spark, tables.table(name)
+    path, files = tables.path(name), len(table.inputFiles())
     if files < min_batches:
-        table, folder = tables.table(name), new_scratch_folder(tables.spark, "replay")
+        path = f"{new_scratch_folder(spark, 'replay').path}/rows"
         part = F.pmod(F.xxhash64(F.lit(name), table.columns[0]), F.lit(min_batches))
-        table.withColumn("part", part).write.partitionBy("part").parquet(f"{folder.path}/rows")
-        files = folder.count_files("rows/*/*.parquet")
+        table.withColumn("part", part).write.partitionBy("part").parquet(path)
+        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     batch_files = min(max(files // min_batches, 1), FILES_PER_BATCH)
-    return table_stream(tables.spark, name, folder.path, batch_files)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", batch_files)
+    return reader.parquet(path).select(*SCHEMAS[name].names)

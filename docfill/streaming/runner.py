@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from docfill.schemas import SCHEMAS
 from docfill.session import session_defaults, stream_settings
 from docfill.sinks.store import Store
+from docfill.workspace import self_contained
 
 FILES_PER_BATCH = 10_000
 
@@ -48,4 +49,10 @@ def start_merging(
 
     After a failure the last batch comes again, so ``merge`` must be safe to repeat.
     """
-    return start(stream.writeStream.outputMode("update").foreachBatch(merge), store, name, every)
+
+    def merge_and_tidy_up(batch: DataFrame, batch_no: int) -> None:
+        with self_contained():
+            merge(batch, batch_no)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(merge_and_tidy_up)
+    return start(writer, store, name, every)

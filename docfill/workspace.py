@@ -6,7 +6,8 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,8 @@ log = logging.getLogger(__name__)
 # Without this, a cached result keeps every shuffle partition, and each becomes a file.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_STEP: ContextVar[ExitStack | None] = ContextVar("step", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -44,7 +47,7 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 def new_scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new folder on the shared storage, which is removed when Spark exits."""
-    return Folder(spark, f"{shared_folder(spark)}/docfill-scratch").new_scratch(label)
+    return _scratch_root(spark).new_scratch(label)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -52,12 +55,22 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
     The copy outlives lost executors, has no lineage, and tells the optimizer its true size.
     """
-    spark = df.sparkSession
-    path = f"{new_scratch_folder(spark, label).path}/rows"
+    spark, step = df.sparkSession, _STEP.get()
+    root = _scratch_root(spark)
+    folder = step.enter_context(root.short_lived(label)) if step else root.new_scratch(label)
+    path = f"{folder.path}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def self_contained() -> Iterator[None]:
+    """What is materialized within the block is removed at its end, and not when Spark exits."""
+    with ExitStack() as step:
+        step.callback(_STEP.reset, _STEP.set(step))
+        yield
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while several actions use it. Lost blocks are recomputed."""
@@ -67,3 +80,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _scratch_root(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{shared_folder(spark)}/docfill-scratch")

@@ -1,9 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from docfill.session import session_defaults
-from docfill.workspace import materialize, shared_folder
+from docfill.workspace import materialize, self_contained, shared_folder
 
 
 def session_like(master, configured=None):
@@ -40,3 +41,14 @@ def test_session_defaults_neither_override_nor_linger(spark):
     with session_defaults(spark, {chosen: "1", unset: "1"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "1")
     assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
+
+
+def test_a_self_contained_step_removes_only_what_it_materialized(spark):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    before = materialize(spark.range(1), "before")
+    with self_contained():
+        within = materialize(before, "within")
+        assert exists(within)
+    assert exists(before) and not exists(within) and exists(materialize(before, "after"))
