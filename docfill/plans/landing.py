@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from docfill.functions.times import month_label, wall_clock
+from docfill.operators.groups import latest_per_key
 from docfill.schemas import LEDGER, LONG, SCHEMAS, TEXT, schema_of
 from docfill.sinks.collection import Collection
 from docfill.sinks.store import Store
 from docfill.sources.dump import MISFIT, read_dump
+from docfill.workspace import materialize
 
 _LANDED_SCHEMA = schema_of(*SCHEMAS[LEDGER], booked_month=TEXT)
 _MISFIT_SCHEMA = schema_of(file=TEXT, record=TEXT, count=LONG)
@@ -18,23 +19,22 @@ _MISFIT_SCHEMA = schema_of(file=TEXT, record=TEXT, count=LONG)
 def land_ledger_dump(dump: str, store: Store) -> Collection:
     """Store the postings of a dump by id, in one folder per ``booked_month``.
 
-    Loading a dump again, or one that overlaps an earlier one, adds no rows twice. Records that do
-    not fit the ledger's schema, or have no id, are listed by :func:`dump_misfits`; only then is
-    the dump read a second time.
+    Loading a dump again, or one that overlaps an earlier one, adds no rows twice, and of records
+    that share an id the greatest is kept. Records that do not fit the ledger's schema, or have no
+    id, are listed by :func:`dump_misfits` before any posting is published.
     """
     landed = store.collection(
         "landed_ledger", _LANDED_SCHEMA, key=["id"], partition_by=["booked_month"]
     )
-    records = read_dump(store.spark, dump, SCHEMAS[LEDGER])
-    fits = F.col(MISFIT).isNull() & F.col("id").isNotNull()
-    counted = Observation()
-    postings = records.observe(counted, F.count_if(~fits).alias("misfits")).filter(fits)
-    month = month_label(wall_clock(F.col("booked_time")))
-    landed.upsert(postings.withColumn("booked_month", month))
+    records = materialize(read_dump(store.spark, dump, SCHEMAS[LEDGER]), "dump-records")
+    fits, columns = F.col(MISFIT).isNull() & F.col("id").isNotNull(), SCHEMAS[LEDGER].names
+    record = F.coalesce(MISFIT, F.to_json(F.struct(*columns))).alias("record")
+    dump_misfits(store).upsert(records.filter(~fits).groupBy("file", record).count())
 
-    if counted.get["misfits"]:
-        record = F.coalesce(MISFIT, F.to_json(F.struct(*SCHEMAS[LEDGER].names))).alias("record")
-        dump_misfits(store).upsert(records.filter(~fits).groupBy("file", record).count())
+    postings = latest_per_key(records.filter(fits).select(*columns), ["id"], columns)
+    month = month_label(wall_clock(F.col("booked_time")))
+    # Otherwise every task writes a file for every month. A large month is still split.
+    landed.upsert(postings.withColumn("booked_month", month).hint("rebalance", "booked_month"))
     return landed
 
 

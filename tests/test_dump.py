@@ -4,12 +4,13 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from docfill.plans.landing import dump_misfits, land_ledger_dump
 from docfill.schemas import LEDGER, SCHEMAS
 from docfill.sources.dump import read_dump, write_dump
 from tests.awkward_tables import ODD_TEXTS, awkward_tables
-from tests.support import bag, by_key, frame, settings
+from tests.support import bag, by_key, frame, posting, settings
 
 HEADER = ",".join(SCHEMAS[LEDGER].names)
 
@@ -38,6 +39,23 @@ def test_landing_a_dump_twice_keeps_each_posting_once(spark, tmp_path, store):
     assert {"booked_month=2023-12", "booked_month=0001-01", "booked_month=unknown"} <= months
 
 
+def test_a_repeated_record_lands_once_and_each_month_in_one_file(spark, tmp_path, store):
+    rows = [posting(n, "P", time=f"2023-{n % 4 + 1}-1 0:0:0") for n in range(200)]
+    dumped = frame(spark, LEDGER, [*rows, *rows[:5]]).repartition(16)
+    write_dump(dumped, str(tmp_path / "dump"))
+    landed = land_ledger_dump(str(tmp_path / "dump"), store).read()
+    assert bag(landed.drop("booked_month")) == bag(rows)
+    assert len(landed.inputFiles()) == 4
+
+
+def test_misfits_are_reported_even_if_the_postings_fail_to_land(tmp_path, store, monkeypatch):
+    monkeypatch.setattr("docfill.plans.landing.month_label", lambda _: F.lit(0))
+    (tmp_path / "ledger.csv").write_text(f"{HEADER}\n2,P,W,5")
+    with pytest.raises(TypeError, match="booked_month"):
+        land_ledger_dump(str(tmp_path / "ledger.csv"), store)
+    assert by_key(dump_misfits(store).read(), "record", "count") == {"2,P,W,5": 1}
+
+
 def test_records_that_do_not_fit_are_reported(tmp_path, store):
     good = "1,P,W,5,2023-01-01 00:00:00,2,1,x,\\N"
     misfits = ["2,P,W,5", good + ",extra", good.replace(",2,1,", ",two,1,"), "2,P,W,5"]
