@@ -114,23 +114,42 @@ def find_time_shifts(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def find_stored_keyless_fees(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """Fresh fees without a trade number that are already stored under some other id.
+    """Fresh fees without a trade number that are stored only under other ids.
 
-    No id ties the two together, so a backfill would add the fee once more. ``handled_copies``
-    counts the stored ones that invoicing has touched, whose user could then be invoiced twice.
+    No id ties the two together, so a backfill would add the fee once more. ``match`` is ``exact``
+    if some copy has the fee's time to the second, and ``shifted`` if all are off by whole hours, as
+    after a load in the wrong zone. ``handled_copies`` counts those that invoicing has touched,
+    whose user could then be invoiced twice.
     """
     fees = keyless_fees(fresh)
+    same = [*(name for name in SAME_FEE if name != "pay_time"), "second"]
+    is_known = F.col("pay_time") != UNKNOWN_TIME
+    second = F.when(is_known, floor_div(F.col("pay_time"), 1000))
     copies = (
-        keyless_fees(stored)
+        keyless_fees(stored.dropna(subset="pay_time"))
         .join(fees, "doc_id", "anti")
-        .groupBy(*SAME_FEE)
+        .withColumn("second", second)
+        .groupBy(*same)
         .agg(
-            F.count("*").alias("stored_copies"),
-            F.count_if(F.col("status").isin(*rules.HANDLED_STATES)).alias("handled_copies"),
+            F.count("*").alias("stored"),
+            F.count_if(F.col("status").isin(*rules.HANDLED_STATES)).alias("handled"),
+        )
+    )
+    widest = F.when(is_known, WIDEST_ZONE_GAP_HOURS).otherwise(0)
+    sought = (
+        fees.join(stored, "doc_id", "anti")
+        .select("doc_id", *SAME_FEE, F.explode(F.sequence(-widest, widest)).alias("hours"))
+        .withColumn("second", second + F.col("hours") * SECONDS_PER_HOUR)
+    )
+    return (
+        lookup_join(sought, copies, same, row_id="doc_id", null_safe=True)
+        .groupBy("doc_id", *SAME_FEE)
+        .agg(
+            F.sum("stored").alias("stored_copies"),
+            F.sum("handled").alias("handled_copies"),
+            first_label({"exact": F.bool_or(F.col("hours") == 0)}, "shifted").alias("match"),
         )
     )
-    described = fees.select("doc_id", *SAME_FEE)
-    return lookup_join(described, copies, SAME_FEE, row_id="doc_id", null_safe=True)
 
 
 def backfill_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
