@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfill.operators.documents import fill_missing_ids
-from docfill.operators.groups import latest_per_key
 from docfill.operators.ordering import Ordering, following, previous, rows_before, whole_group
 from docfill.operators.rows import require_key
 from docfill.schemas import LONG, REQUESTS, TEXT, schema_of
@@ -24,11 +23,21 @@ _REPLAYED_SCHEMA = schema_of(
 def last_writes(requests: DataFrame) -> DataFrame:
     """Per collection and id, the last request and its unparsed body, and the number of ``writes``.
 
-    A request without an id is a document of its own.
+    A request without an id is a document of its own. Repeats are counted away without their
+    bodies, so that a body is shuffled at most once.
     """
-    once = requests.select("index_name", "doc_id", "request_id", "body").distinct()
-    keyed = fill_missing_ids(once, "doc_id", REQUESTS, "request_id")
-    return latest_per_key(keyed, TARGET, ["request_id"], {"writes": F.count("*")})
+    keyed = fill_missing_ids(requests, "doc_id", REQUESTS, "request_id")
+    counted = keyed.select(*TARGET, "request_id").distinct().withColumn("counts", F.lit(True))
+    bodies = keyed.select(*TARGET, "request_id", F.lit(False).alias("counts"), "body")
+    return (
+        bodies.unionByName(counted, allowMissingColumns=True)
+        .groupBy("index_name", "doc_id")
+        .agg(
+            F.max("request_id").alias("request_id"),
+            F.max_by("body", F.when(~F.col("counts"), F.col("request_id"))).alias("body"),
+            F.count_if("counts").alias("writes"),
+        )
+    )
 
 
 def replay_log(requests: DataFrame, store: Store) -> Collection:
