@@ -1,21 +1,5 @@
-WITH folded AS (
-    SELECT raw, translate(rtrim(raw, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS loose
-    FROM (SELECT pay_no AS raw FROM wallet_account_record
-          UNION SELECT wallet_no FROM wallet_account_record
-          UNION SELECT wallet_no FROM user_account)
-), first_rows AS (
-    SELECT p.* FROM postings p JOIN folded ON raw = pay_no
-    WHERE pay_no <> ''
-    WINDOW payment AS (PARTITION BY loose)
-    QUALIFY id = min(id) OVER payment AND NOT bool_or(blocking) OVER payment
-), loose_costs AS (
-    SELECT p.id, max(a.id)::VARCHAR AS loose_user_id
-    FROM first_rows p
-    JOIN folded w ON w.raw = p.wallet_no
-    JOIN (SELECT id, loose FROM user_account JOIN folded ON raw = wallet_no) a ON a.loose = w.loose
-    WHERE pay_status = 2 AND operate_type = 1 AND rtrim(operate_des, ' ') = '首次充值'
-      AND amount_value IS NOT NULL AND millis IS NOT NULL
-    GROUP BY p.id
+WITH loose_costs AS (
+    SELECT id, user_id AS loose_user_id FROM loose_topups
 ), exact_costs AS (
     SELECT id, user_id::VARCHAR AS exact_user_id FROM topup_candidates
     WHERE amount_value IS NOT NULL AND millis IS NOT NULL

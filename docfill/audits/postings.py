@@ -15,40 +15,37 @@ from docfill.operators.joins import lookup_join
 from docfill.operators.ordering import Ordering, max_before, rows_before, whole_group
 from docfill.operators.rows import filter_equals, require_key
 from docfill.plans.feeds import cost_checks, wallet_owners, with_cost_values
+from docfill.plans.payments import payment_states, standing_topups
 from docfill.sources.tables import TableFolder
+from docfill.workspace import materialize
 
 
 def explain_postings(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """For every posting, the first step of the top-up job that drops it, or ``written``.
 
-    Each posting is first judged on its own. Only that verdict, not the posting, then goes through
-    the shuffle that brings it together with the facts about its payment.
+    One pass over the ledger judges each payment. The verdicts then meet the postings, of which a
+    second pass reads just the ids and payment numbers.
     """
-    is_candidate = has_text("pay_no") & rules.is_first_topup()
+    payments = materialize(payment_states(ledger), "payment-states")
     owners = wallet_owners(accounts)
-    topups = lookup_join(ledger.filter(is_candidate), owners, ["wallet_no"], how="left")
+    topups = lookup_join(standing_topups(payments), owners, ["wallet_no"], how="left")
     faults = {check.reason: check.fails for check in cost_checks("amount", "booked_time")}
     verdict = first_label({"no_account": F.col("user_id").isNull(), **faults}, otherwise="written")
     converted = with_cost_values(topups, "amount", "booked_time", rules.SOURCE_ZONE)
-    passed_over = first_label({"no_pay_no": ~has_text("pay_no")}, otherwise="not_first_topup")
-    judged = converted.select("id", "pay_no", verdict.alias("outcome")).unionByName(
-        ledger.filter(~holds(is_candidate)).select("id", "pay_no", passed_over.alias("outcome"))
-    )
-    contested = (
-        require_key(ledger, "pay_no")
-        .groupBy("pay_no")
-        .agg(
-            F.min("id").alias("first_id"),
-            F.count("*").alias("postings"),
-            F.count_if(rules.is_blocking_refund()).alias("refunds"),
-        )
-        .filter((F.col("postings") > 1) | (F.col("refunds") > 0))
+    passed_over = first_label({"refunded": F.col("refunded")}, otherwise="not_first_topup")
+    others = payments.filter(F.isnull("topup") | F.col("refunded"))
+    verdicts = others.select("pay_no", "first_id", passed_over.alias("verdict")).union(
+        converted.select("pay_no", "id", verdict)
     )
     overruled = first_label(
-        {"refunded": F.col("refunds") > 0, "not_representative": F.col("id") > F.col("first_id")}
+        {
+            "no_pay_no": ~has_text("pay_no"),
+            "refunded": F.col("verdict") == "refunded",
+            "not_representative": F.col("id") > F.col("first_id"),
+        }
     )
-    return lookup_join(judged, contested, ["pay_no"], how="left", skew_like=ledger).select(
-        "id", "pay_no", F.coalesce(overruled, "outcome").alias("outcome")
+    return lookup_join(ledger.select("id", "pay_no"), verdicts, ["pay_no"], how="left").select(
+        "id", "pay_no", F.coalesce(overruled, "verdict").alias("outcome")
     )
 
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfill.functions.predicates import first_label, has_text
+from docfill.functions.predicates import first_label, has_text, loose_form
 from docfill.operators.components import connected_components
 from docfill.operators.documents import pair_documents
 from docfill.operators.groups import conditional_count
@@ -50,13 +48,13 @@ def find_unmatched_wallets(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     held = accounts.groupBy("wallet_no").agg(
         F.count("*").alias("accounts"), F.max("id").alias("user_id")
     )
-    loosely_held = held.groupBy(_loose_form("wallet_no").alias("loose")).agg(
+    loosely_held = held.groupBy(loose_form("wallet_no").alias("loose")).agg(
         F.sum("accounts").alias("loose_accounts"), F.max("user_id").alias("loose_user_id")
     )
     return (
         _wallet_activity(ledger)
         .join(held, "wallet_no", "anti")
-        .join(loosely_held, _loose_form("wallet_no") == F.col("loose"), "left")
+        .join(loosely_held, loose_form("wallet_no") == F.col("loose"), "left")
         .fillna({"loose_accounts": 0})
         .drop("loose")
     )
@@ -69,25 +67,17 @@ def compare_loose_matching(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     database can differ. ``effect`` is ``only_exact``, ``only_loose`` or ``other_user``.
     """
 
-    def credited(postings: DataFrame, holders: DataFrame, name: str) -> DataFrame:
-        costs = first_topup_invoices(postings, holders).documents
+    def credited(name: str, loose_text: bool) -> DataFrame:
+        costs = first_topup_invoices(ledger, accounts, loose_text=loose_text).documents
         return costs.select(F.col("source_id").alias("id"), F.col("user_id").alias(name))
 
-    texts = {
-        # A payment number of spaces alone must not turn into a missing one.
-        "pay_no": F.concat(_loose_form("pay_no"), F.lit("|")),
-        "wallet_no": _loose_form("wallet_no"),
-        "operate_des": F.rtrim("operate_des"),
-    }
-    loose_ledger = require_key(ledger, "pay_no").withColumns(texts)
-    loose_accounts = accounts.withColumn("wallet_no", _loose_form("wallet_no"))
     exact, loose = F.col("exact_user_id"), F.col("loose_user_id")
     effect = first_label(
         {"only_exact": loose.isNull(), "only_loose": exact.isNull(), "other_user": exact != loose}
     )
     return (
-        credited(ledger, accounts, "exact_user_id")
-        .join(credited(loose_ledger, loose_accounts, "loose_user_id"), "id", "full")
+        credited("exact_user_id", loose_text=False)
+        .join(credited("loose_user_id", loose_text=True), "id", "full")
         .withColumn("effect", effect)
         .filter(F.col("effect").isNotNull())
     )
@@ -188,10 +178,3 @@ def account_wallet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def _wallet_activity(ledger: DataFrame) -> DataFrame:
     counts = conditional_count(ledger, ["wallet_no"], is_first_topup(), "first_topup_rows")
     return counts.withColumnRenamed("row_count", "postings")
-
-
-def _loose_form(column: str) -> Column:
-    """Without trailing spaces, and with A to Z lower-cased."""
-    text = F.rtrim(column)
-    in_any_script = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(in_any_script)

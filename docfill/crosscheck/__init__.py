@@ -1,13 +1,18 @@
 """Plain SQL statements of the queries, for checking them against DuckDB.
 
 Each query's statement is a ``.sql`` file beside its code. They expect the tables as views under
-their own names, and may use the common steps in this folder as if those were tables too.
+their own names, and may use the common steps in this folder as if those were tables too. With
+``changed_`` before its name, a source table or a step is as it stands after the change logs.
 """
 
 from __future__ import annotations
 
+import re
+from functools import cache
 from importlib.resources import files
 
+from docfill.schemas import SCHEMAS, SOURCE_TABLES, change_log_of
+
 _COMMON_STEPS = (
     "parsed_amounts",
     "parsed_times",
@@ -15,6 +20,7 @@ _COMMON_STEPS = (
     "payment_rows",
     "topup_candidates",
     "topup_documents",
+    "loose_topups",
     "fee_documents",
     "fresh_documents",
     "lookup_documents",
@@ -33,14 +39,31 @@ def load_sql(name: str, package: str = "docfill") -> str:
 def with_common_steps(statement: str) -> str:
     """``statement`` preceded by the definitions of the common steps that it uses."""
     steps: dict[str, str] = {}
-    for step in reversed(_COMMON_STEPS):
-        if any(step in text for text in (statement, *steps.values())):
-            steps[step] = _read(__name__, step)
+    for step, definition in reversed(_definitions().items()):
+        if any(re.search(rf"\b{step}\b", text) for text in (statement, *steps.values())):
+            steps[step] = definition
     if not steps:
         return statement
     definitions = ",\n".join(f"{step} AS (\n{text}\n)" for step, text in reversed(steps.items()))
     return f"WITH {definitions}\nSELECT * FROM (\n{statement}\n)"
 
 
+@cache
+def _definitions() -> dict[str, str]:
+    """Every step, each after those that it uses."""
+    steps = {step: _read(__name__, step) for step in _COMMON_STEPS}
+    for table in SOURCE_TABLES:
+        log, columns = change_log_of(table), ", ".join(SCHEMAS[table].names)
+        last = f"FROM {log} QUALIFY row_number() OVER (PARTITION BY id ORDER BY change_id DESC) = 1"
+        steps[f"changed_{table}"] = (
+            f"FROM {table} ANTI JOIN {log} USING (id)\n"
+            f"UNION ALL SELECT {columns} FROM ({last}) WHERE action <> 'delete'"
+        )
+    inputs = re.compile(rf"\b(FROM|JOIN) ({'|'.join(SOURCE_TABLES + _COMMON_STEPS)})\b")
+    for step in _COMMON_STEPS:
+        steps[f"changed_{step}"] = inputs.sub(r"\1 changed_\2", steps[step])
+    return steps
+
+
 def _read(package: str, name: str) -> str:
     return files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Mapping
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ def has_text(text: Column | str) -> Column:
     return F.isnotnull(text) & (F.octet_length(text) > 0)
 
 
+def loose_form(text: Column | str) -> Column:
+    """A text as many databases compare it: without trailing spaces, and with A to Z lower-cased."""
+    text = F.rtrim(text)
+    in_any_script = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(in_any_script)
+
+
 def holds(condition: Column) -> Column:
     """``condition`` with null read as false."""
     return F.coalesce(condition, F.lit(False))

@@ -74,11 +74,8 @@ def upsert_by_id(
     """
     if order_by:
         updates = latest_per_key(updates, key, order_by)
-    return (
-        pair_documents("full", key, new=updates.select(*target.columns), old=target)
-        .select(*key, F.coalesce("new", "old").alias("document"))
-        .select(*(name if name in key else f"document.{name}" for name in target.columns))
-    )
+    kept = target.join(updates.select(*key), list(key), "anti")
+    return updates.select(*target.columns).unionByName(kept)
 
 
 def merge_feeds(feeds: Sequence[DataFrame], order_by: Sequence[str] = ()) -> DataFrame:

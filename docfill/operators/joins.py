@@ -48,7 +48,7 @@ def lookup_join(
     result = facts.columns + (carried if how in ("inner", "left") else [])
 
     keys = list(on)
-    if not _within_broadcast_limit(lookup):
+    if not within_broadcast_limit(lookup):
         hot_facts = find_hot_keys(facts if skew_like is None else skew_like, on)
         hot_lookup = find_hot_keys(lookup, on) if fans_out else HotKeys(on)
         if hot_lookup:
@@ -66,7 +66,7 @@ def prefilter(large: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFram
 
     Use it before aggregating a large table of which a small load needs only a few keys.
     """
-    if _within_broadcast_limit(large) or not _within_broadcast_limit(other):
+    if within_broadcast_limit(large) or not within_broadcast_limit(other):
         return large
     return large.join(other.select(*on), list(on), "semi")
 
@@ -82,7 +82,7 @@ def _equi_join(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def _within_broadcast_limit(df: DataFrame) -> bool:
+def within_broadcast_limit(df: DataFrame) -> bool:
     """The size check by which Spark itself decides to broadcast a join side."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -1,99 +1,81 @@
-"""Backfilling from a database that keeps taking new rows, and handing over to live writers.
+"""Backfilling from a database that keeps taking writes, and handing over to live writers.
 
 A fence, the highest id of each table at one moment, divides the work: ``backfill`` takes the rows
-up to it and ``follow`` those after it. Both write ranked changes, so they can run in any order,
-overlap or repeat themselves, and still leave what one full load of the final tables would. Live
-services can start writing at any point, through ``store_live_writes``, and are never overwritten.
+up to it and ``follow`` those after it, in any order. Ids do not tell of updates, deletions and late
+commits, so ``finish`` compares the store with the whole source. Live services can start writing at
+any point, through ``store_live_writes``, and are never overwritten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from docfill.files import Journal
-from docfill.operators.documents import merge_feeds
-from docfill.operators.joins import lookup_join
+from docfill.operators.documents import union_all
+from docfill.operators.quantiles import KeyRange
 from docfill.plans.backfill import quarantining
-from docfill.plans.feeds import fee_invoices, payment_states, topup_costs, wallet_user_documents
-from docfill.plans.incremental import Marks, Tables, highest_ids, rows_between
+from docfill.plans.feeds import fee_feed, sourced_documents, topup_costs, wallet_user_documents
+from docfill.plans.incremental import COST_TABLES, Marks, Tables, highest_ids, load_rows
 from docfill.plans.maintenance import mirror
-from docfill.plans.ranked import Tier, ranked_fees, ranked_invoices, with_rank
-from docfill.rules import SOURCE_ZONE, is_blocking_refund, is_first_topup
-from docfill.schemas import ACCOUNTS, LEDGER, PAYMENTS, SOURCE_TABLES, WALLET_LOOKUP
-from docfill.sinks.collection import as_changes
+from docfill.plans.payments import payment_states, standing_topups, stored_states
+from docfill.plans.precedence import add_missing, reconcile_costs, reconcile_lookup
+from docfill.rules import SOURCE_ZONE
+from docfill.schemas import ACCOUNTS, INVOICES, SOURCE_TABLES, WALLET_LOOKUP
 from docfill.sinks.store import Store
 from docfill.sources.tables import Source
-from docfill.workspace import cached, materialize
+from docfill.workspace import materialize
 
 
 class Cutover:
-    """Loads ``source`` into ``store``. The first instance sets the fence; later ones find it there.
-
-    Rows may be added at any time. Postings and payment rows are never changed or removed.
-    """
+    """Loads ``source`` into ``store``. The first instance sets the fence; later ones find it."""
 
     def __init__(self, source: Source, store: Store, zone: str = SOURCE_ZONE) -> None:
         self._source, self._store, self._zone = source, store, zone
         self._progress = Journal(store.spark, store.path("progress/cutover"))
         if self._progress.current is None:
-            fence = highest_ids(source.tables(SOURCE_TABLES), after={})
+            marks = {name: source.highest_id(name) for name in SOURCE_TABLES}
+            fence = {name: mark for name, mark in marks.items() if mark is not None}
             self._progress.append({"fence": fence, "followed": fence})
 
     def backfill(self) -> None:
         """Load the rows up to the fence, without overwriting anything newer."""
-        self._load(self._source.tables(SOURCE_TABLES), {}, self._progress.current["fence"])
+        self._load({}, self._progress.current["fence"])
 
     def follow(self, look_back: int = 0) -> None:
         """Load the rows added since the last call, or since the fence.
 
-        A transaction can commit after one with a higher id. ``look_back`` reads that many ids
-        before the last mark again, to pick up such rows.
+        ``look_back`` reads that many ids before the last mark again, so that a transaction that
+        committed after one with a higher id shows now rather than at the finish.
         """
-        progress, tables = self._progress.current, self._source.tables(SOURCE_TABLES)
-        followed = progress["followed"]
-        now = highest_ids(tables, after=followed)
-        self._load(tables, {name: mark - look_back for name, mark in followed.items()}, now)
-        self._progress.append({**progress, "followed": now})
-
-    def finish(self, look_back: int = 0) -> None:
-        """Catch up one last time, once the live services write every new cost themselves.
-
-        An account whose wallet was changed or that was removed has no new id to be found by, so
-        the whole lookup is compared with the accounts here.
+        progress = self._progress.current
+        followed = dict(progress["followed"])
+        rows = self._load({name: mark - look_back for name, mark in followed.items()}, {})
+        for name, mark in highest_ids(rows).items():
+            followed[name] = max(mark, followed.get(name, mark))
+        self._progress.append({**progress, "followed": followed})
+
+    def finish(self) -> None:
+        """Make the open costs, the lookup and the quarantine those of a full load of the source.
+
+        Only what differs is written, and protected documents stay. Stop the loads that follow the
+        ledger first; live services can go on writing.
         """
-        self.follow(look_back)
-        mirror(wallet_user_documents(self._source.accounts), self._store.collection(WALLET_LOOKUP))
-
-    def _load(self, tables: Tables, after: Marks, upto: Marks) -> None:
-        known, new = rows_between(tables, {}, upto), rows_between(tables, after, upto)
-        postings = known[LEDGER]
-        if LEDGER in after:
-            affected = _affected_payments(postings, new[LEDGER], new[ACCOUNTS])
-            postings = lookup_join(postings, affected, ["pay_no"], how="semi")
-
-        with cached(payment_states(postings).filter("has_topup")) as payments:
-            topups = topup_costs(payments.filter("stands"), known[ACCOUNTS], self._zone)
-            fees = fee_invoices(new[PAYMENTS], self._zone)
-            ruled_out = payments.filter(~F.col("stands")).select(F.col("pay_no").alias("doc_id"))
-            changes = [
-                as_changes(
-                    with_rank(topups.writes, Tier.TOPUP, F.col("user_id")),
-                    removed=with_rank(ruled_out, Tier.WITHDRAWAL, F.lit(0)),
-                ),
-                as_changes(ranked_fees(fees.writes)),
-            ]
-            with quarantining([topups, fees], self._store):
-                ranked_invoices(self._store).apply(merge_feeds(changes, ["rank"]))
-        self._store.collection(WALLET_LOOKUP).upsert(wallet_user_documents(new[ACCOUNTS]))
-
-
-def _affected_payments(ledger: DataFrame, postings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The payments that new ``postings`` top up or refund, or whose wallet new ``accounts`` hold.
-
-    They are materialized, so that Spark knows when they are few enough to broadcast.
-    """
-    wallets = accounts.select("wallet_no").distinct()
-    handed_on = lookup_join(ledger.filter(is_first_topup()), wallets, ["wallet_no"], how="semi")
-    affected = postings.filter(is_first_topup() | is_blocking_refund()).unionByName(handed_on)
-    return materialize(affected.select("pay_no").distinct(), "affected-payments")
+        source, store, zone = self._source, self._store, self._zone
+        invoices, lookup = store.collection(INVOICES), store.collection(WALLET_LOOKUP)
+        states = stored_states(store)
+        payments = materialize(payment_states(source.ledger), "payment-states")
+        mirror(payments, states)
+
+        accounts = source.accounts
+        feeds = [topup_costs(standing_topups(payments), accounts, zone), fee_feed(source, zone)]
+        with quarantining(feeds, store):
+            reconcile_costs(sourced_documents(feeds), payments, invoices)
+            mirror(union_all([feed.rejects for feed in feeds]), store.quarantine())
+        reconcile_lookup(wallet_user_documents(accounts), lookup)
+
+    def _load(self, after: Marks, upto: Marks) -> Tables:
+        ids = {name: KeyRange(after.get(name), upto.get(name)) for name in SOURCE_TABLES}
+        rows = {name: self._source.selection(name, ids[name]) for name in COST_TABLES}
+        accounts = self._source.accounts
+        load_rows(rows, accounts, self._store, self._zone)
+        rows[ACCOUNTS] = accounts.filter(ids[ACCOUNTS].contains("id"))
+        add_missing(wallet_user_documents(rows[ACCOUNTS]), self._store.collection(WALLET_LOOKUP))
+        return rows

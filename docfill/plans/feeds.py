@@ -1,4 +1,4 @@
-"""The documents that each source table yields. Nothing here writes anything."""
+"""The documents that each source table yields. Nothing here changes a store."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docfill import rules
-from docfill.functions.predicates import holds, matches
+from docfill.functions.predicates import has_text, loose_form, matches
 from docfill.operators.convert import columns_to_text, to_epoch_millis, to_strict_long
 from docfill.operators.documents import (
     fill_missing_ids,
@@ -18,7 +18,7 @@ from docfill.operators.documents import (
     with_constants,
 )
 from docfill.operators.groups import latest_per_key, representative_row
-from docfill.operators.joins import lookup_join, prefilter
+from docfill.operators.joins import lookup_join, prefilter, within_broadcast_limit
 from docfill.operators.rows import Check, filter_equals, require_key, split_rejects
 from docfill.schemas import (
     ACCOUNTS,
@@ -31,8 +31,9 @@ from docfill.schemas import (
     schema_of,
 )
 from docfill.sources.tables import Source
+from docfill.workspace import materialize
 
-_TOPUP_COLUMNS = ("id", "wallet_no", "amount", "booked_time")
+_TOPUP_COLUMNS = ("pay_no", "id", "wallet_no", "amount", "booked_time")
 _SOURCED_COST_SCHEMA = schema_of(*SCHEMAS[INVOICES], source_id=LONG)
 
 
@@ -61,11 +62,11 @@ class Feed(NamedTuple):
         return self.writes
 
 
-def combined_documents(feeds: Sequence[Feed]) -> DataFrame:
-    """The documents that stand after running ``feeds`` in turn."""
+def sourced_documents(feeds: Sequence[Feed]) -> DataFrame:
+    """The documents that stand after running ``feeds`` in turn. Costs keep their ``source_id``."""
     if len(feeds) == 1:
-        return feeds[0].documents.drop("source_id")
-    return merge_feeds([feed.writes for feed in feeds], ["source_id"]).drop("source_id")
+        return feeds[0].documents
+    return merge_feeds([feed.writes for feed in feeds], ["source_id"])
 
 
 def wallet_user_documents(accounts: DataFrame) -> DataFrame:
@@ -80,53 +81,41 @@ def first_topup_invoices(
     accounts: DataFrame,
     zone: str = rules.SOURCE_ZONE,
     selection: Mapping[str, object] = rules.PAID_FIRST_TOPUP,
+    loose_text: bool = False,
 ) -> Feed:
     """One cost per payment that starts with a paid first top-up and has no blocking refund.
 
     A payment is judged by its first posting alone, and only after all its postings have been
     seen: filtering the ledger first would hide the refunds, and would promote later postings.
+
+    With ``loose_text``, payment numbers, labels and wallets are compared without case and trailing
+    spaces. A cost still gets the payment number as its first posting spells it.
     """
+    if loose_text:
+        compared = {name: loose_form(name) for name in ("wallet_no", "operate_des")}
+        ledger = ledger.dropna(subset="pay_no").withColumns(compared)
+        ledger, key = ledger.withColumn("payment", loose_form("pay_no")), "payment"
+        accounts = accounts.withColumn("wallet_no", compared["wallet_no"])
+    else:
+        ledger, key = require_key(ledger, "pay_no"), "pay_no"
     topups = representative_row(
-        require_key(ledger, "pay_no"),
-        ["pay_no"],
+        ledger,
+        [key],
         "id",
         veto=rules.is_blocking_refund(),
-        where=matches(selection),
-        columns=_TOPUP_COLUMNS,
+        where=matches(selection) & has_text("pay_no"),
+        columns=[name for name in _TOPUP_COLUMNS if name != key],
     )
-    return topup_costs(topups, accounts, zone, skew_like=filter_equals(ledger, selection))
-
+    return topup_costs(topups, accounts, zone)
 
-def payment_states(postings: DataFrame) -> DataFrame:
-    """What loads that see the ledger bit by bit must know per ``pay_no``. Works on streams too.
 
-    ``has_topup``: some posting is a paid first top-up. ``refunded``: some posting is a blocking
-    refund. ``stands``: the first posting is such a top-up and there is no such refund; that
-    posting's columns are then filled in.
-    """
-    topup = F.when(rules.is_first_topup(), F.struct(*_TOPUP_COLUMNS))
-    stands = F.col("topup").isNotNull() & ~F.col("refunded")
-    return (
-        require_key(postings, "pay_no")
-        .groupBy("pay_no")
-        .agg(
-            F.min_by(topup, "id").alias("topup"),
-            F.bool_or(holds(rules.is_first_topup())).alias("has_topup"),
-            F.bool_or(holds(rules.is_blocking_refund())).alias("refunded"),
-        )
-        .select("pay_no", "has_topup", "refunded", stands.alias("stands"), "topup.*")
-    )
-
-
-def topup_costs(
-    topups: DataFrame,
-    accounts: DataFrame,
-    zone: str = rules.SOURCE_ZONE,
-    skew_like: DataFrame | None = None,
-) -> Feed:
+def topup_costs(topups: DataFrame, accounts: DataFrame, zone: str = rules.SOURCE_ZONE) -> Feed:
     """Cost documents for those of the chosen top-ups, one per ``pay_no``, that have an account."""
+    if not within_broadcast_limit(accounts):
+        # The join will look for hot wallets first, which must not read the ledger a second time.
+        topups = materialize(topups, "topups")
     owners = wallet_owners(prefilter(accounts, topups, ["wallet_no"]))
-    owned = lookup_join(topups, owners, ["wallet_no"], skew_like=skew_like)
+    owned = lookup_join(topups, owners, ["wallet_no"])
     typed = with_cost_values(owned.drop("wallet_no"), "amount", "booked_time", zone)
     sound, rejected = split_rejects(typed, cost_checks("amount", "booked_time"))
     writes = _cost_documents(sound, LEDGER, doc_id="pay_no", trade_no="pay_no")
@@ -151,27 +140,40 @@ def fee_invoices(
 
     A fee without a trade number is a cost of its own.
     """
-    typed = with_cost_values(paid_fee_rows(payments, selection), "fee_amount", "pay_time", zone)
+    return fee_costs(paid_fee_rows(payments, selection), zone)
+
+
+def fee_feed(source: Source, zone: str = rules.SOURCE_ZONE) -> Feed:
+    """:func:`fee_invoices` of a source, from which only the paid fees are fetched."""
+    return fee_costs(source.selection(PAYMENTS, pick=paid_fee_rows), zone)
+
+
+def fee_costs(fees: DataFrame, zone: str = rules.SOURCE_ZONE) -> Feed:
+    """Cost documents for rows from :func:`paid_fee_rows`."""
+    typed = with_cost_values(fees, "fee_amount", "pay_time", zone)
     sound, rejected = split_rejects(typed, cost_checks("fee_amount", "pay_time"))
     keyed = fill_missing_ids(sound, "trade_no", PAYMENTS, "id")
     writes = _cost_documents(keyed, PAYMENTS, doc_id="doc_id", trade_no="trade_no")
     return Feed(INVOICES, writes, _reject_records(rejected, PAYMENTS), typed, repeats_ids=True)
 
 
-def feed_of(job: str, source: Source, zone: str = rules.SOURCE_ZONE) -> Feed | None:
+def feed_of(
+    job: str, source: Source, zone: str = rules.SOURCE_ZONE, loose_text: bool = False
+) -> Feed | None:
     """The feed of the job that is named after its source table; None for any other name."""
     if job == ACCOUNTS:
         return Feed(WALLET_LOOKUP, wallet_user_documents(source.accounts))
     if job == LEDGER:
-        return first_topup_invoices(source.ledger, source.accounts, zone)
+        return first_topup_invoices(source.ledger, source.accounts, zone, loose_text=loose_text)
     if job == PAYMENTS:
-        return fee_invoices(source.payments, zone)
+        return fee_feed(source, zone)
     return None
 
 
 def fresh_invoices(source: Source, zone: str = rules.SOURCE_ZONE) -> DataFrame:
     """The costs of both invoice jobs together. The fee wins an id that both have."""
-    return combined_documents([feed_of(job, source, zone) for job in (LEDGER, PAYMENTS)])
+    feeds = [feed_of(job, source, zone) for job in (LEDGER, PAYMENTS)]
+    return sourced_documents(feeds).drop("source_id")
 
 
 def wallet_owners(accounts: DataFrame) -> DataFrame:

@@ -7,16 +7,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfill.operators.documents import merge_feeds, union_all
+from docfill.operators.documents import union_all
 from docfill.operators.quantiles import KeyRange, even_cuts
 from docfill.plans.backfill import quarantining
-from docfill.plans.feeds import fee_invoices, payment_states, topup_costs
+from docfill.plans.feeds import fee_invoices, sourced_documents, topup_costs
+from docfill.plans.payments import record_postings, standing_topups
+from docfill.plans.precedence import settle_costs
 from docfill.rules import SOURCE_ZONE
 from docfill.schemas import INVOICES, LEDGER, PAYMENTS
-from docfill.sinks.collection import as_changes
+from docfill.sinks.collection import Progress
 from docfill.sinks.store import Store
 from docfill.sources.tables import Source, TableFolder
-from docfill.workspace import materialize
 
 COST_TABLES = (LEDGER, PAYMENTS)
 
@@ -26,64 +27,47 @@ Tables = Mapping[str, DataFrame]
 Marks = Mapping[str, int]
 
 
-def highest_ids(tables: Tables, after: Marks, limit: Marks | None = None) -> dict[str, int]:
-    """The marks of ``tables`` now, or within ``limit``. Only the rows past ``after`` are read."""
+def highest_ids(tables: Tables) -> dict[str, int]:
     tops = [
-        rows.filter(KeyRange(after.get(name), (limit or {}).get(name)).contains("id"))
-        .groupBy(F.lit(name).alias("name"))
-        .agg(F.max("id"))
-        for name, rows in tables.items()
+        rows.groupBy(F.lit(name).alias("name")).agg(F.max("id")) for name, rows in tables.items()
     ]
-    return {**after, **dict(union_all(tops).collect())}
+    return dict(union_all(tops).collect())
 
 
-def rows_between(tables: Tables, after: Marks, upto: Marks) -> dict[str, DataFrame]:
-    """The rows that each table gained between two moments."""
-    return {
-        name: rows.filter(
-            KeyRange(after.get(name), upto[name]).contains("id") if name in upto else F.lit(False)
-        )
-        for name, rows in tables.items()
-    }
+def load_rows(
+    rows: Tables, accounts: DataFrame, store: Store, zone: str, progress: Progress = None
+) -> None:
+    """Load any part of the ledger and of the payment rows, under ``docfill.plans.precedence``.
+
+    What earlier postings said about a payment comes from its stored state, not from the ledger.
+    """
+    payments = record_postings(rows[LEDGER], store)
+    topups = topup_costs(standing_topups(payments), accounts, zone)
+    feeds = [topups, fee_invoices(rows[PAYMENTS], zone)]
+    with quarantining(feeds, store):
+        settle_costs(sourced_documents(feeds), store.collection(INVOICES), payments, progress)
 
 
 def load_new_rows(
     source: Source, store: Store, upto: Marks | None = None, zone: str = SOURCE_ZONE
 ) -> bool:
-    """Bring the invoice collection to the state of a full load, converting only new payments.
+    """Bring the open costs to the state of a full load, reading only the new postings and fees.
 
-    A new top-up counts only if its payment has no earlier posting, and a new refund removes its
-    top-up's cost. A fee with the same id, stored or new, wins over both.
+    A new refund removes an open top-up and marks a handled one. No handled cost is ever reset.
 
-    Rows must arrive in the order of their ids. The highest loaded ids are stored in the same
-    commit as the documents. ``upto`` holds rows above the given ids back for a later run.
-    Returns whether there was anything to load.
+    Rows must arrive in the order of their ids; see ``docfill.plans.cutover`` for other sources.
+    The highest loaded ids are stored in the same commit as the documents. ``upto`` holds rows above
+    the given ids back for a later run. Returns whether there was anything to load.
     """
-    invoices, tables = store.collection(INVOICES), source.tables(COST_TABLES)
-    loaded = invoices.progress.get("loaded_ids", {})
-    marks = highest_ids(tables, after=loaded, limit=upto)
-    if marks == loaded:
-        return False
-    old, new = rows_between(tables, {}, loaded), rows_between(tables, loaded, marks)
-
-    # Once materialized, a few payments are known to be few and get broadcast. The old postings
-    # and the collection are then only scanned for them, not shuffled.
-    touched = materialize(payment_states(new[LEDGER]).filter("stands OR refunded"), "payments")
-    begun_earlier = old[LEDGER].select("pay_no").distinct().join(touched, "pay_no", "semi")
-    stored = invoices.read(ids=touched.select(F.col("pay_no").alias("doc_id")))
-
-    standing = touched.filter("stands").join(begun_earlier, "pay_no", "anti")
-    topups = topup_costs(standing, source.accounts, zone, skew_like=touched)
-    fees = fee_invoices(new[PAYMENTS], zone)
-    withdrawn = touched.filter("refunded").select(F.col("pay_no").alias("doc_id"))
-    changes = [
-        as_changes(topups.writes, removed=withdrawn),
-        as_changes(stored.filter(F.col("form") == PAYMENTS).withColumn("source_id", F.lit(None))),
-        as_changes(fees.writes),
-    ]
-    with quarantining([topups, fees], store):
-        invoices.apply(merge_feeds(changes, ["source_id"]), progress={"loaded_ids": marks})
-    return True
+    loaded = store.collection(INVOICES).progress.get("loaded_ids", {})
+    new = {
+        name: source.selection(name, KeyRange(loaded.get(name), (upto or {}).get(name)))
+        for name in COST_TABLES
+    }
+    marks = {**loaded, **highest_ids(new)}
+    if marks != loaded:
+        load_rows(new, source.accounts, store, zone, progress={"loaded_ids": marks})
+    return marks != loaded
 
 
 def incremental_invoice_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

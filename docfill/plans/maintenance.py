@@ -12,7 +12,7 @@ from docfill.operators.joins import lookup_join
 from docfill.operators.rows import require_key
 from docfill.plans.feeds import fresh_invoices, wallet_user_documents
 from docfill.schemas import INVOICES, LEDGER, PAYMENTS, SCHEMAS, WALLET_LOOKUP
-from docfill.sinks.collection import DELETED, Collection
+from docfill.sinks.collection import DELETED, ORIGINS, Collection, as_changes
 from docfill.sinks.store import Store
 from docfill.sources.tables import Source, TableFolder
 from docfill.workspace import materialize
@@ -35,13 +35,14 @@ def merge_open_costs(fresh: DataFrame, invoices: Collection) -> DataFrame:
         otherwise="protected",
     )
     takes_fresh = F.col("outcome").isin("inserted", "replaced")
+    stored = invoices.read(origins=True)
     merged = (
-        pair_documents("full", stored=invoices.read(), fresh=fresh.select(*invoices.schema.names))
+        pair_documents("full", stored=stored, fresh=invoices.with_origins(fresh))
         .withColumn("outcome", outcome)
         .withColumn("kept", F.when(takes_fresh, F.col("fresh")).otherwise(F.col("stored")))
         .select("doc_id", "kept.*", "outcome")
     )
-    return invoices.rewrite(merged)
+    return invoices.rewrite(merged).drop(*ORIGINS)
 
 
 def mark_refunded(ledger: DataFrame, invoices: Collection) -> DataFrame:
@@ -52,16 +53,19 @@ def mark_refunded(ledger: DataFrame, invoices: Collection) -> DataFrame:
     already invoiced or in progress.
     """
     refunds = require_key(ledger, "pay_no").filter(rules.is_blocking_refund())
-    refunded = refunds.select(F.col("pay_no").alias("doc_id"), F.lit(True).alias("refunded"))
-    hit = holds(F.col("refunded") & (F.col("form") == LEDGER))
-    updated = (
-        invoices.read()
-        .join(refunded.distinct(), "doc_id", "left")
-        .withColumn("needs_reversal", hit & holds(F.col("status").isin(*rules.CLAIMED_STATES)))
-        .withColumn("status", F.when(hit, rules.REFUNDED).otherwise(F.col("status")))
-        .drop("refunded")
-    )
-    return invoices.rewrite(updated)
+    refunded = materialize(refunds.select(F.col("pay_no").alias("doc_id")).distinct(), "refunded")
+    status = F.col("status")
+
+    def marked() -> DataFrame:
+        hit = invoices.read(ids=refunded, origins=True).filter(
+            (F.col("form") == LEDGER) & ~status.eqNullSafe(rules.REFUNDED)
+        )
+        hit = materialize(hit.withColumn("was_claimed", status.isin(*rules.CLAIMED_STATES)), "hit")
+        return as_changes(hit.withColumn("status", F.lit(rules.REFUNDED)))
+
+    changed = invoices.update(marked).select("doc_id", "was_claimed")
+    reversal = holds(F.col("was_claimed")).alias("needs_reversal")
+    return invoices.read().join(changed, "doc_id", "left").select(*invoices.schema.names, reversal)
 
 
 def find_orphans(invoices: DataFrame, source: Source) -> DataFrame:
@@ -96,9 +100,10 @@ def purge_orphans(source: Source, store: Store) -> DataFrame:
 
 def mirror(wanted: DataFrame, collection: Collection) -> None:
     """Make ``collection`` hold exactly the ``wanted`` documents, writing only what differs."""
-    pairs = pair_documents("full", wanted=wanted, stored=collection.read())
+    wanted, key = wanted.select(*collection.schema.names), collection.key
+    pairs = pair_documents("full", key, wanted=wanted, stored=collection.read())
     differing = pairs.filter(~F.col("wanted").eqNullSafe(F.col("stored")))
-    collection.apply(differing.select("doc_id", "wanted.*", F.isnull("wanted").alias(DELETED)))
+    collection.apply(differing.select(*key, "wanted.*", F.isnull("wanted").alias(DELETED)))
 
 
 def status_preserving_merge(spark: SparkSession, data_dir: str) -> DataFrame:

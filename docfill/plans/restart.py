@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docfill.files import Journal
 from docfill.operators.quantiles import KeyRange, even_cuts, ranges_between
+from docfill.plans.backfill import quarantining
 from docfill.plans.feeds import fee_invoices
 from docfill.rules import SOURCE_ZONE
 from docfill.schemas import INVOICES
@@ -42,8 +43,8 @@ class PortionedFeeBackfill:
     def write_next(self) -> None:
         """Store the documents and rejects of the next portion."""
         feed = fee_invoices(self._payments.filter(self.pending()[0].contains("id")), self._zone)
-        self._store.quarantine().upsert(feed.rejects)
-        self._store.collection(INVOICES).upsert(feed.documents)
+        with quarantining([feed], self._store):
+            self._store.collection(INVOICES).upsert(feed.documents)
 
     def record_next(self) -> None:
         """Record the portion that was just written as finished."""

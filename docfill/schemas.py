@@ -83,6 +83,19 @@ SCHEMAS = {
 REJECT_SCHEMA = schema_of(form=TEXT, source_id=LONG, reason=TEXT, raw_value=TEXT)
 
 
+def change_log_of(table: str) -> str:
+    return f"{table}_change"
+
+
+# One row per committed insert, update or delete, with the whole source row as it was afterwards.
+SCHEMAS |= {
+    change_log_of(table): schema_of(
+        *schema_of(change_id=LONG, action=TEXT), *SCHEMAS[table], changed_at=TIME
+    )
+    for table in SOURCE_TABLES
+}
+
+
 def document_fields(collection: str) -> list[str]:
     """The columns of a collection that make up a document's body: all but its id."""
     return [name for name in SCHEMAS[collection].names if name != "doc_id"]

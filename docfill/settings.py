@@ -12,13 +12,14 @@ from pyspark.sql import SparkSession
 from docfill.files import Folder
 from docfill.rules import PAGE_SIZE, SOURCE_ZONE
 from docfill.sinks.bulk_client import BulkClient
-from docfill.sinks.search_cluster import SearchCluster
+from docfill.sinks.search_cluster import BATCH_BYTES, SearchCluster
 from docfill.sinks.store import Store
 from docfill.sources.jdbc import Database
 from docfill.sources.tables import Source, TableFolder
 
 _DEFAULTS = {
     "zone": SOURCE_ZONE,
+    "source.text": "exact",
     "source.chunk_rows": str(PAGE_SIZE),
     "source.connections": "8",
     "store.start_from": "",
@@ -27,6 +28,7 @@ _DEFAULTS = {
     "search.password": "",
     "search.connections": "8",
     "search.batch_size": str(PAGE_SIZE),
+    "search.batch_bytes": str(BATCH_BYTES),
 }
 _REQUIRED = ("table", "source", "store")
 _JDBC_PREFIX = "jdbc."
@@ -56,6 +58,8 @@ class Settings:
         unknown = [key for key in values if key not in known and not key.startswith(_JDBC_PREFIX)]
         if missing or unknown:
             raise SettingsError(f"{path}: missing keys {missing}, unknown keys {unknown}")
+        if values["source.text"] not in ("exact", "loose"):
+            raise SettingsError(f"{path}: source.text must be exact or loose")
         return cls(spark, values)
 
     @property
@@ -66,6 +70,10 @@ class Settings:
     def zone(self) -> str:
         return self.values["zone"]
 
+    @property
+    def loose_text(self) -> bool:
+        return self.values["source.text"] == "loose"
+
     def source(self) -> Source:
         """A database if ``source`` is a JDBC URL, and otherwise a folder of tables."""
         location = self.values["source"]
@@ -104,4 +112,5 @@ class Settings:
             self.store(),
             max_connections=int(self.values["search.connections"]),
             batch_size=int(self.values["search.batch_size"]),
+            batch_bytes=int(self.values["search.batch_bytes"]),
         )

@@ -21,12 +21,18 @@ from docfill.files import ConcurrentWriteError, Folder, Journal
 from docfill.functions.predicates import holds
 from docfill.operators.documents import DOC_ID, upsert_by_id
 from docfill.operators.groups import latest_per_key
-from docfill.schemas import TEXT, schema_of
+from docfill.operators.joins import lookup_join
+from docfill.operators.key_ranges import covering
+from docfill.schemas import LONG, TEXT, schema_of
 
 log = logging.getLogger(__name__)
 
 DELETED = "_deleted"
 
+# Kept beside a document if its writer gives them: the source row that a load made it from, or the
+# place of a live service's write in that service's order.
+ORIGINS = ("source_id", "request_id")
+
 # Each folder is named like a partition, so one scan of many tells which write a row is from.
 _WRITE = "_write"
 
@@ -43,8 +49,8 @@ class Collection:
         newest_by: columns that rank the changes to an id, so that the order in which they are
             applied does not matter. Without them the last change wins.
         partition_by: columns that get one folder per value.
-        check_every: after this many small writes, compact if together they have outgrown the rest.
-            So compaction never writes more than twice what the loads do.
+        check_every: after this many small writes, fold them into one, so that a read has few
+            folders to list. They are folded into the rest only once they have outgrown it.
     """
 
     def __init__(
@@ -60,7 +66,9 @@ class Collection:
     ) -> None:
         self.spark, self.path, self.schema = spark, str(path).rstrip("/"), schema
         self.key, self.newest_by, self.partition_by = [*key], [*newest_by], [*partition_by]
-        self._file_schema = schema_of(*schema, **{DELETED: BooleanType()})
+        origins = {name: LONG for name in ORIGINS if name not in schema.names}
+        self._fields = [*schema.names, *origins]
+        self._file_schema = schema_of(*schema, **origins, **{DELETED: BooleanType()})
         self._check_every = check_every
         self._versions = Journal(spark, f"{self.path}/versions")
         if self.exists and self._head["layout"] != self._layout:
@@ -104,13 +112,22 @@ class Collection:
                 self._versions.reload()
         return self
 
-    def read(self, version: int | None = None, ids: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, version: int | None = None, ids: DataFrame | None = None, *, origins: bool = False
+    ) -> DataFrame:
         """The documents, one row per id, now or as of an earlier ``version``.
 
-        ``ids`` picks some of them. If those are few, the others are scanned but never shuffled.
+        ``ids``, with the key or its first columns, picks some of them. Only the key ranges around
+        those are scanned, and if they are few, the other documents are not shuffled either.
         """
         state = self._head if version is None else self._versions.entry(version)
-        return self._resolve(state, ids).filter(~holds(F.col(DELETED))).select(*self.schema.names)
+        rows = self._resolve(state, ids if state["base"] or state["changes"] else None)
+        return rows.filter(~holds(F.col(DELETED)))[self._fields if origins else self.schema.names]
+
+    def with_origins(self, documents: DataFrame) -> DataFrame:
+        """``documents`` as they would be read with their origins; an absent origin is null."""
+        absent = {n: F.lit(None).cast(LONG) for n in ORIGINS if n not in documents.columns}
+        return documents.withColumns(absent)[self._fields]
 
     def merge(self, documents: DataFrame) -> None:
         """Store many documents, one per id, by rewriting the collection once."""
@@ -118,14 +135,15 @@ class Collection:
             self.upsert(documents)
             self.compact()
         else:
-            self.rewrite(upsert_by_id(self.read(), documents, key=self.key))
+            stored = self.read(origins=True)
+            self.rewrite(upsert_by_id(stored, self.with_origins(documents), key=self.key))
 
     def upsert(self, documents: DataFrame) -> None:
         """Store a few documents, one per id, without reading the stored ones.
 
         Several runs may do this at once.
         """
-        self._add_changes(as_changes(documents.select(*self.schema.names)), None, exclusive=False)
+        self._add_changes(as_changes(self.with_origins(documents)), None, exclusive=False)
 
     def delete(self, ids: DataFrame) -> None:
         """Remove the documents with these ids, if they exist."""
@@ -140,6 +158,18 @@ class Collection:
         known = changes.select(*(c for c in self._file_schema.names if c in changes.columns))
         self._add_changes(known, progress, exclusive=not self.newest_by)
 
+    def update(self, changes: Callable[[], DataFrame], progress: Progress = None) -> DataFrame:
+        """Apply and return ``changes`` that depend on what is stored.
+
+        If another run writes first, they are computed again from the new version.
+        """
+        while True:
+            self._versions.reload()
+            computed = changes()
+            with suppress(ConcurrentWriteError):
+                self.apply(computed, progress)
+                return computed
+
     def rewrite(self, documents: DataFrame, progress: Progress = None) -> DataFrame:
         """Make ``documents`` the whole content; they may be computed from the present one.
 
@@ -152,21 +182,13 @@ class Collection:
         return written.select(*documents.columns)
 
     def compact(self) -> None:
-        """Fold the small writes into one table, so that reading is a plain scan again.
+        """Fold the small writes into one table in key order, so that reading is a plain scan.
 
         Loads may go on adding changes meanwhile. Ranked removals are kept, as they must still
         beat older changes that arrive later.
         """
-        folded = self._head
-        rows = self._resolve(folded) if self.newest_by else self.read()
-        folder = self._write(rows, required=self.schema.names)
-
-        def replace_folded(head: dict) -> dict:
-            if head["base"] != folded["base"]:
-                raise ConcurrentWriteError(f"{self.path} was rewritten by another run")
-            return {"base": folder, "changes": head["changes"][len(folded["changes"]) :]}
-
-        self._publish(replace_folded, None, exclusive=False)
+        rows = self._resolve(self._head) if self.newest_by else self.read(origins=True)
+        self._fold(rows, into_base=True)
 
     def folders(self) -> list[str]:
         """The folders that this version reads. The others under ``data/`` serve only older ones."""
@@ -190,9 +212,15 @@ class Collection:
 
     def _resolve(self, state: dict, ids: DataFrame | None = None) -> DataFrame:
         """The winning row of every id, removals included."""
+        nearby = None if ids is None else covering(ids, self.key[0])
 
         def picked(rows: DataFrame) -> DataFrame:
-            return rows if ids is None else rows.join(ids, self.key, "semi")
+            if ids is None:
+                return rows
+            given = [name for name in self.key if name in ids.columns]
+            if given == self.key:
+                return rows.filter(nearby).join(ids, given, "semi")
+            return lookup_join(rows.filter(nearby), ids, given, how="semi", row_id=self.key[-1])
 
         base = picked(self._scan_base(state["base"]))
         if not state["changes"]:
@@ -222,22 +250,42 @@ class Collection:
     def _add_changes(self, changes: DataFrame, progress: Progress, *, exclusive: bool) -> None:
         if not exclusive:
             self._versions.reload()
-        folder = self._write(changes, required=[*self.key, DELETED])
+        in_order = changes.sortWithinPartitions(*self.partition_by, *self.key)
+        folder = self._write(in_order, required=[*self.key, DELETED])
         self._publish(
             lambda head: {"changes": [*head["changes"], folder]}, progress, exclusive=exclusive
         )
         base, piled_up = self._head["base"], self._head["changes"]
-        if len(piled_up) % self._check_every == 0 and self._size(*piled_up) > self._size(base):
-            with suppress(ConcurrentWriteError):
+        if len(piled_up) < self._check_every:
+            return
+        with suppress(ConcurrentWriteError):
+            if self._size(*piled_up) > self._size(base):
                 self.compact()
+            else:
+                self._fold(self._resolve({"base": None, "changes": piled_up}), into_base=False)
+
+    def _fold(self, rows: DataFrame, *, into_base: bool) -> None:
+        """Put ``rows`` in the place of the present changes, keeping those added meanwhile."""
+        folded, in_order = self._head, rows.orderBy(*self.partition_by, *self.key)
+        folder = self._write(in_order, required=self.schema.names, oldest=not into_base)
+
+        def replace_folded(head: dict) -> dict:
+            later = [change for change in head["changes"] if change not in folded["changes"]]
+            if head["base"] == folded["base"] and into_base:
+                return {"base": folder, "changes": later}
+            if head["changes"] == [*folded["changes"], *later] and not into_base:
+                return {"changes": [folder, *later]}
+            raise ConcurrentWriteError(f"{self.path} was rewritten by another run")
+
+        self._publish(replace_folded, None, exclusive=False)
 
-    def _write(self, rows: DataFrame, required: Sequence[str]) -> str:
+    def _write(self, rows: DataFrame, required: Sequence[str], *, oldest: bool = False) -> str:
         given = dict(rows.dtypes)
         for field in self._file_schema:
             kind = field.dataType.simpleString()
             if (field.name in given or field.name in required) and given.get(field.name) != kind:
                 raise TypeError(f"{self.path} needs a column {field.name} of type {kind}")
-        folder = f"data/{_WRITE}={self.version + 1:012d}-{uuid.uuid4().hex}"
+        folder = f"data/{_WRITE}={0 if oldest else self.version + 1:012d}-{uuid.uuid4().hex}"
         rows.write.partitionBy(self.partition_by).parquet(self._locate(folder))
         return folder
 

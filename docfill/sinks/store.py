@@ -14,6 +14,8 @@ from docfill.sinks.collection import Collection, ensure_collection
 from docfill.sources.tables import TableFolder
 from docfill.workspace import cached, new_run_folder
 
+REJECT_KEY = ("form", "source_id")
+
 
 class WriteReport(NamedTuple):
     """What writing a set of documents did to its collection."""
@@ -57,7 +59,7 @@ class Store:
 
     def quarantine(self) -> Collection:
         """Rejected source rows. They are keyed by their origin, so no rerun repeats one."""
-        return self.collection("rejects", REJECT_SCHEMA, key=["form", "source_id"])
+        return self.collection("rejects", REJECT_SCHEMA, key=REJECT_KEY)
 
     def write(self, name: str, documents: DataFrame) -> WriteReport:
         """Merge ``documents`` into the named collection, and count the effect."""

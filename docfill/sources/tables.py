@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docfill import schemas
+from docfill.operators.quantiles import KeyRange
+
+Pick = Callable[[DataFrame], DataFrame]
 
 
 class Source(ABC):
@@ -18,6 +22,16 @@ class Source(ABC):
     def table(self, name: str) -> DataFrame:
         """The named table, with the columns and types that ``docfill.schemas`` declares."""
 
+    def selection(
+        self, name: str, ids: KeyRange = KeyRange(), pick: Pick | None = None
+    ) -> DataFrame:
+        """The rows and columns that ``pick`` takes from a range of ids. No others are fetched."""
+        rows = self.table(name).filter(ids.contains("id"))
+        return pick(rows) if pick else rows
+
+    def highest_id(self, name: str) -> int | None:
+        return self.table(name).agg(F.max("id")).first()[0]
+
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in names}
 

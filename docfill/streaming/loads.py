@@ -1,4 +1,8 @@
-"""The three backfill jobs as continuous loads."""
+"""The three backfill jobs as continuous loads.
+
+They write under ``docfill.plans.precedence``, so they can carry on from a backfill or a cutover
+and run beside each other on the same store.
+"""
 
 from __future__ import annotations
 
@@ -8,22 +12,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docfill import rules
 from docfill.functions.predicates import has_text
-from docfill.operators.groups import latest_per_key
 from docfill.operators.rows import Check, filter_equals, split_rejects
 from docfill.plans.backfill import quarantining
-from docfill.plans.feeds import fee_invoices, payment_states, topup_costs
-from docfill.plans.ranked import Tier, ranked_fees, ranked_invoices, read_ranked_invoices, with_rank
+from docfill.plans.feeds import fee_invoices, topup_costs
+from docfill.plans.payments import record_postings, standing_topups
+from docfill.plans.precedence import settle_costs, store_live_writes
 from docfill.schemas import (
+    INVOICES,
     LEDGER,
     LONG,
     PAYMENTS,
     REQUESTS,
-    SCHEMAS,
     TEXT,
     WALLET_LOOKUP,
     schema_of,
 )
-from docfill.sinks.collection import Collection, as_changes
 from docfill.sinks.store import Store
 from docfill.sources.tables import TableFolder
 from docfill.streaming.replay import replay
@@ -31,7 +34,6 @@ from docfill.streaming.runner import start_merging
 from docfill.workspace import cached
 from docfill.writelog.bodies import with_body_field
 
-_SYNCED_LOOKUP_SCHEMA = schema_of(*SCHEMAS[WALLET_LOOKUP], request_id=LONG)
 _UNUSABLE_REQUEST_SCHEMA = schema_of(request_id=LONG, doc_id=TEXT, reason=TEXT, body=TEXT)
 
 
@@ -44,7 +46,6 @@ def sync_wallet_lookup(
     late does no harm and the stream needs no state. Requests without a document id or a wallet
     go to ``rejected_lookup_writes``.
     """
-    lookup = store.collection(WALLET_LOOKUP, _SYNCED_LOOKUP_SCHEMA, newest_by=["request_id"])
     quarantine = store.collection(
         "rejected_lookup_writes", _UNUSABLE_REQUEST_SCHEMA, key=["request_id"]
     )
@@ -57,8 +58,8 @@ def sync_wallet_lookup(
         with cached(batch):
             usable, unusable = split_rejects(batch, checks)
             quarantine.upsert(unusable.dropDuplicates(["request_id"]))
-            documents = usable.withColumn("user_id", F.col("doc_id")).select(*lookup.schema.names)
-            lookup.upsert(latest_per_key(documents, ["doc_id"], ["request_id"]))
+            documents = usable.withColumn("user_id", F.col("doc_id"))
+            store_live_writes(documents, store, "request_id", WALLET_LOOKUP)
 
     writes = with_body_field(requests, WALLET_LOOKUP, "wallet_no")
     return start_merging(writes, merge, store, "wallet-lookup", every)
@@ -67,14 +68,14 @@ def sync_wallet_lookup(
 def load_fees(payments: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Store the paid service fees of a stream of payment rows as cost documents.
 
-    The documents are ranked, so the stream needs no state and a batch never reads the collection.
+    Each document remembers its payment row, so the stream needs no state.
     """
-    invoices = ranked_invoices(store)
+    invoices = store.collection(INVOICES)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         feed = fee_invoices(batch)
         with quarantining([feed], store):
-            invoices.upsert(ranked_fees(feed.documents))
+            settle_costs(feed.documents, invoices)
 
     paid_fees = filter_equals(payments, rules.PAID_SERVICE_FEE)
     return start_merging(paid_fees, merge, store, "fees", every)
@@ -85,24 +86,19 @@ def load_first_topups(
 ) -> StreamingQuery:
     """Keep the first top-up costs of a stream of ledger postings current.
 
-    Per payment, the state holds its first posting so far and whether it was refunded. A cost is
-    withdrawn when a blocking refund arrives, or an earlier posting that makes no document. This
-    can run beside :func:`load_fees` on the same store, and never touches a fee.
+    A cost is withdrawn when a blocking refund arrives, or an earlier posting that makes no
+    document, whichever load stored it. Postings from before the stream count if a cutover, an
+    incremental load or ``record_postings`` has seen them.
     """
-    invoices = ranked_invoices(store)
+    invoices = store.collection(INVOICES)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch.filter("has_topup")) as touched:
-            # Counting fills the cache, after which the joins know how small the batch is.
-            if not touched.count():
-                return
-            feed = topup_costs(touched.filter("stands"), accounts)
-            ids = touched.select(F.col("pay_no").alias("doc_id"))
-            changes = as_changes(feed.documents, removed=ids.join(feed.documents, "doc_id", "anti"))
-            with quarantining([feed], store):
-                invoices.apply(with_rank(changes, Tier.TOPUP, F.lit(batch_no)))
+        payments = record_postings(batch, store)
+        feed = topup_costs(standing_topups(payments), accounts)
+        with quarantining([feed], store):
+            settle_costs(feed.documents, invoices, payments)
 
-    return start_merging(payment_states(ledger), merge, store, "first-topups", every)
+    return start_merging(ledger, merge, store, "first-topups", every)
 
 
 def stream_wallet_user_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,14 +106,14 @@ def stream_wallet_user_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
     store = Store.for_run(spark, "lookup-stream", start_from=tables)
     replay(tables, [REQUESTS], sync_wallet_lookup, store)
-    return Collection.open(spark, store.path(WALLET_LOOKUP)).read()
+    return store.collection(WALLET_LOOKUP).read(origins=True).drop("source_id")
 
 
 def stream_fee_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new invoice collection after streaming all payment rows into it."""
     store = Store.for_run(spark, "fee-stream")
     replay(TableFolder(spark, data_dir), [PAYMENTS], load_fees, store)
-    return read_ranked_invoices(store)
+    return store.collection(INVOICES).read()
 
 
 def stream_first_topup_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,4 +121,4 @@ def stream_first_topup_invoices(spark: SparkSession, data_dir: str) -> DataFrame
     tables = TableFolder(spark, data_dir)
     store = Store.for_run(spark, "topup-stream")
     replay(tables, [LEDGER], load_first_topups, tables.accounts, store)
-    return read_ranked_invoices(store).select("doc_id", "user_id", "cost_count", "pay_time")
+    return store.collection(INVOICES).read().select("doc_id", "user_id", "cost_count", "pay_time")

@@ -5,22 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DecimalType
+from pyspark.sql.types import BooleanType, DateType, DecimalType
 
 from docfill import rules
-from docfill.files import Journal
 from docfill.functions.amounts import as_total, wide
 from docfill.functions.predicates import has_text, holds
 from docfill.functions.times import SECONDS_PER_DAY, clock_micros, clock_seconds, floor_div
 from docfill.operators.convert import to_strict_long, with_valid_time
+from docfill.operators.documents import union_all
+from docfill.operators.joins import lookup_join
 from docfill.operators.rows import require_key
-from docfill.operators.skew import HotKeys, find_hot_keys
+from docfill.operators.skew import find_hot_keys
 from docfill.schemas import INT, LEDGER, LONG, PAYMENTS, REQUESTS, RESPONSES, TEXT, TIME, schema_of
+from docfill.session import shuffle_partitions
 from docfill.sinks.collection import DELETED, Collection
 from docfill.sinks.store import Store
 from docfill.sources.tables import TableFolder
 from docfill.streaming.replay import replay
-from docfill.streaming.runner import start, start_merging
+from docfill.streaming.runner import start_merging
+from docfill.workspace import materialize
 from docfill.writelog.delivery import is_written
 
 _DAY_AND_BUSINESS = ["pay_day", "pay_biz"]
@@ -28,24 +31,32 @@ _TOTALS_SCHEMA = schema_of(pay_day=DateType(), pay_biz=INT, payments=LONG, amoun
 _ALERT_SCHEMA = schema_of(
     topup_id=LONG, refund_id=LONG, pay_no=TEXT, wallet_no=TEXT, gap_seconds=LONG
 )
+_WATCHED_SCHEMA = schema_of(
+    pay_no=TEXT, id=LONG, is_topup=BooleanType(), wallet_no=TEXT, seconds=LONG, batch_no=LONG
+)
 _UNCONFIRMED_SCHEMA = schema_of(request_id=LONG, index_name=TEXT, doc_id=TEXT, sent_at=TIME)
 
+# A storm of repeats of one payment is thinned out in so many groups before it meets in one task.
+_REPEAT_GROUPS = 1_024
+
 
 def total_daily_fees(payments: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the number and sum of paid payments per day and line of business.
 
     Rows that agree in trade number, business, amount and time are notifications of one payment.
-    They are told apart by an aggregation rather than by ``dropDuplicates``, which would shuffle a
-    storm of repeats to one task: a payment is new if it was first seen in its latest batch.
+    Rows without a trade number are payments of their own, and need no state.
     """
     totals = _daily_totals(store)
     paid = to_strict_long(payments.filter(F.col("status") == rules.PAID), "fee_amount")
-    own_id = F.when(~has_text("trade_no"), F.col("id")).alias("own_id")
+    valid = with_valid_time(paid.filter(F.isnotnull("fee_amount")), "pay_time", into="paid_at")
+    payment = ["trade_no", "pay_biz", "fee_amount", "paid_at"]
     sightings = (
-        with_valid_time(paid.filter(F.col("fee_amount").isNotNull()), "pay_time", into="paid_at")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("trade_no", own_id, "pay_biz", "fee_amount", "paid_at")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        valid.filter(has_text("trade_no"))
+        .select(*payment, F.pmod(F.hash("id"), _REPEAT_GROUPS).alias("group"))
+        .dropDuplicates()
+        .drop("group")
+        .dropDuplicates()
+        .unionByName(valid.filter(~has_text("trade_no")).select(*payment))
     )
 
     def merge(batch: DataFrame, batch_no: int) -> None:
@@ -53,7 +64,7 @@ def total_daily_fees(payments: DataFrame, store: Store, every: str | None = None
             # Already counted, but the stream saves its state only when the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        added = batch.filter("is_new").select(
+        added = batch.select(
             F.col("paid_at").cast("date").alias("pay_day"),
             "pay_biz",
             F.lit(1).alias("payments"),
@@ -77,50 +88,74 @@ def read_daily_fee_totals(store: Store) -> DataFrame:
 
 
 def alert_on_refunds(
-    ledger: DataFrame,
-    store: Store,
-    history: DataFrame | None = None,
-    every: str | None = None,
-    within_days: int = 30,
+    ledger: DataFrame, store: Store, every: str | None = None, within_days: int = 30
 ) -> StreamingQuery:
-    """Append an alert for each blocking refund booked up to ``within_days`` after a first top-up.
+    """Add an alert for each blocking refund booked up to ``within_days`` after a first top-up.
 
-    The two are joined on the payment and on a time slot of that length, which spares comparing
-    postings that are far apart. Payments that are hot in the stored ledger ``history`` are salted.
+    Both kinds of posting are stored, and each batch is joined to those of its own payments. So hot
+    payments are found anew in every batch, and a pair arises in the batch of its later posting.
     """
-    limit = within_days * SECONDS_PER_DAY
-    seconds = clock_seconds(F.col("booked"))
-    slot = floor_div(seconds, limit)
-    timed = with_valid_time(require_key(ledger, "pay_no"), "booked_time", into="booked")
-    topups = timed.filter(rules.is_first_topup()).select(
+    watched = store.collection("watched_postings", _WATCHED_SCHEMA, key=["pay_no", "id"])
+    alerts, is_topup = _refund_alerts(store), F.col("is_topup")
+
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        numbered = batch.distinct().withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        new = materialize(numbered, "new-postings")
+        stored = watched.read(ids=new.select("pay_no").distinct())
+        earlier = materialize(stored.filter(F.col("batch_no") < batch_no), "earlier-postings")
+        refunds = new.filter(~is_topup)
+        all_refunds = refunds.unionByName(earlier.filter(~is_topup))
+        pairs = [
+            pair_refunds(new.filter(is_topup), all_refunds, within_days),
+            pair_refunds(earlier.filter(is_topup), refunds, within_days),
+        ]
+        alerts.upsert(union_all(pairs))
+        watched.upsert(new)
+
+    relevant = require_key(ledger, "pay_no").filter(
+        rules.is_first_topup() | rules.is_blocking_refund()
+    )
+    postings = with_valid_time(relevant, "booked_time", into="booked").select(
         "pay_no",
-        slot.alias("slot"),
-        F.col("id").alias("topup_id"),
-        seconds.alias("paid"),
+        "id",
+        holds(rules.is_first_topup()).alias("is_topup"),
         "wallet_no",
+        clock_seconds(F.col("booked")).alias("seconds"),
+    )
+    return start_merging(postings, merge, store, "refund-alerts", every)
+
+
+def pair_refunds(topups: DataFrame, refunds: DataFrame, within_days: int) -> DataFrame:
+    """Join on the payment and on a time slot, which spares comparing postings far apart."""
+    limit = within_days * SECONDS_PER_DAY
+    slot = floor_div(F.col("seconds"), limit)
+
+    def spread(postings: DataFrame) -> DataFrame:
+        """A side that fits one task can still make more pairs than one task should."""
+        if not find_hot_keys(postings, ["pay_no"]):
+            return postings
+        return postings.repartition(shuffle_partitions(postings.sparkSession), "id")
+
+    paid = spread(topups).select(
+        "pay_no", slot.alias("slot"), F.col("id").alias("topup_id"), "seconds", "wallet_no"
     )
-    refunds = timed.filter(rules.is_blocking_refund()).select(
+    returned = spread(refunds).select(
         "pay_no",
         F.explode(F.array(slot - 1, slot)).alias("slot"),
         F.col("id").alias("refund_id"),
-        seconds.alias("refunded"),
+        F.col("seconds").alias("refunded"),
     )
-    hot = _hot_payments(store, history)
-    topups, refunds = hot["topups"].salt(topups, refunds, "topup_salt", ["topup_id"])
-    refunds, topups = hot["refunds"].salt(refunds, topups, "refund_salt", ["refund_id"])
-    alerts = (
-        topups.join(refunds, ["pay_no", "slot", "topup_salt", "refund_salt"])
-        .withColumn("gap_seconds", F.col("refunded") - F.col("paid"))
+    return (
+        lookup_join(paid, returned, ["pay_no", "slot"], row_id="topup_id", fans_out=True)
+        .withColumn("gap_seconds", F.col("refunded") - F.col("seconds"))
         .filter(F.col("gap_seconds").between(0, limit))
         .select(*_ALERT_SCHEMA.names)
     )
-    writer = alerts.writeStream.format("parquet").option("path", store.path("refund_alerts"))
-    return start(writer, store, "refund-alerts", every)
 
 
 def read_refund_alerts(store: Store) -> DataFrame:
     """The alerts that :func:`alert_on_refunds` has committed so far."""
-    return store.spark.read.schema(_ALERT_SCHEMA).parquet(store.path("refund_alerts"))
+    return _refund_alerts(store).read()
 
 
 def watch_confirmations(
@@ -180,7 +215,7 @@ def stream_daily_fee_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topup_refund_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on quickly refunded first top-ups after streaming the whole ledger."""
     tables, store = TableFolder(spark, data_dir), Store.for_run(spark, "refund-alerts")
-    replay(tables, [LEDGER], alert_on_refunds, store, tables.ledger)
+    replay(tables, [LEDGER], alert_on_refunds, store)
     return read_refund_alerts(store)
 
 
@@ -195,18 +230,8 @@ def _daily_totals(store: Store) -> Collection:
     return store.collection("daily_fee_totals", _TOTALS_SCHEMA, key=_DAY_AND_BUSINESS)
 
 
-def _hot_payments(store: Store, history: DataFrame | None) -> dict[str, HotKeys]:
-    """The salts are part of the join's state, so those of the first start are kept for good."""
-    chosen = Journal(store.spark, store.path("progress/refund-alerts"))
-    sides = {"topups": rules.is_first_topup(), "refunds": rules.is_blocking_refund()}
-    if chosen.current is None:
-        pieces = dict.fromkeys(sides, ())
-        if history is not None:
-            for side, belongs in sides.items():
-                hot = find_hot_keys(require_key(history, "pay_no").filter(belongs), ["pay_no"])
-                pieces[side] = list(hot.pieces_by_hash.items())
-        chosen.append(pieces)
-    return {side: HotKeys(["pay_no"], dict(chosen.current[side])) for side in sides}
+def _refund_alerts(store: Store) -> Collection:
+    return store.collection("refund_alerts", _ALERT_SCHEMA, key=["topup_id", "refund_id"])
 
 
 def _unconfirmed(store: Store) -> Collection:

@@ -11,6 +11,7 @@ import random
 from datetime import datetime, timedelta
 
 from docfill.rules import FIRST_TOPUP_LABEL
+from docfill.schemas import SOURCE_TABLES, change_log_of
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
@@ -158,7 +159,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
 
     requests = [request(request_id) for request_id in ids(600)]
     responses = [row for sent in requests for row in responses_to(sent[0], sent[-1])]
-    return {
+    tables = {
         "user_account": accounts,
         "wallet_account_record": [ledger_row(row_id) for row_id in ids(1200)],
         "pay_record": payments,
@@ -167,3 +168,20 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "index_request": [*requests[10:], *requests[10:40], *[requests[50]] * 200],
         "bulk_response": [*responses, *responses[:40], *[responses[50]] * 200],
     }
+
+    def change_log(rows):
+        """Rows take the values of others, vanish and return. One is saved all the time."""
+        targets = [*(row[0] for row in rows), *range(3000, 3020)]
+        log = [
+            (
+                change_id,
+                pick(["update", "update", "insert", "delete"]),
+                pick(targets, hot=targets[0]),
+                *rng.choice(rows)[1:],
+                pick(SENT_TIMES),
+            )
+            for change_id in ids(len(rows))
+        ]
+        return [*log, *log[:20]]
+
+    return tables | {change_log_of(name): change_log(tables[name]) for name in SOURCE_TABLES}

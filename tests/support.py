@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -51,6 +52,11 @@ def cost(doc_id, amount=100, status=0, form=PAYMENTS, application=None, user="1"
     return doc_id, application, user, amount, 1, MILLIS, doc_id, status, form, "1"
 
 
+def change(change_id, action, row):
+    """A row of the change log of the table that ``row`` belongs to."""
+    return change_id, action, *row, None
+
+
 def arrow_table(schema: StructType, rows: Iterable[tuple]) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
@@ -115,6 +121,13 @@ def largest_task_share(df: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """``df``, and a count of the rows whose ``id`` any job has read from it."""
+    rows_read = df.sparkSession.sparkContext.accumulator(0)
+    counted = F.udf(lambda row_id: rows_read.add(1) or row_id, "bigint")
+    return df.withColumn("id", counted("id")), rows_read
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

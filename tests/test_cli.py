@@ -5,10 +5,11 @@ import json
 import pytest
 
 from docfill import cli
-from docfill.plans.runs import RunReport, read_run_log
+from docfill.plans.runs import RunReport, read_run_log, run_configured
 from docfill.schemas import WALLET_LOOKUP
 from docfill.settings import Settings, SettingsError
-from tests.support import bag, by_key, frame
+from docfill.sinks.collection import ORIGINS
+from tests.support import bag, by_key, frame, posting
 
 
 @pytest.fixture
@@ -33,6 +34,15 @@ def test_a_run_prints_and_logs_its_report(spark, make_tables, settings_file, tmp
     assert by_key(read_run_log(spark, str(tmp_path / "log")), "run_no", "documents") == {1: 2}
 
 
+def test_text_is_compared_loosely_only_if_the_settings_ask(spark, make_tables, settings_file):
+    tables = make_tables(user_account=[(1, "w1 ")], wallet_account_record=[posting(1, "P")])
+    job = {"table": "wallet_account_record", "source": tables.folder}
+    assert run_configured(spark, settings_file(**job)).documents == 0
+    assert run_configured(spark, settings_file(**job, **{"source.text": "loose"})).documents == 1
+    with pytest.raises(SettingsError, match="exact or loose"):
+        run_configured(spark, settings_file(**job, **{"source.text": "other"}))
+
+
 def test_an_unknown_job_writes_nothing(spark, settings_file, tmp_path):
     assert cli.main(["run", settings_file(table="other", source="nowhere")]) == 0
     assert not (tmp_path / "store").exists()
@@ -60,7 +70,7 @@ def test_a_collection_is_compacted(spark, store):
         store.collection(WALLET_LOOKUP).upsert(frame(spark, WALLET_LOOKUP, [("1", "1", wallet)]))
     assert cli.main(["compact", store.path(WALLET_LOOKUP)]) == 0
     (folder,) = store.collection(WALLET_LOOKUP).folders()
-    assert bag(spark.read.parquet(folder)) == bag([("1", "1", "new")])
+    assert bag(spark.read.parquet(folder).drop(*ORIGINS)) == bag([("1", "1", "new")])
 
 
 def test_settings_describe_a_database_and_a_cluster_without_showing_passwords(spark, settings_file):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docfill.files import ConcurrentWriteError
 from docfill.schemas import INT, TEXT, schema_of
 from docfill.sinks.collection import Collection, as_changes, ensure_collection
-from tests.support import by_key, frame
+from tests.support import by_key, frame, settings
 
 SCHEMA = schema_of(doc_id=TEXT, n=INT)
 
@@ -82,6 +82,18 @@ def test_small_changes_do_not_set_off_rewriting_a_large_collection(spark, path,
     assert len(collection.folders()) == 2
 
 
+def test_small_changes_are_folded_among_themselves_with_their_removals(spark, path, documents):
+    collection = Collection(spark, path, SCHEMA, check_every=3).create_if_absent()
+    stored = {f"d{n}": n for n in range(5_000)}
+    collection.merge(documents(**stored))
+    (base,) = collection.folders()
+    collection.delete(documents(d0=stored.pop("d0")))
+    for number in range(3):
+        collection.upsert(documents(a=number))
+    assert collection.folders()[0] == base and len(collection.folders()) == 3
+    assert content(collection) == {**stored, "a": 2}
+
+
 def test_compaction_keeps_the_changes_added_meanwhile_but_not_a_rewrite(spark, path, documents):
     writer = ensure_collection(spark, path, SCHEMA)
     writer.upsert(documents(a=1, b=1))
@@ -93,6 +105,31 @@ def test_compaction_keeps_the_changes_added_meanwhile_but_not_a_rewrite(spark, p
         too_late.compact()
 
 
+def test_an_update_is_computed_again_if_another_run_writes_first(spark, path, documents):
+    collection, versions_seen = ensure_collection(spark, path, SCHEMA), []
+
+    def doubled():
+        versions_seen.append(collection.version)
+        if len(versions_seen) == 1:
+            Collection.open(spark, path).upsert(documents(a=2))
+        return as_changes(collection.read().withColumn("n", F.col("n") * 2))
+
+    collection.update(doubled)
+    assert versions_seen == [1, 2] and content(collection) == {"a": 4}
+
+
+@pytest.mark.parametrize("wanted", [[7, 9_000], range(3_000, 3_200)])
+def test_reading_some_ids_skips_the_files_of_other_key_ranges(spark, path, documents, wanted):
+    collection = ensure_collection(spark, path, SCHEMA)
+    collection.upsert(documents(**{f"{n:05d}": n for n in range(10_000)}).repartition(8))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        collection.compact()
+        picked = collection.read(ids=documents(**{f"{n:05d}": 0 for n in wanted}))
+        assert sorted(row.n for row in picked.collect()) == list(wanted)
+    scan = picked._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert len(wanted) <= scan.metrics().apply("numOutputRows").value() < 4_000
+
+
 def test_a_starting_table_is_never_changed(spark, path, tmp_path, documents):
     table = str(tmp_path / "table")
     documents(a=1, b=1).write.parquet(table)

@@ -6,16 +6,17 @@ import pytest
 
 from docfill.operators.documents import merge_feeds
 from docfill.plans.feeds import (
-    combined_documents,
     fee_invoices,
     feed_of,
     first_topup_invoices,
     fresh_invoices,
+    sourced_documents,
     wallet_user_documents,
 )
+from docfill.rules import FIRST_TOPUP_LABEL
 from docfill.schemas import LEDGER, PAYMENTS
 from tests.awkward_tables import awkward_tables
-from tests.support import MILLIS, TIME, bag, by_key, fee, plan_of, posting, refund
+from tests.support import MILLIS, TIME, bag, by_key, counting_reads, fee, plan_of, posting, refund
 
 
 @pytest.fixture
@@ -77,7 +78,8 @@ def test_row_order_and_partitioning_do_not_change_the_costs(make_tables):
         rows.repartition(7).sortWithinPartitions("id", ascending=False)
         for rows in (tables.ledger, tables.accounts, tables.payments)
     )
-    scrambled = combined_documents([first_topup_invoices(ledger, accounts), fee_invoices(payments)])
+    feeds = [first_topup_invoices(ledger, accounts), fee_invoices(payments)]
+    scrambled = sourced_documents(feeds).drop("source_id")
     assert bag(scrambled) == bag(fresh_invoices(tables))
 
 
@@ -139,6 +141,25 @@ def test_the_topup_job_reads_the_ledger_once_and_combines_before_shuffling(table
     assert "partial_min_by" in plan
 
 
+def test_the_ledger_is_read_once_also_when_the_accounts_are_too_many_to_broadcast(
+    spark, tables, as_if_huge
+):
+    ledger, rows_read = counting_reads(tables.ledger)
+    assert first_topup_invoices(ledger, tables.accounts).documents.count()
+    assert 0 < rows_read.value <= tables.ledger.count()
+
+
+def test_loose_text_is_compared_loosely_but_stored_as_it_is(make_tables):
+    postings = [
+        *[posting(1, "Pay ", wallet="w1  ", label=FIRST_TOPUP_LABEL + " "), posting(2, "pay")],
+        *[posting(3, "R"), refund(4, "r "), posting(5, "É"), refund(6, "é")],
+        *[posting(7, ""), posting(8, " "), posting(9, "tab", wallet="W1\t")],
+    ]
+    tables = make_tables(user_account=[(1, "W1"), (2, "w1")], wallet_account_record=postings)
+    documents = first_topup_invoices(tables.ledger, tables.accounts, loose_text=True).documents
+    assert by_key(documents, "doc_id", "user_id") == {"Pay ": "2", "É": "2"}
+
+
 def test_the_fee_job_filters_in_the_scan_and_shuffles_once(tables):
     plan = plan_of(fee_invoices(tables.payments).documents)
     assert re.search(r"PushedFilters: .*EqualTo\(pay_biz,4\), EqualTo\(status,2\)", plan)

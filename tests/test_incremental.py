@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from docfill.plans.cutover import Cutover
-from docfill.plans.feeds import fresh_invoices
+from docfill.plans.feeds import fresh_invoices, wallet_user_documents
 from docfill.plans.incremental import load_new_rows
-from docfill.plans.ranked import read_ranked_invoices, store_live_writes
+from docfill.plans.precedence import reconcile_lookup, store_live_writes
 from docfill.schemas import INVOICES, LEDGER, PAYMENTS, WALLET_LOOKUP
 from docfill.sinks.collection import Collection
+from docfill.sinks.store import Store
 from tests.support import bag, by_key, cost, fee, frame, posting, refund
 
 EARLIER = {
@@ -63,14 +64,40 @@ def test_a_loaded_cost_is_not_reset_by_a_repeated_posting(spark, make_tables, st
     assert bag(store.collection(INVOICES).read()) == bag([invoiced])
 
 
-def test_the_marks_stay_if_the_documents_are_not_stored(make_tables, store, monkeypatch):
-    def fail(*arguments, **options):
-        raise OSError("made-up failure")
+def test_a_run_that_fails_to_store_its_documents_is_made_up_for(make_tables, store, monkeypatch):
+    def fail_for_costs(collection, *arguments):
+        if collection.path.endswith(INVOICES):
+            raise OSError("made-up failure")
+        apply(collection, *arguments)
 
-    monkeypatch.setattr(Collection, "apply", fail)
-    with pytest.raises(OSError, match="made-up failure"):
-        load_new_rows(make_tables(**EARLIER), store)
+    tables, apply = make_tables(**LATER), Collection.apply
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(Collection, "apply", fail_for_costs)
+        load_new_rows(tables, store)
     assert store.collection(INVOICES).progress == {}
+    load_new_rows(tables, store)
+    assert bag(store.collection(INVOICES).read()) == bag(fresh_invoices(tables))
+
+
+def test_a_later_run_needs_none_of_the_old_rows(make_tables, store):
+    load_new_rows(make_tables(**EARLIER), store)
+    load_new_rows(make_tables(**{**ADDED, "user_account": EARLIER["user_account"]}), store)
+    assert bag(store.collection(INVOICES).read()) == bag(fresh_invoices(make_tables(**LATER)))
+
+
+def test_a_refund_removes_only_an_open_topup_and_a_fee_resets_nothing(spark, tmp_path, make_tables):
+    untouched = [cost("fee"), cost("foreign", form="toll"), cost("T", status=2, application="A")]
+    topups = [cost("open", form=LEDGER), cost("invoiced", status=2, form=LEDGER, application="A")]
+    refunds = [refund(n, document[0]) for n, document in enumerate(untouched + topups)]
+    tables = make_tables(
+        invoice=untouched + topups,
+        wallet_account_record=refunds,
+        pay_record=[fee(1, "T", "5"), fee(2, "foreign")],
+    )
+    store = Store(spark, str(tmp_path), start_from=tables)
+    load_new_rows(tables, store)
+    marked = cost("invoiced", status=9, form=LEDGER, application="A")
+    assert bag(store.collection(INVOICES).read()) == bag([*untouched, marked])
 
 
 def test_a_late_backfill_does_not_overwrite_newer_rows(make_tables, store):
@@ -78,7 +105,7 @@ def test_a_late_backfill_does_not_overwrite_newer_rows(make_tables, store):
     later = make_tables(**{**LATER, "user_account": [*LATER["user_account"], (3, "W2")]})
     Cutover(later, store).follow()
     Cutover(later, store).backfill()
-    assert bag(read_ranked_invoices(store)) == bag(fresh_invoices(later))
+    assert bag(store.collection(INVOICES).read()) == bag(fresh_invoices(later))
     wallets = by_key(store.collection(WALLET_LOOKUP).read(), "doc_id", "wallet_no")
     assert wallets == {"1": "W1", "2": "W2", "3": "W2"}
 
@@ -90,17 +117,67 @@ def test_a_finished_cutover_keeps_live_writes_and_mends_the_lookup(spark, make_t
     store_live_writes(frame(spark, INVOICES, [invoiced]).withColumn("n", F.lit(1)), store, "n")
     before.backfill()
     Cutover(make_tables(user_account=[(1, "new")], pay_record=[*fees, fee(2, "T")]), store).finish()
-    assert bag(read_ranked_invoices(store)) == bag([invoiced])
+    assert bag(store.collection(INVOICES).read()) == bag([invoiced])
     assert bag(store.collection(WALLET_LOOKUP).read()) == bag([("1", "1", "new")])
 
 
-def test_looking_back_finds_the_rows_that_were_committed_late(make_tables, store):
+def test_late_commits_are_found_by_looking_back_or_else_at_the_finish(make_tables, store):
     def tables(postings, fees):
         return make_tables(**{"user_account": [(1, "W1")], LEDGER: postings, PAYMENTS: fees})
 
+    def stored_ids():
+        return set(by_key(store.collection(INVOICES).read(), "doc_id", "form"))
+
     postings, fees = [posting(10, "preceded")], [fee(10, "seen")]
     Cutover(tables(postings, fees), store).backfill()
     postings.append(posting(9, "preceded", status=1))
-    fees += [fee(9, "late"), fee(1, "beyond the look-back")]
+    fees += [fee(9, "late"), fee(1, "far below the mark")]
     Cutover(tables(postings, fees), store).follow(look_back=5)
-    assert set(by_key(read_ranked_invoices(store), "doc_id", "form")) == {"late", "seen"}
+    assert "late" in stored_ids() and "preceded" not in stored_ids()
+    Cutover(tables(postings, fees), store).finish()
+    assert stored_ids() == {"seen", "late", "far below the mark"}
+
+
+def test_the_finish_follows_updates_and_deletions_and_spares_adopted_costs(
+    spark, tmp_path, make_tables
+):
+    adopted = [cost("invoiced", 1, status=2, application="A1"), cost("foreign", form="toll")]
+    before = make_tables(
+        invoice=[*adopted, cost("never paid")],
+        user_account=[(1, "W1")],
+        wallet_account_record=[posting(1, "refused"), refund(2, "refused"), posting(3, "shared")],
+        pay_record=[
+            *[fee(1, "invoiced"), fee(2, "pending", status=1), fee(3, "deleted"), fee(4, "shared")],
+            *[fee(5, "repaired", "x"), fee(6, "spoilt"), fee(7, "bad and gone", "x")],
+        ],
+    )
+    after = make_tables(
+        user_account=[(2, "W1")],
+        wallet_account_record=[
+            posting(1, "refused"),
+            refund(2, "refused", state=3),
+            posting(3, "shared"),
+        ],
+        pay_record=[
+            fee(1, "invoiced"),
+            fee(2, "pending"),
+            fee(5, "repaired"),
+            fee(6, "spoilt", amount=""),
+        ],
+    )
+    store = Store(spark, str(tmp_path), start_from=before)
+    Cutover(before, store).backfill()
+    Cutover(after, store).finish()
+    topups = [cost(name, form=LEDGER, user="2") for name in ("refused", "shared")]
+    expected = [*adopted, *topups, cost("pending"), cost("repaired")]
+    assert bag(store.collection(INVOICES).read()) == bag(expected)
+    assert by_key(store.quarantine().read(), "source_id", "raw_value") == {6: ""}
+
+
+def test_a_write_during_the_comparison_is_not_undone(spark, store):
+    opened_earlier = store.collection(WALLET_LOOKUP)
+    live = frame(spark, WALLET_LOOKUP, [("1", "1", "live")])
+    store_live_writes(live.withColumn("n", F.lit(1)), store, "n", WALLET_LOOKUP)
+    accounts = frame(spark, "user_account", [(1, "older"), (2, "W2")])
+    reconcile_lookup(wallet_user_documents(accounts), opened_earlier)
+    assert by_key(opened_earlier.read(), "doc_id", "wallet_no") == {"1": "live", "2": "W2"}

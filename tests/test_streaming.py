@@ -6,15 +6,31 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from docfill.plans.ranked import read_ranked_invoices
-from docfill.schemas import LEDGER, PAYMENTS, REQUESTS, RESPONSES, SCHEMAS, WALLET_LOOKUP
+from pyspark.sql import functions as F
+
+from docfill.operators.skew import MIN_ROWS_SETTING
+from docfill.plans.backfill import backfill
+from docfill.plans.cutover import Cutover
+from docfill.plans.feeds import feed_of
+from docfill.plans.incremental import load_new_rows
+from docfill.plans.maintenance import mark_refunded
+from docfill.plans.runs import run_job
+from docfill.schemas import (
+    ACCOUNTS,
+    INVOICES,
+    LEDGER,
+    PAYMENTS,
+    REQUESTS,
+    RESPONSES,
+    SCHEMAS,
+    WALLET_LOOKUP,
+)
 from docfill.sinks.collection import Collection
 from docfill.sources.tables import TableFolder
 from docfill.streaming import loads, monitors
 from docfill.streaming.replay import replay
 from docfill.streaming.runner import start_merging, table_stream
-from tests.support import arrow_table, bag, by_key, fee, frame, posting, refund
+from tests.support import arrow_table, bag, by_key, cost, fee, frame, posting, refund, settings
 
 NOON = datetime(2024, 7, 1, 12, 5)
 
@@ -75,6 +91,55 @@ def test_a_replay_delivers_each_row_once_over_three_batches_and_two_runs(
     assert sorted(n for batches in batches_by_run for ids in batches for n in ids) == [*range(60)]
 
 
+def test_a_table_in_partition_folders_is_streamed_in_place(spark, tmp_path, store):
+    tables, seen = TableFolder(spark, str(tmp_path)), []
+    rows = [fee(n, "T", business=n % 3) for n in range(9)]
+    frame(spark, PAYMENTS, rows).write.partitionBy("pay_biz").parquet(tables.path(PAYMENTS))
+
+    def note_rows(stream, every=None):
+        traced = stream.withColumn("file", F.input_file_name())
+        return start_merging(traced, lambda rows, _: seen.extend(rows.collect()), store, "n", every)
+
+    replay(tables, [PAYMENTS], note_rows)
+    assert bag(row[:-1] for row in seen) == bag(rows)
+    assert all(tables.path(PAYMENTS) in row.file for row in seen)
+
+
+def test_all_loaders_share_one_store(spark, arrive, make_tables, store):
+    def invoices():
+        return store.collection(INVOICES)
+
+    names = ["kept", "streamed refund", "invoiced", "incremental refund", "synced", "preceded"]
+    ledger = [posting(10 + n, name) for n, name in enumerate(names)] + [refund(16, "refund first")]
+    rows = {ACCOUNTS: [(1, "W1")], LEDGER: ledger, PAYMENTS: [fee(10, "fee"), fee(11, "newer")]}
+    tables = make_tables(**rows)
+    backfill([feed_of(LEDGER, tables), feed_of(PAYMENTS, tables)], store)
+    invoices().upsert(frame(spark, INVOICES, [cost("invoiced", 100, 2, LEDGER, "A1")]))
+
+    bonus = posting(21, "kept", label="bonus")
+    stream = arrive(LEDGER, refund(20, "streamed refund"), bonus, posting(1, "preceded", status=1))
+    loads.load_first_topups(stream, tables.accounts, store).awaitTermination()
+    assert not {"streamed refund", "preceded"} & set(by_key(invoices().read(), "doc_id", "form"))
+
+    Cutover(tables, store).backfill()
+    assert run_job(ACCOUNTS, tables, store).replaced == 1
+    arrive(LEDGER, refund(22, "invoiced"), posting(23, "refund first"), posting(24, "fee"))
+    request = 1, WALLET_LOOKUP, "1", '{"walletNo":"new"}', NOON
+    for query in [
+        loads.load_first_topups(stream, tables.accounts, store),
+        loads.load_fees(arrive(PAYMENTS, fee(9, "fee", "9"), fee(20, "newer", "20")), store),
+        loads.sync_wallet_lookup(arrive(REQUESTS, request), store),
+    ]:
+        query.awaitTermination()
+    load_new_rows(make_tables(**{**rows, LEDGER: [*ledger, refund(30, names[3])]}), store)
+    mark_refunded(frame(spark, LEDGER, [refund(31, "synced")]), invoices())
+
+    marked = [cost("invoiced", 100, 9, LEDGER, "A1"), cost("synced", 100, 9, LEDGER)]
+    standing = [cost("kept", form=LEDGER), cost("fee"), cost("newer", 20)]
+    assert bag(invoices().read()) == bag(marked + standing)
+    assert bag(store.collection(WALLET_LOOKUP).read()) == bag([("1", "1", "new")])
+
+
 def test_an_older_lookup_request_loses_and_unusable_ones_stand_once(
     spark, arrive, run_with_crash, store
 ):
@@ -87,7 +152,7 @@ def test_an_older_lookup_request_loses_and_unusable_ones_stand_once(
     run_with_crash(loads.sync_wallet_lookup, arrive(REQUESTS, *second), store)
 
     lookup = Collection.open(spark, store.path(WALLET_LOOKUP))
-    assert bag(lookup.read()) == bag([("1", "1", "new", 5)])
+    assert bag(lookup.read(origins=True)) == bag([("1", "1", "new", None, 5)])
     rejected = Collection.open(spark, store.path("rejected_lookup_writes")).read()
     assert by_key(rejected, "request_id", "reason") == {6: "no_wallet", 7: "no_doc_id"}
 
@@ -96,7 +161,7 @@ def test_an_older_fee_row_loses_and_rejects_stand_once(arrive, run_with_crash, s
     loads.load_fees(arrive(PAYMENTS, fee(5, "T", "5")), store).awaitTermination()
     later = arrive(PAYMENTS, fee(4, "T", "4"), fee(6, "T", "n/a"), fee(7, None))
     run_with_crash(loads.load_fees, later, store)
-    amounts = by_key(read_ranked_invoices(store), "doc_id", "cost_count")
+    amounts = by_key(store.collection(INVOICES).read(), "doc_id", "cost_count")
     assert amounts == {"T": 5, "auto:pay_record:7": 100}
     assert by_key(store.quarantine().read(), "source_id", "reason") == {6: "bad_amount"}
 
@@ -113,11 +178,11 @@ def test_topups_are_withdrawn_but_fees_in_the_same_collection_are_not(
     ]
     for query in side_by_side:
         query.awaitTermination()
-    assert set(by_key(read_ranked_invoices(store), "doc_id", "form")) == set(names)
+    assert set(by_key(store.collection(INVOICES).read(), "doc_id", "form")) == set(names)
 
     late = refund(20, "refunded"), posting(1, "preceded", status=1), refund(21, "also a fee")
     run_with_crash(loads.load_first_topups, arrive(LEDGER, *late), accounts, store)
-    forms = by_key(read_ranked_invoices(store), "doc_id", "form")
+    forms = by_key(store.collection(INVOICES).read(), "doc_id", "form")
     assert forms == {"kept": LEDGER, "also a fee": PAYMENTS}
 
 
@@ -142,18 +207,21 @@ def test_a_refund_that_arrives_first_raises_its_alert_once(arrive, store):
     assert by_key(alerts, "refund_id", "gap_seconds") == {2: 2_592_000, 5: 0}
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
 @pytest.mark.parametrize(("many", "one"), [(posting, refund), (refund, posting)])
-def test_a_salted_payment_still_pairs_after_a_restart_without_history(
-    spark, as_if_huge, arrive, store, many, one
+def test_a_payment_that_turns_hot_later_is_spread_and_pairs_once_across_a_crash(
+    spark, arrive, run_with_crash, store, many, one, broadcast_limit
 ):
-    rows = [many(n, "P") for n in range(40)]
-    history = frame(spark, LEDGER, rows)
-    monitors.alert_on_refunds(arrive(LEDGER, *rows), store, history).awaitTermination()
-    monitors.alert_on_refunds(arrive(LEDGER, one(99, "P")), store).awaitTermination()
+    tuning = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, MIN_ROWS_SETTING: "5"}
+    with settings(spark, {**tuning, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        monitors.alert_on_refunds(arrive(LEDGER, one(999, "P")), store).awaitTermination()
+        storm = arrive(LEDGER, *(many(n, "P") for n in range(400)))
+        run_with_crash(monitors.alert_on_refunds, storm, store)
     alerts = monitors.read_refund_alerts(store)
     pairs = sorted(sorted(row) for row in alerts.select("topup_id", "refund_id").collect())
-    assert pairs == [[n, 99] for n in range(40)]
-    assert alerts.select("_metadata.file_name").distinct().count() > 4
+    assert pairs == [[n, 999] for n in range(400)]
+    last_write = Collection.open(spark, store.path("refund_alerts")).folders()[-1]
+    assert spark.read.parquet(last_write).select("_metadata.file_name").distinct().count() > 4
 
 
 def test_an_answer_confirms_whether_it_is_read_first_or_last(arrive, run_with_crash, store):
