@@ -30,6 +30,23 @@ _MARGIN = 1e-6
 
 _LONG = np.iinfo(np.int64)
 
+# What ``exact_top_products`` returns, for checking it with DuckDB on vectors of one length.
+TOP_PRODUCTS_SQL = """
+WITH steps AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM steps q JOIN steps c ON c.vec_id <> q.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scored
+QUALIFY rank <= 5
+"""
+
 
 class PivotIndex:
     """An index of every usable row of a table with ``vec_id`` and ``embedding``.

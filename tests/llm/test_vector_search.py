@@ -1,3 +1,4 @@
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -20,7 +21,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import bag, frame, plan_of, sample_data
+from tests.support import assert_same_table, bag, frame, plan_of, sample_data
 
 
 def cosines(vectors, query):
@@ -66,6 +67,14 @@ def test_both_queries_on_the_sample(spark):
     assert bag(exact_top_products(spark, folder)) == bag(brute_force(rows, products))
 
 
+def test_the_product_search_matches_its_sql(spark):
+    folder = sample_data("sf0.01")
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW embeddings AS FROM '{folder}/embeddings.parquet'")
+        expected = database.sql(pivot_search.TOP_PRODUCTS_SQL).to_arrow_table()
+    assert_same_table(exact_top_products(spark, folder).toArrow(), expected)
+
+
 def test_clustered_vectors_need_few_probes_and_a_hot_list_is_tiled(spark):
     rows = embedding_rows(with_a_third_alike(clustered_vectors(1_500, 40, spread=0.2)))
     table = with_clashing_columns(frame(spark, EMBEDDINGS, rows))
