@@ -9,7 +9,7 @@ from docfill.functions.predicates import first_label
 from docfill.operators.documents import pair_documents
 from docfill.plans.feeds import fee_invoices
 from docfill.schemas import INVOICES, TEXT, schema_of
-from docfill.sinks.collection import DELETED, Collection, ensure_collection
+from docfill.sinks.collection import DELETED, ORIGINS, Collection, ensure_collection
 from docfill.sinks.store import Store
 from docfill.sources.tables import TableFolder
 from docfill.workspace import cached
@@ -27,8 +27,8 @@ def undo_record(stored: DataFrame, documents: DataFrame) -> DataFrame:
     """
     action = first_label({"delete": F.col("stored").isNull()}, otherwise="restore")
     return (
-        pair_documents("left", fresh=documents.select(*stored.columns), stored=stored)
-        .filter(~F.col("fresh").eqNullSafe(F.col("stored")))
+        pair_documents("left", fresh=documents[stored.drop(*ORIGINS).columns], stored=stored)
+        .filter(~F.col("fresh").eqNullSafe(F.col("stored").dropFields(*ORIGINS)))
         .select("doc_id", "stored.*", action.alias("undo_action"))
     )
 
@@ -44,7 +44,7 @@ def merge_with_undo(documents: DataFrame, collection: Collection) -> Collection:
         schema_of(*collection.schema, undo_action=TEXT),
     )
     with cached(documents):
-        undo.rewrite(undo_record(collection.read(), documents))
+        undo.rewrite(undo_record(collection.read(origins=True), documents))
         collection.merge(documents)
     return undo
 
@@ -67,6 +67,6 @@ def backfill_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
     invoices = Store.for_run(spark, "rollback", start_from=tables).collection(INVOICES)
     undo = merge_with_undo(fee_invoices(tables.payments).documents, invoices)
-    roll_back(invoices, undo.read())
+    roll_back(invoices, undo.read(origins=True))
     verify_restored(invoices.read(), tables.invoices)
     return undo.read()
