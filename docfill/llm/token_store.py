@@ -264,9 +264,10 @@ def _write_indexes(places: DataFrame, path: str, count: int) -> DataFrame:
     )
 
 
-def _by_number(files: DataFrame, count: int) -> list[tuple[str | None, int]]:
+def _by_number(files: DataFrame, at_least: int) -> list[tuple[str | None, int]]:
     """The name and size of each numbered file. The driver gets one row per file."""
     found = {number: (name, size) for number, name, size in files.collect()}
+    count = max(max(found, default=0) + 1, at_least)
     return [found.get(number, (None, 0)) for number in range(count)]
 
 

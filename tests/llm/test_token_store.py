@@ -99,6 +99,18 @@ def test_files_of_a_lost_attempt_do_not_count_and_a_store_is_not_overwritten(
         write_token_store(docs, str(tmp_path), encoder)
 
 
+def test_the_manifest_lists_the_shards_that_were_written_however_many_were_asked_for(
+    spark, tmp_path, encoder, texts, ids_of, monkeypatch
+):
+    docs = frame(spark, DOCUMENTS, [(*row, None) for row in texts.items()])
+    by_range = type(docs).repartitionByRange
+    monkeypatch.setattr(
+        type(docs), "repartitionByRange", lambda df, count, *keys: by_range(df, count + 3, *keys)
+    )
+    store = write_token_store(docs, str(tmp_path), encoder)
+    assert store.get(max(texts)).tolist() == ids_of(texts[max(texts)])
+
+
 def test_ids_beyond_sixteen_bits_get_a_wider_type():
     wide = DocumentEncoder(tokenizer_path(BYTE_VOCABULARY), end_id=70_000)
     assert wide.id_type == "<u4" and wide.encode(pa.array(["!"])).values.tolist() == [0, 70_000]
