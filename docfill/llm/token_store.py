@@ -39,6 +39,7 @@ from docfill.llm.corpus import read_table, text_bytes, text_or_empty, tokenizer_
 from docfill.llm.ragged import Ragged, offsets_of, runs
 from docfill.llm.tasks import SLICE_BYTES, share, text_slices
 from docfill.llm.words import WordCache
+from docfill.session import shuffle_partitions
 from docfill.workspace import materialize, new_scratch_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -189,6 +190,8 @@ def write_token_store(
     A null or empty text is just the end id, and a very long one makes its shard longer. Every row
     is written: those of one id in the order of their texts' hashes, and those without an id last.
     The index leads to the first row of each id. An empty table gives an empty store.
+
+    Files are smaller than asked for if the session's shuffle partitions would otherwise lie idle.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
@@ -196,9 +199,9 @@ def write_token_store(
         raise FileExistsError(f"{folder.path} already holds a token store")
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     row_count, byte_count = texts.agg(F.count("*"), F.sum(text_bytes())).first()
-    cores = spark.sparkContext.defaultParallelism
-    shard_count = max((byte_count or 0) // shard_text_bytes + 1, cores)
-    index_count = max(row_count // keys_per_index + 1, cores)
+    tasks = min(shuffle_partitions(spark), (byte_count or 0) // SLICE_BYTES + 1)
+    shard_count = max((byte_count or 0) // shard_text_bytes + 1, tasks)
+    index_count = max(row_count // keys_per_index + 1, tasks)
 
     places = materialize(_write_shards(texts, folder.path, encoder, shard_count), "token-places")
     shards = _by_number(places.groupBy("shard", "file").agg(F.sum("length")), shard_count)
