@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by cosine, scanning only as many dimensions as it takes.
 
-Vectors are scaled to length 1, turned by a random rotation and kept in inverted lists around
-centres. After the rotation, the first d of D dimensions hold a Beta(d/2, (D-d)/2) share of any
-squared distance. A list is scanned in blocks of columns, and after each block a test abandons the
+Vectors are kept in inverted lists around centres. For a scan, a list is scaled to length 1, turned
+by a random rotation and cut into blocks of columns. After the rotation, the first d of D dimensions
+hold a Beta(d/2, (D-d)/2) share of any squared distance. So after each block, a test abandons the
 candidates whose partial distance is too large for them to be within the query's k-th distance. The
 survivors get their exact cosine from the original vectors.
 """
@@ -58,9 +58,9 @@ class AdaptiveScanIndex:
             return
         vectors = materialize(cells.one_per_id(vectors, self.length), "vectors")
         row_count = vectors.count()
-        sample = cells.sample_vectors(vectors, row_count, sample_rows, seed)
+        sample = cells.sample_for_centres(vectors, row_count, sample_rows, seed)
         self._trial = cells.sample_vectors(vectors, row_count, _TRIAL_QUERIES, seed + 1)
-        found = cells.find_centres(unit_rows(matrix(sample["vector"])), row_count)
+        found = cells.find_centres(unit_rows(sample), row_count)
         turn = np.linalg.qr(np.random.default_rng(seed).normal(size=(self.length,) * 2)).Q
         self._centres = centres = share(embeddings.sparkSession, found)
         self._rotation = share(embeddings.sparkSession, turn)

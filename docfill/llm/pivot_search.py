@@ -71,7 +71,7 @@ class PivotIndex:
         square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
         row_count, longest = vectors.agg(F.count("*"), F.sqrt(F.max(square))).first()
         self._radius = radius = max(longest, 1.0)
-        sample = matrix(cells.sample_vectors(vectors, row_count, sample_rows, seed=0)["vector"])
+        sample = cells.sample_for_centres(vectors, row_count, sample_rows, seed=0)
         found = cells.find_centres(_lifted(sample, radius), row_count)
         self._pivots = pivots = share(embeddings.sparkSession, found)
 

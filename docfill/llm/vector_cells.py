@@ -22,6 +22,7 @@ TILE_ROWS = 4_096
 QUERY_EVERY = 50
 
 _SAMPLED_ROWS_PER_CELL = 16
+_SPARE_DRAWS = 64
 _CLUSTERING_PASSES = 10
 _ROWS_AT_ONCE = 1_024
 
@@ -54,10 +55,16 @@ def one_per_id(vectors: DataFrame, length: int) -> DataFrame:
 def sample_vectors(vectors: DataFrame, row_count: int, limit: int, seed: int) -> pa.Table:
     """At most ``limit`` rows, chosen by the hash of their ids."""
     draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), max(row_count, 1))
-    chosen = vectors.select("vec_id", "vector").filter(draw < limit)
+    chosen = vectors.select("vec_id", "vector").filter(draw < limit + _SPARE_DRAWS)
     return chosen.orderBy(draw, "vec_id").limit(limit).toArrow()
 
 
+def sample_for_centres(vectors: DataFrame, row_count: int, limit: int, seed: int) -> np.ndarray:
+    """As many rows as :func:`find_centres` needs, and at most ``limit``."""
+    needed = 2 * _SAMPLED_ROWS_PER_CELL * math.isqrt(row_count)
+    return matrix(sample_vectors(vectors, row_count, min(needed, limit), seed)["vector"])
+
+
 def find_centres(sample: np.ndarray, row_count: int) -> np.ndarray:
     """About the square root of ``row_count`` directions, by spherical k-means on ``sample``."""
     count = max(1, min(math.isqrt(row_count), len(sample) // _SAMPLED_ROWS_PER_CELL))
