@@ -25,6 +25,7 @@ _SAMPLED_ROWS_PER_CELL = 16
 _SPARE_DRAWS = 64
 _CLUSTERING_PASSES = 10
 _ROWS_AT_ONCE = 1_024
+_SMALLEST_PIECE = 128
 
 
 def finite_vectors(table: DataFrame) -> DataFrame:
@@ -132,6 +133,7 @@ def cell_lists(cells: np.ndarray, chosen: np.ndarray) -> pa.Array:
 
 def search_cells(
     members: DataFrame,
+    sizes: np.ndarray,
     queries: DataFrame,
     scan: Callable[[pa.Table, pa.Table], pa.Table],
     further_cells: Column,
@@ -144,30 +146,31 @@ def search_cells(
     which ``further_cells`` chooses the other cells to visit and ``scan`` drops what cannot count.
     """
     queries = materialize(queries, "queries")
-    at_home = _best(_scan_tiles(members, queries, scan, tile_rows), k)
+    at_home = _best(_scan_tiles(members, sizes, queries, scan, tile_rows), k)
     at_home = materialize(at_home, "home-neighbours")
     bars = at_home.filter(F.col("rank") == k).select(
         F.col("query_id").alias("vec_id"), F.col("score").alias("bar")
     )
     travelling = queries.drop("bar").join(bars, "vec_id")
     travelling = travelling.withColumn("cells", F.array_except(further_cells, "cells"))
-    abroad = _scan_tiles(members, materialize(travelling, "queries"), scan, tile_rows)
+    abroad = _scan_tiles(members, sizes, materialize(travelling, "queries"), scan, tile_rows)
     return _best(abroad.unionByName(at_home.drop("rank")), k)
 
 
 def _scan_tiles(
     members: DataFrame,
+    sizes: np.ndarray,
     queries: DataFrame,
     scan: Callable[[pa.Table, pa.Table], pa.Table],
     tile_rows: int,
 ) -> DataFrame:
     visitors = queries.select("vec_id", "vector", "bar", F.explode("cells").alias("cell"))
+    visits = cell_sizes(visitors, len(sizes))
 
-    def pieces(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
-
-    # The grid has at most one row per centre, and the size of the sample bounds those.
-    grid = pieces(members, "across").join(pieces(visitors, "down"), "cell").toArrow()
+    # The grid has one row per centre, and the size of the sample bounds those.
+    pieces = {"across": _pieces(sizes, tile_rows), "down": _pieces(visits, tile_rows)}
+    grid = pa.table({"cell": np.arange(len(sizes), dtype=np.int32), **pieces})
+    grid = grid.filter((sizes > 0) & (visits > 0))
 
     def dealt(rows: DataFrame, split: str, repeated: str) -> DataFrame:
         return (
@@ -193,6 +196,12 @@ def _scan_tiles(
     )
 
 
+def _pieces(counts: np.ndarray, tile_rows: int) -> np.ndarray:
+    """Into how many pieces to cut each cell: none outgrows a tile, or twice the usual cell."""
+    usual = max(2 * np.median(counts), _SMALLEST_PIECE)
+    return np.ceil(counts / min(usual, tile_rows)).astype(np.int64)
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     """Spark keeps only the ``k`` best of each query and task ahead of this shuffle."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
