@@ -44,7 +44,8 @@ def near_duplicate_groups(
     The latter is the smallest id of its group, and null only if all of the group's ids are.
     """
     prints = _fingerprinted(docs, shingle_words)
-    leaders = _leaders(prints, max_distance)
+    # As a stored table, it lets Spark split the groups of copies that are too small to be salted.
+    leaders = materialize(_leaders(prints, max_distance), "leaders")
     return lookup_join(prints, leaders, ["fingerprint"], row_id="document").select(
         "document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
     )
