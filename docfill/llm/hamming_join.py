@@ -25,9 +25,10 @@ from docfill.operators.joins import lookup_join
 from docfill.operators.skew import bigint_array
 from docfill.workspace import materialize
 
-BLOCK_SIZE = 512
+BLOCK_SIZE = 2_048
 
 _BITS = 64
+_ROWS_AT_ONCE = 64
 _LINKS_AT_ONCE = 1 << 19
 
 
@@ -122,21 +123,29 @@ def _with_each_block(pairs: DataFrame, side: str, blocks: DataFrame) -> DataFram
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ones, others = (
-            Ragged(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
-            for lists in batch.columns
-        )
-        links, link_count = [], 0
-        for row in range(len(batch)):
-            one, other = ones[row], others[row]
-            distances = np.bitwise_count((one[:, None] ^ other).view(np.uint64))
-            near_one, near_other = np.nonzero(distances <= max_distance)
-            links.append(np.stack([one[near_one], other[near_other]]))
-            link_count += len(near_one)
-            if link_count >= _LINKS_AT_ONCE or row == len(batch) - 1:
-                yield _spanning_stars(np.concatenate(links, axis=1))
-                links, link_count = [], 0
+    held, count = [], 0
+    for links in (links for batch in batches for links in _close_pairs(batch, max_distance)):
+        held.append(links)
+        count += links.shape[1]
+        if count >= _LINKS_AT_ONCE:
+            yield _spanning_stars(np.concatenate(held, axis=1))
+            held, count = [], 0
+    if held:
+        yield _spanning_stars(np.concatenate(held, axis=1))
+
+
+def _close_pairs(blocks: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
+    ones, others = (
+        Ragged(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+        for lists in blocks.columns
+    )
+    for one, other in zip(ones, others, strict=True):
+        for start in range(0, len(one), _ROWS_AT_ONCE):
+            strip = one[start : start + _ROWS_AT_ONCE]
+            close = np.bitwise_count((strip[:, None] ^ other).view(np.uint64)) <= max_distance
+            if close.any():
+                in_strip, in_other = np.nonzero(close)
+                yield np.stack([strip[in_strip], other[in_other]])
 
 
 def _spanning_stars(links: np.ndarray) -> pa.RecordBatch:
