@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from docfill.llm import recurrent
 from docfill.llm.corpus import in_fold, read_table, text_bytes, text_or_empty
-from docfill.llm.ragged import Ragged, counting_up
+from docfill.llm.ragged import Ragged, counting_up, offsets_of
 from docfill.llm.recurrent import Weights, sigmoid
-from docfill.llm.tasks import from_text
+from docfill.llm.tasks import from_text, text_slices
 from docfill.llm.word_features import Vocabulary, choose_vocabulary, plain_words
 from docfill.workspace import materialize
 
@@ -159,9 +159,11 @@ class _Windows:
 
 
 def _read(texts: pa.Array) -> tuple[pa.Array, Ragged]:
-    words = plain_words(texts)
-    distinct, numbers = words.distinct()
-    return distinct, Ragged(numbers, words.offsets)
+    """The different words of ``texts``, and each text as places among them."""
+    parts = [plain_words(texts[part]) for part in text_slices(texts)] or [plain_words(texts)]
+    words = pa.chunked_array([part.items for part in parts]).dictionary_encode().combine_chunks()
+    offsets = offsets_of(np.concatenate([np.diff(part.offsets) for part in parts]))
+    return words.dictionary, Ragged(words.indices.to_numpy(), offsets)
 
 
 def train_toxicity(

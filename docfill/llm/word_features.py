@@ -25,6 +25,9 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FREQUENT_WORDS = 256
 _FITTING_PASSES = 24
 
+# Keys are tallied in so many parts, to keep the tables small.
+_KEY_PARTS = 11
+
 # Every feature is taken to occur in so many further texts without the label, which damps rare ones.
 _DOUBT = 2.0
 _LEAST_CHANCE = 1e-3
@@ -35,7 +38,7 @@ def plain_words(texts: pa.Array) -> Words:
     content = Ragged.from_bytes(texts)
     spaced = content.values.tobytes().translate(_SIGNS_TO_SPACES.lower())
     cleaned = Ragged(np.frombuffer(spaced, np.uint8), content.offsets)
-    return split_words(cleaned.to_bytes().view(pa.large_string()))
+    return split_words(cleaned.to_bytes().cast(pa.binary()).view(pa.string()))
 
 
 def feature_keys(words: pa.Array) -> Iterator[Ragged]:
@@ -45,16 +48,23 @@ def feature_keys(words: pa.Array) -> Iterator[Ragged]:
     """
     lower = pc.utf8_lower(words).cast(pa.string())
     marked = Ragged.from_bytes(pc.binary_join_element_wise("<", lower, ">", ""))
-    padded = np.concatenate([marked.values, np.zeros(8, np.uint8)])
-    ahead = np.ndarray(len(marked.values), "<u8", padded, strides=(1,)).copy()
-    positions = counting_up(marked.lengths).values
-    remaining = np.repeat(marked.lengths, marked.lengths) - positions
+    yield Ragged(_hashes(marked), np.arange(len(words) + 1))
 
-    terms = (positions << 8 | marked.values).astype(np.uint64) * _ODD_MULTIPLIER
-    terms = (terms ^ (terms >> 29)) * _ODD_MULTIPLIER
-    yield Ragged(Ragged(terms, marked.offsets).sums(np.uint64), np.arange(len(words) + 1))
+    padded = np.concatenate([marked.values, np.zeros(8, np.uint8)])
+    eight_bytes_on = np.ndarray(len(marked.values), "<u8", padded, strides=(1,))
     for length in GRAM_LENGTHS:
-        yield Ragged((ahead << 8 * (8 - length)) * (remaining >= length), marked.offsets)
+        grams = eight_bytes_on << 8 * (8 - length)
+        for overhang in range(1, length):
+            grams[np.maximum(marked.offsets[1:] - overhang, 0)] = 0
+        yield Ragged(grams, marked.offsets)
+
+
+def _hashes(words: Ragged) -> np.ndarray:
+    terms = (counting_up(words.lengths).values << 8 | words.values).view(np.uint64)
+    terms *= _ODD_MULTIPLIER
+    terms ^= terms >> 29
+    terms *= _ODD_MULTIPLIER
+    return Ragged(terms, words.offsets).sums(np.uint64)
 
 
 @dataclass(frozen=True)
@@ -83,33 +93,23 @@ def choose_vocabulary(words: pa.Array, texts: Ragged, labels: np.ndarray) -> Voc
     ``texts`` holds places in ``words``. A label belongs to a whole text although a few words cause
     it, and a network that could look up any feature would learn the texts by heart instead.
     """
-    owners, word_numbers = np.divmod(np.unique(texts.owners() << 32 | texts.values), 1 << 32)
-    marked = labels[owners] == 1
-    in_all = np.bincount(word_numbers, minlength=len(words))
-    in_marked = np.bincount(word_numbers[marked], minlength=len(words))
-    usual_share = in_marked.sum() / max(in_all.sum(), 1)
+    texts = Ragged.from_lists([np.unique(text) for text in texts])
+    marked = texts.take(np.flatnonzero(labels == 1))
+    in_all, in_marked = (np.bincount(part.values, minlength=len(words)) for part in (texts, marked))
+    least_share = (1 + in_marked.sum() / max(in_all.sum(), 1)) / 2
+    most_used = words.take(np.argsort(-in_all, kind="stable")[:_FREQUENT_WORDS])
+    frequent = next(feature_keys(most_used)).values
 
     candidates, holders, occurrences = [], [], []
     for keys in feature_keys(words):
-        numbers, different = pd.factorize(keys.values)
-        hosts = keys.owners()
-        total, hits = (np.bincount(numbers, count[hosts]) for count in (in_all, in_marked))
-        chosen = (hits >= 2) & (hits >= total * (1 + usual_share) / 2) & (different != 0)
+        hosts, numbers, chosen = _telling_keys(keys, in_all, in_marked, least_share)
         if not candidates:
-            frequent = different[np.argsort(-total, kind="stable")[:_FREQUENT_WORDS]]
-            chosen |= np.isin(different, frequent)
-        new_numbers = sum(map(len, candidates)) + np.cumsum(chosen) - 1
-        held = chosen[numbers]
-        holders.append(np.stack([hosts[held], new_numbers[numbers[held]]]))
-        candidates.append(different[chosen])
-        occurrences.append(total[chosen])
-
-    chances = _fit_noisy_or(
-        np.stack([owners[marked], word_numbers[marked]]),
-        np.concatenate(holders, axis=1),
-        np.concatenate(occurrences),
-        len(words),
-    )
+            chosen = np.concatenate([chosen, np.setdiff1d(frequent, chosen)])
+        holders.append(np.stack([hosts, sum(map(len, candidates)) + numbers]))
+        candidates.append(chosen)
+        occurrences.append(np.bincount(numbers, in_all[hosts], len(chosen)))
+
+    chances = _fit_noisy_or(marked, np.hstack(holders), np.concatenate(occurrences), len(words))
     keys, evidence = [], [np.zeros(1)]
     by_kind = Ragged(chances, offsets_of([len(kind) for kind in candidates]))
     for kind, chance in zip(candidates, by_kind, strict=True):
@@ -120,15 +120,35 @@ def choose_vocabulary(words: pa.Array, texts: Ragged, labels: np.ndarray) -> Voc
     return Vocabulary(keys, np.concatenate(evidence))
 
 
+def _telling_keys(
+    keys: Ragged, in_all: np.ndarray, in_marked: np.ndarray, least_share: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys that recur, and mostly in marked texts.
+
+    Before them come their occurrences in words, as the word's and the key's number.
+    """
+    found = []
+    part_of_key = (keys.values % _KEY_PARTS).astype(np.uint8)
+    for part in range(_KEY_PARTS):
+        places = np.flatnonzero((part_of_key == part) & (keys.values != 0))
+        hosts = np.searchsorted(keys.offsets, places, side="right") - 1
+        numbers, _ = pd.factorize(keys.values[places])
+        total, hits = (np.bincount(numbers, count[hosts]) for count in (in_all, in_marked))
+        telling = (hits >= 2) & (hits >= total * least_share)
+        found.append(np.stack([hosts, places])[:, telling[numbers]])
+    hosts, places = np.hstack(found)
+    return hosts, *pd.factorize(keys.values[places])
+
+
 def _fit_noisy_or(
-    text_words: np.ndarray, word_features: np.ndarray, occurrences: np.ndarray, word_count: int
+    marked: Ragged, word_features: np.ndarray, occurrences: np.ndarray, word_count: int
 ) -> np.ndarray:
     """Each feature's chance to cause the label, if every occurrence is an independent try.
 
     Expectation maximisation shares each marked text among its features. One that only accompanies
     the true causes gets ever less of the credit.
     """
-    (texts, their_words), (hosts, features) = text_words, word_features
+    texts, their_words, (hosts, features) = marked.owners(), marked.values, word_features
     chances = np.full(len(occurrences), 0.01)
     for _ in range(_FITTING_PASSES):
         word_hazards = np.bincount(hosts, -np.log1p(-chances)[features], word_count)
