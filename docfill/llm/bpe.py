@@ -4,6 +4,7 @@ The ids and the decoded texts equal those of the ``tokenizers`` library without
 tokens, truncation or padding. That library only normalises and splits here; the merging is done by
 ``merge_tree``. Rows are independent, so there is no shuffle, repeated rows stay repeated, and an
 empty table stays empty. A null text is empty and has no ids. Texts of any length are encoded whole.
+Other columns stay, but for one that is named like the added column.
 """
 
 from __future__ import annotations

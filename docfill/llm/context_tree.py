@@ -82,7 +82,8 @@ class ContextTreeModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace ``text`` by its log10 probability ``score``, ``n_bytes`` and ``bits_per_byte``.
 
-        Every row gets a finite score and keeps its other columns; an empty table stays empty.
+        Every row gets a finite score, whatever its id and length, and an empty table stays empty.
+        Other columns stay, but for those named like the added ones.
         """
         sums = sum_values(docs, partial(_grams, depth=self.depth), self._head, self._code_lengths)
         results = {

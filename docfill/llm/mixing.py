@@ -58,7 +58,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> D
     ``size`` defaults to the words of the whole text; null and empty texts have size 0. Null is a
     source like any other, and a source of size 0 gets no copies. Repeated rows each count towards
     their source. Rows of one source and id, null included, share one draw. An empty table stays
-    empty, and the result depends on neither the order nor the partitioning of the rows.
+    empty, and the result depends on neither the order nor the partitioning of the rows. Other
+    columns stay, but for those named like the added ones.
     """
     return unboxed(_with_copies(docs, mixture, size), "size", "source_size", "target", "copies")
 

@@ -50,7 +50,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFram
 
     A shard exceeds ``max_bytes`` only if no bit can split it: it then holds one very long text, or
     the repeats of one id and text. Null and empty texts weigh nothing, null is an id like any
-    other, repeated rows stay repeated, and an empty table has no shards.
+    other, repeated rows stay repeated, and an empty table has no shards. Other columns stay, but
+    for those named like the added ones.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")

@@ -6,7 +6,7 @@ of more than half of them. Documents are linked if their fingerprints differ in
 ``max_distance`` bits, and a group is all that such links reach.
 
 Texts of any length count whole. Null and blank texts have the fingerprint 0 and link like any
-other. An empty table stays empty.
+other. An empty table stays empty, and further columns play no part whatever their names.
 """
 
 from __future__ import annotations

@@ -111,7 +111,8 @@ def count_tokens(docs: DataFrame, counter: PieceCounter) -> DataFrame:
     """Add ``n_tokens`` of each whole ``text``, however long; it is 0 for a null or empty one.
 
     Rows are independent, so there is no shuffle, repeated rows stay repeated, and an empty table
-    stays empty. Of equally good cuts, the one with the longest last piece counts.
+    stays empty. Of equally good cuts, the one with the longest last piece counts. Other columns
+    stay, and an earlier ``n_tokens`` is replaced.
     """
     return docs.withColumn(
         "n_tokens", from_text(docs.sparkSession, counter, PieceCounter.count, "bigint")

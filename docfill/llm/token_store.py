@@ -189,7 +189,8 @@ def write_token_store(
 
     A null or empty text is just the end id, and a very long one makes its shard longer. Every row
     is written: those of one id in the order of their texts' hashes, and those without an id last.
-    The index leads to the first row of each id. An empty table gives an empty store.
+    The index leads to the first row of each id. An empty table gives an empty store, and other
+    columns are ignored.
 
     Files are smaller than asked for if the session's shuffle partitions would otherwise lie idle.
     """

@@ -208,7 +208,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1 that depends on nothing but the whole ``text``.
 
     A null text, or one without words, gets the model's lowest score. Rows are independent, so there
-    is no shuffle, repeated rows stay repeated, and an empty table stays empty.
+    is no shuffle, repeated rows stay repeated, and an empty table stays empty. Other columns stay,
+    and an earlier ``score`` is replaced.
     """
     return docs.withColumn(
         "score", from_text(docs.sparkSession, model, ToxicityModel.scores, "double")
