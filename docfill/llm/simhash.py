@@ -61,7 +61,8 @@ def drop_near_duplicates(
     leaders = _leaders(_fingerprinted(docs, shingle_words), max_distance)
     kept = leaders.filter(F.col("first") == F.col("leader")).select("leader.*")
     rows = boxed(docs, doc_id=F.col("doc_id"), text_hash=text_hash())
-    key = F.struct("doc_id", "text_hash").alias("key")
+    # With one plain key, the join reuses the shuffle that removed the repeats.
+    key = F.concat_ws(":", "doc_id", "text_hash").alias("key")
     different = rows.select("*", key).dropDuplicates(["key"])
     return unboxed(different.join(kept.select(key), "key", "semi"))
 

@@ -8,7 +8,7 @@ import xxhash
 from docfill.llm.hamming_join import hamming_links
 from docfill.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash_groups
 from tests.llm.corpora import DOCUMENTS, prose, stored_rows, with_clashing_columns, words_of
-from tests.support import bag, by_key, frame
+from tests.support import bag, by_key, frame, plan_of
 
 
 def fingerprint_of(text, shingle_words=4):
@@ -78,7 +78,7 @@ def test_many_exact_and_near_copies_under_other_parameters(spark, as_if_huge):
     assert 40 < len(set(expected.values())) < 50
 
 
-def test_exactly_one_row_of_each_group_stays_unchanged(spark):
+def test_exactly_one_row_of_each_group_stays_unchanged(spark, as_if_huge):
     long = prose(random.Random(2), 2_000)
     staying = [(1, long, "a"), (4, None, None), (6, "twice", "a"), (6, "same id", "a")]
     staying.append((None, "only without an id", "a"))
@@ -86,4 +86,6 @@ def test_exactly_one_row_of_each_group_stays_unchanged(spark):
     going += [(7, "TWICE\n", "a"), (None, "only without an id", "a")]
     docs, expected = (frame(spark, DOCUMENTS, rows) for rows in (going + staying, staying))
     kept = drop_near_duplicates(with_clashing_columns(docs))
+    assert plan_of(kept).count("Exchange hashpartitioning(key") == 2
+    assert "Exchange hashpartitioning(cast" not in plan_of(kept)
     assert bag(kept) == bag(with_clashing_columns(expected))
