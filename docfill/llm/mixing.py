@@ -64,10 +64,14 @@ def plan_mix(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> D
     return unboxed(_with_copies(docs, mixture, size), "size", "source_size", "target", "copies")
 
 
+def emit_copies(plan: DataFrame) -> DataFrame:
+    """Each row of a plan as often as its ``copies`` say."""
+    return unboxed(boxed(plan, repeat=F.explode(F.array_repeat(F.lit(True), "copies"))))
+
+
 def mix_sources(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFrame:
     """Each row of ``docs``, unchanged, as often as :func:`plan_mix` takes it."""
-    repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return unboxed(_with_copies(docs, mixture, size).withColumn("repeat", repeats))
+    return unboxed(emit_copies(_with_copies(docs, mixture, size)))
 
 
 def _with_copies(docs: DataFrame, mixture: Mixture, size: Column | None) -> DataFrame:
@@ -82,7 +86,7 @@ def _with_copies(docs: DataFrame, mixture: Mixture, size: Column | None) -> Data
     chance = F.shiftrightunsigned("draw", 64 - _DRAW_BITS) / 2.0**_DRAW_BITS
     return lookup_join(
         rows, _with_targets(sources, mixture), ["source"], row_id="draw", null_safe=True
-    ).withColumn("copies", F.floor(rate) + (chance < rate - F.floor(rate)).cast("bigint"))
+    ).withColumn("copies", F.floor(rate).cast("int") + (chance < rate % 1).cast("int"))
 
 
 def _weighted(sources: DataFrame, mixture: Mixture) -> DataFrame:
@@ -125,8 +129,12 @@ def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
 def weighted_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document when the sources weigh 1, 2 and 3 in turn."""
     docs = read_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
-    taken = (F.col("copies") * F.col("size")).alias("taken")
-    return plan_mix(sized, Mixture(), F.col("size")).select(
-        "doc_id", "size", "source_size", "target", taken, "source", "copies"
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    sized = docs.select(row_id, "doc_id", "source", word_count().alias("size"))
+    plan = plan_mix(materialize(sized, "sizes"), Mixture(), F.col("size"))
+    taken = emit_copies(plan).groupBy("row_id").agg(F.sum("size").alias("taken"))
+    return (
+        plan.join(taken, "row_id", "left")
+        .fillna({"taken": 0})
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
     )
