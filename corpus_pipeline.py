@@ -3,10 +3,14 @@
 Toxic documents go, one document stays of each group of near duplicates, the sources are mixed to
 their weights, and what results is encoded. Each stage's result is written as Parquet to the shared
 folder and read back, so a lost executor never makes an earlier stage run again.
+
+    spark-submit --py-files docfill.zip corpus_pipeline.py TABLE_FOLDER NEW_OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docfill.llm.bpe import WORD_VOCABULARY, BytePairCodec, round_trip, round_trip_digests
@@ -14,6 +18,7 @@ from docfill.llm.corpus import read_table, tokenizer_path
 from docfill.llm.mixing import Mixture, mix_sources
 from docfill.llm.simhash import drop_near_duplicates
 from docfill.llm.toxicity import drop_toxic, train_toxicity, training_labels
+from docfill.session import build_session
 from docfill.workspace import materialize
 
 
@@ -57,3 +62,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session("corpus-pipeline"), sys.argv[1]).write.parquet(sys.argv[2])
