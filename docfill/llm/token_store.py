@@ -1,16 +1,17 @@
 """Token ids as raw binary shards, with constant-time access to any document by its id.
 
-A store is a folder of three kinds of files, all little-endian:
+A store is a folder with these files. Numbers in them are little-endian.
 
 - ``shard-*.ids``: nothing but ids, unsigned, of 16 bits if the vocabulary allows and else of 32.
-  In the manifest's order, the shards hold the documents by ascending ``doc_id``.
+  In the order of their numbers, the shards hold the documents by ascending ``doc_id``.
 - ``index-*.mph``: the pilots of a minimal perfect hash function, then one slot per document with
-  its fingerprint, shard, offset and length. The fingerprint is the XXH64 of the id's eight bytes,
+  its fingerprint, offset, length and shard. The fingerprint is the XXH64 of the id's eight bytes,
   which no other id shares. It also chooses the index file.
-- ``manifest.json``: written last, and names the files that count.
+- ``catalog-*/``: Parquet tables that list the shards and the index files.
+- ``manifest.json``: written last, and names the catalog.
 
 Each attempt of a task writes under a name of its own, so one that is lost or run twice leaves at
-most a file that the manifest does not name. The folder can be on any file system of pyarrow's.
+most a file that the catalog does not list. The folder can be on any file system of pyarrow's.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import xxhash
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
@@ -37,8 +39,9 @@ from docfill.llm import perfect_hash
 from docfill.llm.byte_level import word_splitter
 from docfill.llm.corpus import read_table, text_bytes, text_or_empty, tokenizer_path
 from docfill.llm.ragged import Ragged, offsets_of, runs
-from docfill.llm.tasks import SLICE_BYTES, share, text_slices
+from docfill.llm.tasks import SLICE_BYTES, share, supply_package, text_slices
 from docfill.llm.words import WordCache
+from docfill.operators.ordering import Ordering, sum_before
 from docfill.session import shuffle_partitions
 from docfill.workspace import materialize, new_scratch_folder
 
@@ -81,34 +84,47 @@ class DocumentEncoder:
 
 @dataclass(frozen=True)
 class TokenStore:
-    """A written store. ``shards`` and ``indexes`` list each file's name and its ids or keys."""
+    """A written store. The fields after ``path`` are its manifest."""
 
     path: str
     id_type: str
-    shards: list[tuple[str | None, int]]
-    indexes: list[tuple[str | None, int]]
+    shard_count: int
+    index_count: int
+    catalog: str
 
     @classmethod
     def open(cls, path: str) -> TokenStore:
         with _reader(path, _MANIFEST) as manifest:
             return cls(path, **json.loads(manifest.read()))
 
+    @cached_property
+    def shards(self) -> dict[int, dict]:
+        """By number: each shard's ``file``, ``id_count``, and the ids before it as ``start``."""
+        return self._listing("shards", "shard")
+
+    @cached_property
+    def indexes(self) -> dict[int, dict]:
+        """By number: the ``file`` and ``key_count`` of each index that has keys."""
+        return self._listing("indexes", "part")
+
     def get(self, doc_id: int) -> np.ndarray | None:
         """The ids of one document, or None. This takes three small reads, and needs no Spark."""
         hashed = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), _SPARK_HASH_SEED)
         key = np.array([hashed], np.uint64)
         fingerprint = key.view(np.int64).item()
-        name, key_count = self.indexes[fingerprint % len(self.indexes)]
-        if not key_count:
+        listed = self.indexes.get(fingerprint % self.index_count)
+        if listed is None:
             return None
-        with _reader(self.path, name) as index:
+        key_count = listed["key_count"]
+        with _reader(self.path, listed["file"]) as index:
             bucket = perfect_hash.buckets_of(key, key_count).item()
             pilot = _read_array(index, perfect_hash.PILOT, bucket, 1)
             number = perfect_hash.slots_of(key, pilot, key_count).item()
             (slot,) = _read_array(index, _SLOT, number, 1, skip=_pilot_bytes(key_count))
         if slot["fingerprint"] != fingerprint:
             return None
-        return self._payload(slot["shard"], slot["offset"], slot["length"])
+        with _reader(self.path, self.shards[slot["shard"]]["file"]) as payload:
+            return _read_array(payload, np.dtype(self.id_type), slot["offset"], slot["length"])
 
     def read(self, keys: DataFrame, packed: bool = False) -> DataFrame:
         """One row for each different ``doc_id`` of ``keys`` that the store holds.
@@ -116,66 +132,71 @@ class TokenStore:
         It has ``start``, the number of ids in the store before the document, and its ``ids``: an
         array or, if ``packed``, one byte string of little-endian 32-bit integers.
         """
-        store = share(keys.sparkSession, self)
+        supply_package(keys.sparkSession)
+        shards, indexes = (
+            keys.sparkSession.read.parquet(f"{self.path}/{self.catalog}/{table}")
+            for table in ("shards", "indexes")
+        )
         return (
             keys.select(F.col("doc_id").cast("bigint"))
             .dropna()
             .distinct()
             .withColumn("fingerprint", F.xxhash64("doc_id"))
-            .withColumn("part", F.pmod("fingerprint", len(self.indexes)))
-            .repartition("part")
+            .withColumn("part", F.pmod("fingerprint", self.index_count))
+            .repartition(self.index_count, "part")
+            .join(indexes, "part")
             .sortWithinPartitions("part")
-            .mapInArrow(lambda batches: store.value._locate(batches), _PLACES)
-            .repartition(len(self.shards), "shard")
+            .mapInArrow(partial(_locate, path=self.path), _PLACES)
+            .repartition(self.shard_count, "shard")
+            .join(shards, "shard")
             .sortWithinPartitions("shard", "offset")
             .mapInArrow(
-                lambda batches: store.value._fetch(batches, packed),
+                partial(_fetch, path=self.path, id_type=np.dtype(self.id_type), packed=packed),
                 f"doc_id bigint, start bigint, ids {'binary' if packed else 'array<int>'}",
             )
         )
 
-    def _locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load = lru_cache(maxsize=1)(self._whole_index)
-        for batch in batches:
-            parts, fingerprints = batch["part"].to_numpy(), batch["fingerprint"].to_numpy()
-            for run in runs(parts):
-                name, key_count = self.indexes[parts[run.start]]
-                if not key_count:
-                    continue
-                pilots, slots = load(name, key_count)
-                keys = fingerprints[run].view(np.uint64)
-                own_pilots = pilots[perfect_hash.buckets_of(keys, key_count)]
-                found = slots[perfect_hash.slots_of(keys, own_pilots, key_count)]
-                places = {field: found[field].copy() for field in ("shard", "offset", "length")}
-                located = pa.record_batch({"doc_id": batch["doc_id"][run], **places})
-                yield located.filter(found["fingerprint"] == fingerprints[run])
-
-    def _whole_index(self, name: str, key_count: int) -> tuple[np.ndarray, np.ndarray]:
-        with _reader(self.path, name) as index:
+    def _listing(self, table: str, number: str) -> dict[int, dict]:
+        files, folder = _file_system(self.path)
+        listed = pq.read_table(f"{folder}/{self.catalog}/{table}", filesystem=files)
+        return {row[number]: row for row in listed.sort_by(number).to_pylist()}
+
+
+def _locate(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    @lru_cache(maxsize=1)
+    def whole_index(name: str, key_count: int) -> tuple[np.ndarray, np.ndarray]:
+        with _reader(path, name) as index:
             pilots = np.frombuffer(index.read(_pilot_bytes(key_count)), perfect_hash.PILOT)
             return pilots, np.frombuffer(index.read(), _SLOT)
 
-    def _fetch(self, batches: Iterator[pa.RecordBatch], packed: bool) -> Iterator[pa.RecordBatch]:
-        """Documents that lie side by side are read together."""
-        shard_starts = offsets_of([id_count for _, id_count in self.shards])
-        for batch in batches:
-            shards, offsets, lengths = (batch[n].to_numpy() for n in ("shard", "offset", "length"))
-            wanted_before = offsets_of(lengths)[:-1]
-            for run in runs(shards, offsets - wanted_before, wanted_before // SLICE_BYTES):
-                shard, bounds = shards[run.start], offsets_of(lengths[run])
-                stored = self._payload(shard, offsets[run.start], bounds[-1])
-                ids = Ragged(stored.astype("<i4"), bounds)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][run],
-                        "start": shard_starts[shard] + offsets[run],
-                        "ids": ids.to_bytes().cast(pa.binary()) if packed else ids.to_lists(),
-                    }
-                )
-
-    def _payload(self, shard: int, offset: int, length: int) -> np.ndarray:
-        with _reader(self.path, self.shards[shard][0]) as payload:
-            return _read_array(payload, np.dtype(self.id_type), int(offset), int(length))
+    for rows in (batch[run] for batch in batches for run in runs(batch["part"].to_numpy())):
+        pilots, slots = whole_index(rows["file"][0].as_py(), rows["key_count"][0].as_py())
+        fingerprints = rows["fingerprint"].to_numpy()
+        found = slots[_slot_numbers(fingerprints, pilots, len(slots))]
+        places = {field: found[field].copy() for field in ("shard", "offset", "length")}
+        located = pa.record_batch({"doc_id": rows["doc_id"], **places})
+        yield located.filter(found["fingerprint"] == fingerprints)
+
+
+def _fetch(
+    batches: Iterator[pa.RecordBatch], path: str, id_type: np.dtype, packed: bool
+) -> Iterator[pa.RecordBatch]:
+    """Documents that lie side by side are read together."""
+    for batch in batches:
+        shards, offsets, lengths = (batch[n].to_numpy() for n in ("shard", "offset", "length"))
+        wanted_before = offsets_of(lengths)[:-1]
+        for run in runs(shards, offsets - wanted_before, wanted_before // SLICE_BYTES):
+            rows, bounds = batch[run], offsets_of(lengths[run])
+            with _reader(path, rows["file"][0].as_py()) as payload:
+                stored = _read_array(payload, id_type, offsets[run.start], bounds[-1])
+            ids = Ragged(stored.astype("<i4"), bounds)
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"],
+                    "start": rows["start"].to_numpy() + offsets[run],
+                    "ids": ids.to_bytes().cast(pa.binary()) if packed else ids.to_lists(),
+                }
+            )
 
 
 def write_token_store(
@@ -205,9 +226,12 @@ def write_token_store(
     index_count = max(row_count // keys_per_index + 1, tasks)
 
     places = materialize(_write_shards(texts, folder.path, encoder, shard_count), "token-places")
-    shards = _by_number(places.groupBy("shard", "file").agg(F.sum("length")), shard_count)
-    indexes = _by_number(_write_indexes(places, folder.path, index_count), index_count)
-    store = TokenStore(folder.path, encoder.id_type, shards, indexes)
+    catalog = f"catalog-{uuid.uuid4().hex}"
+    _shard_listing(places).write.parquet(f"{folder.path}/{catalog}/shards")
+    indexes = _write_indexes(places, folder.path, index_count)
+    indexes.write.parquet(f"{folder.path}/{catalog}/indexes")
+
+    store = TokenStore(folder.path, encoder.id_type, shard_count, index_count, catalog)
     manifest = {key: value for key, value in asdict(store).items() if key != "path"}
     folder.create_text(_MANIFEST, json.dumps(manifest))
     return store
@@ -243,13 +267,17 @@ def _write_shards(texts: DataFrame, path: str, encoder: DocumentEncoder, count:
     )
 
 
+def _shard_listing(places: DataFrame) -> DataFrame:
+    sizes = places.groupBy("shard", "file").agg(F.sum("length").alias("id_count"))
+    sizes = materialize(sizes, "shard-sizes")
+    return Ordering.whole_table(sizes, "shard").measure(sizes, start=sum_before(F.col("id_count")))
+
+
 def _write_indexes(places: DataFrame, path: str, count: int) -> DataFrame:
     def write(rows: pa.Table) -> pa.Table:
-        keys = rows["fingerprint"].to_numpy().view(np.uint64)
-        pilots = perfect_hash.find_pilots(keys)
-        own_pilots = pilots[perfect_hash.buckets_of(keys, len(keys))]
-        numbers = perfect_hash.slots_of(keys, own_pilots, len(keys))
-        slots = np.zeros(len(keys), _SLOT)
+        keys = rows["fingerprint"].to_numpy()
+        pilots = perfect_hash.find_pilots(keys.view(np.uint64))
+        numbers, slots = _slot_numbers(keys, pilots, len(keys)), np.zeros(len(keys), _SLOT)
         for field in _SLOT.names:
             slots[field][numbers] = rows[field].to_numpy()
         part = rows["part"][0].as_py()
@@ -268,11 +296,9 @@ def _write_indexes(places: DataFrame, path: str, count: int) -> DataFrame:
     )
 
 
-def _by_number(files: DataFrame, at_least: int) -> list[tuple[str | None, int]]:
-    """The name and size of each numbered file. The driver gets one row per file."""
-    found = {number: (name, size) for number, name, size in files.collect()}
-    count = max(max(found, default=0) + 1, at_least)
-    return [found.get(number, (None, 0)) for number in range(count)]
+def _slot_numbers(fingerprints: np.ndarray, pilots: np.ndarray, key_count: int) -> np.ndarray:
+    keys = fingerprints.view(np.uint64)
+    return perfect_hash.slots_of(keys, pilots[perfect_hash.buckets_of(keys, key_count)], key_count)
 
 
 def _pilot_bytes(key_count: int) -> int:
@@ -282,7 +308,8 @@ def _pilot_bytes(key_count: int) -> int:
 def _read_array(
     file: pa.NativeFile, dtype: np.dtype, first: int, count: int, skip: int = 0
 ) -> np.ndarray:
-    return np.frombuffer(file.read_at(count * dtype.itemsize, skip + first * dtype.itemsize), dtype)
+    content = file.read_at(int(count) * dtype.itemsize, skip + int(first) * dtype.itemsize)
+    return np.frombuffer(content, dtype, count)
 
 
 def _file_system(path: str) -> tuple[FileSystem, str]:

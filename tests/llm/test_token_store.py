@@ -77,7 +77,8 @@ def test_the_query_reads_back_the_first_row_of_every_id(spark, corpus, ids_of):
 def test_the_shards_hold_nothing_but_the_ids_in_order(folder, texts, ids_of):
     store = TokenStore.open(str(folder))
     assert len(store.shards) > 10 and len(store.indexes) > 10
-    stored = np.concatenate([np.fromfile(folder / name, "<u2") for name, _ in store.shards])
+    files = [folder / shard["file"] for shard in store.shards.values()]
+    stored = np.concatenate([np.fromfile(file, "<u2") for file in files])
     assert stored.tolist() == [n for doc_id in sorted(texts) for n in ids_of(texts[doc_id])]
 
 
@@ -99,7 +100,7 @@ def test_files_of_a_lost_attempt_do_not_count_and_a_store_is_not_overwritten(
         write_token_store(docs, str(tmp_path), encoder)
 
 
-def test_the_manifest_lists_the_shards_that_were_written_however_many_were_asked_for(
+def test_the_catalog_lists_the_shards_that_were_written_however_many_were_asked_for(
     spark, tmp_path, encoder, texts, ids_of, monkeypatch
 ):
     docs = frame(spark, DOCUMENTS, [(*row, None) for row in texts.items()])
