@@ -167,8 +167,11 @@ def _scan_tiles(
     visitors = queries.select("vec_id", "vector", "bar", F.explode("cells").alias("cell"))
     visits = cell_sizes(visitors, len(sizes))
 
+    # Square tiles repeat the fewest rows. None is much larger than that of the usual cell.
+    side = min(int(max(2 * np.median(sizes), 2 * np.median(visits), _SMALLEST_PIECE)), tile_rows)
+    pieces = {"across": -(-sizes.astype(np.int64) // side), "down": -(-visits // side)}
+
     # The grid has one row per centre, and the size of the sample bounds those.
-    pieces = {"across": _pieces(sizes, tile_rows), "down": _pieces(visits, tile_rows)}
     grid = pa.table({"cell": np.arange(len(sizes), dtype=np.int32), **pieces})
     grid = grid.filter((sizes > 0) & (visits > 0))
 
@@ -196,12 +199,6 @@ def _scan_tiles(
     )
 
 
-def _pieces(counts: np.ndarray, tile_rows: int) -> np.ndarray:
-    """Into how many pieces to cut each cell: none outgrows a tile, or twice the usual cell."""
-    usual = max(2 * np.median(counts), _SMALLEST_PIECE)
-    return np.ceil(counts / min(usual, tile_rows)).astype(np.int64)
-
-
 def _best(found: DataFrame, k: int) -> DataFrame:
     """Spark keeps only the ``k`` best of each query and task ahead of this shuffle."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
