@@ -10,7 +10,7 @@ The root thereby mixes all ways of pruning the tree, each by how well it codes t
 Scoring predicts every bit from that mixture, and does not learn from the scored text.
 
 The subtrees below the two nearest bytes, the branches, are weighed in parallel. A branch has at
-most ``256 ** (depth - 1)`` rows, and the trunk above them, which the driver holds, 65,535 nodes.
+most ``256 ** (depth - 1)`` rows, and the trunk above them, which is broadcast, 65,535 nodes.
 """
 
 from __future__ import annotations

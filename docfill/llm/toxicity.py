@@ -39,7 +39,7 @@ _LOGIT_WITHOUT_EVIDENCE = -4.0
 
 @dataclass(frozen=True)
 class Training:
-    """Training runs on the driver, on at most ``rows`` whole texts and ``size`` bytes per label."""
+    """One process trains, on at most ``rows`` whole texts and ``size`` bytes of each label."""
 
     rows: int = 4_000
     size: int = 12 << 20
