@@ -11,6 +11,7 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from docfill.files import ConcurrentWriteError, Folder, Journal
 from docfill.functions.predicates import holds
 from docfill.operators.documents import DOC_ID, upsert_by_id
 from docfill.operators.groups import latest_per_key
-from docfill.operators.joins import lookup_join
+from docfill.operators.joins import lookup_join, within_broadcast_limit
 from docfill.operators.key_ranges import covering
 from docfill.schemas import LONG, TEXT, schema_of
 
@@ -117,8 +118,8 @@ class Collection:
     ) -> DataFrame:
         """The documents, one row per id, now or as of an earlier ``version``.
 
-        ``ids``, with the key or its first columns, picks some of them. Only the key ranges around
-        those are scanned, and if they are few, the other documents are not shuffled either.
+        ``ids``, with the key or its first columns, picks some of them. Of a large collection only
+        the key ranges around those are scanned, and if they are few, nothing else is shuffled.
         """
         state = self._head if version is None else self._versions.entry(version)
         rows = self._resolve(state, ids if state["base"] or state["changes"] else None)
@@ -212,15 +213,17 @@ class Collection:
 
     def _resolve(self, state: dict, ids: DataFrame | None = None) -> DataFrame:
         """The winning row of every id, removals included."""
-        nearby = None if ids is None else covering(ids, self.key[0])
+        nearby = cache(lambda: covering(ids, self.key[0]))
 
         def picked(rows: DataFrame) -> DataFrame:
             if ids is None:
                 return rows
+            if not within_broadcast_limit(rows):
+                rows = rows.filter(nearby())
             given = [name for name in self.key if name in ids.columns]
             if given == self.key:
-                return rows.filter(nearby).join(ids, given, "semi")
-            return lookup_join(rows.filter(nearby), ids, given, how="semi", row_id=self.key[-1])
+                return rows.join(ids, given, "semi")
+            return lookup_join(rows, ids, given, how="semi", row_id=self.key[-1])
 
         base = picked(self._scan_base(state["base"]))
         if not state["changes"]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docfill.files import ConcurrentWriteError
 from docfill.schemas import INT, TEXT, schema_of
 from docfill.sinks.collection import Collection, as_changes, ensure_collection
-from tests.support import by_key, frame, settings
+from tests.support import AS_IF_HUGE, by_key, frame, settings
 
 SCHEMA = schema_of(doc_id=TEXT, n=INT)
 
@@ -122,7 +122,7 @@ def test_an_update_is_computed_again_if_another_run_writes_first(spark, path, do
 def test_reading_some_ids_skips_the_files_of_other_key_ranges(spark, path, documents, wanted):
     collection = ensure_collection(spark, path, SCHEMA)
     collection.upsert(documents(**{f"{n:05d}": n for n in range(10_000)}).repartition(8))
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.enabled": "false"}):
         collection.compact()
         picked = collection.read(ids=documents(**{f"{n:05d}": 0 for n in wanted}))
         assert sorted(row.n for row in picked.collect()) == list(wanted)
