@@ -9,8 +9,9 @@ Trofimov, and its weighted probability is the mean of that estimate and its chil
 The root thereby mixes all ways of pruning the tree, each by how well it codes the training texts.
 Scoring predicts every bit from that mixture, and does not learn from the scored text.
 
-The subtrees below the two nearest bytes, the branches, are weighed in parallel. A branch has at
-most ``256 ** (depth - 1)`` rows, and the trunk above them, which is broadcast, 65,535 nodes.
+The model is one table of n-grams for each length of context. Training makes each table from the
+next longer one, and scoring mixes their estimates from the shortest on. Either step needs no more
+together than a context and its children, which are at most 65,536 n-grams in any corpus.
 """
 
 from __future__ import annotations
@@ -22,41 +23,53 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from docfill.llm.corpus import in_fold, read_table, text_hash, unboxed
 from docfill.llm.key_tables import count_keys, most_frequent, sum_values
 from docfill.llm.ragged import Ragged
-from docfill.llm.tasks import share
 from docfill.llm.word_model import WordModel
 from docfill.llm.words import Words, lower_words
+from docfill.workspace import materialize
 
-DEPTH = 3
+DEPTH = 5
 HEAD_GRAMS = 1 << 20
 HELD_OUT_FOLD, FOLDS = 2, 7
 
-_BRANCH_DEPTH, _MAX_DEPTH = 2, 4
+# A byte and its context must fit a positive 64-bit key.
+_MAX_DEPTH = 6
+_GRAMS_PER_BATCH = 1 << 16
 _END = "\n"
 
+_WEIGHED = "key bigint, count bigint, log_children array<double>"
+_MIXED = "key bigint, given array<double>, weight_left array<double>"
 
-class _Nodes(NamedTuple):
-    """The nodes of one depth. A name is the context, nearest byte highest, then the decision."""
 
-    names: np.ndarray
-    zeros: np.ndarray
-    ones: np.ndarray
-    log_weighted: np.ndarray
+class _Level(NamedTuple):
+    """The n-grams of one length. They are worked on in batches of whole parent contexts."""
 
-    def estimates(self, places: np.ndarray, bits: np.ndarray) -> np.ndarray:
-        zeros, ones = self.zeros[places], self.ones[places]
-        return (np.where(bits, ones, zeros) + 0.5) / (zeros + ones + 1)
+    grams: DataFrame
+    batch_count: int
 
-    def parents(self) -> tuple[_Nodes, np.ndarray, np.ndarray]:
-        """The nodes one byte up, the weight of their own estimates, and each child's parent."""
-        names, places = np.unique(self.names >> 16 << 8 | self.names & 255, return_inverse=True)
-        sums = (np.bincount(places, column, len(names)) for column in self[1:])
-        return *_weigh(names, *sums), places
+    @classmethod
+    def of(cls, grams: DataFrame) -> _Level:
+        return cls(grams, grams.count() // _GRAMS_PER_BATCH + 1)
+
+    def shorter(self) -> _Level:
+        weighed = self._batches(self.grams, 16).applyInArrow(_weigh, _WEIGHED)
+        return _Level.of(materialize(weighed, "context-level"))
+
+    def mix(self, keys: DataFrame, above: DataFrame) -> DataFrame:
+        """Add this level's estimates for ``keys`` to what the shorter contexts ``above`` gave."""
+        asked = keys.withColumn("count", F.lit(0))
+        grams = self.grams.unionByName(asked, allowMissingColumns=True)
+        return self._batches(grams, 16).cogroup(self._batches(above, 8)).applyInArrow(_mix, _MIXED)
+
+    def _batches(self, rows: DataFrame, bits_below_parent: int) -> GroupedData:
+        parent = F.shiftright("key", bits_below_parent)
+        batch = F.pmod(F.xxhash64(parent), self.batch_count)
+        return rows.withColumn("batch", batch).groupBy("batch")
 
 
 class ContextTreeModel:
@@ -67,17 +80,19 @@ class ContextTreeModel:
     Without any training text, every byte costs eight bits.
 
     Args:
-        depth: the longest context, from 2 to 4 bytes.
+        depth: the longest context, from 0 to 6 bytes.
         head_size: the most n-grams to broadcast, which has no effect on the scores.
     """
 
     def __init__(self, training: DataFrame, depth: int = DEPTH, head_size: int = HEAD_GRAMS):
-        if not _BRANCH_DEPTH <= depth <= _MAX_DEPTH:
-            raise ValueError(f"depth must be from {_BRANCH_DEPTH} to {_MAX_DEPTH}")
+        if not 0 <= depth <= _MAX_DEPTH:
+            raise ValueError(f"depth must be from 0 to {_MAX_DEPTH}")
         self.depth = depth
-        self._counts = count_keys(training, partial(_grams, depth=depth), "bigint")
-        self._trunk = share(training.sparkSession, self._weigh_trunk())
-        self._head = self._code_lengths(most_frequent(self._counts, head_size)).toArrow()
+        counts = count_keys(training, partial(_grams, depth=depth), "bigint")
+        self._levels = [_Level.of(counts)]
+        for _ in range(depth):
+            self._levels.insert(0, self._levels[0].shorter())
+        self._head = self._code_lengths(most_frequent(counts, head_size)).toArrow()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace ``text`` by its log10 probability ``score``, ``n_bytes`` and ``bits_per_byte``.
@@ -93,101 +108,112 @@ class ContextTreeModel:
         }
         return unboxed(sums.withColumns(results), *results)
 
-    def _by_branch(self, grams: DataFrame) -> GroupedData:
-        branch = F.shiftright("key", 8 * (self.depth + 1 - _BRANCH_DEPTH))
-        return grams.withColumn("branch", branch).groupBy("branch")
-
-    def _weigh_trunk(self) -> tuple[np.ndarray, np.ndarray]:
-        """By nearest byte and decision: what depths 0 and 1 give each bit, and the weight left."""
-        depth = self.depth
-
-        def roots(grams: pa.Table) -> pa.Table:
-            return pa.table(_weigh_branch(grams, depth)[0]._asdict())
-
-        parent = F.shiftleft(F.shiftright("names", 16), 8) + F.col("names") % 256
-        sums = (
-            self._by_branch(self._counts)
-            .applyInArrow(roots, "names bigint, zeros double, ones double, log_weighted double")
-            .groupBy(parent)
-            .sum("zeros", "ones", "log_weighted")
-            .toArrow()
-        )
-        names, every_node = np.arange(256 * 256), np.zeros((3, 256 * 256))
-        every_node[:, sums[0].to_numpy()] = [column.to_numpy() for column in sums.columns[1:]]
-        lower, lower_weights = _weigh(names, *every_node)
-        upper, upper_weights, above = lower.parents()
-        upper_weights, bits = upper_weights[above], np.array([[0], [1]])
-        given = upper_weights * upper.estimates(above, bits)
-        given += (1 - upper_weights) * lower_weights * lower.estimates(names, bits)
-        return given, (1 - upper_weights) * (1 - lower_weights)
-
     def _code_lengths(self, grams: DataFrame) -> DataFrame:
         """The bits that the last byte of each ``key`` costs, whether or not training saw it."""
-        depth, trunk = self.depth, self._trunk
-
-        def code_lengths(branch: pa.Table) -> pa.Table:
-            wanted = branch["wanted"].to_numpy()
-            keys = branch["key"].to_numpy()[wanted]
-            from_below = _weigh_branch(branch, depth)[1][wanted] if len(keys) else 0
-            decisions, bits = _decisions(keys)
-            node = keys[:, None] >> 8 * depth << 8 | decisions
-            given, weight_left = trunk.value
-            chances = given[bits, node] + weight_left[node] * from_below
-            return pa.table({"key": keys, "value": -np.log2(chances).sum(axis=1)})
-
-        asked = grams.select("key", F.lit(0).alias("count"), F.lit(True).alias("wanted"))
-        together = (
-            self._counts.withColumn("wanted", F.lit(False))
-            .unionByName(asked)
-            .groupBy("key")
-            .agg(F.sum("count").alias("count"), F.max("wanted").alias("wanted"))
+        asked = materialize(grams.select("key").distinct(), "asked-grams")
+        mixed = grams.sparkSession.range(256, numPartitions=1).select(
+            F.col("id").alias("key"),
+            F.lit([0.0] * 8).alias("given"),
+            F.lit([1.0] * 8).alias("weight_left"),
         )
-        return self._by_branch(together).applyInArrow(code_lengths, "key bigint, value double")
+        for length, level in enumerate(self._levels):
+            mixed = level.mix(asked.select(_forgetting(self.depth - length)).distinct(), mixed)
+        bits = -sum(F.log2(F.col("given")[decision]) for decision in range(8))
+        return mixed.select("key", bits.alias("value"))
 
 
 def _grams(texts: pa.Array, depth: int) -> Words:
     """Each byte with its context as one integer: the byte before it highest, itself lowest."""
     spaced = pc.binary_join(lower_words(texts).per_text(), " ")
     content = Ragged.from_bytes(pc.binary_join_element_wise(_END * depth, spaced, _END, ""))
-    count = len(content.values) - depth
-    grams = np.zeros((len(content.values), 8), np.uint8)
-    grams[:, 0] = content.values
-    for place in range(depth):
-        grams[depth:, place + 1] = content.values[place : place + count]
-    in_text = np.ones(len(grams), bool)
-    in_text[content.offsets[:-1, None] + np.arange(depth)] = False
+    count, padded = len(content.values), np.pad(content.values, (0, 8))
+    grams = np.ndarray(count, "<i8", padded, strides=(1,)) & (256**depth - 1)
+    grams <<= 8
+    grams |= padded[depth : depth + count]
+    in_text = np.ones(count, bool)
+    in_text[content.offsets[1:, None] - 1 - np.arange(depth)] = False
     offsets = content.offsets - depth * np.arange(len(content.offsets))
-    return Words(pa.array(grams.view("<i8").ravel()[in_text]), offsets)
+    return Words(pa.array(grams[in_text]), offsets)
+
+
+def _forgetting(byte_count: int) -> Column:
+    """The ``key`` without the farthest bytes of its context."""
+    context = F.shiftright("key", 8 * (byte_count + 1))
+    return (F.shiftleft(context, 8) + F.col("key") % 256).alias("key")
 
 
-def _decisions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The eight decisions of each last byte, as its earlier bits behind a 1, and their outcomes."""
-    marked, bits_after = grams[:, None] & 255 | 256, np.arange(7, -1, -1)
-    return marked >> (bits_after + 1), marked >> bits_after & 1
+class _Nodes:
+    """The nodes of some whole contexts. ``paths`` has their numbers by decision and n-gram.
+
+    The ``log_children`` of the n-grams that pass through a node add up to the log of its children's
+    product. The longest n-grams have none, and those of count 0 are only asked about.
+    """
+
+    def __init__(self, grams: pa.Table) -> None:
+        grams = grams.sort_by("key")
+        self.keys, self.counts = grams["key"].to_numpy(), grams["count"].to_numpy()
+        self.parent_keys = self.keys >> 16 << 8 | self.keys & 255
+        decided = self.keys >> np.arange(7, -1, -1)[:, None]
+        self.first_through = np.diff(decided >> 1, prepend=-1) != 0
+        self.paths = np.cumsum(self.first_through).reshape(8, -1) - 1
+        self._outcomes = 2 * self.paths + (decided & 1)
+        node_count = np.count_nonzero(self.first_through)
+        self._seen = np.bincount(self._outcomes.ravel(), np.tile(self.counts, 8), 2 * node_count)
+        self._log_children = None
+        if "log_children" in grams.column_names:
+            trained, parts = self.paths[:, self.counts > 0], _by_decision(grams["log_children"])
+            self._log_children = np.bincount(trained.ravel(), parts.ravel(), node_count)
+
+    def estimates(self, rows: np.ndarray) -> np.ndarray:
+        """The chance that each node on the paths of some n-grams gives to their bit."""
+        outcomes = self._outcomes[:, rows]
+        return (self._seen[outcomes] + 0.5) / (self._seen[outcomes] + self._seen[outcomes ^ 1] + 1)
+
+    def weigh(self) -> tuple[np.ndarray, np.ndarray]:
+        """The log of each node's weighted probability, and its own estimate's share in that."""
+        log_own = _log_estimate(self._seen[::2], self._seen[1::2])
+        if self._log_children is None:
+            return log_own, np.ones(len(log_own))
+        log_both = np.logaddexp(log_own, self._log_children)
+        return log_both - math.log(2), np.exp(log_own - log_both)
+
+
+def _weigh(grams: pa.Table) -> pa.Table:
+    """The n-grams one byte shorter. A node hands its weight up by the first n-gram through it."""
+    nodes = _Nodes(grams)
+    keys, parents = np.unique(nodes.parent_keys, return_inverse=True)
+    handed_up = nodes.weigh()[0][nodes.paths] * nodes.first_through
+    return pa.table(
+        {
+            "key": keys,
+            "count": np.bincount(parents, nodes.counts).astype(np.int64),
+            "log_children": _by_gram(np.stack([np.bincount(parents, row) for row in handed_up])),
+        }
+    )
+
+
+def _mix(grams: pa.Table, above: pa.Table) -> pa.Table:
+    """For each bit of the n-grams asked about: its chance so far, and the weight yet to give."""
+    nodes, above = _Nodes(grams), above.sort_by("key")
+    asked = np.flatnonzero(nodes.counts == 0)
+    above = above.take(np.searchsorted(above["key"].to_numpy(), nodes.parent_keys[asked]))
+    given, weight_left = _by_decision(above["given"]), _by_decision(above["weight_left"])
+    weight = weight_left * nodes.weigh()[1][nodes.paths[:, asked]]
+    return pa.table(
+        {
+            "key": nodes.keys[asked],
+            "given": _by_gram(given + weight * nodes.estimates(asked)),
+            "weight_left": _by_gram(weight_left - weight),
+        }
+    )
 
 
-def _weigh_branch(grams: pa.Table, depth: int) -> tuple[_Nodes, np.ndarray]:
-    """A branch's topmost nodes, and the chance that they give to each bit of each n-gram."""
-    keys, counts = grams["key"].to_numpy(), grams["count"].to_numpy()[:, None]
-    decisions, bits = _decisions(keys)
-    names, places = np.unique((keys[:, None] >> 8 << 8 | decisions).ravel(), return_inverse=True)
-    zeros, ones = (np.bincount(places, (counts * (bits == bit)).ravel()) for bit in (0, 1))
-    nodes, places = _Nodes(names, zeros, ones, _log_estimate(zeros, ones)), places.reshape(-1, 8)
-    chances = nodes.estimates(places, bits)
-    for _ in range(depth - _BRANCH_DEPTH):
-        nodes, weights, above = nodes.parents()
-        places = above[places]
-        chances += weights[places] * (nodes.estimates(places, bits) - chances)
-    return nodes, chances
+def _by_decision(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(-1, 8).T
 
 
-def _weigh(
-    names: np.ndarray, zeros: np.ndarray, ones: np.ndarray, log_children: np.ndarray
-) -> tuple[_Nodes, np.ndarray]:
-    """Inner nodes, and the share of each one's probability that its own estimate makes up."""
-    log_own = _log_estimate(zeros, ones)
-    log_both = np.logaddexp(log_own, log_children)
-    return _Nodes(names, zeros, ones, log_both - math.log(2)), np.exp(log_own - log_both)
+def _by_gram(values: np.ndarray) -> pa.Array:
+    return Ragged(values.T.ravel(), np.arange(0, values.size + 1, 8)).to_lists()
 
 
 def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -196,7 +222,7 @@ def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     different, places = np.unique(arguments, return_inverse=True)
     log_gammas = np.array([math.lgamma(value) for value in different.tolist()])
     of_zeros, of_ones, of_both = log_gammas[places].reshape(3, -1)
-    return of_zeros + of_ones - of_both - math.log(math.pi)
+    return of_zeros + of_ones - of_both - 2 * math.lgamma(0.5)
 
 
 def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ hot keys out of the join that answers all the others.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,7 +25,8 @@ from docfill.workspace import materialize
 
 KeysOf = Callable[[pa.Array], Words]
 
-_ROWS_HELD_BY_A_TASK = 1 << 20
+_BYTES_HELD_BY_A_TASK = 48 << 20
+_ROWS_PER_BATCH = 1 << 16
 _CLASSES_PER_DOUBLING = 8
 
 
@@ -34,9 +37,8 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
         held = []
         for texts in (batch["text"] for batch in batches):
             for part in text_slices(texts):
-                tally = pc.value_counts(keys_of(texts[part].cast(pa.string())).items)
-                held.append(pa.record_batch(tally.flatten(), ["key", "count"]))
-                if sum(map(len, held)) > _ROWS_HELD_BY_A_TASK:
+                held.append(_tally(keys_of(texts[part].cast(pa.string())).items))
+                if sum(tally.nbytes for tally in held) > _BYTES_HELD_BY_A_TASK:
                     yield from _added_up(held)
                     held = []
         if held:
@@ -52,9 +54,19 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
     return materialize(counts, "key-counts")
 
 
+def _tally(keys: pa.Array) -> pa.RecordBatch:
+    """Integers are sorted, which is several times as fast as hashing them."""
+    if pa.types.is_integer(keys.type):
+        columns = np.unique(keys.to_numpy(), return_counts=True)
+    else:
+        columns = pc.value_counts(keys).flatten()
+    return pa.record_batch(list(columns), ["key", "count"])
+
+
 def _added_up(tallies: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     by_key = pa.Table.from_batches(tallies).group_by("key", use_threads=False)
-    return by_key.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).to_batches()
+    totals = by_key.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+    return totals.to_batches(_ROWS_PER_BATCH)
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
@@ -80,8 +92,7 @@ def sum_values(
     """
     key_type = "string" if head["key"].type in (pa.string(), pa.large_string()) else "bigint"
     found_type = f"n_keys bigint, head_total double, rest array<{key_type}>"
-    table = keys_of, head["key"].combine_chunks(), np.append(head["value"].to_numpy(), 0.0)
-    found = from_text(docs.sparkSession, table, _sum_in_head, found_type)
+    found = from_text(docs.sparkSession, _Head(keys_of, head), _Head.sums, found_type)
     rows = boxed(docs, without="text", found=found).withColumn(
         "row_id", F.monotonically_increasing_id()
     )
@@ -103,14 +114,30 @@ def sum_values(
     )
 
 
-def _sum_in_head(table: tuple[KeysOf, pa.Array, np.ndarray], texts: pa.Array) -> pa.Array:
-    """The values end with a 0, which stands in for the keys outside the head."""
-    keys_of, head_keys, head_values = table
-    keys = keys_of(texts)
-    distinct, numbers = keys.distinct()
-    places = places_in(head_keys, distinct)
-    totals = Ragged(head_values[places][numbers], keys.offsets).sums(np.float64)
-    rest = keys.where((places < 0)[numbers]).per_text()
-    return pa.StructArray.from_arrays(
-        [np.diff(keys.offsets).astype(np.int64), totals, rest], ["n_keys", "head_total", "rest"]
-    )
+class _Head:
+    """The frequent keys. Their values end with a 0, which stands in for all other keys."""
+
+    def __init__(self, keys_of: KeysOf, table: pa.Table) -> None:
+        self._keys_of, self._keys = keys_of, table["key"].combine_chunks()
+        self._values = np.append(table["value"].to_numpy(), 0.0)
+
+    def sums(self, texts: pa.Array) -> pa.Array:
+        keys = self._keys_of(texts)
+        places = self._places(keys)
+        totals = Ragged(self._values[places], keys.offsets).sums(np.float64)
+        missing = np.flatnonzero(places < 0)
+        rest = Words(keys.items.take(missing), np.searchsorted(missing, keys.offsets)).per_text()
+        return pa.StructArray.from_arrays(
+            [np.diff(keys.offsets).astype(np.int64), totals, rest], ["n_keys", "head_total", "rest"]
+        )
+
+    def _places(self, keys: Words) -> np.ndarray:
+        if pa.types.is_integer(self._keys.type):
+            return self._integer_index.get_indexer(keys.items.to_numpy())
+        distinct, numbers = keys.distinct()
+        return places_in(self._keys, distinct)[numbers]
+
+    @cached_property
+    def _integer_index(self) -> pd.Index:
+        """A worker builds this hash table once."""
+        return pd.Index(self._keys.to_numpy())

@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import pytest
 
+from docfill.llm import context_tree
 from docfill.llm.context_tree import ContextTreeModel, context_tree_scores
 from docfill.llm.key_tables import most_frequent
 from docfill.llm.word_model import WordModel
@@ -74,8 +75,9 @@ def token_counts(texts):
     return Counter(token for text in texts for token in [*words_of(text), None])
 
 
-@pytest.mark.parametrize(("depth", "head_size"), [(2, 1_000), (3, 12), (4, 0)])
-def test_scores_follow_the_definition_whatever_is_broadcast(spark, depth, head_size):
+@pytest.mark.parametrize(("depth", "head_size"), [(0, 3), (2, 1_000), (3, 12), (4, 0), (6, 12)])
+def test_scores_follow_the_definition_whatever_is_broadcast(spark, monkeypatch, depth, head_size):
+    monkeypatch.setattr(context_tree, "_GRAMS_PER_BATCH", 4)
     model = ContextTreeModel(documents(spark, TRAINING), depth, head_size)
     expected = {number: score_by_definition(text, depth) for number, text in enumerate(SCORED)}
     scores = by_key(model.score(documents(spark, SCORED)), "doc_id", "score")
@@ -93,6 +95,12 @@ def test_unseen_prose_codes_shorter_than_its_shuffled_letters(spark):
     assert_clashing_columns_kept(scored, replaced=["score"])
 
 
+def test_a_word_is_predicted_from_five_bytes_before(spark):
+    model = ContextTreeModel(documents(spark, ["cold ice", "gold bar"] * 50))
+    scores = by_key(model.score(documents(spark, ["cold ice", "cold bar"])), "doc_id", "score")
+    assert scores[0] > scores[1] + 2
+
+
 def test_without_training_a_byte_costs_eight_bits(spark):
     scored = ContextTreeModel(documents(spark, [])).score(documents(spark, ["é", None]))
     assert bag(scored.select("n_bytes", "bits_per_byte")) == bag([(3, 8.0), (1, 8.0)])
