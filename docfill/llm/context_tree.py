@@ -10,8 +10,8 @@ The root thereby mixes all ways of pruning the tree, each by how well it codes t
 Scoring predicts every bit from that mixture, and does not learn from the scored text.
 
 The model is one table of n-grams for each length of context. Training makes each table from the
-next longer one, and scoring mixes their estimates from the shortest on. Either step needs no more
-together than a context and its children, which are at most 65,536 n-grams in any corpus.
+next longer one, and scoring mixes their estimates from the shortest on. In both steps, only the
+children of one context must meet, and those are at most 65,536 n-grams in any corpus.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ HELD_OUT_FOLD, FOLDS = 2, 7
 
 # A byte and its context must fit a positive 64-bit key.
 _MAX_DEPTH = 6
-_GRAMS_PER_BATCH = 1 << 16
+_GRAMS_PER_BATCH = 1 << 14
 _END = "\n"
 
 _WEIGHED = "key bigint, count bigint, log_children array<double>"

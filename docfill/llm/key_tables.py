@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from docfill.llm.corpus import boxed, text_or_empty
 from docfill.llm.ragged import Ragged
-from docfill.llm.tasks import from_text, supply_package, text_slices
+from docfill.llm.tasks import SLICE_BYTES, from_text, supply_package, text_slices
 from docfill.llm.words import Words, places_in
 from docfill.workspace import materialize
 
 KeysOf = Callable[[pa.Array], Words]
 
-_BYTES_HELD_BY_A_TASK = 48 << 20
+_BYTES_HELD_BY_A_TASK = 16 << 20
 _ROWS_PER_BATCH = 1 << 16
 _CLASSES_PER_DOUBLING = 8
 
@@ -43,6 +43,9 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
                     held = []
         if held:
             yield from _added_up(held)
+            held = []
+        # The worker lives on for other tasks, and numpy cannot reuse what Arrow's pool keeps.
+        pa.default_memory_pool().release_unused()
 
     supply_package(docs.sparkSession)
     counts = (
@@ -92,7 +95,9 @@ def sum_values(
     """
     key_type = "string" if head["key"].type in (pa.string(), pa.large_string()) else "bigint"
     found_type = f"n_keys bigint, head_total double, rest array<{key_type}>"
-    found = from_text(docs.sparkSession, _Head(keys_of, head), _Head.sums, found_type)
+    # There is an integer key for every byte of text, but a string only for every word.
+    slice_bytes = SLICE_BYTES if key_type == "string" else SLICE_BYTES // 4
+    found = from_text(docs.sparkSession, _Head(keys_of, head), _Head.sums, found_type, slice_bytes)
     rows = boxed(docs, without="text", found=found).withColumn(
         "row_id", F.monotonically_increasing_id()
     )

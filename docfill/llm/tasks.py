@@ -53,9 +53,9 @@ def share(spark: SparkSession, model: Model) -> Broadcast[Model]:
     return spark.sparkContext.broadcast(model)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts, each within ``SLICE_BYTES`` but for its last text."""
-    return runs(offsets_of(pc.binary_length(texts).to_numpy())[:-1] // SLICE_BYTES)
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts, each within ``slice_bytes`` but for its last text."""
+    return runs(offsets_of(pc.binary_length(texts).to_numpy())[:-1] // slice_bytes)
 
 
 def from_text(
@@ -63,13 +63,14 @@ def from_text(
     model: Model,
     compute: Callable[[Model, pa.Array], pa.Array],
     result_type: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column that ``compute`` makes of ``text``, slice by slice. Null counts as empty."""
     shared = share(spark, model)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in text_slices(texts):
+            for part in text_slices(texts, slice_bytes):
                 yield compute(shared.value, texts[part].cast(pa.string()))
 
     return F.arrow_udf(over_slices, result_type)(text_or_empty())
