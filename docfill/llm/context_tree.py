@@ -109,17 +109,23 @@ class ContextTreeModel:
         return unboxed(sums.withColumns(results), *results)
 
     def _code_lengths(self, grams: DataFrame) -> DataFrame:
-        """The bits that the last byte of each ``key`` costs, whether or not training saw it."""
+        """The bits that the last byte of each ``key`` costs, whether or not training saw it.
+
+        Each level is stored, as Spark would plan a chain of them anew after each of its shuffles.
+        """
         asked = materialize(grams.select("key").distinct(), "asked-grams")
         mixed = grams.sparkSession.range(256, numPartitions=1).select(
             F.col("id").alias("key"),
             F.lit([0.0] * 8).alias("given"),
             F.lit([1.0] * 8).alias("weight_left"),
         )
-        for length, level in enumerate(self._levels):
-            mixed = level.mix(asked.select(_forgetting(self.depth - length)).distinct(), mixed)
+        *inner, deepest = self._levels
+        for length, level in enumerate(inner):
+            keys = asked.select(_forgetting(self.depth - length)).distinct()
+            mixed = materialize(level.mix(keys, mixed), "mixed-level")
         bits = -sum(F.log2(F.col("given")[decision]) for decision in range(8))
-        return mixed.select("key", bits.alias("value"))
+        code_lengths = deepest.mix(asked, mixed).select("key", bits.alias("value"))
+        return materialize(code_lengths, "code-lengths")
 
 
 def _grams(texts: pa.Array, depth: int) -> Words:
