@@ -26,8 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from docfill.llm.corpus import in_fold, read_table, text_hash, unboxed
-from docfill.llm.key_tables import count_keys, most_frequent, sum_values
+from docfill.llm.corpus import in_fold, read_table
+from docfill.llm.key_tables import KeyValues, Sums, count_keys, sum_values
 from docfill.llm.ragged import Ragged
 from docfill.llm.word_model import WordModel
 from docfill.llm.words import Words, lower_words
@@ -43,7 +43,7 @@ _GRAMS_PER_BATCH = 1 << 14
 _END = "\n"
 
 _WEIGHED = "key bigint, count bigint, log_children array<double>"
-_MIXED = "key bigint, given array<double>, weight_left array<double>"
+_MIXED = "key bigint, uses bigint, given array<double>, weight_left array<double>"
 
 
 class _Level(NamedTuple):
@@ -61,7 +61,10 @@ class _Level(NamedTuple):
         return _Level.of(materialize(weighed, "context-level"))
 
     def mix(self, keys: DataFrame, above: DataFrame) -> DataFrame:
-        """Add this level's estimates for ``keys`` to what the shorter contexts ``above`` gave."""
+        """Add this level's estimates for ``keys`` to what the shorter contexts ``above`` gave.
+
+        Each key's number of ``uses`` is passed on.
+        """
         asked = keys.withColumn("count", F.lit(0))
         grams = self.grams.unionByName(asked, allowMissingColumns=True)
         return self._batches(grams, 16).cogroup(self._batches(above, 8)).applyInArrow(_mix, _MIXED)
@@ -87,12 +90,11 @@ class ContextTreeModel:
     def __init__(self, training: DataFrame, depth: int = DEPTH, head_size: int = HEAD_GRAMS):
         if not 0 <= depth <= _MAX_DEPTH:
             raise ValueError(f"depth must be from 0 to {_MAX_DEPTH}")
-        self.depth = depth
-        counts = count_keys(training, partial(_grams, depth=depth), "bigint")
-        self._levels = [_Level.of(counts)]
+        self.depth, self._head_size = depth, head_size
+        self._grams_of = partial(_grams, depth=depth)
+        self._levels = [_Level.of(count_keys(training, self._grams_of, "bigint"))]
         for _ in range(depth):
             self._levels.insert(0, self._levels[0].shorter())
-        self._head = self._code_lengths(most_frequent(counts, head_size)).toArrow()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace ``text`` by its log10 probability ``score``, ``n_bytes`` and ``bits_per_byte``.
@@ -100,32 +102,51 @@ class ContextTreeModel:
         Every row gets a finite score, whatever its id and length, and an empty table stays empty.
         Other columns stay, but for those named like the added ones.
         """
-        sums = sum_values(docs, partial(_grams, depth=self.depth), self._head, self._code_lengths)
-        results = {
-            "score": -F.col("total") * math.log10(2),
-            "n_bytes": F.col("n_keys"),
-            "bits_per_byte": F.col("total") / F.col("n_keys"),
-        }
-        return unboxed(sums.withColumns(results), *results)
+        return sum_values(docs, self.code_lengths(docs))
 
-    def _code_lengths(self, grams: DataFrame) -> DataFrame:
-        """The bits that the last byte of each ``key`` costs, whether or not training saw it.
+    def code_lengths(self, docs: DataFrame, and_training: bool = False) -> KeyValues:
+        """The bits that each byte of ``docs`` costs in its context, seen in training or not.
 
-        Each level is stored, as Spark would plan a chain of them anew after each of its shuffles.
+        ``and_training`` also covers the training texts, without reading them again.
         """
-        asked = materialize(grams.select("key").distinct(), "asked-grams")
-        mixed = grams.sparkSession.range(256, numPartitions=1).select(
+        counts = count_keys(docs, self._grams_of, "bigint")
+        *inner, deepest = self._levels
+        if and_training:
+            counts = counts.unionByName(deepest.grams)
+        *shortened, whole = self._of_each_length(counts)
+
+        mixed = docs.sparkSession.range(256, numPartitions=1).select(
             F.col("id").alias("key"),
             F.lit([0.0] * 8).alias("given"),
             F.lit([1.0] * 8).alias("weight_left"),
         )
-        *inner, deepest = self._levels
-        for length, level in enumerate(inner):
-            keys = asked.select(_forgetting(self.depth - length)).distinct()
-            mixed = materialize(level.mix(keys, mixed), "mixed-level")
+        # Each level is stored, as Spark would plan a chain of them anew after each of its shuffles.
+        for level, keys in zip(inner, shortened, strict=True):
+            mixed = materialize(level.mix(keys, mixed).drop("uses"), "mixed-level")
         bits = -sum(F.log2(F.col("given")[decision]) for decision in range(8))
-        code_lengths = deepest.mix(asked, mixed).select("key", bits.alias("value"))
-        return materialize(code_lengths, "code-lengths")
+        table = deepest.mix(whole, mixed).select("key", "uses", bits).toDF("key", "count", "value")
+        table = materialize(table, "code-lengths")
+        return KeyValues(self._grams_of, table, self._head_size, _results)
+
+    def _of_each_length(self, counts: DataFrame) -> list[DataFrame]:
+        """For each length of context from 0 on: every ``key`` cut to it, with its ``uses``."""
+        lengths = range(self.depth + 1)
+        shortened = F.array(*(_forgetting(self.depth - length) for length in lengths))
+        keys = (
+            counts.select(F.posexplode(shortened).alias("length", "key"), "count")
+            .groupBy("length", "key")
+            .agg(F.sum("count").alias("uses"))
+        )
+        keys = materialize(keys, "asked-grams")
+        return [keys.filter(F.col("length") == length).drop("length") for length in lengths]
+
+
+def _results(bits: Sums) -> dict[str, Column]:
+    return {
+        "score": -bits.total * math.log10(2),
+        "n_bytes": bits.n_keys,
+        "bits_per_byte": bits.total / bits.n_keys,
+    }
 
 
 def _grams(texts: pa.Array, depth: int) -> Words:
@@ -145,7 +166,7 @@ def _grams(texts: pa.Array, depth: int) -> Words:
 def _forgetting(byte_count: int) -> Column:
     """The ``key`` without the farthest bytes of its context."""
     context = F.shiftright("key", 8 * (byte_count + 1))
-    return (F.shiftleft(context, 8) + F.col("key") % 256).alias("key")
+    return F.shiftleft(context, 8) + F.col("key") % 256
 
 
 class _Nodes:
@@ -156,7 +177,7 @@ class _Nodes:
     """
 
     def __init__(self, grams: pa.Table) -> None:
-        grams = grams.sort_by("key")
+        self.grams = grams = grams.sort_by("key")
         self.keys, self.counts = grams["key"].to_numpy(), grams["count"].to_numpy()
         self.parent_keys = self.keys >> 16 << 8 | self.keys & 255
         decided = self.keys >> np.arange(7, -1, -1)[:, None]
@@ -208,6 +229,7 @@ def _mix(grams: pa.Table, above: pa.Table) -> pa.Table:
     return pa.table(
         {
             "key": nodes.keys[asked],
+            "uses": nodes.grams["uses"].take(asked),
             "given": _by_gram(given + weight * nodes.estimates(asked)),
             "weight_left": _by_gram(weight_left - weight),
         }
@@ -233,26 +255,20 @@ def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a model of six sevenths of them, beside a unigram baseline."""
-    identity = F.struct("doc_id", text_hash())
     docs = read_table(spark, data_dir, "documents").select(
-        identity.alias("document"), in_fold(HELD_OUT_FOLD, FOLDS).alias("held_out"), "text"
+        "doc_id", in_fold(HELD_OUT_FOLD, FOLDS).alias("held_out"), "text"
     )
-    training = docs.filter(~F.col("held_out"))
+    training, held_out = docs.filter(~F.col("held_out")), docs.filter("held_out")
     words = WordModel(training)
-    baseline = words.score(docs.drop("held_out")).dropDuplicates(["document"])
-    return (
-        ContextTreeModel(training)
-        .score(docs)
-        .join(baseline, "document")
-        .select(
-            "document.doc_id",
-            "held_out",
-            "n_tokens",
-            "n_known",
-            F.lit(words.token_count).cast("bigint").alias("train_tokens"),
-            "base_score",
-            "score",
-            "n_bytes",
-            "bits_per_byte",
-        )
+    code_lengths = ContextTreeModel(training).code_lengths(held_out, and_training=True)
+    return sum_values(docs, words.values, code_lengths).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(words.token_count).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "n_bytes",
+        "bits_per_byte",
     )

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docfill.llm.corpus import boxed, text_or_empty
+from docfill.llm.corpus import boxed, text_or_empty, unboxed
 from docfill.llm.ragged import Ragged
 from docfill.llm.tasks import SLICE_BYTES, from_text, supply_package, text_slices
 from docfill.llm.words import Words, places_in
@@ -29,6 +30,34 @@ _BYTES_HELD_BY_A_TASK = 16 << 20
 _ROWS_PER_BATCH = 1 << 16
 _CLASSES_PER_DOUBLING = 8
 
+# There can be a key for every byte of text, and not only for every word.
+_SUMMED_SLICE_BYTES = SLICE_BYTES // 4
+
+_SUMS = "struct<n_keys: bigint, n_valued: bigint, total: double>"
+
+
+class Sums(NamedTuple):
+    """Of one text: the number of its keys, of those that have a value, and the values' total."""
+
+    n_keys: Column
+    n_valued: Column
+    total: Column
+
+
+class KeyValues(NamedTuple):
+    """What the keys of a text are worth.
+
+    Attributes:
+        table: each ``key`` with its ``value``, and the ``count`` by which the head is chosen.
+        head_size: the most keys to broadcast, which has no effect on the sums.
+        results: the columns, by name, that are made of a text's sums.
+    """
+
+    keys_of: KeysOf
+    table: DataFrame
+    head_size: int
+    results: Callable[[Sums], dict[str, Column]]
+
 
 def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
     """Each ``key`` in the texts with its ``count``. Tasks add up counts before the shuffle."""
@@ -82,59 +111,62 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return counts
 
 
-def sum_values(
-    docs: DataFrame, keys_of: KeysOf, head: pa.Table, values_of: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """For each row: ``n_keys`` in its text, ``n_valued`` of them with a value, and their ``total``.
+def sum_values(docs: DataFrame, *tables: KeyValues) -> DataFrame:
+    """Replace ``text`` by the results of all ``tables``, reading it only once."""
+    heads = [_Head(values) for values in tables]
+    found_type = ", ".join(
+        f"head_{number} {_SUMS}, rest_{number} array<{dict(values.table.dtypes)['key']}>"
+        for number, values in enumerate(tables)
+    )
+    found = from_text(docs.sparkSession, heads, _ask_heads, found_type, _SUMMED_SLICE_BYTES)
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    rows = boxed(docs, without="text", found=found).select("*", "found.*", row_id)
+    rows = materialize(rows.drop("found"), "head-sums")
+
+    summed, results = rows, {}
+    for number, values in enumerate(tables):
+        head, rest = f"head_{number}", f"rest_{number}"
+        joined = (
+            rows.select("row_id", F.explode(rest).alias("key"))
+            .join(values.table, "key")
+            .groupBy("row_id")
+            .agg(F.struct(F.count("*").alias("n"), F.sum("value").alias("total")).alias(rest))
+        )
+        summed = summed.drop(rest).join(joined, "row_id", "left")
+        sums = Sums(
+            n_keys=F.col(f"{head}.n_keys"),
+            n_valued=F.col(f"{head}.n_valued") + F.zeroifnull(f"{rest}.n"),
+            total=F.col(f"{head}.total") + F.zeroifnull(f"{rest}.total"),
+        )
+        results |= values.results(sums)
+    return unboxed(summed.withColumns(results), *results)
 
-    The row's other columns than ``text`` come along boxed.
 
-    Args:
-        head: ``key`` and ``value`` of the frequent keys.
-        values_of: is given the occurrences of all other keys, and returns a table like ``head``.
-    """
-    key_type = "string" if head["key"].type in (pa.string(), pa.large_string()) else "bigint"
-    found_type = f"n_keys bigint, head_total double, rest array<{key_type}>"
-    # There is an integer key for every byte of text, but a string only for every word.
-    slice_bytes = SLICE_BYTES if key_type == "string" else SLICE_BYTES // 4
-    found = from_text(docs.sparkSession, _Head(keys_of, head), _Head.sums, found_type, slice_bytes)
-    rows = boxed(docs, without="text", found=found).withColumn(
-        "row_id", F.monotonically_increasing_id()
-    )
-    rows = rows.select("*", "found.*", F.size("found.rest").alias("n_rest")).drop("found")
-    rows = materialize(rows, "head-sums")
-
-    rest = rows.select("row_id", F.explode("rest").alias("key"))
-    joined = (
-        rest.join(values_of(rest.select("key")), "key")
-        .groupBy("row_id")
-        .agg(F.sum("value").alias("rest_total"), F.count("*").alias("n_joined"))
-    )
-    return (
-        rows.drop("rest")
-        .join(joined, "row_id", "left")
-        .fillna(0, ["rest_total", "n_joined"])
-        .withColumn("n_valued", F.col("n_keys") - F.col("n_rest") + F.col("n_joined"))
-        .withColumn("total", F.col("head_total") + F.col("rest_total"))
-    )
+def _ask_heads(heads: list[_Head], texts: pa.Array) -> pa.Array:
+    found = {}
+    for number, head in enumerate(heads):
+        found[f"head_{number}"], found[f"rest_{number}"] = head.look_up(texts)
+    return pa.StructArray.from_arrays(list(found.values()), list(found))
 
 
 class _Head:
     """The frequent keys. Their values end with a 0, which stands in for all other keys."""
 
-    def __init__(self, keys_of: KeysOf, table: pa.Table) -> None:
-        self._keys_of, self._keys = keys_of, table["key"].combine_chunks()
+    def __init__(self, values: KeyValues) -> None:
+        table = most_frequent(values.table, values.head_size).select("key", "value").toArrow()
+        self._keys_of, self._keys = values.keys_of, table["key"].combine_chunks()
         self._values = np.append(table["value"].to_numpy(), 0.0)
 
-    def sums(self, texts: pa.Array) -> pa.Array:
+    def look_up(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """For each text: its sums as far as the head knows them, and the rest of its keys."""
         keys = self._keys_of(texts)
         places = self._places(keys)
         totals = Ragged(self._values[places], keys.offsets).sums(np.float64)
         missing = np.flatnonzero(places < 0)
-        rest = Words(keys.items.take(missing), np.searchsorted(missing, keys.offsets)).per_text()
-        return pa.StructArray.from_arrays(
-            [np.diff(keys.offsets).astype(np.int64), totals, rest], ["n_keys", "head_total", "rest"]
-        )
+        rest = Words(keys.items.take(missing), np.searchsorted(missing, keys.offsets))
+        counts = np.diff(keys.offsets).astype(np.int64)
+        sums = counts, counts - np.diff(rest.offsets), totals
+        return pa.StructArray.from_arrays(sums, Sums._fields), rest.per_text()
 
     def _places(self, keys: Words) -> np.ndarray:
         if pa.types.is_integer(self._keys.type):

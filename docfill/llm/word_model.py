@@ -6,11 +6,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docfill.llm.corpus import unboxed
-from docfill.llm.key_tables import count_keys, most_frequent, sum_values
+from docfill.llm.key_tables import KeyValues, Sums, count_keys, sum_values
 from docfill.llm.ragged import Ragged
 from docfill.llm.words import Words, lower_words
 
@@ -27,20 +26,20 @@ class WordModel:
         counts = count_keys(training, _tokens, "string")
         token_count, self.vocabulary_size = counts.agg(F.sum("count"), F.count("*")).first()
         self.token_count = token_count or 0
-        value = F.log10(F.col("count") + 1).alias("value")
-        self._values = counts.select("key", value)
-        self._head = most_frequent(counts, head_size).select("key", value).toArrow()
+        table = counts.withColumn("value", F.log10(F.col("count") + 1))
+        self.values = KeyValues(_tokens, table, head_size, self._results)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace ``text`` by ``n_tokens``, ``n_known`` and the log10 chance ``base_score``."""
-        sums = sum_values(docs, _tokens, self._head, lambda _: self._values)
+        return sum_values(docs, self.values)
+
+    def _results(self, sums: Sums) -> dict[str, Column]:
         log_denominator = math.log10(self.token_count + self.vocabulary_size + 1)
-        results = {
-            "n_tokens": F.col("n_keys"),
-            "n_known": F.col("n_valued"),
-            "base_score": F.col("total") - F.col("n_keys") * log_denominator,
+        return {
+            "n_tokens": sums.n_keys,
+            "n_known": sums.n_valued,
+            "base_score": sums.total - sums.n_keys * log_denominator,
         }
-        return unboxed(sums.withColumns(results), *results)
 
 
 def _tokens(texts: pa.Array) -> Words:

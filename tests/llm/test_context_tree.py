@@ -8,7 +8,7 @@ import pytest
 
 from docfill.llm import context_tree
 from docfill.llm.context_tree import ContextTreeModel, context_tree_scores
-from docfill.llm.key_tables import most_frequent
+from docfill.llm.key_tables import most_frequent, sum_values
 from docfill.llm.word_model import WordModel
 from tests.llm.corpora import (
     DOCUMENTS,
@@ -84,6 +84,23 @@ def test_scores_follow_the_definition_whatever_is_broadcast(spark, monkeypatch,
     assert scores == pytest.approx(expected, rel=1e-9)
 
 
+def test_one_reading_scores_old_and_new_texts_by_both_models(spark, as_if_huge):
+    training, new = documents(spark, TRAINING), documents(spark, SCORED[len(TRAINING) :])
+    tree = ContextTreeModel(training, depth=2, head_size=12).code_lengths(new, and_training=True)
+    words = WordModel(training, head_size=2).values
+    rows = sorted(sum_values(documents(spark, SCORED), words, tree).collect())
+    assert [row.score for row in rows] == pytest.approx([score_by_definition(t, 2) for t in SCORED])
+    assert [(row.n_tokens, row.n_known, round(row.base_score, 3)) for row in rows] == [
+        baseline(text, token_counts(TRAINING)) for text in SCORED
+    ]
+
+
+def test_what_is_frequent_only_in_the_scored_texts_gets_into_the_head(spark):
+    model = ContextTreeModel(documents(spark, TRAINING), depth=0)
+    table = model.code_lengths(documents(spark, ["z" * 500, "the cat"])).table
+    assert by_key(most_frequent(table, 1), "key", "count") == {ord("z"): 500}
+
+
 def test_unseen_prose_codes_shorter_than_its_shuffled_letters(spark):
     rng = random.Random(4)
     model = ContextTreeModel(documents(spark, [prose(rng, 200) for _ in range(30)]))
