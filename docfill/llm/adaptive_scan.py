@@ -104,7 +104,7 @@ class AdaptiveScanIndex:
             {"bar": F.lit(-math.inf), "cells": from_vectors(home, "array<int>")}
         )
         further = from_vectors(probed, "array<int>")
-        return cells.search_cells(self._members, sizes, asked, scan, further, k, tile_rows)
+        return cells.search_cells(self._members, len(sizes), asked, scan, further, k, tile_rows)
 
     def probes_for(self, k: int, recall: float = TARGET_RECALL) -> int:
         """How many lists hold that share of the true neighbours of 256 trial queries.

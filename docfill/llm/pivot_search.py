@@ -115,7 +115,7 @@ class PivotIndex:
             {"bar": F.lit(_LONG.min), "cells": from_vectors(home, "array<int>")}
         )
         further = from_vectors(within_reach, "array<int>", "bar")
-        return cells.search_cells(self._members, sizes, asked, scan, further, k, tile_rows)
+        return cells.search_cells(self._members, len(sizes), asked, scan, further, k, tile_rows)
 
     def _quantized(self, table: DataFrame) -> DataFrame:
         vectors = cells.one_per_id(cells.finite_vectors(table), self.length)

@@ -1,7 +1,8 @@
 """Vectors grouped into cells around centres, and queries that visit some of the cells.
 
 Only the centres are broadcast. The vectors of a cell and the queries that visit it meet in tiles of
-bounded size, so a cell with a third of the rows, or of the queries, spreads over the cluster.
+bounded size, so a cell with a third of the rows, or of the queries, spreads over the cluster. Of
+many copies of one vector, only those that could win a tie are compared.
 """
 
 from __future__ import annotations
@@ -133,7 +134,7 @@ def cell_lists(cells: np.ndarray, chosen: np.ndarray) -> pa.Array:
 
 def search_cells(
     members: DataFrame,
-    sizes: np.ndarray,
+    cell_count: int,
     queries: DataFrame,
     scan: Callable[[pa.Table, pa.Table], pa.Table],
     further_cells: Column,
@@ -145,6 +146,8 @@ def search_cells(
     A query visits its home ``cells`` first. The k-th score from there becomes its ``bar``, with
     which ``further_cells`` chooses the other cells to visit and ``scan`` drops what cannot count.
     """
+    members = materialize(contenders(members, k), "contenders")
+    sizes = cell_sizes(members, cell_count)
     queries = materialize(queries, "queries")
     at_home = _best(_scan_tiles(members, sizes, queries, scan, tile_rows), k)
     at_home = materialize(at_home, "home-neighbours")
@@ -157,6 +160,18 @@ def search_cells(
     return _best(abroad.unionByName(at_home.drop("rank")), k)
 
 
+def contenders(members: DataFrame, k: int) -> DataFrame:
+    """The members that can be among some query's ``k`` best.
+
+    Equal vectors tie and ties go to the smaller id, so a copy cannot win against ``k + 1`` earlier
+    ones, even if the query is one of those. Each task applies that bound ahead of the shuffle.
+    """
+    # The hash spares the sort most comparisons of whole vectors.
+    copies = Window.partitionBy(F.xxhash64("vector"), "cell", "vector").orderBy("vec_id")
+    numbered = members.withColumn("copy", F.row_number().over(copies))
+    return numbered.filter(F.col("copy") <= k + 1).drop("copy")
+
+
 def _scan_tiles(
     members: DataFrame,
     sizes: np.ndarray,

@@ -11,7 +11,7 @@ from docfill.llm.adaptive_scan import (
     surviving_pairs,
 )
 from docfill.llm.pivot_search import PivotIndex, exact_top_products
-from docfill.llm.vector_cells import standing_queries, unit_rows
+from docfill.llm.vector_cells import contenders, standing_queries, unit_rows
 from tests.llm.corpora import (
     EMBEDDINGS,
     ODD_EMBEDDINGS,
@@ -85,6 +85,20 @@ def test_clustered_vectors_need_few_probes_and_a_hot_list_is_tiled(spark):
     assert_good_neighbours(result, rows)
 
 
+def test_copies_that_cannot_win_are_left_out_ahead_of_the_shuffle(spark):
+    rows = [(vec_id, [1.0, float(vec_id > 97)], vec_id // 90) for vec_id in range(100)]
+    kept = contenders(frame(spark, "vec_id bigint, vector array<double>, cell int", rows), k=2)
+    assert sorted(row.vec_id for row in kept.collect()) == [0, 1, 2, 90, 91, 92, 98, 99]
+    assert "row_number(), 3, Partial" in plan_of(kept)
+
+
+def test_every_copy_of_a_hot_vector_finds_the_first_copies_but_itself(spark):
+    rows = embedding_rows(with_a_third_alike(clustered_vectors(600, 8, spread=0.5)))
+    table = frame(spark, EMBEDDINGS, rows)
+    found = AdaptiveScanIndex(table).search(table.filter("vec_id IN (3, 597)"), k=2).drop("score")
+    assert bag(found) == bag([(3, 1, 0), (3, 2, 6), (597, 1, 0), (597, 2, 3)])
+
+
 def test_a_candidate_that_fails_a_test_is_not_read_further():
     query = [np.zeros((1, 16), np.float32)] * 4
     front_loaded = [np.full((1, 16), gap, np.float32) for gap in (0.2, 0, 0, 0)]
