@@ -48,16 +48,17 @@ def address() -> Column:
 def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
     """Add each row's ``shard``, that shard's ``depth`` in bits, and its ``shard_bytes`` of text.
 
-    A shard exceeds ``max_bytes`` only if no bit can split it: it then holds one very long text, or
-    the repeats of one id and text. Null and empty texts weigh nothing, null is an id like any
-    other, repeated rows stay repeated, and an empty table has no shards. Other columns stay, but
-    for those named like the added ones.
+    A shard exceeds ``max_bytes`` only if no bit can split it, as with one text longer than that.
+    Repeated rows stay repeated and together; if they overflow a shard by themselves, they are
+    spread by their places in the input. Null and empty texts weigh nothing, null is an id like any
+    other, and an empty table has no shards. Other columns stay, but for those named like the added
+    ones.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    sizes = docs.select(address().alias("address"), text_bytes().alias("bytes"))
-    rows = boxed(docs, address=address(), found=F.lit(None))
-    for level in build_directory(materialize(sizes, "addresses"), max_bytes):
+    rows, sizes = _addressed(docs, max_bytes)
+    rows = rows.withColumn("found", F.lit(None))
+    for level in build_directory(sizes, max_bytes):
         rows = _look_up(rows, level, "left")
         rows = rows.withColumn("found", F.coalesce("found", "bucket")).drop("bucket")
     return unboxed(rows.select("*", "found.*"), "shard", "depth", "shard_bytes")
@@ -88,6 +89,31 @@ def build_directory(sizes: DataFrame, max_bytes: int) -> list[DirectoryLevel]:
     return levels
 
 
+def _addressed(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The boxed rows with ``address`` and ``bytes``, and a stored copy of just those two columns.
+
+    Repeats that overflow a shard get the hash of a row number in place of the text's. They are
+    stored with it, as the numbers could differ from one reading to the next.
+    """
+    rows = boxed(docs, address=address(), bytes=text_bytes())
+    sizes = materialize(rows.select("address", "bytes"), "addresses")
+    overflows = (F.sum("bytes") > max_bytes) & (F.count("*") > 1)
+    crowded = sizes.groupBy("address").agg(overflows.alias("overflows")).filter("overflows")
+    crowded = materialize(crowded.select("address"), "crowded-addresses")
+    if crowded.isEmpty():
+        return rows, sizes
+
+    of_row = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - _TEXT_BITS)
+    repeats = rows.join(crowded, "address", "semi")
+    spread = repeats.withColumn("address", F.col("address").bitwiseXOR(of_row))
+    spread = materialize(spread, "spread-repeats")
+
+    def with_spread(table: DataFrame) -> DataFrame:
+        return table.join(crowded, "address", "anti").unionByName(spread.select(table.columns))
+
+    return with_spread(rows), with_spread(sizes)
+
+
 def _split_buckets(sizes: DataFrame, first_depth: int, bits: int, max_bytes: int) -> DataFrame:
     """The slots of the buckets that do not split although their parent does."""
 

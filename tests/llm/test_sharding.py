@@ -40,16 +40,31 @@ def ordinary(count):
 
 def test_only_oversized_buckets_split_until_all_fit_that_can(spark):
     one_id = [(7, f"text {number} of one id", None) for number in range(400)]
-    inseparable = [(-1, "x" * 5_000, None), *[(-2, "repeated", None)] * 300]
-    docs = frame(spark, DOCUMENTS, [*ordinary(600), *one_id, *inseparable, (None, None, None)])
+    oversized = [(-1, "x" * 5_000, None), *[(-2, "repeated", None)] * 300]
+    docs = frame(spark, DOCUMENTS, [*ordinary(600), *one_id, *oversized, (None, None, None)])
     assigned = assign_shards(docs, max_bytes=2_000)
     rows = docs.select(address(), F.coalesce(F.octet_length("text"), F.lit(0))).collect()
     found = assigned.select(address(), "shard", "depth", "shard_bytes", "doc_id").collect()
-    assert bag(row[:4] for row in found) == bag(split_one_by_one(rows, 2_000))
-    assert {row.doc_id for row in found if row.shard_bytes > 2_000} == {-1, -2}
+    repeats = [row for row in found if row.doc_id == -2]
+    expected = bag(row for row in split_one_by_one(rows, 2_000) if row[0] != repeats[0][0])
+    assert bag(row[:4] for row in found if row.doc_id != -2) == expected
+    assert len(repeats) == 300
+    assert all(row.shard_bytes == count * len("repeated") for row, count in bag(repeats).items())
+    assert {row.doc_id for row in found if row.shard_bytes > 2_000} == {-1}
     assert not any(word in plan_of(assigned) for word in ("Python", "Pandas", "InArrow"))
 
 
+def test_a_row_repeated_in_a_third_of_the_table_is_written_within_the_limit(
+    spark, tmp_path, as_if_huge
+):
+    rows = [*ordinary(200), *[(None, "the same row, again and again", None)] * 100]
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
+    written = write_shards(docs, str(tmp_path / "shards"), max_bytes=1_000)
+    shards = written.groupBy("shard", "shard_bytes").agg(F.sum(F.octet_length("text"))).collect()
+    assert all(stated == held <= 1_000 for _, stated, held in shards)
+    assert bag(written.select("doc_id", "text", "source")) == bag(rows)
+
+
 def test_growth_moves_documents_only_into_parts_of_their_shard(spark, as_if_huge):
     before, after = (
         by_key(assign_shards(frame(spark, DOCUMENTS, ordinary(n)), 3_000), "doc_id", "shard")
