@@ -85,4 +85,9 @@ def _equi_join(
 def within_broadcast_limit(df: DataFrame) -> bool:
     """The size check by which Spark itself decides to broadcast a join side."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_size(df) <= limit
+
+
+def estimated_size(df: DataFrame) -> int:
+    """The bytes that the optimizer expects ``df`` to have. Nothing is read."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

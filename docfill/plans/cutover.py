@@ -15,13 +15,12 @@ from docfill.plans.backfill import quarantining
 from docfill.plans.feeds import fee_feed, sourced_documents, topup_costs, wallet_user_documents
 from docfill.plans.incremental import COST_TABLES, Marks, Tables, highest_ids, load_rows
 from docfill.plans.maintenance import mirror
-from docfill.plans.payments import payment_states, standing_topups, stored_states
+from docfill.plans.payments import reset_states, standing_topups, stored_states
 from docfill.plans.precedence import add_missing, reconcile_costs, reconcile_lookup
 from docfill.rules import SOURCE_ZONE
 from docfill.schemas import ACCOUNTS, INVOICES, SOURCE_TABLES, WALLET_LOOKUP
 from docfill.sinks.store import Store
 from docfill.sources.tables import Source
-from docfill.workspace import materialize
 
 
 class Cutover:
@@ -55,14 +54,13 @@ class Cutover:
     def finish(self) -> None:
         """Make the open costs, the lookup and the quarantine those of a full load of the source.
 
-        Only what differs is written, and protected documents stay. Stop the loads that follow the
-        ledger first; live services can go on writing.
+        Only the documents that differ are written, and protected ones stay. The payment states are
+        replaced, so stop the loads that follow the ledger first; live services can go on writing.
         """
         source, store, zone = self._source, self._store, self._zone
         invoices, lookup = store.collection(INVOICES), store.collection(WALLET_LOOKUP)
         states = stored_states(store)
-        payments = materialize(payment_states(source.ledger), "payment-states")
-        mirror(payments, states)
+        payments = reset_states(source.ledger, states)
 
         accounts = source.accounts
         feeds = [topup_costs(standing_topups(payments), accounts, zone), fee_feed(source, zone)]

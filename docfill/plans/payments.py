@@ -25,19 +25,7 @@ _STATE = schema_of(pay_no=TEXT, first_id=LONG, refunded=BooleanType(), topup=_TO
 
 def payment_states(postings: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One state per ``pay_no`` of ``postings``, on top of the ``known`` states."""
-    states = require_key(postings, "pay_no").select(
-        "pay_no",
-        F.col("id").alias("first_id"),
-        holds(rules.is_blocking_refund()).alias("refunded"),
-        F.when(rules.is_first_topup(), F.struct(*_TOPUP.names)).alias("topup"),
-    )
-    if known is not None:
-        states = states.unionByName(known)
-    return states.groupBy("pay_no").agg(
-        F.min("first_id").alias("first_id"),
-        F.bool_or("refunded").alias("refunded"),
-        F.min_by("topup", "first_id").alias("topup"),
-    )
+    return _combined(postings, known).select(*_STATE.names)
 
 
 def standing_topups(states: DataFrame) -> DataFrame:
@@ -51,8 +39,16 @@ def stored_states(store: Store) -> Collection:
 
 
 def record_postings(postings: DataFrame, store: Store) -> DataFrame:
-    """Add ``postings`` to the stored states, and return the new states of their payments."""
+    """Add ``postings`` to the stored states, and return the new states of their payments.
+
+    A small load reads and writes only its own payments. One with more rows than are stored takes
+    all states along and rewrites them, which costs less than looking its payments up.
+    """
     table = stored_states(store)
+    if postings.count() > table.stored_rows():
+        states = table.rebuild(lambda: _in_order(_combined(postings, known=table.read())))
+        return states.filter("touched").select(*_STATE.names)
+
     touched = materialize(require_key(postings, "pay_no").select("pay_no").distinct(), "payments")
 
     def combined() -> DataFrame:
@@ -60,3 +56,32 @@ def record_postings(postings: DataFrame, store: Store) -> DataFrame:
         return as_changes(materialize(states, "payment-states"))
 
     return table.update(combined).select(*_STATE.names)
+
+
+def reset_states(ledger: DataFrame, table: Collection) -> DataFrame:
+    """Make ``table`` hold exactly the states of the whole ``ledger``, and return them."""
+    return table.rewrite(_in_order(payment_states(ledger)))
+
+
+def _combined(postings: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The states of :func:`payment_states`, and whether ``postings`` have ``touched`` each."""
+    states = require_key(postings, "pay_no").select(
+        "pay_no",
+        F.col("id").alias("first_id"),
+        holds(rules.is_blocking_refund()).alias("refunded"),
+        F.when(rules.is_first_topup(), F.struct(*_TOPUP.names)).alias("topup"),
+        F.lit(True).alias("touched"),
+    )
+    if known is not None:
+        states = states.unionByName(known.withColumn("touched", F.lit(False)))
+    return states.groupBy("pay_no").agg(
+        F.min("first_id").alias("first_id"),
+        F.bool_or("refunded").alias("refunded"),
+        F.min_by("topup", "first_id").alias("topup"),
+        F.bool_or("touched").alias("touched"),
+    )
+
+
+def _in_order(states: DataFrame) -> DataFrame:
+    """In key order, files let later loads skip the payments that they do not need."""
+    return states.sortWithinPartitions("pay_no")

@@ -20,6 +20,7 @@ from docfill import rules
 from docfill.functions.predicates import holds
 from docfill.operators.documents import pair_documents
 from docfill.operators.groups import latest_per_key
+from docfill.operators.joins import within_broadcast_limit
 from docfill.schemas import INVOICES, LEDGER, PAYMENTS
 from docfill.sinks.collection import DELETED, Collection, Progress, as_changes
 from docfill.sinks.store import Store
@@ -61,8 +62,13 @@ def settle_costs(
     ``payments`` are the states of those with new postings. A top-up falls through a refund, or
     through an earlier posting that makes no document. ``final`` costs have already been held
     against all their rivals in the source, so they outrank any unprotected document.
+
+    Many costs that outweigh the collection rewrite it, so that readers need not merge the two.
     """
-    proposals = materialize(_proposals(costs, invoices, payments), "proposed-costs")
+    fresh = materialize(invoices.with_origins(costs), "proposed-costs")
+    ids = fresh.select("doc_id")
+    if payments is not None:
+        ids = ids.union(payments.select("pay_no"))
     fresh_row, stored_row = F.col("fresh.source_id"), F.col("stored.source_id")
     is_topup = F.col("stored.form") == LEDGER
     outranks = F.when(
@@ -71,11 +77,21 @@ def settle_costs(
     fell = is_topup & (F.col("refunded") | (F.col("first_id") < stored_row))
     prevails = F.when(F.isnull("fresh"), fell).otherwise(outranks | F.lit(final))
 
+    def settled(stored: DataFrame) -> DataFrame:
+        states = None if payments is None else _with_stored_topup(payments, stored)
+        return _decide(_pairs(fresh, stored, states), prevails)
+
     def changes() -> DataFrame:
-        stored = _boxed(invoices.read(ids=proposals, origins=True), "stored")
-        return _as_changes(_decide(proposals.join(stored, "doc_id", "left"), prevails))
+        return _as_changes(_differing(settled(invoices.read_including(ids, origins=True))))
 
-    invoices.update(changes, progress)
+    def documents() -> DataFrame:
+        standing = settled(invoices.read(origins=True)).filter(F.isnotnull("wanted"))
+        return standing.select("doc_id", "wanted.*").sortWithinPartitions("doc_id")
+
+    if within_broadcast_limit(fresh) or not invoices.is_smaller_than(fresh):
+        invoices.update(changes, progress)
+    else:
+        invoices.rebuild(documents, progress)
 
 
 def reconcile_costs(costs: DataFrame, payments: DataFrame, invoices: Collection) -> None:
@@ -83,10 +99,9 @@ def reconcile_costs(costs: DataFrame, payments: DataFrame, invoices: Collection)
 
     Open ``invoices`` before reading the source: what others write from then on is newer, and stays.
     """
-    stored = _boxed(invoices.read(origins=True), "stored")
-    proposals = _proposals(costs, invoices, payments.filter("refunded"))
-    decided = _decide(proposals.join(stored, "doc_id", "full"), prevails=F.lit(True))
-    _apply_unless_overtaken(decided, invoices)
+    fresh, stored = invoices.with_origins(costs), invoices.read(origins=True)
+    pairs = _pairs(fresh, stored, payments.filter("refunded"))
+    _apply_unless_overtaken(_differing(_decide(pairs, prevails=F.lit(True))), invoices)
 
 
 def reconcile_lookup(documents: DataFrame, lookup: Collection) -> None:
@@ -101,21 +116,30 @@ def reconcile_lookup(documents: DataFrame, lookup: Collection) -> None:
 def add_missing(documents: DataFrame, collection: Collection) -> None:
     """Store those of ``documents`` whose id the collection does not hold."""
     documents = materialize(documents, "new-documents")
+    ids = documents.select("doc_id")
     collection.update(
-        lambda: as_changes(documents.join(collection.read(ids=documents), "doc_id", "anti"))
+        lambda: as_changes(documents.join(collection.read_including(ids), "doc_id", "anti"))
     )
 
 
-def _proposals(costs: DataFrame, invoices: Collection, payments: DataFrame | None) -> DataFrame:
-    fresh = _boxed(invoices.with_origins(costs), "fresh")
+def _pairs(fresh: DataFrame, stored: DataFrame, payments: DataFrame | None) -> DataFrame:
+    """Each id's ``fresh`` and ``stored`` document, and the state of the stored one's payment."""
+    fresh, stored = _boxed(fresh, "fresh"), _boxed(stored, "stored")
     if payments is None:
-        return fresh.withColumns({"first_id": F.lit(None).cast("bigint"), "refunded": F.lit(False)})
+        no_state = {"first_id": F.lit(None).cast("bigint"), "refunded": F.lit(False)}
+        return fresh.join(stored, "doc_id", "full").withColumns(no_state)
     states = payments.select(F.col("pay_no").alias("doc_id"), "first_id", "refunded")
-    return fresh.join(states, "doc_id", "full")
+    return fresh.join(stored.join(states, "doc_id", "left"), "doc_id", "full")
+
+
+def _with_stored_topup(payments: DataFrame, stored: DataFrame) -> DataFrame:
+    """The few ``payments`` whose state can change a document."""
+    topups = stored.filter(F.col("form") == LEDGER).select(F.col("doc_id").alias("pay_no"))
+    return payments.join(topups, "pay_no", "semi")
 
 
 def _decide(pairs: DataFrame, prevails: Column) -> DataFrame:
-    """The pairs whose ``wanted`` document, null for none, is not the ``stored`` one."""
+    """``pairs`` with the ``wanted`` document of each, null for none."""
     stored = F.col("stored")
     unprotected = (
         (stored["status"] == rules.OPEN)
@@ -129,14 +153,21 @@ def _decide(pairs: DataFrame, prevails: Column) -> DataFrame:
         .when(refunded_topup, stored.withField("status", F.lit(rules.REFUNDED)))
         .otherwise(stored)
     )
-    return pairs.withColumn("wanted", wanted).filter(~F.col("wanted").eqNullSafe(stored))
+    return pairs.withColumn("wanted", wanted)
+
+
+def _differing(decided: DataFrame) -> DataFrame:
+    return decided.filter(~F.col("wanted").eqNullSafe(F.col("stored")))
 
 
 def _apply_unless_overtaken(decided: DataFrame, collection: Collection) -> None:
-    """The long comparison runs once; only this short check is repeated if others write."""
+    """The long comparison runs once; if others write, only its differences are checked again."""
     decided = materialize(decided.select("doc_id", "stored", "wanted"), "differences")
+    compared = collection.version
 
     def changes() -> DataFrame:
+        if collection.version == compared:
+            return _as_changes(decided)
         present = _boxed(collection.read(ids=decided, origins=True), "present")
         unchanged = F.col("present").eqNullSafe(F.col("stored"))
         return _as_changes(decided.join(present, "doc_id", "left").filter(unchanged))

@@ -22,7 +22,7 @@ from docfill.files import ConcurrentWriteError, Folder, Journal
 from docfill.functions.predicates import holds
 from docfill.operators.documents import DOC_ID, upsert_by_id
 from docfill.operators.groups import latest_per_key
-from docfill.operators.joins import lookup_join, within_broadcast_limit
+from docfill.operators.joins import estimated_size, lookup_join, within_broadcast_limit
 from docfill.operators.key_ranges import covering
 from docfill.schemas import LONG, TEXT, schema_of
 
@@ -125,6 +125,23 @@ class Collection:
         rows = self._resolve(state, ids if state["base"] or state["changes"] else None)
         return rows.filter(~holds(F.col(DELETED)))[self._fields if origins else self.schema.names]
 
+    def read_including(self, ids: DataFrame, *, origins: bool = False) -> DataFrame:
+        """The documents with these ``ids`` and perhaps others, for a caller that joins by key.
+
+        Picking shuffles ``ids``, so a collection that is smaller than they are is read whole.
+        """
+        return self.read(ids=None if self.is_smaller_than(ids) else ids, origins=origins)
+
+    def is_smaller_than(self, rows: DataFrame) -> bool:
+        """Whether this version has fewer bytes than ``rows``, which should be read from files."""
+        return self._size(self._head["base"], *self._head["changes"]) < estimated_size(rows)
+
+    def stored_rows(self) -> int:
+        """The rows in this version's files, replaced and removed ones included."""
+        folders = self.folders()
+        reader = self.spark.read.schema(self._file_schema)
+        return reader.parquet(*folders, recursiveFileLookup=True).count() if folders else 0
+
     def with_origins(self, documents: DataFrame) -> DataFrame:
         """``documents`` as they would be read with their origins; an absent origin is null."""
         absent = {n: F.lit(None).cast(LONG) for n in ORIGINS if n not in documents.columns}
@@ -182,6 +199,14 @@ class Collection:
         written = self.spark.read.schema(documents.schema).parquet(self._locate(folder))
         return written.select(*documents.columns)
 
+    def rebuild(self, documents: Callable[[], DataFrame], progress: Progress = None) -> DataFrame:
+        """A :meth:`rewrite` whose ``documents`` are computed again if another run writes first."""
+        while True:
+            self._versions.reload()
+            computed = documents()
+            with suppress(ConcurrentWriteError):
+                return self.rewrite(computed, progress)
+
     def compact(self) -> None:
         """Fold the small writes into one table in key order, so that reading is a plain scan.
 

@@ -1,12 +1,15 @@
 """Loads that follow growing source tables."""
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from docfill.plans.cutover import Cutover
 from docfill.plans.feeds import fresh_invoices, wallet_user_documents
 from docfill.plans.incremental import load_new_rows
-from docfill.plans.precedence import reconcile_lookup, store_live_writes
+from docfill.plans.payments import payment_states, record_postings, stored_states
+from docfill.plans.precedence import reconcile_lookup, settle_costs, store_live_writes
 from docfill.schemas import INVOICES, LEDGER, PAYMENTS, WALLET_LOOKUP
 from docfill.sinks.collection import Collection
 from docfill.sinks.store import Store
@@ -181,3 +184,62 @@ def test_a_write_during_the_comparison_is_not_undone(spark, store):
     accounts = frame(spark, "user_account", [(1, "older"), (2, "W2")])
     reconcile_lookup(wallet_user_documents(accounts), opened_earlier)
     assert by_key(opened_earlier.read(), "doc_id", "wallet_no") == {"1": "live", "2": "W2"}
+
+
+def test_a_cutover_writes_a_payment_once_in_the_backfill_and_once_at_the_finish(
+    make_tables, store, monkeypatch
+):
+    def counted(writer, path):
+        write(writer, path)
+        written.append(ds.dataset(path.removeprefix("file:")).count_rows())
+
+    charges = [posting(100 + n, f"charge {n}", label="toll") for n in range(1000)]
+    before = make_tables(**{**LATER, LEDGER: LATER[LEDGER] + charges})
+    after = make_tables(**{**EARLIER, LEDGER: EARLIER[LEDGER] + charges})
+    write, written = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    Cutover(before, store).backfill()
+    Cutover(after, store).finish()
+    assert sum(written) // len(charges) == 2
+    assert bag(store.collection(INVOICES).read()) == bag(fresh_invoices(after))
+    assert bag(stored_states(store).read().collect()) == bag(payment_states(after.ledger).collect())
+
+
+@pytest.mark.parametrize(("new_payments", "folders"), [(0, 2), (10, 1)])
+def test_postings_rewrite_only_fewer_states_and_return_only_their_own(
+    spark, store, new_payments, folders
+):
+    earlier = [posting(5, "refunded"), posting(6, "preceded"), posting(7, "untouched")]
+    added = [refund(8, "refunded"), posting(1, "preceded", status=1)]
+    added += [posting(10 + n, f"new {n}") for n in range(new_payments)]
+    record_postings(frame(spark, LEDGER, earlier), store)
+    returned = record_postings(frame(spark, LEDGER, added), store)
+    expected, table = payment_states(frame(spark, LEDGER, earlier + added)), stored_states(store)
+    assert bag(returned.collect()) == bag(expected.filter("pay_no != 'untouched'").collect())
+    assert bag(table.read().collect()) == bag(expected.collect())
+    assert len(table.folders()) == folders
+
+
+def test_a_load_that_rewrites_the_costs_keeps_the_ranking_and_a_write_made_meanwhile(
+    spark, tmp_path, make_tables, as_if_huge, monkeypatch
+):
+    def overtaken(collection, *arguments):
+        monkeypatch.undo()
+        store_live_writes(frame(spark, INVOICES, [live]).withColumn("n", F.lit(1)), store, "n")
+        return collection.rewrite(*arguments)
+
+    live, new = cost("live", 7), [cost(f"new {n}") for n in range(1000)]
+    kept = [cost("other"), cost("standing", form=LEDGER), cost("T", status=2, application="A")]
+    topups = [cost("open", form=LEDGER), cost("invoiced", status=2, form=LEDGER, application="A")]
+    tables = make_tables(
+        invoice=[*kept, *topups, cost("shared", form=LEDGER)],
+        wallet_account_record=[refund(1, "open"), refund(2, "invoiced"), posting(3, "standing")],
+    )
+    store = Store(spark, str(tmp_path), start_from=tables)
+    costs = frame(spark, INVOICES, [*new, cost("live"), cost("T"), cost("shared")])
+    monkeypatch.setattr(Collection, "rewrite", overtaken)
+    settle_costs(costs, store.collection(INVOICES), payment_states(tables.ledger), {"mark": 3})
+    invoices = store.collection(INVOICES)
+    marked = cost("invoiced", status=9, form=LEDGER, application="A")
+    assert bag(invoices.read()) == bag([*new, *kept, live, marked, cost("shared")])
+    assert (len(invoices.folders()), invoices.progress) == (1, {"mark": 3})
